@@ -1,0 +1,18 @@
+"""The plain SQL statements, kept beside the code, that spell out what each query computes."""
+
+from importlib.resources import files
+
+
+def sql_text(package: str, name: str) -> str:
+    """The DuckDB statement ``sql/<name>.sql`` of a package such as ``ontime.plans``.
+
+    It expects each table as a view under the table's name. A line ``-- include: <package> <name>``
+    stands for the text of that file, so that statements can share common table expressions.
+    """
+    lines = files(package).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8").splitlines()
+    return "\n".join(_expanded(line) for line in lines)
+
+
+def _expanded(line: str) -> str:
+    _, marker, target = line.partition("-- include: ")
+    return sql_text(*target.split()) if marker else line
