@@ -42,7 +42,7 @@ class _TrainingData:
     Records have no id, so each gets a seeded draw where it is read; a retried task draws the same again.
     """
 
-    def __init__(self, records: DataFrame, hour_source: HourSource, features_see_test_side: bool):
+    def __init__(self, records: DataFrame, hour_source: HourSource, strict_holdout: bool):
         draw = F.col("draw")
         rows = with_label(with_inputs(records, hour_source)).withColumn("draw", F.rand(SEED))
         all_cells = to_cells(rows, is_usable(hour_source).alias("is_usable"), random_side(draw), training_fold(draw))
@@ -52,7 +52,7 @@ class _TrainingData:
         ).first()
         cells = all_cells.where(usable)
         self.training, self.test = on_side(cells, TRAIN), on_side(cells, TEST)
-        self.features = FeatureSteps.fit(cells if features_see_test_side else self.training)
+        self.features = FeatureSteps.fit(self.training if strict_holdout else cells)
         self.hour_source = hour_source
 
     def train(self, learner: Learner) -> tuple[DelayModel, Metrics]:
@@ -70,15 +70,15 @@ def run_training(
     models: str,
     layout: CsvLayout = CsvLayout.STANDARD,
     hour_source: HourSource = HourSource.DATE,
-    features_see_test_side: bool = True,
+    strict_holdout: bool = False,
 ) -> DataFrame:
     """Train a logistic baseline and a cross-validated forest on the CSV files at ``source``.
 
     Both use the same 80/20 split and features, and are saved below ``models`` with their feature
-    steps. Returns one row of counts and test metrics per model. For a stricter and stronger model,
-    take the hour from the schedule and keep the test side out of the features.
+    steps. Returns one row of counts and test metrics per model. The features are fitted on all
+    usable records unless ``strict_holdout`` keeps the test side out of them.
     """
-    data = _TrainingData(read_flight_csv(spark, source, layout), hour_source, features_see_test_side)
+    data = _TrainingData(read_flight_csv(spark, source, layout), hour_source, strict_holdout)
     search = search_grid(data.training, features=data.features)
     for setting in search.folds:
         _log.info("%s: mean AUC %s over the folds", setting, search.mean_auc(setting))
@@ -111,7 +111,7 @@ def run_smoke_training(
         records = parse_records(first_records(spark.read.schema(FLIGHT_CSV_LINES).parquet(source), limit))
     else:
         records = read_flight_csv(spark, source, layout).limit(limit)
-    data = _TrainingData(records, HourSource.DATE, features_see_test_side=True)
+    data = _TrainingData(records, HourSource.DATE, strict_holdout=False)
     learners = {LOGISTIC: logistic_learner(_TRIAL_ITERATIONS), FOREST: forest_learner(_TRIAL_FOREST)}
     rows = [
         (name, data.loaded_rows, data.usable_rows, data.delayed_rows, test.rows, test.correct_rows, test.accuracy)

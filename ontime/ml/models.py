@@ -51,8 +51,10 @@ def forest_learner(setting: ForestSetting = ForestSetting(), seed: int = SEED) -
 
 def fit_classifier(learner: Learner, vectors: DataFrame) -> Classifier:
     """Train on cells that have been through the feature steps."""
-    # Declaring the label binary keeps both classes in a model that has seen only one, and saves a pass.
-    return learner.fit(vectors.withMetadata(LABEL, {"ml_attr": {"type": "binary"}}))
+    if isinstance(learner, RandomForestClassifier):
+        # A forest that counts the classes itself needs one more pass, and has no delayed class if it sees no delay.
+        vectors = vectors.withMetadata(LABEL, {"ml_attr": {"type": "binary"}})
+    return learner.fit(vectors)
 
 
 def classify(classifier: Classifier, vectors: DataFrame) -> DataFrame:

@@ -1,30 +1,19 @@
 """Every query that has a SQL statement beside it returns what that statement returns."""
 
-import inspect
-from importlib import import_module
-from importlib.resources import files
-
 import pytest
 
-from ontime.sources.sql_text import sql_text
+from ontime.catalog import all_queries, statement_of
 from tests.support import assert_same_rows, run_sql
 
-_PACKAGES = ("ontime.plans", "ontime.ml", "ontime.jobs", "ontime.streaming")
-
-STATED_QUERIES = [
-    pytest.param(query, sql_text(package, name), id=name)
-    for package in _PACKAGES
-    for name, query in inspect.getmembers(import_module(f"{package}.queries"), inspect.isfunction)
-    if files(package).joinpath("sql", f"{name}.sql").is_file()
-]
+STATED_QUERIES = [query for query in all_queries().values() if statement_of(query)]
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
-def test_query_matches_its_statement(spark, data_dir, query, statement):
-    assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+@pytest.mark.parametrize("query", STATED_QUERIES)
+def test_query_matches_its_statement(spark, data_dir, query):
+    assert_same_rows(query(spark, data_dir), run_sql(statement_of(query), data_dir))
 
 
 @pytest.mark.usefixtures("tight_limits")
-@pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
-def test_result_is_the_same_without_broadcasts_and_with_sliced_groups(spark, awkward_dir, query, statement):
-    assert_same_rows(query(spark, awkward_dir), run_sql(statement, awkward_dir))
+@pytest.mark.parametrize("query", STATED_QUERIES)
+def test_result_is_the_same_without_broadcasts_and_with_sliced_groups(spark, awkward_dir, query):
+    assert_same_rows(query(spark, awkward_dir), run_sql(statement_of(query), awkward_dir))
