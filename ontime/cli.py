@@ -23,7 +23,7 @@ from ontime.ml.models import DelayModel
 from ontime.plans.sampling import TRIAL_SIZE
 from ontime.schema import FLIGHT_EVENTS, FLIGHT_SCHEDULE, FLIGHTS
 from ontime.session import build_session
-from ontime.sources.flight_csv import CsvLayout, read_lines
+from ontime.sources.flight_csv import CsvLayout, detect_layout, read_lines
 from ontime.sources.tables import publish_table
 from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, matches, scoring, status
 from ontime.streaming.feeds import csv_feed, parquet_feed
@@ -37,7 +37,7 @@ _ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder of Parquet tables"},
     "--csv": {"required": True, "help": "flight CSV file, or folder of them"},
-    "--layout": {"type": CsvLayout, "default": CsvLayout.STANDARD, "help": "standard (default), header or inferred"},
+    "--layout": {"type": CsvLayout, "help": "standard, header or inferred; by default told from the first line"},
     "--flights": {"required": True, "help": "Parquet table of flights"},
     "--corrections": {"required": True, "help": "Parquet table with one batch of corrections"},
     "--schedule": {"required": True, "help": "Parquet table of planned flights"},
@@ -99,7 +99,7 @@ def _stream_job(name: str, *arguments: str) -> Callable[[Command], Command]:
 @_job("reports", "--csv", "--layout", "--output")
 def _reports(spark: SparkSession, options: Namespace) -> None:
     """Publish the four delay reports from raw CSV files."""
-    run_delay_reports(spark, options.csv, options.output, options.layout)
+    run_delay_reports(spark, options.csv, options.output, _layout(spark, options))
 
 
 @_job("chart-data", "--reports", "--skip-broken")
@@ -111,13 +111,14 @@ def _chart_data(spark: SparkSession, options: Namespace) -> DataFrame:
 @_job("train", "--csv", "--layout", "--output", "--hour-from", "--strict-holdout")
 def _train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train, measure and save the logistic baseline and the tuned forest."""
-    return run_training(spark, options.csv, options.output, options.layout, options.hour_from, options.strict_holdout)
+    layout = _layout(spark, options)
+    return run_training(spark, options.csv, options.output, layout, options.hour_from, options.strict_holdout)
 
 
 @_job("smoke-train", "--csv", "--layout", "--limit")
 def _smoke_train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Try the training flow on the first records, saving nothing."""
-    return run_smoke_training(spark, options.csv, options.limit, options.layout)
+    return run_smoke_training(spark, options.csv, options.limit, _layout(spark, options))
 
 
 @_job("score", "--model", "--schedule", "--output")
@@ -226,6 +227,10 @@ def _stream_score(spark: SparkSession, options: Namespace) -> None:
     wait_for(scoring.start_schedule_scoring(schedule, _output(spark, options), model))
 
 
+def _layout(spark: SparkSession, options: Namespace) -> CsvLayout:
+    return options.layout or detect_layout(spark, options.csv)
+
+
 def _events(spark: SparkSession, options: Namespace) -> DataFrame:
     return parquet_feed(spark, options.landing, FLIGHT_EVENTS)
 

@@ -12,7 +12,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from ontime.functions.csv_fields import has_wrong_field_count, is_filled, read_field, split_fields
 from ontime.operators.conform import conform
@@ -47,9 +47,22 @@ def read_flight_csv(spark: SparkSession, location: str, layout: CsvLayout = CsvL
     """The records of a CSV file or folder, with flight columns in their declared types and null where unreadable."""
     if layout is CsvLayout.STANDARD:
         return parse_records(read_lines(spark, location)).select(FLIGHT_RECORD.names)
-    infer = layout is CsvLayout.INFERRED
-    records = spark.read.csv(location, header=True, enforceSchema=False, inferSchema=infer, escape='"')
-    return conform(records, FLIGHT_RECORD)
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"')
+    found = reader.csv(location, inferSchema=layout is CsvLayout.INFERRED).schema
+    # Flight columns are always read as text: an inferred timestamp would go through the session's time zone.
+    columns = [
+        StructField(column.name, StringType()) if column.name.lower() in FLIGHT_RECORD.names else column
+        for column in found
+    ]
+    return conform(reader.csv(location, StructType(columns)), FLIGHT_RECORD)
+
+
+def detect_layout(spark: SparkSession, location: str) -> CsvLayout:
+    """``HEADER`` if the first line names flight columns in other places than the standard ones, else ``STANDARD``."""
+    first = read_lines(spark, location).first()
+    names = [name.strip('" ').lower() for name in first.line_text.split(",")] if first else []
+    is_rearranged = "dep_delay" in names and names != FLIGHT_RECORD.names
+    return CsvLayout.HEADER if is_rearranged else CsvLayout.STANDARD
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from ontime.schema import FLIGHT_RECORD
 from ontime.sources.csv_folder import read_csv_folder, write_csv_folder
-from ontime.sources.flight_csv import CsvLayout, parse_records, read_flight_csv, read_lines, validate_lines, write_lines
+from ontime.sources.flight_csv import (
+    CsvLayout,
+    detect_layout,
+    parse_records,
+    read_flight_csv,
+    read_lines,
+    validate_lines,
+    write_lines,
+)
 from ontime.sources.keyed_table import KeyedTable
 from ontime.sources.tables import read_table
 from ontime.sources.workspace import shared_folder
@@ -65,6 +73,21 @@ def test_columns_can_be_found_by_header(spark, tmp_path, layout, year):
     assert rows_of(records) == [(year, None, datetime(2024, 3, 11), 7.0), (year, 812, datetime(2024, 3, 10, 2, 30), None)]
 
 
+@pytest.mark.parametrize(
+    ("first_line", "layout"),
+    [
+        ("", CsvLayout.STANDARD),
+        (csv_record(), CsvLayout.STANDARD),
+        (HEADER.upper(), CsvLayout.STANDARD),
+        ('Year,"FL_DATE","DEP_DELAY"', CsvLayout.HEADER),
+        ("fl_date,dep_delay,origin", CsvLayout.HEADER),
+    ],
+)
+def test_layout_is_told_from_the_first_line(spark, tmp_path, first_line, layout):
+    (tmp_path / "export.csv").write_text(first_line)
+    assert detect_layout(spark, str(tmp_path)) is layout
+
+
 @hypothesis_settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(codes=st.lists(st.none() | st.text(' ,"\\\n\r\t#aé'), min_size=20, max_size=60))
 @example(codes=[None, "", " ", "code", "null", "\\N", '""', "a\r\nb"])
