@@ -14,7 +14,15 @@ Result = TypeVar("Result")
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 4
 ) -> list[Result]:
-    """Apply ``action`` to every item under the caller's job group and return the results in order."""
+    """Apply ``action`` to every item under the caller's job group and return the results in order.
+
+    If one fails, the others still run to their end before its error is raised.
+    """
     with ThreadPoolExecutor(parallelism) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like :func:`map_concurrently`, for a few different actions."""
+    return map_concurrently(spark, lambda action: action(), actions, len(actions))

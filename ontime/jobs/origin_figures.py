@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ontime.functions.delays import minutes_or_zero
 from ontime.functions.measures import sums
 from ontime.jobs.corrections import PRECEDENCE, newer_corrections
-from ontime.operators.joins import broadcast_if_small
+from ontime.operators.joins import distinct_matches
 from ontime.operators.materialize import materialize
 from ontime.plans.cleaning import ROUTE_CODES, with_route_codes
 from ontime.sources.keyed_table import KeyedTable
@@ -33,7 +33,7 @@ class OriginFigures:
             self._figures.replace(_totals(_contributions(flights.select(*_RECORD).distinct(), +1)), _UNCORRECTED)
 
     def refresh(self, corrections: DataFrame, flights: DataFrame) -> None:
-        """Apply a batch of corrections. Of the reported ``flights``, only those corrected for the first time are used."""
+        """Apply a batch of corrections; of ``flights``, only those corrected for the first time are used."""
         version = self._figures.version()
         corrections = corrections.select(*_RECORD, *PRECEDENCE, "is_deleted")
         applied = corrections.where(F.lit(False)) if version == _UNCORRECTED else self._ledger.read(version)
@@ -42,8 +42,8 @@ class OriginFigures:
             return
 
         is_live = ~F.col("is_deleted")
-        first_timers = broadcast_if_small(changes.where(F.isnull("replaced")).select("flight_id"))
-        originals = flights.select(*_RECORD).distinct().join(first_timers, "flight_id", "left_semi")
+        first_timers = changes.where(F.isnull("replaced")).select("flight_id")
+        originals = distinct_matches(flights.select(*_RECORD), first_timers, "flight_id")
         figures = (
             self._figures.read(version)
             .union(_contributions(changes.frame.where(is_live), +1))

@@ -1,20 +1,21 @@
 """The training run and its quick trial: from raw CSV records to measured delay models."""
 
 import logging
-from dataclasses import astuple
+from dataclasses import asdict, astuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.concurrency import map_concurrently
+from ontime.concurrency import map_concurrently, run_concurrently
 from ontime.functions.draws import SEED
 from ontime.functions.measures import sum_where
 from ontime.ml.evaluation import Metrics, evaluate
-from ontime.ml.examples import LABEL, WEIGHT, HourSource, is_usable, to_cells, with_inputs, with_label
+from ontime.ml.examples import DELAYED, WEIGHT, HourSource, is_usable, to_cells, with_inputs
 from ontime.ml.features import FeatureSteps
-from ontime.ml.models import DelayModel, ForestSetting, Learner, fit_classifier, forest_learner, logistic_learner
+from ontime.ml.learners import FOREST, LOGISTIC, ForestSetting, Learner, fit_predictor, forest_learner, logistic_learner
+from ontime.ml.models import DelayModel
 from ontime.ml.splits import TEST, TRAIN, on_side, random_side, training_fold
 from ontime.ml.tuning import search_grid
 from ontime.operators.selection import lowest_keys
@@ -25,12 +26,18 @@ from ontime.sources.tables import table_of
 
 _log = logging.getLogger(__name__)
 
-LOGISTIC = "logistic_regression"
-FOREST = "random_forest"
-
 _TRIAL_ITERATIONS = 10
 _TRIAL_FOREST = ForestSetting(num_trees=10, max_depth=5)
 
+_TRAINING_SUMMARY = (
+    "model string, usable_rows bigint, delayed_rows bigint, train_rows bigint, test_rows bigint, "
+    "num_trees int, max_depth int, auc double, accuracy double"
+)
+_TRIAL_SUMMARY = (
+    "model string, loaded_rows bigint, usable_rows bigint, delayed_rows bigint, "
+    "test_rows bigint, correct_rows bigint, accuracy double"
+)
+
 
 class ModelSaveError(Exception):
     """A trained model could not be saved."""
@@ -43,13 +50,13 @@ class _TrainingData:
     """
 
     def __init__(self, records: DataFrame, hour_source: HourSource, strict_holdout: bool):
-        draw = F.col("draw")
-        rows = with_label(with_inputs(records, hour_source)).withColumn("draw", F.rand(SEED))
+        draw, usable = F.col("draw"), F.col("is_usable")
+        rows = with_inputs(records, hour_source).withColumn("draw", F.rand(SEED))
         all_cells = to_cells(rows, is_usable(hour_source).alias("is_usable"), random_side(draw), training_fold(draw))
-        usable = F.col("is_usable")
         self.loaded_rows, self.usable_rows, self.delayed_rows = all_cells.select(
-            F.sum(WEIGHT), sum_where(usable, WEIGHT), sum_where(usable & (F.col(LABEL) == 1), WEIGHT)
+            F.sum(WEIGHT), sum_where(usable, WEIGHT), sum_where(usable, DELAYED)
         ).first()
+        _log.info("Read %s records, of which %d are usable", self.loaded_rows, self.usable_rows)
         cells = all_cells.where(usable)
         self.training, self.test = on_side(cells, TRAIN), on_side(cells, TEST)
         self.features = FeatureSteps.fit(self.training if strict_holdout else cells)
@@ -57,10 +64,10 @@ class _TrainingData:
 
     def train(self, learner: Learner) -> tuple[DelayModel, Metrics]:
         """Fit a model on the training side and measure it on the test side."""
-        classifier = fit_classifier(learner, self.features.transform(self.training))
-        model = DelayModel(self.features, classifier, self.hour_source)
+        predictor = fit_predictor(learner, self.features.transform(self.training))
+        model = DelayModel(self.features, predictor, self.hour_source)
         metrics = evaluate(model.predict(self.test))
-        _log.info("%s: AUC %s, accuracy %s", type(learner).__name__, metrics.auc, metrics.accuracy)
+        _log.info("%s: %s", type(learner).__name__, metrics)
         return model, metrics
 
 
@@ -74,29 +81,29 @@ def run_training(
 ) -> DataFrame:
     """Train a logistic baseline and a cross-validated forest on the CSV files at ``source``.
 
-    Both use the same 80/20 split and features, and are saved below ``models`` with their feature
-    steps. Returns one row of counts and test metrics per model. The features are fitted on all
-    usable records unless ``strict_holdout`` keeps the test side out of them.
+    Both use the same 80/20 split and features, and are saved below ``models`` with their feature steps
+    and results. They are trained side by side, and a save that fails does not cost the other model.
+    Returns one row of counts and test metrics per model. The features are fitted on all usable records
+    unless ``strict_holdout`` keeps the test side out of them.
     """
     data = _TrainingData(read_flight_csv(spark, source, layout), hour_source, strict_holdout)
-    search = search_grid(data.training, features=data.features)
-    for setting in search.folds:
-        _log.info("%s: mean AUC %s over the folds", setting, search.mean_auc(setting))
 
-    learners = {LOGISTIC: logistic_learner(), FOREST: forest_learner(search.best)}
-    trained = dict(zip(learners, map_concurrently(spark, data.train, learners.values())))
-    _save_all(spark, {f"{models}/{name}": model for name, (model, _) in trained.items()})
+    def publish(name: str, learner: Learner, size: tuple[int | None, int | None], **results: object) -> tuple:
+        model, test = data.train(learner)
+        _save(model, f"{models}/{name}", {"test": asdict(test), **results})
+        counts = (data.usable_rows, data.delayed_rows, data.usable_rows - test.rows, test.rows)
+        return name, *counts, *size, test.auc, test.accuracy
 
-    sizes = {LOGISTIC: (None, None), FOREST: astuple(search.best)}
-    rows = [
-        (name, data.usable_rows, data.delayed_rows, data.usable_rows - test.rows, test.rows, *sizes[name], test.auc, test.accuracy)
-        for name, (_, test) in trained.items()
-    ]
-    schema = (
-        "model string, usable_rows bigint, delayed_rows bigint, train_rows bigint, test_rows bigint, "
-        "num_trees int, max_depth int, auc double, accuracy double"
-    )
-    return table_of(spark, rows, schema)
+    def publish_baseline() -> tuple:
+        return publish(LOGISTIC, logistic_learner(), (None, None))
+
+    def publish_tuned_forest() -> tuple:
+        search = search_grid(data.training, features=data.features)
+        tried = [{**asdict(setting), "mean_auc": search.mean_auc(setting)} for setting in search.folds]
+        _log.info("Chose %s from %s", search.best, tried)
+        return publish(FOREST, forest_learner(search.best), astuple(search.best), cross_validation=tried)
+
+    return table_of(spark, run_concurrently(spark, publish_baseline, publish_tuned_forest), _TRAINING_SUMMARY)
 
 
 def run_smoke_training(
@@ -117,11 +124,7 @@ def run_smoke_training(
         (name, data.loaded_rows, data.usable_rows, data.delayed_rows, test.rows, test.correct_rows, test.accuracy)
         for name, (_, test) in zip(learners, map_concurrently(spark, data.train, learners.values()))
     ]
-    schema = (
-        "model string, loaded_rows bigint, usable_rows bigint, delayed_rows bigint, "
-        "test_rows bigint, correct_rows bigint, accuracy double"
-    )
-    return table_of(spark, rows, schema)
+    return table_of(spark, rows, _TRIAL_SUMMARY)
 
 
 def first_records(lines: DataFrame, limit: int) -> DataFrame:
@@ -134,18 +137,10 @@ def first_records(lines: DataFrame, limit: int) -> DataFrame:
     return lowest_keys(lines.where(is_record()), F.col("line_id"), limit, lines.count(), line_id_quantile)
 
 
-def _save_all(spark: SparkSession, models: dict[str, DelayModel]) -> None:
-    """Try every save, so that one failure does not cost the other model, and then raise for those that failed."""
-
-    def failure(location: str) -> Exception | None:
-        try:
-            models[location].save(location)
-        except (PySparkException, Py4JJavaError) as error:
-            _log.error("Could not save the model at %s: %s", location, error)
-            return error
-        _log.info("Saved the model at %s", location)
-        return None
-
-    failures = {location: error for location, error in zip(models, map_concurrently(spark, failure, models)) if error}
-    if failures:
-        raise ModelSaveError(f"Could not save {' and '.join(failures)}.") from next(iter(failures.values()))
+def _save(model: DelayModel, location: str, results: dict[str, object]) -> None:
+    try:
+        model.save(location, results)
+    except (PySparkException, Py4JJavaError) as error:
+        _log.error("Could not save the model at %s: %s", location, error)
+        raise ModelSaveError(f"Could not save the model at {location}.") from error
+    _log.info("Saved the model at %s", location)

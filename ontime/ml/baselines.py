@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontime.functions.delays import DELAY_THRESHOLD, is_delayed, is_known
+from ontime.functions.delays import DELAY_THRESHOLD, is_known
 from ontime.functions.measures import sums
-from ontime.ml.examples import MINUTES, ORIGIN_MEAN, WEIGHT, cell_totals, examples, with_inputs
+from ontime.ml.evaluation import score_tally
+from ontime.ml.examples import DELAYED, MINUTES, ORIGIN_MEAN, WEIGHT, cell_totals, examples, with_inputs
 from ontime.ml.splits import TEST, TRAIN, on_side, side_by_month
-from ontime.operators.joins import join_lookup
+from ontime.operators.joins import distinct_matches, join_lookup
 from ontime.operators.materialize import checkpoint, materialize
 from ontime.operators.roc import auc_by_group, coarsen_steps, confusion_by_group, roc_curve, roc_steps
 from ontime.plans.cleaning import ROUTE_CODES, having_values
@@ -23,15 +24,15 @@ def feature_auc(flights: DataFrame) -> DataFrame:
     numbers = ("distance", "dep_hour", "date_hour", "fl_month")
     entries = [f"'{name}', double({name}), NULL" for name in numbers] + [f"'{ORIGIN_MEAN}', NULL, origin"]
     by_value = F.expr(f"stack({len(entries)}, {', '.join(entries)})").alias("feature", "number", "airport")
-    tally = (
+    values = (
         examples(flights)
         .groupBy("origin", "distance", "dep_hour", "fl_month", F.hour("fl_date").alias("date_hour"))
-        .agg(*_class_counts(), *cell_totals())
-        .select(by_value, "positives", "negatives", WEIGHT, MINUTES)
+        .agg(*cell_totals())
+        .select(by_value, WEIGHT, DELAYED, MINUTES)
         .groupBy("feature", "number", "airport")
-        .agg(*sums("positives", "negatives"), F.coalesce("number", _mean_delay()).alias("score"))
+        .agg(*sums(WEIGHT, DELAYED), F.coalesce("number", _mean_delay()).alias("score"))
     )
-    return auc_by_group(roc_steps(tally, ["feature"]), ["feature"])
+    return auc_by_group(roc_steps(score_tally(values, "score", ["feature"]), ["feature"]), ["feature"])
 
 
 def baseline_roc_curve(flights: DataFrame) -> DataFrame:
@@ -53,31 +54,25 @@ def historical_average_tally(flights: DataFrame) -> DataFrame:
     """
     slot = ["origin", "dep_hour"]
     rows = with_inputs(having_values(flights, *ROUTE_CODES, "crs_dep_time"))
-    months = checkpoint(rows.groupBy(*slot, "fl_month", side_by_month()).agg(*_class_counts(), *cell_totals()))
+    months = checkpoint(rows.groupBy(*slot, "fl_month", side_by_month()).agg(*cell_totals()))
     history = on_side(months, TRAIN)
     overall_mean = history.select(_mean_delay()).scalar()
     scores = materialize(history.groupBy(*slot).agg(_mean_delay().alias("score")))
-    return join_lookup(on_side(months, TEST), scores, slot).select(
-        "fl_month", F.coalesce("score", overall_mean).alias("score"), "positives", "negatives"
-    )
+    scored = join_lookup(on_side(months, TEST), scores, slot).withColumn("score", F.coalesce("score", overall_mean))
+    return score_tally(scored, "score", ["fl_month"])
 
 
 def estimate_accuracy(flights: DataFrame, events: DataFrame) -> DataFrame:
     """How well each carrier's last gate estimate predicts a delay: confusion counts, accuracy and exact AUC."""
-    last_estimates = (
+    last_estimates = materialize(
         events.where((F.col("event_type") == "ESTIMATE") & is_known("delay_minutes"))
         .groupBy("flight_id")
         .agg(F.max_by("delay_minutes", F.struct("event_time", "event_id")).alias("score"))
     )
-    # Both sides have one row per flight before they meet, so no flight can skew the join.
-    outcomes = flights.select("flight_id", CARRIER, "dep_delay").dropDuplicates(["flight_id"])
-    tally = outcomes.join(last_estimates, "flight_id").groupBy(CARRIER, "score").agg(*_class_counts())
+    estimated = distinct_matches(flights.select("flight_id", CARRIER, "dep_delay"), last_estimates, "flight_id")
+    tally = score_tally(estimated.groupBy(CARRIER, "score").agg(*cell_totals()), "score", [CARRIER])
     return confusion_by_group(roc_steps(tally, [CARRIER]), [CARRIER], DELAY_THRESHOLD)
 
 
-def _class_counts() -> list[Column]:
-    return [F.count_if(is_delayed()).alias("positives"), F.count_if(~is_delayed()).alias("negatives")]
-
-
 def _mean_delay() -> Column:
     return F.sum(MINUTES) / F.sum(WEIGHT)

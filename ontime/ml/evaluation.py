@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontime.ml.examples import LABEL, WEIGHT
-from ontime.ml.models import DECISION_THRESHOLD
+from ontime.ml.examples import DELAYED, WEIGHT
+from ontime.ml.learners import DECISION_THRESHOLD
 from ontime.operators.roc import confusion_by_group, roc_steps
 
 
@@ -15,12 +15,12 @@ from ontime.operators.roc import confusion_by_group, roc_steps
 class Metrics:
     """Confusion counts in flights, accuracy and exact AUC. The last two are ``None`` where they are undefined."""
 
-    true_positives: int
-    false_positives: int
-    false_negatives: int
-    true_negatives: int
-    accuracy: float | None
-    auc: float | None
+    true_positives: int = 0
+    false_positives: int = 0
+    false_negatives: int = 0
+    true_negatives: int = 0
+    accuracy: float | None = None
+    auc: float | None = None
 
     @property
     def correct_rows(self) -> int:
@@ -32,11 +32,13 @@ class Metrics:
         """All flights that were measured."""
         return self.correct_rows + self.false_positives + self.false_negatives
 
+    def __str__(self) -> str:
+        return f"AUC {self.auc}, accuracy {self.accuracy} on {self.rows} flights"
+
 
 def score_tally(cells: DataFrame, score: str = "probability", group: Sequence[str] = ()) -> DataFrame:
     """Scored cells in the form that :mod:`ontime.operators.roc` takes."""
-    positives = F.col(WEIGHT) * F.col(LABEL)
-    negatives = F.col(WEIGHT) - positives
+    positives, negatives = F.col(DELAYED), F.col(WEIGHT) - F.col(DELAYED)
     return cells.select(*group, F.col(score).alias("score"), positives.alias("positives"), negatives.alias("negatives"))
 
 

@@ -2,7 +2,7 @@
 
 A model sees only what is known before departure: who flies, from where to where, how far, and in
 which hour and month. Very many flights agree in all of that, so the history is read once and boiled
-down to *cells*: one row per combination of inputs and outcome, weighted by its number of flights.
+down to *cells*: one row per combination of inputs, with its numbers of flights and of delayed ones.
 The number of cells follows the size of the route network rather than the number of flights, and
 feature fitting, every training iteration and evaluation run on them.
 """
@@ -23,7 +23,10 @@ NUMBERS = ("distance", "dep_hour", "fl_month")
 INPUTS = (*ROUTE_CODES, *NUMBERS)
 ORIGIN_MEAN = "avg_delay_origin"
 LABEL = "is_delayed"
+
+# What a cell keeps of its flights: their number, the number of delayed ones, and the sum of all departure delays.
 WEIGHT = "flights"
+DELAYED = "delayed"
 MINUTES = "delay_minutes"
 
 
@@ -63,13 +66,17 @@ def to_cells(rows: DataFrame, *parts: Column | str) -> DataFrame:
 
     Cells are sorted so that a seeded learner meets them in the same order on every run.
     """
-    cells = rows.groupBy(*parts, *INPUTS, LABEL).agg(*cell_totals())
+    cells = rows.groupBy(*parts, *INPUTS).agg(*cell_totals())
     return checkpoint(cells.sortWithinPartitions(cells.columns))
 
 
 def cell_totals() -> list[Column]:
-    """The aggregates that a cell keeps of its flights: their number and the sum of their departure delays."""
-    return [F.count("*").alias(WEIGHT), F.sum(minutes_or_zero("dep_delay")).alias(MINUTES)]
+    """The aggregates that a cell keeps of its flights."""
+    return [
+        F.count("*").alias(WEIGHT),
+        F.count_if(is_delayed()).alias(DELAYED),
+        F.sum(minutes_or_zero("dep_delay")).alias(MINUTES),
+    ]
 
 
 def attach_origin_avg(flights: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ SCALED = tuple(f"{feature}_scaled" for feature in FEATURES)
 VECTOR = "features"
 
 _FOLDER = "feature_steps"
-_DICTIONARY_SCHEMA = "feature string, code string, value double"
+_DICTIONARY_SCHEMA = "feature string, code string, idx bigint, mean_delay double"
 _STATISTICS_FILE = "_statistics.json"
 
 
@@ -42,8 +42,8 @@ _STATISTICS_FILE = "_statistics.json"
 class FeatureSteps:
     """Fitted feature steps. They apply to batch and streaming DataFrames alike and never drop a row.
 
-    ``dictionary`` gives the value of every known code. ``fallbacks`` holds each feature's value for a
-    null or unseen input: the next free index for a code, the lower median for a number, and the overall
+    ``dictionary`` gives the index and mean delay of every known code. ``fallbacks`` holds each feature's value
+    for a null or unseen input: the next free index for a code, the lower median for a number, and the overall
     mean for the origin's mean delay. ``deviations`` holds the sample standard deviations, 0 if constant.
     """
 
@@ -51,40 +51,38 @@ class FeatureSteps:
     fallbacks: dict[str, float]
     deviations: dict[str, float]
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session in which the steps were fitted or loaded."""
+        return self.dictionary.frame.sparkSession
+
     @classmethod
     def fit(cls, cells: DataFrame) -> FeatureSteps:
         """Learn the steps from the cells that :func:`ontime.ml.examples.to_cells` makes."""
-        is_index, is_number = F.col("feature").isin(*INDEXES), F.col("feature").isin(*NUMBERS)
         weight, value = F.col(WEIGHT), F.col("value")
-        own_value = F.when(is_index, F.col("idx")).when(is_number, F.col("number")).otherwise(F.col(MINUTES) / weight)
+        own_value = F.when(_is_index(), F.col("idx")).when(_is_number(), F.col("number")).otherwise(F.col("mean_delay"))
         values = materialize(
             _ranked_values(cells, FEATURES)
+            .with_columns(mean_delay=F.col(MINUTES) / weight)
             .with_columns(value=own_value)
             .with_totals(group_rows=sum_of(weight), group_sum=sum_of(weight * value))
             .frame
         )
-
-        fallback = (
-            F.when(is_index, F.count("*"))
-            .when(is_number, quantile("value", MEDIAN))
-            .otherwise(weighted_mean("value", WEIGHT))
-        )
-        squares = F.sum(weight * (value - F.col("group_sum") / F.col("group_rows")) ** 2)
-        deviation = F.when(varies("value"), F.sqrt(squares / (F.sum(weight) - 1))).otherwise(0.0)
-        statistics = values.frame.groupBy("feature").agg(fallback, deviation).collect()
-        if not statistics:
+        if values.rows == 0:
             raise ValueError("There are no usable flights to fit the features on.")
+        statistics = values.frame.groupBy("feature").agg(_fallback(), _deviation()).collect()
         return cls(
-            dictionary=values.where(~is_number).select("feature", "code", "value"),
-            fallbacks={feature: value for feature, value, _ in statistics},
-            deviations={feature: value for feature, _, value in statistics},
+            dictionary=values.where(_is_index()).select("feature", "code", "idx", "mean_delay"),
+            fallbacks={feature: fallback for feature, fallback, _ in statistics},
+            deviations={feature: deviation for feature, _, deviation in statistics},
         )
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add the :data:`FEATURES`, their :data:`SCALED` forms and the :data:`VECTOR` of those to model inputs."""
-        for feature, column in _CODED.items():
+        for feature, column in INDEXES.items():
+            names = {"code": column, "idx": feature} | ({"mean_delay": ORIGIN_MEAN} if column == "origin" else {})
             entries = self.dictionary.where(F.col("feature") == feature)
-            frame = join_lookup(frame, entries.select(F.col("code").alias(column), F.col("value").alias(feature)), [column])
+            frame = join_lookup(frame, entries.select(*(F.col(old).alias(new) for old, new in names.items())), [column])
         filled = {feature: F.coalesce(feature, F.lit(self.fallbacks[feature])) for feature in FEATURES}
         scaled = {name: self._scaled(feature) for feature, name in zip(FEATURES, SCALED)}
         assembler = VectorAssembler(inputCols=list(SCALED), outputCol=VECTOR)
@@ -111,9 +109,8 @@ class FeatureSteps:
 def category_indexes(flights: DataFrame) -> DataFrame:
     """The dictionaries that number origins, destinations and carriers from 0 by falling frequency, ties by code."""
     routes = with_route_codes(flights).groupBy(*ROUTE_CODES).agg(*cell_totals())
-    return _ranked_values(routes, INDEXES).frame.replace(INDEXES, subset="feature").select(
-        "feature", "code", F.col(WEIGHT).alias("frequency"), F.col("idx").cast("int")
-    )
+    codes = _ranked_values(routes, INDEXES).frame.replace(INDEXES, subset="feature")
+    return codes.select("feature", "code", F.col(WEIGHT).alias("frequency"), F.col("idx").cast("int"))
 
 
 def _ranked_values(cells: DataFrame, features: Iterable[str]) -> Ordered:
@@ -130,3 +127,27 @@ def _ranked_values(cells: DataFrame, features: Iterable[str]) -> Ordered:
 def _entry(feature: str) -> Column:
     code, number = (_CODED[feature], "NULL") if feature in _CODED else ("NULL", feature)
     return F.expr(f"struct('{feature}' AS feature, string({code}) AS code, double({number}) AS number)")
+
+
+def _fallback() -> Column:
+    """Aggregate over a feature's values: what stands in for a null or unseen input."""
+    return (
+        F.when(_is_index(), F.count("*"))
+        .when(_is_number(), quantile("value", MEDIAN))
+        .otherwise(weighted_mean("value", WEIGHT))
+    )
+
+
+def _deviation() -> Column:
+    """Aggregate over a feature's values: its sample standard deviation among the flights."""
+    mean = F.col("group_sum") / F.col("group_rows")
+    squares = F.sum(F.col(WEIGHT) * (F.col("value") - mean) ** 2)
+    return F.when(varies("value"), F.sqrt(squares / (F.sum(WEIGHT) - 1))).otherwise(0.0)
+
+
+def _is_index() -> Column:
+    return F.col("feature").isin(*INDEXES)
+
+
+def _is_number() -> Column:
+    return F.col("feature").isin(*NUMBERS)

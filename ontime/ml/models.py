@@ -1,108 +1,71 @@
-"""Train, apply, save and load delay models."""
+"""A complete delay model: fit, apply, save and load it."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import get_args
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ontime.functions.draws import SEED
-from ontime.ml.examples import LABEL, WEIGHT, HourSource, examples, to_cells, with_inputs
-from ontime.ml.features import VECTOR, FeatureSteps
+from ontime.ml.examples import HourSource, examples, to_cells, with_inputs
+from ontime.ml.features import FeatureSteps
+from ontime.ml.learners import Learner, Predictor, fit_predictor, logistic_learner, predict
 from ontime.sources.folders import Folder
 
-Learner = LogisticRegression | RandomForestClassifier
-Classifier = LogisticRegressionModel | RandomForestClassificationModel
-
-# A flight is predicted to be delayed when its chance of delay is above this.
-DECISION_THRESHOLD = 0.5
-
-_COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "rawPredictionCol": "", "predictionCol": ""}
-_CLASSIFIERS = {kind.__name__: kind for kind in (LogisticRegressionModel, RandomForestClassificationModel)}
-_FOLDER = "classifier"
+_PREDICTORS = {kind.__name__: kind for kind in get_args(Predictor)}
+_FOLDER = "predictor"
 _MANIFEST = "model.json"
 
 
-@dataclass(frozen=True, order=True)
-class ForestSetting:
-    """The size of a random forest. Settings sort from the simplest up."""
-
-    num_trees: int = 20
-    max_depth: int = 5
-
-
-def logistic_learner(max_iterations: int = 100) -> LogisticRegression:
-    """Unpenalised logistic regression with an intercept, run until it is very close to the optimum."""
-    return LogisticRegression(family="binomial", maxIter=max_iterations, tol=1e-9, **_COLUMNS)
-
-
-def forest_learner(setting: ForestSetting = ForestSetting(), seed: int = SEED) -> RandomForestClassifier:
-    """A random forest. Its trees draw their bootstrap samples from the weighted cells."""
-    return RandomForestClassifier(numTrees=setting.num_trees, maxDepth=setting.max_depth, seed=seed, **_COLUMNS)
-
-
-def fit_classifier(learner: Learner, vectors: DataFrame) -> Classifier:
-    """Train on cells that have been through the feature steps."""
-    if isinstance(learner, RandomForestClassifier):
-        # A forest that counts the classes itself needs one more pass, and has no delayed class if it sees no delay.
-        vectors = vectors.withMetadata(LABEL, {"ml_attr": {"type": "binary"}})
-    return learner.fit(vectors)
-
-
-def classify(classifier: Classifier, vectors: DataFrame) -> DataFrame:
-    """Add ``probability``, the chance of delay, and the 0/1 ``prediction``."""
-    chances = classifier.transform(vectors).withColumn("probability", vector_to_array("probability")[1])
-    return chances.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
-
-
 @dataclass(frozen=True)
 class DelayModel:
-    """A classifier with everything that it needs to score a raw flight."""
+    """A trained predictor with everything that it needs to score a raw flight."""
 
     features: FeatureSteps
-    classifier: Classifier
+    predictor: Predictor
     hour_source: HourSource = HourSource.SCHEDULE
 
     @classmethod
     def fit(cls, learner: Learner, cells: DataFrame) -> DelayModel:
-        """Fit the feature steps and then the classifier on the same cells."""
+        """Fit the feature steps and then the predictor on the same cells."""
         features = FeatureSteps.fit(cells)
-        return cls(features, fit_classifier(learner, features.transform(cells)))
+        return cls(features, fit_predictor(learner, features.transform(cells)))
 
     def predict(self, inputs: DataFrame) -> DataFrame:
         """Add the features, ``probability`` and ``prediction`` to examples or cells."""
-        return classify(self.classifier, self.features.transform(inputs))
+        return predict(self.predictor, self.features.transform(inputs))
 
     def score(self, flights: DataFrame) -> DataFrame:
         """Like :meth:`predict`, for flown or planned flights as they are stored."""
         return self.predict(with_inputs(flights, self.hour_source))
 
-    def save(self, location: str) -> None:
-        """Store the classifier and its feature steps below ``location``, in place of an older model."""
-        folder = Folder(self.features.dictionary.frame.sparkSession, f"{location}/{_FOLDER}")
-        self.classifier.write().overwrite().save(folder.location)
+    def save(self, location: str, results: Mapping[str, object] | None = None) -> None:
+        """Store the predictor and its feature steps below ``location``, in place of an older model.
+
+        ``results``, such as test metrics, are recorded in the manifest for whoever picks the model up later.
+        """
+        folder = Folder(self.features.spark, f"{location}/{_FOLDER}")
+        self.predictor.write().overwrite().save(folder.location)
         self.features.save(location)
         # The manifest goes last, into the folder that was replaced first, so a half-saved model has none.
-        manifest = {"classifier": type(self.classifier).__name__, "hour_source": self.hour_source.value}
-        folder.write_json(_MANIFEST, manifest)
+        manifest = {"predictor": type(self.predictor).__name__, "hour_source": self.hour_source.value}
+        folder.write_json(_MANIFEST, {**manifest, "results": dict(results or {})})
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> DelayModel:
         """Read a saved model."""
-        folder = Folder(spark, f"{location}/{_FOLDER}")
-        if _MANIFEST not in folder.entries():
-            raise FileNotFoundError(f"There is no completely saved model at {location}.")
-        manifest = folder.read_json(_MANIFEST)
-        classifier = _CLASSIFIERS[manifest["classifier"]].load(folder.location)
-        return cls(FeatureSteps.load(spark, location), classifier, HourSource(manifest["hour_source"]))
+        manifest = read_manifest(spark, location)
+        predictor = _PREDICTORS[manifest["predictor"]].load(f"{location}/{_FOLDER}")
+        return cls(FeatureSteps.load(spark, location), predictor, HourSource(manifest["hour_source"]))
+
+
+def read_manifest(spark: SparkSession, location: str) -> dict:
+    """What a saved model says about itself: its kind of ``predictor``, its ``hour_source`` and its ``results``."""
+    folder = Folder(spark, f"{location}/{_FOLDER}")
+    if _MANIFEST not in folder.entries():
+        raise FileNotFoundError(f"There is no completely saved model at {location}.")
+    return folder.read_json(_MANIFEST)
 
 
 def logistic_baseline(flights: DataFrame) -> DelayModel:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ontime.ml import baselines, effects, examples, features, splits, studies, tuning
 from ontime.ml.features import FEATURES, SCALED, FeatureSteps
-from ontime.ml.models import forest_learner, logistic_learner
+from ontime.ml.learners import forest_learner, logistic_learner
 from ontime.sources.tables import read_flights, read_table
 from ontime.sources.workspace import new_folder
 

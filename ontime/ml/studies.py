@@ -11,9 +11,10 @@ from ontime.concurrency import map_concurrently
 from ontime.functions.measures import sum_where, sums, weighted_mean
 from ontime.functions.schedule import month_start
 from ontime.ml.evaluation import evaluate, score_tally
-from ontime.ml.examples import INPUTS, LABEL, WEIGHT, examples, to_cells
+from ontime.ml.examples import DELAYED, LABEL, WEIGHT, examples, to_cells
 from ontime.ml.features import FEATURES, FeatureSteps
-from ontime.ml.models import DelayModel, Learner, classify, fit_classifier, logistic_baseline, logistic_learner
+from ontime.ml.learners import Learner, fit_predictor, logistic_learner, predict
+from ontime.ml.models import DelayModel, logistic_baseline
 from ontime.ml.splits import TEST, TRAIN, flight_draw, on_side, random_side, side_by_month
 from ontime.operators.materialize import checkpoint
 from ontime.operators.quantiles import equal_bands
@@ -30,9 +31,9 @@ _BACKTEST_SCHEMA = (
 def logistic_coefficients(flights: DataFrame) -> DataFrame:
     """How strongly one standard deviation of each feature moves the odds of a delay, over the whole history."""
     model = logistic_baseline(flights)
-    weights = model.classifier.coefficients.toArray().tolist()
+    weights = model.predictor.coefficients.toArray().tolist()
     terms = [(feature, weight, model.features.deviations[feature]) for feature, weight in zip(FEATURES, weights)]
-    terms.append(("intercept", model.classifier.intercept, None))
+    terms.append(("intercept", model.predictor.intercept, None))
     table = table_of(flights.sparkSession, terms, "term string, coefficient double, feature_std double")
     return table.select("term", "coefficient", F.exp("coefficient").alias("odds_ratio"), "feature_std")
 
@@ -47,36 +48,34 @@ def holdout_predictions(flights: DataFrame, learner: Learner) -> DataFrame:
     side = random_side(flight_draw())
     cells = to_cells(rows, side)
     model = DelayModel.fit(learner, on_side(cells, TRAIN))
-    metrics = evaluate(model.predict(on_side(cells, TEST)))
-    _log.info("%s on %d test rows: AUC %s, accuracy %s", type(learner).__name__, metrics.rows, metrics.auc, metrics.accuracy)
-    distinct_flights = rows.select("flight_id", *INPUTS, LABEL).distinct()
-    return model.predict(distinct_flights).select("flight_id", LABEL, side, "probability", "prediction")
+    _log.info("%s on the test side: %s", type(learner).__name__, evaluate(model.predict(on_side(cells, TEST))))
+    # Copies are dropped after scoring, when only a few numbers are left to shuffle.
+    scores = model.predict(rows).select("flight_id", LABEL, "probability", "prediction").distinct()
+    return scores.select("flight_id", LABEL, side, "probability", "prediction")
 
 
 def class_balance_comparison(flights: DataFrame) -> DataFrame:
     """What giving both classes the same total weight gains in recall and costs in accuracy, on the held-out months."""
     cells = to_cells(examples(flights), side_by_month())
     vectors = checkpoint(FeatureSteps.fit(on_side(cells, TRAIN)).transform(cells))
-    training = on_side(vectors, TRAIN)
-    is_positive, is_flagged, weight = F.col(LABEL) == 1, F.col("prediction") == 1, F.col(WEIGHT)
-    delayed_share = training.select(weighted_mean(LABEL, WEIGHT)).first()[0]
-    weights = {"none": weight, "balanced": weight / F.when(is_positive, delayed_share).otherwise(1 - delayed_share)}
+    training = {"none": on_side(vectors, TRAIN), "balanced": _with_balanced_classes(on_side(vectors, TRAIN))}
 
     def predictions(weighting: str) -> DataFrame:
-        classifier = fit_classifier(logistic_learner(), training.withColumn(WEIGHT, weights[weighting]))
-        return classify(classifier, on_side(vectors, TEST)).withColumn("weighting", F.lit(weighting))
+        predictor = fit_predictor(logistic_learner(), training[weighting])
+        return predict(predictor, on_side(vectors, TEST)).withColumn("weighting", F.lit(weighting))
 
-    delayed_rows, true_positives = sum_where(is_positive, weight), sum_where(is_flagged & is_positive, weight)
+    is_flagged, on_time = F.col("prediction") == 1, F.col(WEIGHT) - F.col(DELAYED)
+    true_positives, true_negatives = sum_where(is_flagged, DELAYED), sum_where(~is_flagged, on_time)
     return (
-        reduce(DataFrame.union, map_concurrently(flights.sparkSession, predictions, weights))
+        reduce(DataFrame.union, map_concurrently(flights.sparkSession, predictions, training))
         .groupBy("weighting")
         .agg(
-            F.sum(weight).alias("test_rows"),
-            delayed_rows.alias("delayed_rows"),
+            F.sum(WEIGHT).alias("test_rows"),
+            F.sum(DELAYED).alias("delayed_rows"),
             true_positives.alias("true_positives"),
-            sum_where(is_flagged & ~is_positive, weight).alias("false_positives"),
-            F.try_divide(true_positives, delayed_rows).alias("recall"),
-            (sum_where(is_flagged == is_positive, weight) / F.sum(weight)).alias("accuracy"),
+            sum_where(is_flagged, on_time).alias("false_positives"),
+            F.try_divide(true_positives, F.sum(DELAYED)).alias("recall"),
+            ((true_positives + true_negatives) / F.sum(WEIGHT)).alias("accuracy"),
         )
     )
 
@@ -121,7 +120,7 @@ def logistic_calibration(flights: DataFrame, bands: int = 10) -> DataFrame:
     counts = (
         model.predict(on_side(cells, TEST))
         .groupBy("probability")
-        .agg(F.sum(WEIGHT).alias("rows"), sum_where(F.col(LABEL) == 1, WEIGHT).alias("positives"))
+        .agg(F.sum(WEIGHT).alias("rows"), F.sum(DELAYED).alias("positives"))
     )
     runs = equal_bands(counts, model.predict(on_side(rows, TEST)), "probability", "flight_id", LABEL, bands)
     # Rounding must not lift a band's mean above its highest probability, and so above the next band's mean.
@@ -132,3 +131,12 @@ def logistic_calibration(flights: DataFrame, bands: int = 10) -> DataFrame:
         F.sum("positives").alias("delayed"),
         (F.sum("positives") / F.sum("rows")).alias("delayed_share"),
     )
+
+
+def _with_balanced_classes(cells: DataFrame) -> DataFrame:
+    """The cells with their delayed flights weighted so that they count as much in total as the others."""
+    all_flights, all_delayed = cells.select(F.sum(WEIGHT), F.sum(DELAYED)).first()
+    if all_delayed in (0, all_flights):
+        return cells
+    delayed = F.col(DELAYED) * ((all_flights - all_delayed) / all_delayed)
+    return cells.withColumns({WEIGHT: F.col(WEIGHT) - F.col(DELAYED) + delayed, DELAYED: delayed})

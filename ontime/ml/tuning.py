@@ -6,6 +6,7 @@ steps among the settings of a fold, so the grid is run here, several fits at a t
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
 from itertools import product
 from statistics import fmean
 
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontime.concurrency import map_concurrently
-from ontime.ml.evaluation import Metrics, evaluate
-from ontime.ml.examples import LABEL, WEIGHT, examples, to_cells
+from ontime.ml.evaluation import Metrics, metrics_by_group
+from ontime.ml.examples import DELAYED, WEIGHT, examples, to_cells
 from ontime.ml.features import FEATURES, VECTOR, FeatureSteps
-from ontime.ml.models import DelayModel, ForestSetting, classify, fit_classifier, forest_learner
+from ontime.ml.learners import ForestSetting, fit_predictor, forest_learner, predict
+from ontime.ml.models import DelayModel
 from ontime.ml.splits import FOLDS, flight_draw, random_fold
 from ontime.operators.materialize import checkpoint
 from ontime.sources.tables import table_of
@@ -46,28 +48,24 @@ def search_grid(
 ) -> GridSearch:
     """Train every setting on all but one ``fold`` of the cells and measure it on that fold.
 
-    Unless ``features`` are given, they too are fitted without the fold that is measured.
+    Unless ``features`` are given, they too are fitted without the fold that is measured. The
+    predictions of all trials are measured together.
     """
-    spark = cells.sparkSession
-    fold = F.col("fold")
-
-    def vectors_from(steps: FeatureSteps) -> DataFrame:
-        return checkpoint(steps.transform(cells).select("fold", VECTOR, LABEL, WEIGHT))
-
-    def vectors_without(held_out: int) -> DataFrame:
-        return vectors_from(FeatureSteps.fit(cells.where(fold != held_out)))
-
-    vectors = [vectors_from(features)] * FOLDS if features else map_concurrently(spark, vectors_without, range(FOLDS))
+    vectors = _vectors_by_held_out_fold(cells, features)
+    # The deepest forests start first, so that the quick ones fill the gaps at the end.
+    by_effort = sorted(grid, key=lambda setting: (setting.max_depth, setting.num_trees), reverse=True)
+    trials = list(product(by_effort, range(FOLDS)))
 
-    def run(trial: tuple[ForestSetting, int]) -> Metrics:
-        setting, held_out = trial
-        forest = fit_classifier(forest_learner(setting), vectors[held_out].where(fold != held_out))
-        return evaluate(classify(forest, vectors[held_out].where(fold == held_out)))
+    def held_out_predictions(number: int) -> DataFrame:
+        setting, fold = trials[number]
+        is_held_out = F.col("fold") == fold
+        forest = fit_predictor(forest_learner(setting), vectors[fold].where(~is_held_out))
+        return predict(forest, vectors[fold].where(is_held_out)).withColumn("trial", F.lit(number))
 
-    # The deepest forests start first, so that the quick ones fill the gaps at the end.
-    trials = sorted(product(grid, range(FOLDS)), key=lambda trial: (trial[0].max_depth, trial[0].num_trees), reverse=True)
-    results = dict(zip(trials, map_concurrently(spark, run, trials, parallelism=2 * FOLDS)))
-    return GridSearch({setting: [results[setting, held_out] for held_out in range(FOLDS)] for setting in grid})
+    predictions = map_concurrently(cells.sparkSession, held_out_predictions, range(len(trials)), 3 * FOLDS)
+    measured = metrics_by_group(reduce(DataFrame.union, predictions), ["trial"]).collect()
+    metrics = {trials[number]: Metrics(*figures) for number, *figures in measured}
+    return GridSearch({setting: [metrics.get((setting, fold), Metrics()) for fold in range(FOLDS)] for setting in grid})
 
 
 def tuned_forest(flights: DataFrame, grid: Sequence[ForestSetting] = FOREST_GRID) -> DelayModel:
@@ -79,9 +77,10 @@ def tuned_forest(flights: DataFrame, grid: Sequence[ForestSetting] = FOREST_GRID
 def forest_grid_search(flights: DataFrame, grid: Sequence[ForestSetting] = FOREST_GRID) -> DataFrame:
     """Every setting's AUC on every fold of the usable flights, with its mean and whether it wins."""
     search = search_grid(_folded_cells(flights), grid)
-    usable_rows = sum(metrics.rows for metrics in search.folds[search.best])
+    best = search.best
+    usable_rows = sum(metrics.rows for metrics in search.folds[best])
     rows = [
-        (*astuple(setting), fold, usable_rows, metrics.rows, metrics.auc, search.mean_auc(setting), setting == search.best)
+        (*astuple(setting), fold, usable_rows, metrics.rows, metrics.auc, search.mean_auc(setting), setting == best)
         for setting, folds in search.folds.items()
         for fold, metrics in enumerate(folds)
     ]
@@ -92,15 +91,27 @@ def forest_grid_search(flights: DataFrame, grid: Sequence[ForestSetting] = FORES
     return table_of(flights.sparkSession, rows, schema)
 
 
-def feature_importance(forest: DelayModel) -> DataFrame:
+def feature_importance(model: DelayModel) -> DataFrame:
     """Each feature's share of the impurity that a forest's splits remove, most important first."""
-    classifier = forest.classifier
-    shares = sorted(zip(FEATURES, classifier.featureImportances.toArray().tolist()), key=lambda pair: -pair[1])
-    size = (classifier.getNumTrees, classifier.getMaxDepth())
+    forest = model.predictor
+    shares = sorted(zip(FEATURES, forest.featureImportances.toArray().tolist()), key=lambda pair: -pair[1])
+    size = (forest.getNumTrees, forest.getMaxDepth())
     rows = [(position, feature, share, *size) for position, (feature, share) in enumerate(shares, start=1)]
     schema = "position int, feature string, importance double, num_trees int, max_depth int"
-    return table_of(forest.features.dictionary.frame.sparkSession, rows, schema)
+    return table_of(model.features.spark, rows, schema)
 
 
 def _folded_cells(flights: DataFrame) -> DataFrame:
     return to_cells(examples(flights), random_fold(flight_draw()))
+
+
+def _vectors_by_held_out_fold(cells: DataFrame, features: FeatureSteps | None) -> list[DataFrame]:
+    def vectors_from(steps: FeatureSteps) -> DataFrame:
+        return checkpoint(steps.transform(cells).select("fold", VECTOR, WEIGHT, DELAYED))
+
+    def vectors_without(fold: int) -> DataFrame:
+        return vectors_from(FeatureSteps.fit(cells.where(F.col("fold") != fold)))
+
+    if features:
+        return [vectors_from(features)] * FOLDS
+    return map_concurrently(cells.sparkSession, vectors_without, range(FOLDS))

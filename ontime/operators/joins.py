@@ -42,3 +42,15 @@ def join_lookup(facts: DataFrame, lookup: Sized, keys: Sequence[str]) -> DataFra
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_keys = reduce(and_, (F.equal_null(key, other) for key, other in renamed.items()))
     return facts.join(table.withColumnsRenamed(renamed), same_keys, "left").drop(_SALT, *renamed.values())
+
+
+def distinct_matches(facts: DataFrame, side: Sized, key: str) -> DataFrame:
+    """The distinct rows of ``facts`` that have a partner in ``side``, with that partner's columns.
+
+    ``side`` has at most one row per key, and facts with the same key are copies. A small side weeds
+    the facts out where they are read. With a large one, the copies are dropped first, so that no key
+    can skew the join.
+    """
+    if fits_broadcast(side):
+        return facts.join(side.frame.hint("broadcast"), key).distinct()
+    return facts.dropDuplicates([key]).join(side.frame.hint("merge"), key)

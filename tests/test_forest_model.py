@@ -8,7 +8,8 @@ from ontime.ml import queries
 from ontime.ml.evaluation import Metrics
 from ontime.ml.examples import INPUTS, examples, to_cells
 from ontime.ml.features import FEATURES
-from ontime.ml.models import DelayModel, ForestSetting, forest_learner
+from ontime.ml.learners import ForestSetting, forest_learner
+from ontime.ml.models import DelayModel
 from ontime.ml.tuning import GridSearch, feature_importance, tuned_forest
 from tests.brute_force import auc, read_rows, usable_rows
 from tests.support import flights_of, rows_of
@@ -74,3 +75,18 @@ def test_forest_that_has_seen_one_class_still_gives_a_chance_of_delay(spark):
     flights = flights_of(spark, *({"distance": miles} for miles in range(100, 130)))
     model = DelayModel.fit(forest_learner(), to_cells(examples(flights)))
     assert set(rows_of(model.score(flights).select("probability"))) == {(0.0,)}
+
+
+def test_forest_tells_risks_apart_where_delays_are_never_the_majority(spark):
+    delayed_of_ten = {600: 1, 1200: 2, 1800: 4}
+    changes = [
+        {"crs_dep_time": time, "distance": miles, "dep_delay": 60.0 * (number < delayed)}
+        for time, delayed in delayed_of_ten.items()
+        for miles in range(100, 120)
+        for number in range(10)
+    ]
+    flights = flights_of(spark, *changes)
+    scores = DelayModel.fit(forest_learner(), to_cells(examples(flights))).score(flights)
+    chances = scores.select("crs_dep_time", "probability").toPandas().groupby("crs_dep_time").probability
+    lowest, highest = chances.min(), chances.max()
+    assert highest[600] < lowest[1200] and highest[1200] < lowest[1800] and highest[1800] < 0.5

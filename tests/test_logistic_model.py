@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ontime.jobs.queries import schedule_scoring_job
 from ontime.ml import queries, studies
 from ontime.ml.features import FEATURES
-from ontime.ml.models import logistic_baseline, logistic_learner
+from ontime.ml.learners import logistic_learner
+from ontime.ml.models import logistic_baseline
 from ontime.ml.splits import TEST, flight_draw, random_side
 from ontime.sources.tables import read_flights
 from ontime.streaming.queries import stream_schedule_scoring

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from ontime.catalog import sql_text
 from ontime.jobs.queries import smoke_training_job
 from ontime.jobs.scoring import run_scoring
-from ontime.jobs.training import FOREST, LOGISTIC, ModelSaveError, first_records, run_smoke_training, run_training
+from ontime.jobs.training import ModelSaveError, first_records, run_smoke_training, run_training
 from ontime.ml.examples import HourSource, examples, to_cells
 from ontime.ml.features import FeatureSteps
-from ontime.ml.models import DelayModel, forest_learner, logistic_baseline, logistic_learner
+from ontime.ml.learners import FOREST, LOGISTIC, forest_learner, logistic_learner
+from ontime.ml.models import DelayModel, logistic_baseline, read_manifest
 from ontime.sources.flight_csv import CsvLayout, write_lines
 from ontime.sources.tables import read_flights, read_table, table_location
 from tests.support import assert_same_rows, csv_record, flights_of, rows_of, run_sql
@@ -42,9 +43,13 @@ def test_training_counts_its_records_and_saves_both_models(spark, sample_dir, tm
     assert forest.model == FOREST and forest.num_trees in (10, 20) and forest.max_depth in (5, 10)
     assert logistic.test_rows == forest.test_rows == pytest.approx(0.2 * len(records), rel=0.1)
     for row in (logistic, forest):
-        assert (row.usable_rows, row.train_rows + row.test_rows, row.delayed_rows) == (len(records), len(records), delayed)
+        assert row.usable_rows == row.train_rows + row.test_rows == len(records) and row.delayed_rows == delayed
         assert row.auc > 0.5 and row.accuracy >= 1 - delayed / len(records) - 0.03
         assert DelayModel.load(spark, f"{tmp_path}/models/{row.model}").hour_source is HourSource.DATE
+        assert read_manifest(spark, f"{tmp_path}/models/{row.model}")["results"]["test"]["auc"] == row.auc
+    tried = read_manifest(spark, f"{tmp_path}/models/{FOREST}")["results"]["cross_validation"]
+    winner = max(tried, key=lambda setting: setting["mean_auc"])
+    assert len(tried) == 4 and (winner["num_trees"], winner["max_depth"]) == (forest.num_trees, forest.max_depth)
 
 
 def test_a_failed_save_is_reported_and_spares_the_other_model(spark, learnable_csv, tmp_path, caplog):
