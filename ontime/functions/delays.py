@@ -51,6 +51,11 @@ def is_cancelled() -> Column:
     return F.isnotnull("cancellation_code")
 
 
+def is_diverted() -> Column:
+    """Whether the flight left but has no arrival at its destination."""
+    return ~is_cancelled() & is_known("dep_delay") & ~is_known("arr_delay")
+
+
 def largest_cause_minutes() -> Column:
     """Minutes of the flight's largest delay cause; a missing cause counts as 0."""
     return F.greatest(*map(minutes_or_zero, CAUSES))

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.operators.batches import batch_by_time
+from ontime.operators.selection import without_copies
+from ontime.plans.revisions import PRECEDENCE, newer_corrections
 from ontime.schema import FLIGHT_CORRECTIONS, FLIGHTS
 from ontime.sources.keyed_table import KeyedTable
 
-# Of two corrections to a flight, the one that is greater in these columns decides.
-PRECEDENCE = ("issued_at", "correction_id")
-
 _STORED_COLUMNS = (*FLIGHTS.names, *PRECEDENCE, "is_deleted")
 
 
@@ -30,7 +29,7 @@ class FlightTable:
         """Start the table from the reported flights, one row for each."""
         if self._rows.version() is None:
             uncorrected = {name: F.lit(None).cast(FLIGHT_CORRECTIONS[name].dataType) for name in PRECEDENCE}
-            rows = flights.distinct().withColumns({**uncorrected, "is_deleted": F.lit(False)})
+            rows = without_copies(flights, "flight_id").withColumns({**uncorrected, "is_deleted": F.lit(False)})
             self._rows.upsert(rows.select(*_STORED_COLUMNS))
 
     def merge(self, corrections: DataFrame) -> None:
@@ -43,23 +42,6 @@ class FlightTable:
         return self._rows.read().where(~F.col("is_deleted")).select(*FLIGHTS.names, "correction_id")
 
 
-def newer_corrections(corrections: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each flight's deciding correction, unless ``applied``, with one row per flight, holds it or a newer one.
-
-    The column ``replaced`` holds the flight's row of ``applied``, or null if it has none.
-    """
-    precedence = F.struct(*PRECEDENCE)
-    deciding = corrections.groupBy("flight_id").agg(
-        F.max_by(F.struct(*corrections.drop("flight_id").columns), precedence).alias("correction")
-    )
-    replaced_precedence = F.struct(*(f"replaced.{name}" for name in PRECEDENCE))
-    return (
-        deciding.select("flight_id", "correction.*")
-        .join(applied.select("flight_id", F.struct("*").alias("replaced")), "flight_id", "left")
-        .where(F.isnull("replaced") | (precedence > replaced_precedence))
-    )
-
-
 def correction_batches(corrections: DataFrame, batches: int) -> Iterator[DataFrame]:
     """Work off a backlog in pieces: all its corrections, in ``batches`` batches by time of issue."""
     number = batch_by_time(corrections, "issued_at", batches)

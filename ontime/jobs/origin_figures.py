@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from ontime.functions.delays import minutes_or_zero
 from ontime.functions.measures import sums
-from ontime.jobs.corrections import PRECEDENCE, newer_corrections
 from ontime.operators.joins import distinct_matches
 from ontime.operators.materialize import materialize
+from ontime.operators.selection import without_copies
 from ontime.plans.cleaning import ROUTE_CODES, with_route_codes
+from ontime.plans.revisions import PRECEDENCE, newer_corrections
 from ontime.sources.keyed_table import KeyedTable
 
 _RECORD = ("flight_id", *ROUTE_CODES, "dep_delay")
@@ -30,7 +31,8 @@ class OriginFigures:
     def create_if_absent(self, flights: DataFrame) -> None:
         """Work out the figures of the reported flights, counting each once."""
         if self._figures.version() is None:
-            self._figures.replace(_totals(_contributions(flights.select(*_RECORD).distinct(), +1)), _UNCORRECTED)
+            counted = without_copies(_contributions(flights, +1), "flight_id")
+            self._figures.replace(_totals(counted), _UNCORRECTED)
 
     def refresh(self, corrections: DataFrame, flights: DataFrame) -> None:
         """Apply a batch of corrections; of ``flights``, only those corrected for the first time are used."""
@@ -44,12 +46,12 @@ class OriginFigures:
         is_live = ~F.col("is_deleted")
         first_timers = changes.where(F.isnull("replaced")).select("flight_id")
         originals = distinct_matches(flights.select(*_RECORD), first_timers, "flight_id")
-        figures = (
-            self._figures.read(version)
-            .union(_contributions(changes.frame.where(is_live), +1))
+        differences = (
+            _contributions(changes.frame.where(is_live), +1)
             .union(_contributions(changes.frame.select("replaced.*").where(is_live), -1))
             .union(_contributions(originals, -1))
         )
+        figures = self._figures.read(version).unionByName(differences.drop("flight_id"))
         self._ledger.upsert(changes.frame.drop("replaced"), version + 1)
         self._figures.replace(_totals(figures), version + 1)
 
@@ -66,8 +68,8 @@ class OriginFigures:
 
 
 def _contributions(records: DataFrame, sign: int) -> DataFrame:
-    minutes = minutes_or_zero("dep_delay") * sign
-    return with_route_codes(records).select("origin", F.lit(sign).alias("flights"), minutes.alias("minutes"))
+    flights, minutes = F.lit(sign), minutes_or_zero("dep_delay") * sign
+    return with_route_codes(records).select("flight_id", "origin", flights.alias("flights"), minutes.alias("minutes"))
 
 
 def _totals(contributions: DataFrame) -> DataFrame:

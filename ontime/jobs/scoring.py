@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ontime.ml.models import DelayModel
+from ontime.operators.selection import without_copies
 from ontime.schema import FLIGHT_SCHEDULE
 from ontime.sources.tables import publish_table
 
@@ -13,6 +14,6 @@ def run_scoring(spark: SparkSession, model: str, schedule: str, output: str) ->
     Only the copy saved at ``model`` is used. New airports and carriers and missing numbers take its
     fallbacks, so no flight is dropped. Replaces and returns the table ``<output>/predictions``.
     """
-    planned = spark.read.schema(FLIGHT_SCHEDULE).parquet(schedule).drop("fl_num").distinct()
+    planned = without_copies(spark.read.schema(FLIGHT_SCHEDULE).parquet(schedule), "schedule_id")
     scores = DelayModel.load(spark, model).score(planned)
     return publish_table(scores.select("schedule_id", "probability", "prediction"), output, "predictions")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ontime.functions.delays import DELAY_THRESHOLD, is_known
 from ontime.functions.measures import sums
+from ontime.functions.messages import ESTIMATE, is_of_type, latest
 from ontime.ml.evaluation import score_tally
 from ontime.ml.examples import DELAYED, MINUTES, ORIGIN_MEAN, WEIGHT, cell_totals, examples, with_inputs
 from ontime.ml.splits import TEST, TRAIN, on_side, side_by_month
@@ -65,9 +66,9 @@ def historical_average_tally(flights: DataFrame) -> DataFrame:
 def estimate_accuracy(flights: DataFrame, events: DataFrame) -> DataFrame:
     """How well each carrier's last gate estimate predicts a delay: confusion counts, accuracy and exact AUC."""
     last_estimates = materialize(
-        events.where((F.col("event_type") == "ESTIMATE") & is_known("delay_minutes"))
+        events.where(is_of_type(ESTIMATE) & is_known("delay_minutes"))
         .groupBy("flight_id")
-        .agg(F.max_by("delay_minutes", F.struct("event_time", "event_id")).alias("score"))
+        .agg(latest("delay_minutes").alias("score"))
     )
     estimated = distinct_matches(flights.select("flight_id", CARRIER, "dep_delay"), last_estimates, "flight_id")
     tally = score_tally(estimated.groupBy(CARRIER, "score").agg(*cell_totals()), "score", [CARRIER])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ontime.ml.examples import DELAYED, WEIGHT
 from ontime.ml.learners import DECISION_THRESHOLD
-from ontime.operators.roc import confusion_by_group, roc_steps
+from ontime.operators.roc import area_under_curve, confusion_by_group, roc_steps
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,24 @@ def metrics_by_group(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
     return confusion_by_group(roc_steps(score_tally(predictions, group=group), group), group, DECISION_THRESHOLD)
 
 
+def quality_by_group(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
+    """How good the chances of delay are in each group of predicted cells, whatever the decision threshold.
+
+    Returns ``test_rows``, ``mean_probability``, ``delayed_share``, ``auc`` and ``brier_score``, the mean
+    squared difference between chance and outcome.
+    """
+    chance, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
+    rows = F.sum(positives + negatives)
+    steps = roc_steps(score_tally(predictions, group=group), group)
+    return steps.groupBy(*group).agg(
+        rows.alias("test_rows"),
+        (F.sum(chance * (positives + negatives)) / rows).alias("mean_probability"),
+        (F.sum(positives) / rows).alias("delayed_share"),
+        area_under_curve().alias("auc"),
+        (F.sum(positives * (1 - chance) ** 2 + negatives * chance**2) / rows).alias("brier_score"),
+    )
+
+
 def evaluate(predictions: DataFrame) -> Metrics:
     """The metrics of predicted cells."""
     return Metrics(**metrics_by_group(predictions, []).first().asDict())

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ontime.ml import baselines, effects, examples, features, splits, studies, tuning
+from ontime.ml import baselines, effects, examples, features, monitoring, splits, studies, tuning
 from ontime.ml.features import FEATURES, SCALED, FeatureSteps
 from ontime.ml.learners import forest_learner, logistic_learner
+from ontime.operators.selection import without_copies
 from ontime.sources.tables import read_flights, read_table
 from ontime.sources.workspace import new_folder
 
@@ -30,7 +31,7 @@ def schedule_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned flight's features, from steps that were fitted on the history, saved and reloaded."""
     location = new_folder(spark, "feature-steps")
     FeatureSteps.fit(examples.to_cells(examples.examples(read_flights(spark, data_dir)))).save(location)
-    planned = examples.with_inputs(read_table(spark, data_dir, "flight_schedule").drop("fl_num").distinct())
+    planned = examples.with_inputs(without_copies(read_table(spark, data_dir, "flight_schedule"), "schedule_id"))
     return FeatureSteps.load(spark, location).transform(planned).select("schedule_id", *FEATURES, *SCALED)
 
 
@@ -102,3 +103,19 @@ def logistic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes of delay that each carrier, origin and hour adds on its own account."""
     return effects.adjusted_delay_effects(read_flights(spark, data_dir))
+
+
+def decision_threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the logistic model at every threshold."""
+    return monitoring.decision_threshold_tradeoff(read_flights(spark, data_dir))
+
+
+def model_quality_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well both models do on each carrier's held-out flights."""
+    return monitoring.model_quality_by_carrier(read_flights(spark, data_dir))
+
+
+def schedule_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the planned flights' model inputs have moved away from the history."""
+    schedule = read_table(spark, data_dir, "flight_schedule")
+    return monitoring.schedule_input_drift(read_flights(spark, data_dir), schedule)

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontime.concurrency import map_concurrently
-from ontime.functions.measures import sum_where, sums, weighted_mean
+from ontime.functions.measures import sum_where, weighted_mean
 from ontime.functions.schedule import month_start
-from ontime.ml.evaluation import evaluate, score_tally
-from ontime.ml.examples import DELAYED, LABEL, WEIGHT, examples, to_cells
+from ontime.ml.evaluation import evaluate, quality_by_group
+from ontime.ml.examples import DELAYED, INPUTS, LABEL, WEIGHT, examples, to_cells
 from ontime.ml.features import FEATURES, FeatureSteps
 from ontime.ml.learners import Learner, fit_predictor, logistic_learner, predict
 from ontime.ml.models import DelayModel, logistic_baseline
 from ontime.ml.splits import TEST, TRAIN, flight_draw, on_side, random_side, side_by_month
-from ontime.operators.materialize import checkpoint
+from ontime.operators.joins import fits_broadcast, join_lookup
+from ontime.operators.materialize import checkpoint, materialize
 from ontime.operators.quantiles import equal_bands
-from ontime.operators.roc import area_under_curve, roc_steps
 from ontime.sources.tables import table_of
 
 _log = logging.getLogger(__name__)
@@ -44,14 +44,16 @@ def holdout_predictions(flights: DataFrame, learner: Learner) -> DataFrame:
     The feature steps are fitted on that side too, so no test flight's outcome affects any probability.
     AUC and accuracy on the test side are logged.
     """
-    rows = examples(flights)
-    side = random_side(flight_draw())
-    cells = to_cells(rows, side)
+    rows = examples(flights).select("*", random_side(flight_draw()))
+    cells = to_cells(rows, "side")
     model = DelayModel.fit(learner, on_side(cells, TRAIN))
-    _log.info("%s on the test side: %s", type(learner).__name__, evaluate(model.predict(on_side(cells, TEST))))
-    # Copies are dropped after scoring, when only a few numbers are left to shuffle.
-    scores = model.predict(rows).select("flight_id", LABEL, "probability", "prediction").distinct()
-    return scores.select("flight_id", LABEL, side, "probability", "prediction")
+    scored_cells = materialize(model.predict(cells).select(*cells.columns, "probability", "prediction"))
+    _log.info("%s on the test side: %s", type(learner).__name__, evaluate(on_side(scored_cells.frame, TEST)))
+
+    # Looking a flight's cell up is cheaper than scoring it again, as long as the flights need not move for it.
+    scored = join_lookup(rows, scored_cells, ["side", *INPUTS]) if fits_broadcast(scored_cells) else model.predict(rows)
+    distinct_flights = scored.select("flight_id", LABEL, "probability", "prediction").distinct()
+    return distinct_flights.select("flight_id", LABEL, random_side(flight_draw()), "probability", "prediction")
 
 
 def class_balance_comparison(flights: DataFrame) -> DataFrame:
@@ -95,21 +97,12 @@ def monthly_model_backtest(flights: DataFrame, min_train_rows: int = 1000) -> Da
 
     def replay(month: date) -> DataFrame:
         model = DelayModel.fit(logistic_learner(), cells.where(F.col("month_start") < month))
-        tally = score_tally(model.predict(cells.where(F.col("month_start") == month)), group=["month_start"])
-        return checkpoint(tally.withColumn("train_rows", F.lit(train_rows[month]).cast("bigint")))
+        predictions = model.predict(cells.where(F.col("month_start") == month))
+        size = F.lit(train_rows[month]).cast("bigint").alias("train_rows")
+        return checkpoint(predictions.select("month_start", size, "probability", WEIGHT, DELAYED))
 
-    group = ["month_start", "train_rows"]
-    steps = roc_steps(reduce(DataFrame.union, map_concurrently(spark, replay, months, parallelism=6)), group)
-    return (
-        steps.withColumn("test_rows", F.col("positives") + F.col("negatives"))
-        .groupBy(*group)
-        .agg(
-            *sums("test_rows"),
-            weighted_mean("score", "test_rows").alias("mean_probability"),
-            (F.sum("positives") / F.sum("test_rows")).alias("delayed_share"),
-            area_under_curve().alias("auc"),
-        )
-    )
+    scored = reduce(DataFrame.union, map_concurrently(spark, replay, months, parallelism=6))
+    return quality_by_group(scored, ["month_start", "train_rows"]).drop("brier_score")
 
 
 def logistic_calibration(flights: DataFrame, bands: int = 10) -> DataFrame:

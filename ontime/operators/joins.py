@@ -47,10 +47,12 @@ def join_lookup(facts: DataFrame, lookup: Sized, keys: Sequence[str]) -> DataFra
 def distinct_matches(facts: DataFrame, side: Sized, key: str) -> DataFrame:
     """The distinct rows of ``facts`` that have a partner in ``side``, with that partner's columns.
 
-    ``side`` has at most one row per key, and facts with the same key are copies. A small side weeds
-    the facts out where they are read. With a large one, the copies are dropped first, so that no key
-    can skew the join.
+    ``side`` has at most one row per key, and facts with the same key are copies. Only the side's range
+    of keys is read, so the scan can skip the rest of the table. A small side then weeds the facts out
+    in place. With a large one, the copies are dropped first, so that no key can skew the join.
     """
+    lowest, highest = side.frame.select(F.min(key), F.max(key)).first()
+    in_range = facts.where(F.col(key).between(lowest, highest))
     if fits_broadcast(side):
-        return facts.join(side.frame.hint("broadcast"), key).distinct()
-    return facts.dropDuplicates([key]).join(side.frame.hint("merge"), key)
+        return in_range.join(side.frame.hint("broadcast"), key).distinct()
+    return in_range.dropDuplicates([key]).join(side.frame.hint("merge"), key)

@@ -20,6 +20,7 @@ from ontime.settings import max_group_rows, shuffle_partitions
 _SLICE = "_slice"
 _UNSLICED = -1
 _IS_LARGE = "_is_large"
+_IS_FIRST_COPY = "_is_first_copy"
 
 # How many rows a group of the limit's size is expected to have in the probe for large groups.
 _PROBE_ROWS = 200
@@ -123,11 +124,17 @@ def in_order(frame: DataFrame, group: Sequence[str], order: Sequence[Column | st
 def distinct_in_order(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> Ordered:
     """Order the distinct rows of a stored table; ``order`` must tell those of a group apart.
 
-    Groups of ordinary size are freed of copies and ordered in a single shuffle. Large groups
+    Groups of ordinary size are freed of copies and ordered with a single shuffle and sort. Large groups
     lose their copies on the map side, before they are sliced.
     """
     small, large = _split_by_group_size(frame, group)
-    rows = small.repartition(*group).distinct().withColumn(_SLICE, F.lit(_UNSLICED))
+    in_group = Window.partitionBy(*group, _SLICE).orderBy(*order)
+    rows = (
+        small.withColumn(_SLICE, F.lit(_UNSLICED))
+        .withColumn(_IS_FIRST_COPY, F.rank().over(in_group) == F.row_number().over(in_group))
+        .where(_IS_FIRST_COPY)
+        .drop(_IS_FIRST_COPY)
+    )
     if large is None:
         return Ordered(rows, group, order)
     return Ordered(rows.unionByName(_slice(large.distinct(), group, order)), group, order, is_sliced=True)

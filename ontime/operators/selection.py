@@ -21,6 +21,15 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column
     return frame.withColumn("position", position).where(F.col("position") <= limit)
 
 
+def without_copies(frame: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``, given that rows with the same key are copies.
+
+    Like ``distinct``, this drops copies in every task before the shuffle, but it compares only the key.
+    That is faster for wide rows and leaves each partition sorted by the key, so it also stores well.
+    """
+    return top_per_group(frame, [key], [key], 1).drop("position")
+
+
 def lowest_keys(
     frame: DataFrame, key: Column, count: int, estimated_keys: int, key_quantile: Callable[[float], int]
 ) -> DataFrame:

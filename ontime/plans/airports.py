@@ -1,6 +1,6 @@
 """Congestion and disruption at each airport."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontime.functions.delays import is_cancelled, is_delayed, is_known, minutes_or_zero
@@ -9,6 +9,7 @@ from ontime.functions.schedule import MINUTES_PER_DAY, flight_day, is_clock_time
 from ontime.operators.joins import join_lookup
 from ontime.operators.materialize import checkpoint, materialize
 from ontime.operators.pagerank import pagerank
+from ontime.operators.selection import without_copies
 from ontime.plans.cleaning import having_values, with_route_codes
 
 
@@ -38,34 +39,34 @@ def origin_history_avg_delay(flights: DataFrame) -> DataFrame:
         F.zeroifnull(earlier_flights).alias("history_flights"),
         (F.sum("minutes").over(earlier_days) / earlier_flights).alias("history_avg_delay"),
     )
-    departures = kept.select("flight_id", "origin", "fl_day").distinct()
+    departures = without_copies(kept.select("flight_id", "origin", "fl_day"), "flight_id")
     return join_lookup(departures, materialize(history), ["origin", "fl_day"])
 
 
 def departure_congestion(flights: DataFrame, within_minutes: int = 30) -> DataFrame:
     """Each airport's delay rate by the number of other departures scheduled ``within_minutes`` of a flight.
 
-    Flights are counted per airport and scheduled minute, and a sliding window runs over those counts,
-    so no pairs of flights are formed. Each day has its own window; a minute close to midnight also
-    appears in the neighbouring day's, where it is counted but not reported.
+    Flights are counted per airport and scheduled minute, and a flight's neighbours are the difference of
+    two running totals of those counts, so no pairs of flights are formed. Each day has its own totals;
+    a minute close to midnight also appears in the neighbouring day's, where it is counted but not reported.
     """
-    departures = (
-        having_values(flights, "origin")
-        .where(is_clock_time())
-        .select("flight_id", "origin", scheduled_minute().alias("minute"), "dep_delay")
-        .distinct()
-    )
-    minute = F.col("minute")
-    first_day, own_day, last_day = (
-        F.floor((minute + shift) / MINUTES_PER_DAY) for shift in (-within_minutes, 0, within_minutes)
-    )
-    nearby = Window.partitionBy("origin", "day").orderBy("minute").rangeBetween(-within_minutes, within_minutes)
+    timed = having_values(flights, "origin").where(is_clock_time())
+    departures = timed.select("flight_id", "origin", scheduled_minute().alias("minute"), "dep_delay")
+
+    def day_at(shift: int) -> Column:
+        return F.floor((F.col("minute") + shift) / MINUTES_PER_DAY)
+
+    def flights_until(shift: int) -> Column:
+        day = Window.partitionBy("origin", "day").orderBy("minute")
+        return F.zeroifnull(F.sum("flights").over(day.rangeBetween(Window.unboundedPreceding, shift)))
+
     return (
-        departures.groupBy("origin", "minute")
+        without_copies(departures, "flight_id")
+        .groupBy("origin", "minute")
         .agg(*flight_counts())
-        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
-        .withColumn("nearby_departures", F.sum("flights").over(nearby) - 1)
-        .where(F.col("day") == own_day)
+        .withColumn("day", F.explode(F.sequence(day_at(-within_minutes), day_at(within_minutes))))
+        .withColumn("nearby_departures", flights_until(within_minutes) - flights_until(-within_minutes - 1) - 1)
+        .where(F.col("day") == day_at(0))
         .groupBy("origin", "nearby_departures")
         .agg(*sums("flights", "delayed"))
         .select("*", delay_rate())

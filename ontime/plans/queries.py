@@ -2,7 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ontime.plans import airports, carriers, deliveries, overview, quality, reports, rotations, routes, sampling
+from ontime.plans import (
+    airports,
+    carriers,
+    deliveries,
+    overview,
+    quality,
+    reconciliation,
+    reliability,
+    reports,
+    revisions,
+    rotations,
+    routes,
+    sampling,
+)
 from ontime.sources.tables import read_flights, read_table
 
 
@@ -131,6 +144,32 @@ def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotations.delay_chains(read_flights(spark, data_dir))
 
 
+def turnaround_buffer_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an inbound delay is passed on, by the planned time on the ground."""
+    return rotations.turnaround_buffer_effect(read_flights(spark, data_dir))
+
+
+def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's monthly cancellations and diversions, next to its delay rate."""
+    return reliability.cancellation_breakdown(read_flights(spark, data_dir))
+
+
+def chronically_delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight numbers that were mostly delayed or cancelled for a month or more."""
+    return reliability.chronically_delayed_flights(read_flights(spark, data_dir))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each carrier's corrections have changed."""
+    return revisions.correction_impact(read_flights(spark, data_dir), read_table(spark, data_dir, "flight_corrections"))
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's movement messages against the flights that were reported for it."""
+    events = read_table(spark, data_dir, "flight_events")
+    return reconciliation.feed_reconciliation(read_flights(spark, data_dir), events)
+
+
 def flight_record_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every faulty flight record with its problems."""
     airport_list, carrier_list = read_table(spark, data_dir, "airports"), read_table(spark, data_dir, "carriers")

@@ -8,9 +8,16 @@ number, which is why the legs are walked with :mod:`ontime.operators.ordering`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontime.functions.delays import UNKNOWN_CAUSE, is_cancelled, is_delayed, largest_cause_minutes, minutes_or_zero, primary_cause
-from ontime.functions.measures import delay_rate, flight_counts, mean_dep_delay
-from ontime.functions.schedule import flight_day
+from ontime.functions.delays import (
+    UNKNOWN_CAUSE,
+    is_cancelled,
+    is_delayed,
+    largest_cause_minutes,
+    minutes_or_zero,
+    primary_cause,
+)
+from ontime.functions.measures import delay_rate, flight_counts, mean_dep_delay, percentage
+from ontime.functions.schedule import flight_day, is_clock_time, scheduled_minute
 from ontime.operators.ordering import Ordered, distinct_in_order, max_of, min_of, row_count
 from ontime.plans.cleaning import having_values
 
@@ -28,7 +35,35 @@ def inbound_delay_carryover(flights: DataFrame) -> DataFrame:
         F.col("inbound.arr_delay").alias("inbound_arr_delay"),
         "dep_delay",
         "late_aircraft_delay",
-        F.greatest(F.least("inbound.arr_delay", "dep_delay"), F.lit(0.0)).alias("carried_minutes"),
+        _carried_minutes().alias("carried_minutes"),
+    )
+
+
+def turnaround_buffer_effect(flights: DataFrame, step_minutes: int = 15, max_minutes: int = 180) -> DataFrame:
+    """How much planned ground time it takes to keep an inbound delay from reaching the next departure.
+
+    The buffer between two connecting legs is the time between their scheduled departures less the first
+    one's air time. It is rounded down to steps, and the first and last step take in what lies beyond them.
+    Each step shows the outbound delay rate after delayed and after punctual arrivals.
+    """
+    leaves_at = F.when(is_clock_time(), scheduled_minute())
+    lands_at = leaves_at + F.when(F.col("air_time") > 0, F.col("air_time"))
+    minutes = (minutes_or_zero(name).alias(name) for name in ("dep_delay", "arr_delay"))
+    legs = _legs(flights, "origin", "dest", leaves_at.alias("leaves_at"), lands_at.alias("lands_at"), *minutes)
+    buffer = F.col("leaves_at") - F.col("inbound.lands_at")
+    step = F.floor(F.least(F.greatest(buffer, F.lit(0)), F.lit(max_minutes)) / step_minutes) * step_minutes
+    came_late = is_delayed("inbound.arr_delay")
+    return (
+        legs.with_preceding(inbound=max_of(_leg("dest", "arr_delay", "lands_at")))
+        .frame.where(_connects() & buffer.isNotNull())
+        .groupBy(step.cast("int").alias("buffer_minutes"))
+        .agg(
+            F.count("*").alias("turnarounds"),
+            F.count_if(came_late).alias("delayed_inbounds"),
+            percentage(F.count_if(came_late & is_delayed()), F.count_if(came_late)).alias("rate_after_delayed"),
+            percentage(F.count_if(~came_late & is_delayed()), F.count_if(~came_late)).alias("rate_after_punctual"),
+            F.avg(F.when(came_late, F.col("inbound.arr_delay") - _carried_minutes())).alias("avg_minutes_absorbed"),
+        )
     )
 
 
@@ -85,3 +120,7 @@ def _leg(*details: str) -> Column:
 
 def _connects() -> Column:
     return F.col("inbound.dest") == F.col("origin")
+
+
+def _carried_minutes() -> Column:
+    return F.greatest(F.least("inbound.arr_delay", "dep_delay"), F.lit(0.0))

@@ -7,7 +7,7 @@ from ontime.functions.delays import is_delayed
 from ontime.functions.draws import SEED, lottery_number, lottery_quantile
 from ontime.functions.measures import percentage
 from ontime.functions.schedule import distance_group
-from ontime.operators.selection import lowest_keys
+from ontime.operators.selection import lowest_keys, without_copies
 
 TRIAL_SIZE = 200_000
 
@@ -20,7 +20,7 @@ def flight_sample(flights: DataFrame, size: int = TRIAL_SIZE, seed: int = SEED)
     """
     estimated_flights = flights.select(F.approx_count_distinct("flight_id")).first()[0]
     number = lottery_number("flight_id", "sample", seed)
-    return lowest_keys(flights, number, size, estimated_flights, lottery_quantile).distinct()
+    return without_copies(lowest_keys(flights, number, size, estimated_flights, lottery_quantile), "flight_id")
 
 
 def sampled_distance_rate(flights: DataFrame, share: float = 0.1, seed: int = SEED) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.ontime.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.ontime.maxGroupRows"
+MAX_HEAP_STATE_ROWS_PER_CORE = "spark.ontime.maxHeapStateRowsPerCore"
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -16,6 +17,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
+def max_heap_state_rows(spark: SparkSession) -> int:
+    """Number of rows up to which a replayed stream keeps its state in the executors' memory."""
+    cores_with_state = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return cores_with_state * int(spark.conf.get(MAX_HEAP_STATE_ROWS_PER_CORE, "400000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

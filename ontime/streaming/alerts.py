@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ontime.functions.delays import is_delayed
+from ontime.functions.messages import DEPARTED, ESTIMATE, is_of_type
 from ontime.operators.joins import join_lookup
 from ontime.operators.materialize import Sized, materialize
 from ontime.plans.airports import origin_avg_delay
-from ontime.streaming.feeds import of_type
 from ontime.streaming.output import StreamOutput
 
 _TABLE = "delay_alerts"
@@ -29,12 +29,12 @@ def start_delay_alerts(events: DataFrame, output: StreamOutput, usual: Sized) ->
     while those two batches are the same is the flight new, so it is never alerted again.
     """
     is_new = F.min("batch_time") == F.max("batch_time")
+    first_message = F.min(F.struct("received_at", "event_id", "origin", "delay_minutes"))
     firsts = (
-        of_type(events, "ESTIMATE", "DEPARTED")
-        .where(is_delayed("delay_minutes"))
+        events.where(is_of_type(ESTIMATE, DEPARTED) & is_delayed("delay_minutes"))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("flight_id")
-        .agg(F.min(F.struct("received_at", "event_id", "origin", "delay_minutes")).alias("first"), is_new.alias("is_new"))
+        .agg(first_message.alias("first"), is_new.alias("is_new"))
         .where("is_new")
         .select("flight_id", "first.*")
     )

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ontime.functions.clock import to_clock_time
 from ontime.functions.delays import is_delayed, minutes_or_zero
+from ontime.functions.messages import DEPARTED, is_of_type
 from ontime.plans.cleaning import having_values
-from ontime.streaming.feeds import INSTANT, is_timely, of_type, timely_messages
+from ontime.streaming.feeds import INSTANT, is_timely, timely_messages
 from ontime.streaming.output import StreamOutput
 
 _TABLE = "origin_congestion"
@@ -21,7 +22,7 @@ def start_origin_congestion(events: DataFrame, output: StreamOutput) -> list[Str
     A window is in the table from its first message on and is updated as more arrive. Mistimed
     departures are not counted but kept in a table of their own.
     """
-    departures = having_values(of_type(events, "DEPARTED"), "origin")
+    departures = having_values(events, "origin").where(is_of_type(DEPARTED))
     windows = (
         timely_messages(departures, "origin", "delay_minutes")
         .groupBy("origin", F.window(INSTANT, "3 hours", "1 hour"))

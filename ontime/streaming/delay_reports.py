@@ -9,10 +9,12 @@ from ontime.schema import CARRIER, CAUSES
 from ontime.streaming.feeds import once_each
 from ontime.streaming.output import StreamOutput
 
+REPORTED_COLUMNS = ("flight_id", CARRIER, "crs_dep_time", "distance", "dep_delay", *CAUSES)
+
 
 def start_delay_reports(flights: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Republish the report folders after every batch, from running totals in which each flight counts once."""
-    reported = flights.select("flight_id", CARRIER, "crs_dep_time", "distance", "dep_delay", *CAUSES)
+    reported = flights.select(*REPORTED_COLUMNS)
 
     def refresh(totals: DataFrame, _batch: int) -> None:
         publish_reports(checkpoint(totals), output.location)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ontime.functions.delays import is_delayed
+from ontime.functions.messages import DEPARTED, is_of_type
 from ontime.plans.cleaning import having_values
-from ontime.streaming.feeds import INSTANT, of_type, timely_messages
+from ontime.streaming.feeds import INSTANT, timely_messages
 from ontime.streaming.output import StreamOutput
 
 _TABLE = "delay_episodes"
@@ -20,7 +21,7 @@ _OPEN_EPISODE = """struct<
 
 def start_delay_episodes(events: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Append each run of delayed departures with gaps of at most an hour, once no message can extend it any more."""
-    delayed = having_values(of_type(events, "DEPARTED"), "origin").where(is_delayed("delay_minutes"))
+    delayed = having_values(events, "origin").where(is_of_type(DEPARTED) & is_delayed("delay_minutes"))
     episodes = (
         timely_messages(delayed, "origin", "event_time", "delay_minutes")
         .groupBy("origin", F.session_window(INSTANT, "60 minutes"))

@@ -21,17 +21,21 @@ _MAX_CLOCK_GAP_HOURS = 2
 # second is there because Spark already counts an event at the watermark as late.
 _WATERMARK_DELAY = f"{2 * _MAX_CLOCK_GAP_HOURS} hours 1 second"
 
-_SOURCE_OPTIONS = {"maxBytesPerTrigger": str(256 * 1024**3)}
+# A backlog is worked off in batches of at most this size.
+_MAX_BATCH_BYTES = 256 * 1024**3
 
 
-def parquet_feed(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
+def parquet_feed(
+    spark: SparkSession, landing: str, schema: StructType, max_batch_bytes: int | None = _MAX_BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that land in a folder or its subfolders."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **_SOURCE_OPTIONS).parquet(landing)
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(landing)
 
 
 def csv_feed(spark: SparkSession, landing: str) -> DataFrame:
     """The lines of the CSV files that land in a folder or its subfolders."""
-    return stream_lines(spark, landing, **_SOURCE_OPTIONS)
+    return stream_lines(spark, landing, maxBytesPerTrigger=str(_MAX_BATCH_BYTES))
 
 
 def once_each(stream: DataFrame, key: str) -> DataFrame:
@@ -54,11 +58,6 @@ def timely_messages(events: DataFrame, *columns: str) -> DataFrame:
     return watermarked.dropDuplicates(["event_id", INSTANT])
 
 
-def of_type(events: DataFrame, *event_types: str) -> DataFrame:
-    """The movement messages of the given types."""
-    return events.where(F.col("event_type").isin(*event_types))
-
-
 def _without_adjacent_copies(stream: DataFrame, key: str) -> DataFrame:
     """Drop the copies within each Arrow batch of a task.
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ontime.functions.delays import known_minutes
-from ontime.streaming.feeds import INSTANT, of_type, timely_messages
+from ontime.functions.messages import ARRIVED, DEPARTED, is_of_type
+from ontime.streaming.feeds import INSTANT, timely_messages
 from ontime.streaming.output import StreamOutput
 
 _TABLE = "departure_arrival_matches"
@@ -21,9 +22,9 @@ def start_departure_arrival_match(events: DataFrame, output: StreamOutput) -> li
     """
     longest_flight = F.expr(f"INTERVAL {_MAX_FLIGHT_HOURS} HOURS")
     departure_time, arrival_time = F.col("departure_time"), F.col("arrival_time")
-    departures = _movements(events, "DEPARTED", "departure").withColumn("day", _day(departure_time))
+    departures = _movements(events, DEPARTED, "departure").withColumn("day", _day(departure_time))
     possible_days = F.sequence(_day(arrival_time - longest_flight), _day(arrival_time))
-    arrivals = _movements(events, "ARRIVED", "arrival").withColumn("possible_day", F.explode(possible_days))
+    arrivals = _movements(events, ARRIVED, "arrival").withColumn("possible_day", F.explode(possible_days))
 
     belong_together = (
         (F.col("departure_flight") == F.col("arrival_flight"))
@@ -51,7 +52,7 @@ def departure_arrival_matches(output: StreamOutput) -> DataFrame:
 
 def _movements(events: DataFrame, event_type: str, role: str) -> DataFrame:
     names = {"event_id": "event_id", INSTANT: "time", "flight_id": "flight", "delay_minutes": "delay"}
-    messages = timely_messages(of_type(events, event_type), "flight_id", "delay_minutes")
+    messages = timely_messages(events.where(is_of_type(event_type)), "flight_id", "delay_minutes")
     return messages.withColumnsRenamed({column: f"{role}_{name}" for column, name in names.items()})
 
 

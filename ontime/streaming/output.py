@@ -1,8 +1,8 @@
 """Where a streaming job keeps its tables and checkpoints, and how its queries are started."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,28 +12,31 @@ from ontime.sources.tables import publish_table
 
 _BATCH = "batch"
 
-# State lives in RocksDB rather than on the heap, and sessions are merged in each task before the shuffle.
-_STREAM_DEFAULTS = {
+# State lives in RocksDB rather than on the heap, so it may outgrow the executors' memory.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Session windows are merged in each task before the shuffle, so a busy key sends only its sessions.
+_EARLY_SESSION_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 @dataclass(frozen=True)
 class StreamOutput:
     """A streaming job's folder, with one table and one checkpoint for each named query.
 
     With an ``interval`` such as ``"1 minute"`` queries keep running; without one they stop when they
-    have caught up with their input.
+    have caught up with their input. They start under ``settings``, as far as the session leaves these open.
     """
 
     spark: SparkSession
     location: str
     interval: str | None = None
+    settings: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
 
     def append(self, name: str, stream: DataFrame, divided_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream's final rows to the Parquet table ``name``."""
@@ -68,7 +71,7 @@ class StreamOutput:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _session_defaults(self.spark, _STREAM_DEFAULTS):
+        with _session_defaults(self.spark, {**_EARLY_SESSION_MERGE, **self.settings}):
             return writer.option("checkpointLocation", self._checkpoint(name)).trigger(**trigger).start()
 
     def _table(self, name: str) -> str:

@@ -10,18 +10,19 @@ from ontime.sources.tables import read_flights, read_table
 from ontime.sources.workspace import new_folder
 from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, matches, scoring, status
 from ontime.streaming.output import StreamOutput
-from ontime.streaming.replay import StartJob, replay_csv_files, replay_table
+from ontime.streaming.replay import Replay, StartJob
 
 
 def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's flights in the typed table once all CSV files have landed."""
-    return csv_load.loaded_days(replay_csv_files(read_table(spark, data_dir, "flight_csv_lines"), csv_load.start_csv_load))
+    lines = read_table(spark, data_dir, "flight_csv_lines")
+    return csv_load.loaded_days(_replay(lines).as_csv_files(csv_load.start_csv_load))
 
 
 def stream_delay_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four stored reports once all flights have streamed in."""
-    output = replay_table(read_flights(spark, data_dir), delay_reports.start_delay_reports)
-    return published_measures(spark, output.location)
+    flights = read_flights(spark, data_dir).select(*delay_reports.REPORTED_COLUMNS)
+    return published_measures(spark, _replay(flights).at_random(delay_reports.start_delay_reports).location)
 
 
 def stream_flight_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,12 @@ def stream_schedule_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = new_folder(spark, "model")
     logistic_baseline(read_flights(spark, data_dir)).save(saved)
     start = partial(scoring.start_schedule_scoring, model=DelayModel.load(spark, saved))
-    return scoring.expected_delays(replay_table(read_table(spark, data_dir, "flight_schedule"), start))
+    return scoring.expected_delays(_replay(read_table(spark, data_dir, "flight_schedule")).at_random(start))
+
+
+def _replay(history: DataFrame) -> Replay:
+    return Replay(history, new_folder(history.sparkSession, "replay"))
 
 
 def _replay_events(spark: SparkSession, data_dir: str, start: StartJob) -> StreamOutput:
-    return replay_table(read_table(spark, data_dir, "flight_events"), start, in_order_of="received_at")
+    return _replay(read_table(spark, data_dir, "flight_events")).in_order_of("received_at", start)

@@ -1,22 +1,23 @@
 """Play stored history through a streaming job, to catch a new job up or to check one against a batch run.
 
-The history lands in several deliveries, and the job is restarted from its checkpoint for each.
+The history lands in ``<location>/landing`` in several deliveries, and the job resumes from its checkpoint
+in ``<location>/output`` for each. A live job that is started on these two folders carries on from there.
 """
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ontime.functions.draws import SEED, uniform_draw
 from ontime.operators.batches import batch_by_time
+from ontime.settings import max_heap_state_rows
 from ontime.sources.flight_csv import write_lines
 from ontime.sources.folders import Folder
-from ontime.sources.workspace import new_folder
 from ontime.streaming.feeds import csv_feed, parquet_feed
-from ontime.streaming.output import StreamOutput, wait_for
+from ontime.streaming.output import STATE_ON_DISK, StreamOutput, wait_for
 
 StartJob = Callable[[DataFrame, StreamOutput], list[StreamingQuery]]
 
@@ -24,45 +25,54 @@ _DELIVERY = "delivery"
 _MIN_DELIVERIES = 3
 _ROWS_PER_DELIVERY = 1_000_000_000
 
+# Between deliveries, rows that the watermark has closed can wait for the next batch of data.
+_NO_CLOSING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-def replay_table(rows: DataFrame, start: StartJob, in_order_of: str | None = None) -> StreamOutput:
-    """Feed all ``rows`` to a job, at random or in order of a time column, and return where it has put its results."""
-    spark, deliveries = rows.sparkSession, _deliveries_for(rows)
-    number = batch_by_time(rows, in_order_of, deliveries) if in_order_of else F.floor(F.rand(SEED) * deliveries)
-    return _replay(
-        spark,
-        stage=rows.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY).parquet,
-        feed=lambda landing: parquet_feed(spark, landing, rows.schema),
-        start=start,
-    )
-
-
-def replay_csv_files(lines: DataFrame, start: StartJob) -> StreamOutput:
-    """Like :func:`replay_table` for archived CSV lines, which land as their files."""
-    spark = lines.sparkSession
-    number = F.floor(uniform_draw("file_name", _DELIVERY) * _deliveries_for(lines))
-    return _replay(
-        spark,
-        stage=lambda staging: write_lines(lines.withColumn(_DELIVERY, number), staging, _DELIVERY),
-        feed=lambda landing: csv_feed(spark, landing),
-        start=start,
-    )
-
-
-def _deliveries_for(rows: DataFrame) -> int:
-    return max(_MIN_DELIVERIES, math.ceil(rows.count() / _ROWS_PER_DELIVERY))
-
-
-def _replay(
-    spark: SparkSession, stage: Callable[[str], None], feed: Callable[[str], DataFrame], start: StartJob
-) -> StreamOutput:
-    folder = Folder(spark, new_folder(spark, "replay"))
-    staging, landing = folder / "staging", folder / "landing"
-    output = StreamOutput(spark, (folder / "output").location)
-    stage(staging.location)
-    landing.create()
-    stream = feed(landing.location)
-    for delivery in sorted(staging.entries(), key=lambda name: int(name.partition("=")[2])):
-        (staging / delivery).move_to(landing / delivery)
-        wait_for(start(stream, output))
-    return output
+
+class Replay:
+    """One replay of all rows of ``history`` at an unused ``location``. Its methods return the job's output.
+
+    The state of a small history is held in memory, which is faster. A job keeps its kind of state
+    store for life, so set ``goes_live`` if it is to carry on afterwards and needs room to grow.
+    """
+
+    def __init__(self, history: DataFrame, location: str, goes_live: bool = False):
+        self._history = history
+        self._spark = history.sparkSession
+        folder = Folder(self._spark, location)
+        self._staging, self._landing, self._output = folder / "staging", folder / "landing", folder / "output"
+        rows = history.count()
+        self._deliveries = max(_MIN_DELIVERIES, math.ceil(rows / _ROWS_PER_DELIVERY))
+        self._settings = STATE_ON_DISK if goes_live or rows > max_heap_state_rows(self._spark) else {}
+
+    def at_random(self, start: StartJob) -> StreamOutput:
+        """Deliver the rows in no particular order."""
+        return self._as_parquet(start, F.floor(F.rand(SEED) * self._deliveries))
+
+    def in_order_of(self, time: str, start: StartJob) -> StreamOutput:
+        """Deliver the rows so that no batch holds an earlier ``time`` than the one before it."""
+        return self._as_parquet(start, batch_by_time(self._history, time, self._deliveries))
+
+    def as_csv_files(self, start: StartJob) -> StreamOutput:
+        """Deliver archived CSV lines as the files that they came in."""
+        number = F.floor(uniform_draw("file_name", _DELIVERY) * self._deliveries)
+        write_lines(self._history.withColumn(_DELIVERY, number), self._staging.location, _DELIVERY)
+        self._landing.create()
+        return self._deliver(csv_feed(self._spark, self._landing.location), start)
+
+    def _as_parquet(self, start: StartJob, number: Column) -> StreamOutput:
+        self._history.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY).parquet(self._staging.location)
+        self._landing.create()
+        # The files of one delivery are in no order among themselves, so they have to make a single batch.
+        feed = parquet_feed(self._spark, self._landing.location, self._history.schema, max_batch_bytes=None)
+        return self._deliver(feed, start)
+
+    def _deliver(self, feed: DataFrame, start: StartJob) -> StreamOutput:
+        deliveries = sorted(self._staging.entries(), key=lambda name: int(name.partition("=")[2]))
+        if not deliveries:
+            raise ValueError("There is no history to replay.")
+        for delivery in deliveries:
+            (self._staging / delivery).move_to(self._landing / delivery)
+            settings = self._settings if delivery == deliveries[-1] else {**self._settings, **_NO_CLOSING_BATCH}
+            wait_for(start(feed, StreamOutput(self._spark, self._output.location, settings=settings)))
+        return StreamOutput(self._spark, self._output.location)

@@ -1,10 +1,11 @@
 """A live table of each flight's latest state and delays."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ontime.functions.delays import is_delayed, is_known
+from ontime.functions.delays import is_delayed
+from ontime.functions.messages import ARRIVED, DEPARTED, latest, latest_delay
 from ontime.streaming.output import StreamOutput
 
 _TABLE = "flight_status"
@@ -18,10 +19,10 @@ def start_flight_status(events: DataFrame, output: StreamOutput) -> list[Streami
     no difference. No message is too late, which takes one entry of state per flight.
     """
     status = events.groupBy(*_KEYS).agg(
-        F.max(_message("event_type"))["event_type"].alias("status"),
+        latest("event_type").alias("status"),
         F.max("event_time").alias("status_time"),
-        _latest_delay("DEPARTED").alias("dep_delay"),
-        _latest_delay("ARRIVED").alias("arr_delay"),
+        latest_delay(DEPARTED).alias("dep_delay"),
+        latest_delay(ARRIVED).alias("arr_delay"),
     )
     return [output.upsert(_TABLE, status.withColumn("is_delayed", is_delayed().cast("int")), _KEYS)]
 
@@ -29,12 +30,3 @@ def start_flight_status(events: DataFrame, output: StreamOutput) -> list[Streami
 def flight_status(output: StreamOutput) -> DataFrame:
     """The stored status of every flight."""
     return output.keyed_table(_TABLE, _KEYS).read()
-
-
-def _latest_delay(event_type: str) -> Column:
-    reports_delay = (F.col("event_type") == event_type) & is_known("delay_minutes")
-    return F.max(F.when(reports_delay, _message("delay_minutes")))["delay_minutes"]
-
-
-def _message(detail: str) -> Column:
-    return F.struct("event_time", "event_id", detail)

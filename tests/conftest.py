@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ontime.session import build_session
-from ontime.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from ontime.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_HEAP_STATE_ROWS_PER_CORE
 from tests.awkward_data import write_awkward_tables
 from tests.support import settings
 
@@ -45,7 +45,12 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Limits so low that small tables take the paths that are meant for huge ones."""
-    limits = {MAX_BROADCAST_BYTES: "0", MAX_GROUP_ROWS: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {
+        MAX_BROADCAST_BYTES: "0",
+        MAX_GROUP_ROWS: "5",
+        MAX_HEAP_STATE_ROWS_PER_CORE: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with settings(spark, limits):
         yield
 

@@ -1,5 +1,6 @@
 """The general operators against brute force, on both their small-data and their large-data paths."""
 
+import re
 from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import accumulate, groupby
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 
 from ontime.operators.batches import batch_by_time
 from ontime.operators.conform import conform
-from ontime.operators.joins import join_lookup
+from ontime.operators.joins import distinct_matches, join_lookup
 from ontime.operators.materialize import materialize, measure
 from ontime.operators.ordering import distinct_in_order, in_order, max_of, min_of, row_count, sum_of
 from ontime.operators.pagerank import pagerank
 from ontime.operators.quantiles import equal_bands, quantile, with_places
 from ontime.operators.roc import auc_by_group, coarsen_steps, roc_steps
-from ontime.operators.selection import lowest_keys
+from ontime.operators.selection import lowest_keys, without_copies
 from ontime.schema import FLIGHTS
 from ontime.settings import MAX_BROADCAST_BYTES
 from tests.support import frame_of, physical_plan, rows_of, settings
@@ -57,6 +58,19 @@ def test_large_lookup_spreads_a_hot_key_over_tasks(spark):
     assert max(task_rows) <= (800,)
 
 
+@pytest.mark.parametrize("keys", [[], [2, 3, 8]])
+def test_matches_come_once_each(spark, is_large, keys):
+    facts = table(spark, "id int, name string", [(1, "a"), *[(2, None)] * 40, (3, "c"), (5, "e"), (9, "i")])
+    side = measure(table(spark, "id int, size int", [(key, 10 * key) for key in keys]))
+    assert rows_of(distinct_matches(facts, side, "id")) == ([(2, None, 20), (3, "c", 30)] if keys else [])
+
+
+def test_copies_are_dropped_before_the_shuffle(spark):
+    result = without_copies(spark.range(900, numPartitions=3).select((F.col("id") % 2).alias("key")), "key")
+    assert rows_of(result) == [(0,), (1,)]
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit .* Partial", physical_plan(result))
+
+
 @pytest.mark.parametrize("arrange", [in_order, distinct_in_order])
 def test_running_aggregates_match_a_plain_loop(spark, is_large, arrange):
     chance = Random(3)

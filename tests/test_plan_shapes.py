@@ -7,16 +7,18 @@ import pytest
 from ontime.catalog import all_queries
 from ontime.ml import queries as ml
 from ontime.plans import queries as plans
-from tests.support import physical_plan
+from tests.support import physical_plan, settings
 
 ANALYSES = [query for query in all_queries().values() if query.__module__ == plans.__name__]
 
 
 @pytest.mark.parametrize("query", ANALYSES)
 def test_analyses_need_no_python_workers_cross_joins_or_second_scan(spark, awkward_dir, query):
-    plan = physical_plan(query(spark, awkward_dir))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(query(spark, awkward_dir))
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plan)
-    assert len(re.findall(r"FileScan parquet \[(?!airport_code|carrier_code)", plan)) <= 1
+    scanned = re.findall(r"FileScan parquet .*?/(flight\w*)\.parquet", plan)
+    assert len(scanned) == len(set(scanned))
 
 
 def test_top_carriers_reads_two_columns_and_filters_in_the_scan(spark, awkward_dir):

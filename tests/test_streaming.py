@@ -15,7 +15,7 @@ from ontime.schema import FLIGHT_EVENTS, FLIGHT_SCHEDULE
 from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, matches, scoring, status
 from ontime.streaming.feeds import csv_feed, parquet_feed
 from ontime.streaming.output import StreamOutput, wait_for
-from ontime.streaming.replay import StartJob
+from ontime.streaming.replay import Replay, StartJob
 from tests.support import NAN, NOON, ORDINARY_FLIGHT, csv_record, events_of, flights_of, frame_of, message, rows_of
 
 
@@ -143,6 +143,14 @@ def test_a_planned_flight_is_scored_once(spark, tmp_path):
     assert rows_of(scoring.expected_delays(job.output), "flights", "expected_delayed") == [(2, pytest.approx(0.5))]
 
 
+def test_a_live_job_carries_on_from_a_replay(spark, tmp_path):
+    history = events_of(spark, *(message(number, "DEPARTED", 50 * number) for number in range(6)))
+    Replay(history, str(tmp_path), goes_live=True).in_order_of("received_at", episodes.start_delay_episodes)
+    job = Job(spark, tmp_path, episodes.start_delay_episodes)
+    job.receive(message(5, "DEPARTED", 250), message(6, "DEPARTED", 300))
+    assert rows_of(episodes.delay_episodes(job.output), "first_time", "departures") == [(at(0), 7)]
+
+
 def test_a_failing_query_stops_the_others_and_no_setting_stays_behind(spark, tmp_path):
     def fail(_rows, _batch):
         raise OSError("disk full")
