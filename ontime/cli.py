@@ -20,10 +20,11 @@ from ontime.jobs.scoring import run_scoring
 from ontime.jobs.training import run_smoke_training, run_training
 from ontime.ml.examples import HourSource
 from ontime.ml.models import DelayModel
+from ontime.plans.deliveries import csv_load_audit, csv_schema_inference
 from ontime.plans.sampling import TRIAL_SIZE
 from ontime.schema import FLIGHT_EVENTS, FLIGHT_SCHEDULE, FLIGHTS
 from ontime.session import build_session
-from ontime.sources.flight_csv import CsvLayout, detect_layout, read_lines
+from ontime.sources.flight_csv import CsvLayout, detect_layout, read_numbered_lines
 from ontime.sources.tables import publish_table
 from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, matches, scoring, status
 from ontime.streaming.feeds import csv_feed, parquet_feed
@@ -130,7 +131,15 @@ def _score(spark: SparkSession, options: Namespace) -> None:
 @_job("load", "--csv", "--output")
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load CSV files into a typed table and quarantine malformed records."""
-    run_csv_load(read_lines(spark, options.csv), options.output)
+    run_csv_load(read_numbered_lines(spark, options.csv), options.output)
+
+
+@_job("audit", "--csv", "--output")
+def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Account for every line of each CSV file, and infer each file's column types."""
+    lines = read_numbered_lines(spark, options.csv)
+    publish_table(csv_schema_inference(lines), options.output, "csv_schema_inference")
+    return publish_table(csv_load_audit(lines), options.output, "csv_load_audit")
 
 
 @_job("clean", "--flights", "--output")

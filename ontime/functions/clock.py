@@ -4,6 +4,8 @@ A cast would go through the session's time zone and bend times around daylight-s
 These conversions read the feeds' clock as UTC instead.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,8 @@ def to_instant(clock_time: str) -> Column:
 def to_clock_time(instant: str) -> Column:
     """The inverse of :func:`to_instant`."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+
+
+def date_literal(day: date | None) -> Column:
+    """A date as a constant. Unlike ``lit``, this also takes placeholder dates before the year 1000."""
+    return F.lit(day and day.isoformat()).cast("date")

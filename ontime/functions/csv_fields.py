@@ -1,7 +1,8 @@
 """Split CSV lines and read their fields strictly.
 
-Spark's casts accept more than a delivery may hold (``1e3``, ``NaN``, ``2023-1-5``), so a field must
-have the right shape before it is cast.
+Spark's ``from_csv`` cannot tell how many fields a line has and ends a record at a stray carriage return,
+so lines are split with string functions. Its casts accept more than a delivery may hold (``1e3``,
+``NaN``, ``2023-1-5``), so a field must have the right shape before it is cast.
 """
 
 from collections.abc import Sequence
@@ -17,30 +18,25 @@ DATE_TIME = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]
 # The types that a column of text can be inferred to have, narrowest first.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "string")
 
-_MISFIT = "_misfit"
+# A field with the comma after it. The group is what lies between enclosing quotes, or else all up to the comma.
+_FIELD = r'\G"?((?<=")[^"]*+(?=",)|[^,]*+)"?,'
 
 
-def split_fields(line: str, names: Sequence[str]) -> Column:
-    """A line's fields as a struct of texts without their enclosing quotes; empty and missing ones are null."""
-    schema = ", ".join(f"{name} string" for name in [*names, _MISFIT])
-    return F.from_csv(line, schema, {"escape": '"', "columnNameOfCorruptRecord": _MISFIT})
+def split_fields(line: Column) -> Column:
+    """A line's fields as an array of texts without their enclosing quotes."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def has_wrong_field_count(fields: str) -> Column:
-    """Whether the line behind a :func:`split_fields` struct had too few or too many fields."""
-    return F.isnotnull(f"{fields}.{_MISFIT}")
+def is_filled(text: Column) -> Column:
+    """Whether a field holds more than spaces; null for a missing field."""
+    return F.trim(text) != ""
 
 
-def is_filled(field: str) -> Column:
-    """Whether a field holds more than spaces; null for a null field."""
-    return F.trim(field) != ""
-
-
-def read_field(field: str, data_type: DataType) -> Column:
+def read_field(text: Column, data_type: DataType) -> Column:
     """A field's value, or null if it is empty or unreadable. An integer loses its fraction."""
-    text = F.col(field)
     if isinstance(data_type, StringType):
-        return text
+        return F.when(text != "", text)
     if isinstance(data_type, TimestampNTZType):
         return F.when(text.rlike(DATE_TIME), text.try_cast("timestamp_ntz"))
     if isinstance(data_type, DoubleType):
@@ -50,9 +46,8 @@ def read_field(field: str, data_type: DataType) -> Column:
     raise TypeError(f"CSV fields cannot be read as {data_type.simpleString()}.")
 
 
-def narrowest_type(field: str) -> Column:
+def narrowest_type(text: Column) -> Column:
     """Index of the first of :data:`INFERRED_TYPES` that fits a filled field."""
-    text = F.col(field)
     as_int, as_bigint, as_double, as_date, as_timestamp, as_string = range(len(INFERRED_TYPES))
     whole = text.try_cast("bigint")
     number = (
@@ -62,7 +57,7 @@ def narrowest_type(field: str) -> Column:
         .otherwise(as_double)
     )
     moment = F.when(text.contains(":"), as_timestamp).otherwise(as_date)
-    is_moment = read_field(field, TimestampNTZType()).isNotNull()
+    is_moment = read_field(text, TimestampNTZType()).isNotNull()
     return F.when(text.rlike(NUMBER), number).when(is_moment, moment).otherwise(as_string)
 
 

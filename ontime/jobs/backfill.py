@@ -1,13 +1,13 @@
 """Publish the worst-carrier ranking for every month, so that a run can be resumed and a month replaced."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
-from functools import reduce
-from operator import or_
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontime.functions.clock import date_literal
+from ontime.functions.schedule import month_start
 from ontime.operators.materialize import checkpoint
 from ontime.plans.reports import monthly_top_carriers
 from ontime.sources.folders import Folder
@@ -34,12 +34,12 @@ class MonthlyRanking:
 
     def backfill(self, flights: DataFrame) -> list[date]:
         """Publish, in one pass over their flights, all months that are not complete yet, and return them."""
-        return self._publish(flights.where(~_in_months(self.complete_months())))
+        return self._publish(flights.where(~_in_months(flights, self.complete_months())))
 
     def rerun(self, flights: DataFrame, months: Collection[date]) -> None:
         """Replace the given months, for instance after late records have arrived, and leave the others untouched."""
         months = {month.replace(day=1) for month in months}
-        without_late_flights = months.difference(self._publish(flights.where(_in_months(months))))
+        without_late_flights = months.difference(self._publish(flights.where(_in_months(flights, months))))
         for month in without_late_flights:
             no_rows = monthly_top_carriers(flights.where(F.lit(False))).drop(_MONTH)
             no_rows.write.mode("overwrite").parquet(self._folder(month).location)
@@ -48,7 +48,7 @@ class MonthlyRanking:
     def read(self) -> DataFrame:
         """The rankings of all complete months."""
         stored = self._table.spark.read.schema(_SCHEMA).parquet(self._table.location)
-        return stored.where(F.col(_MONTH).isin(self.complete_months())).select(_MONTH, *stored.drop(_MONTH).columns)
+        return stored.where(_in_months(stored, self.complete_months())).select(_MONTH, *stored.drop(_MONTH).columns)
 
     def _publish(self, flights: DataFrame) -> list[date]:
         ranking = checkpoint(monthly_top_carriers(flights))
@@ -63,9 +63,7 @@ class MonthlyRanking:
         return self._table / f"{_MONTH}={month.isoformat()}"
 
 
-def _in_months(months: Collection[date]) -> Column:
-    """Whether a flight lies in one of the months, as ranges of ``fl_date`` so that the scan can skip the rest."""
-    starts, ends = set(months), {(month + timedelta(days=31)).replace(day=1) for month in months}
-    spans = zip(sorted(starts - ends), sorted(ends - starts))
-    ranges = (F.expr(f"fl_date >= TIMESTAMP_NTZ '{start}' AND fl_date < TIMESTAMP_NTZ '{end}'") for start, end in spans)
-    return reduce(or_, ranges, F.lit(False))
+def _in_months(table: DataFrame, months: Collection[date]) -> Column:
+    """Whether a row lies in one of the months. A table that is divided by month is read only in those."""
+    own_month = F.col(_MONTH) if _MONTH in table.columns else month_start()
+    return own_month.isin([date_literal(month) for month in months])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontime.concurrency import map_concurrently
+from ontime.functions.clock import date_literal
 from ontime.functions.measures import sum_where, weighted_mean
 from ontime.functions.schedule import month_start
 from ontime.ml.evaluation import evaluate, quality_by_group
@@ -96,8 +97,8 @@ def monthly_model_backtest(flights: DataFrame, min_train_rows: int = 1000) -> Da
         return table_of(spark, [], _BACKTEST_SCHEMA)
 
     def replay(month: date) -> DataFrame:
-        model = DelayModel.fit(logistic_learner(), cells.where(F.col("month_start") < month))
-        predictions = model.predict(cells.where(F.col("month_start") == month))
+        model = DelayModel.fit(logistic_learner(), cells.where(F.col("month_start") < date_literal(month)))
+        predictions = model.predict(cells.where(F.col("month_start") == date_literal(month)))
         size = F.lit(train_rows[month]).cast("bigint").alias("train_rows")
         return checkpoint(predictions.select("month_start", size, "probability", WEIGHT, DELAYED))
 

@@ -52,10 +52,10 @@ def csv_schema_inference(lines: DataFrame) -> DataFrame:
     """
     names = FLIGHT_RECORD.names
     records = flight_csv.split_lines(lines.where(flight_csv.is_record()))
-    values = F.posexplode(F.array(*(f"fields.{name}" for name in names))).alias("place", "value")
+    values = F.posexplode(F.array(*map(flight_csv.field_text, names))).alias("place", "value")
     return (
         records.select("file_name", values)
-        .withColumn("type", F.when(is_filled("value"), narrowest_type("value")))
+        .withColumn("type", F.when(is_filled(F.col("value")), narrowest_type(F.col("value"))))
         .groupBy("file_name", "place")
         .agg(common_type(F.min("type"), F.max("type")).alias("inferred_type"), F.count("type").alias("filled_values"))
         .select(

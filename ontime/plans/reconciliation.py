@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ontime.functions.clock import date_literal
 from ontime.functions.delays import is_cancelled, known_minutes
 from ontime.functions.messages import ARRIVED, DEPARTED, latest_delay
 from ontime.functions.schedule import flight_day
@@ -26,7 +27,7 @@ def feed_reconciliation(flights: DataFrame, events: DataFrame, tolerance_minutes
         latest_delay(ARRIVED).alias("live_arr_delay"),
     )
     first_day, last_day = events.select(F.to_date(F.min("event_time")), F.to_date(F.max("event_time"))).first()
-    period = F.date_sub(F.lit(first_day), _MARGIN_DAYS), F.date_add(F.lit(last_day), _MARGIN_DAYS)
+    period = F.date_sub(date_literal(first_day), _MARGIN_DAYS), F.date_add(date_literal(last_day), _MARGIN_DAYS)
     reported = flights.where(flight_day().between(*period)).select(
         "flight_id",
         flight_day().alias("reported_day"),

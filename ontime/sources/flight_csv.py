@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from ontime.functions.csv_fields import has_wrong_field_count, is_filled, read_field, split_fields
+from ontime.functions.csv_fields import is_filled, read_field, split_fields
 from ontime.operators.conform import conform
 from ontime.schema import FLIGHT_RECORD
 
@@ -28,6 +28,7 @@ ACCEPTED = "accepted"
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _PIECES_OF = "file_name="
+_SPLIT_COLUMNS = ("field_count", *(f"{name}_text" for name in FLIGHT_RECORD.names))
 
 
 class CsvLayout(Enum):
@@ -70,6 +71,11 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return _named_lines(spark.read.options(**_TEXT_OPTIONS).text(location))
 
 
+def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Like :func:`read_lines`, with a unique ``line_id`` that rises, with gaps, in the order of reading."""
+    return read_lines(spark, location).select(F.monotonically_increasing_id().alias("line_id"), "*")
+
+
 def stream_lines(spark: SparkSession, location: str, **options: str) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that land in a folder."""
     return _named_lines(spark.readStream.options(**_TEXT_OPTIONS, **options).text(location))
@@ -92,41 +98,48 @@ def is_record() -> Column:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the struct ``fields`` with each line's 18 texts.
+    """Add each line's ``field_count`` and its :func:`field_text` for every flight column.
 
-    It comes out of a generator so that filters on it stay above the split. The optimizer would
-    otherwise push those filters down and repeat the split for every field that they mention.
+    They come out of generators, which the optimizer does not look through. It would otherwise repeat
+    the split in every filter, and inline it into more code than the JVM is willing to compile.
     """
-    return lines.withColumn("fields", F.explode(F.array(split_fields("line_text", FLIGHT_RECORD.names))))
+    split = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+    texts = (F.get("fields", place) for place in range(len(FLIGHT_RECORD)))
+    return split.select(*lines.columns, F.stack(F.lit(1), F.size("fields"), *texts).alias(*_SPLIT_COLUMNS))
+
+
+def field_text(name: str) -> Column:
+    """The text that a split line holds for a flight column; null if the line is too short."""
+    return F.col(f"{name}_text")
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Every record under the flight schema: missing or unreadable fields are null, extra ones ignored."""
-    return _with_values(split_lines(lines.where(is_record()))).drop("fields")
+    return _with_values(split_lines(lines.where(is_record()))).drop(*_SPLIT_COLUMNS)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed fields and its ``verdict``, which is ``accepted`` or the first reason why not."""
     numbers = [column.name for column in FLIGHT_RECORD if isinstance(column.dataType, NumericType)]
-    has_bad_number = reduce(or_, (F.isnull(name) & is_filled(f"fields.{name}") for name in numbers))
+    has_bad_number = reduce(or_, (F.isnull(name) & is_filled(field_text(name)) for name in numbers))
     verdict = (
         F.when(_is_blank(), BLANK)
         .when(_is_header(), HEADER)
-        .when(has_wrong_field_count("fields"), WRONG_FIELD_COUNT)
+        .when(F.col("field_count") != len(FLIGHT_RECORD), WRONG_FIELD_COUNT)
         .when(F.isnull("fl_date"), BAD_DATE)
         .when(has_bad_number, BAD_NUMBER)
         .otherwise(ACCEPTED)
     )
-    return _with_values(split_lines(lines)).withColumn("verdict", verdict).drop("fields")
+    return _with_values(split_lines(lines)).withColumn("verdict", verdict).drop(*_SPLIT_COLUMNS)
 
 
 def _with_values(lines: DataFrame) -> DataFrame:
-    values = {column.name: read_field(f"fields.{column.name}", column.dataType) for column in FLIGHT_RECORD}
+    values = {column.name: read_field(field_text(column.name), column.dataType) for column in FLIGHT_RECORD}
     return lines.withColumns(values)
 
 
 def _is_blank() -> Column:
-    return ~is_filled("line_text")
+    return ~is_filled(F.col("line_text"))
 
 
 def _is_header() -> Column:

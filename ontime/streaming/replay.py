@@ -6,6 +6,7 @@ in ``<location>/output`` for each. A live job that is started on these two folde
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ _DELIVERY = "delivery"
 _MIN_DELIVERIES = 3
 _ROWS_PER_DELIVERY = 1_000_000_000
 
+# An empty history still lands as one empty file, so that the job creates its tables.
+_EMPTY_DELIVERY = f"{_DELIVERY}=0"
+
 # Between deliveries, rows that the watermark has closed can wait for the next batch of data.
 _NO_CLOSING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -57,20 +61,22 @@ class Replay:
         """Deliver archived CSV lines as the files that they came in."""
         number = F.floor(uniform_draw("file_name", _DELIVERY) * self._deliveries)
         write_lines(self._history.withColumn(_DELIVERY, number), self._staging.location, _DELIVERY)
-        self._landing.create()
-        return self._deliver(csv_feed(self._spark, self._landing.location), start)
+        if not self._staging.entries():
+            self._history.select("line_text").write.text((self._staging / _EMPTY_DELIVERY).location)
+        return self._deliver(partial(csv_feed, self._spark), start)
 
     def _as_parquet(self, start: StartJob, number: Column) -> StreamOutput:
         self._history.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY).parquet(self._staging.location)
-        self._landing.create()
+        if not self._staging.entries():
+            self._history.write.parquet((self._staging / _EMPTY_DELIVERY).location)
         # The files of one delivery are in no order among themselves, so they have to make a single batch.
-        feed = parquet_feed(self._spark, self._landing.location, self._history.schema, max_batch_bytes=None)
+        feed = partial(parquet_feed, self._spark, schema=self._history.schema, max_batch_bytes=None)
         return self._deliver(feed, start)
 
-    def _deliver(self, feed: DataFrame, start: StartJob) -> StreamOutput:
+    def _deliver(self, open_feed: Callable[[str], DataFrame], start: StartJob) -> StreamOutput:
+        self._landing.create()
+        feed = open_feed(self._landing.location)
         deliveries = sorted(self._staging.entries(), key=lambda name: int(name.partition("=")[2]))
-        if not deliveries:
-            raise ValueError("There is no history to replay.")
         for delivery in deliveries:
             (self._staging / delivery).move_to(self._landing / delivery)
             settings = self._settings if delivery == deliveries[-1] else {**self._settings, **_NO_CLOSING_BATCH}

@@ -35,6 +35,7 @@ _JUNK_DATES = ["", "2023-02-29", "2023-1-5", "2023-01-05T10:00:00", "2023-01-05
 _RAW_NUMBERS = ["", '""', "  ", "0", "-4", "0059", "812.0", " 16 ", '"45"', "15.5", "-0.5", "2400", "1999.99"]
 _JUNK_NUMBERS = ["n/a", '"1,204"', "1e3", "+5", "5.", ".5", "NaN", "\t5", "٣", "2147483648", "9" * 25, "5d", "- 5"]
 _RAW_TEXTS = ["HUB", "HUB", '"HUB"', "AAA", " AAA", '"a, b"', "", '""', "  ", "NULL", "é", "a\\", '"b\\"', "#1"]
+_RAW_TEXTS += ["a\rb", "\x00", "\uffff"]
 _FILE_NAMES = ["jan.csv", "jan.csv", "feb 2023 (new).csv", "_hidden.csv", "a%20b+c=d.csv", "in/box:1.csv"]
 
 

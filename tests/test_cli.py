@@ -54,6 +54,7 @@ def test_stored_tables_can_be_kept_current(run, spark, tmp_path):
     ("line", "table"),
     [
         ("load --csv {csv}", "flight_records"),
+        ("audit --csv {csv}", "csv_load_audit"),
         ("clean --flights {flights}", "clean_flights"),
         ("export-routes --flights {flights}", "route_report"),
         ("query top_carriers --data {data}", "top_carriers"),

@@ -5,9 +5,13 @@ import re
 import pytest
 
 from ontime.catalog import all_queries
+from ontime.jobs.csv_load import sort_out_records
 from ontime.ml import queries as ml
 from ontime.plans import queries as plans
-from tests.support import physical_plan, settings
+from ontime.sources.flight_csv import read_numbered_lines
+from tests.support import csv_record, physical_plan, settings
+
+JIT_METHOD_LIMIT = 8000
 
 ANALYSES = [query for query in all_queries().values() if query.__module__ == plans.__name__]
 
@@ -37,6 +41,12 @@ def test_rotations_shuffle_the_legs_once(spark, awkward_dir, query):
     assert physical_plan(query(spark, awkward_dir)).count("Exchange") == 1
 
 
+def test_csv_validation_stays_small_enough_for_the_jit_compiler(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text(csv_record())
+    sort_out_records(read_numbered_lines(spark, str(tmp_path))).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_METHOD_LIMIT
+
+
 def test_worst_routes_are_cut_down_before_they_are_gathered_by_carrier(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(plans.worst_routes_per_carrier(spark, awkward_dir)))
 

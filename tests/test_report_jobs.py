@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from ontime.functions.schedule import month_start
 from ontime.jobs.backfill import MonthlyRanking
 from ontime.jobs.chart_data import chart_data
 from ontime.jobs.csv_load import accepted_records, quarantined_records, run_csv_load
@@ -15,7 +16,7 @@ from ontime.jobs.exports import export_route_report, publish_clean_flights
 from ontime.schema import FLIGHT_RECORD
 from ontime.sources.csv_folder import ReportFolderError
 from ontime.sources.folders import Folder
-from ontime.sources.tables import read_flights
+from ontime.sources.tables import publish_table, read_flights
 from tests.support import NAN, csv_record, flights_of, lines_of, rows_of
 
 
@@ -157,3 +158,18 @@ class TestMonthlyRanking:
         ranking.rerun(self.history(spark, 0.0), [self.APRIL])
         assert rows_of(ranking.read(), "month_start", "avg_dep_delay_min") == [(self.JANUARY, 5), (self.FEBRUARY, 50)]
         assert files_below(january) == before
+
+    def test_placeholder_dates_get_months_of_their_own(self, spark, tmp_path):
+        placeholders = ({"fl_date": moment, "dep_delay": 5.0} for moment in (datetime.min, datetime.max))
+        ranking, flights = MonthlyRanking(spark, str(tmp_path)), flights_of(spark, *placeholders)
+        assert ranking.backfill(flights) == [date(1, 1, 1), date(9999, 12, 1)]
+        assert ranking.backfill(flights) == [] and ranking.read().count() == 2
+
+    def test_a_history_divided_by_month_is_read_only_in_the_rerun_months(self, spark, tmp_path):
+        history = self.history(spark, 5.0).withColumn("month_start", month_start())
+        divided = publish_table(history, str(tmp_path), "flights", ["month_start"])
+        for part in (tmp_path / "flights/month_start=2024-01-01").glob("part-*"):
+            part.write_text("unreadable")
+        ranking = MonthlyRanking(spark, str(tmp_path))
+        ranking.rerun(divided, [self.APRIL])
+        assert ranking.complete_months() == [self.APRIL]
