@@ -1,14 +1,18 @@
 WITH scored AS (
     -- include: ontime.ml historical_average_scores
+), scores AS (
+    SELECT score, count(*) FILTER (is_delayed) AS delayed, count(*) FILTER (NOT is_delayed) AS on_time
+    FROM scored
+    GROUP BY score
 ), points AS (
-    SELECT DISTINCT
-        dense_rank() OVER flagged AS position,
+    SELECT
+        row_number() OVER flagged AS position,
         score AS threshold,
-        count(*) FILTER (is_delayed) OVER flagged AS true_positives,
-        count(*) FILTER (NOT is_delayed) OVER flagged AS false_positives,
-        count(*) FILTER (is_delayed) OVER () AS positives,
-        count(*) FILTER (NOT is_delayed) OVER () AS negatives
-    FROM scored
+        (sum(delayed) OVER flagged)::BIGINT AS true_positives,
+        (sum(on_time) OVER flagged)::BIGINT AS false_positives,
+        sum(delayed) OVER () AS positives,
+        sum(on_time) OVER () AS negatives
+    FROM scores
     WINDOW flagged AS (ORDER BY score DESC)
 )
 SELECT

@@ -5,8 +5,9 @@ WITH legs AS (
     FROM legs
     WINDOW rotation AS (PARTITION BY tail_num, fl_day ORDER BY leg_number)
 ), chained AS (
-    SELECT *, count(*) FILTER (NOT is_knock_on) OVER (PARTITION BY tail_num, fl_day ORDER BY leg_number) AS chain_number
+    SELECT *, sum((NOT is_knock_on)::INT) OVER rotation AS chain_number
     FROM linked
+    WINDOW rotation AS (PARTITION BY tail_num, fl_day ORDER BY leg_number ROWS UNBOUNDED PRECEDING)
 )
 SELECT
     arg_min(flight_id, leg_number) AS root_flight_id,
