@@ -5,22 +5,26 @@ from pyspark.sql import DataFrame
 from ontime.plans.cleaning import clean_flights
 from ontime.plans.routes import ROUTE, route_report
 from ontime.schema import CARRIER
+from ontime.settings import shuffle_partitions
 from ontime.sources.csv_folder import read_csv_folder, write_csv_folder
 from ontime.sources.tables import publish_table
 
+_MIN_EXPORT_FILES = 4
+
 
 def publish_clean_flights(flights: DataFrame, output: str) -> DataFrame:
     """Replace ``<output>/clean_flights`` with the cleaned flights, and return the stored table."""
     return publish_table(clean_flights(flights), output, "clean_flights")
 
 
-def export_route_report(flights: DataFrame, output: str, writers: int = 8) -> DataFrame:
+def export_route_report(flights: DataFrame, output: str) -> DataFrame:
     """Replace the CSV folder ``<output>/route_report``, and return the report as read back from it.
 
-    Each of the ``writers`` tasks writes at least one file, and more if its share of the report is large.
+    Each shuffle partition writes at least one file, and more if its share of the report is large.
     """
     location = f"{output}/route_report"
     report = route_report(flights)
     key = [*ROUTE, CARRIER, "month_start"]
+    writers = max(_MIN_EXPORT_FILES, shuffle_partitions(flights.sparkSession))
     write_csv_folder(report.repartition(writers, *key).sortWithinPartitions(*key), location)
     return read_csv_folder(flights.sparkSession, location, report.schema)

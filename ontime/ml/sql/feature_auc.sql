@@ -8,7 +8,10 @@ WITH usable AS (
         is_delayed
     FROM usable
 ), ranked AS (
-    SELECT *, rank() OVER (PARTITION BY feature ORDER BY score) + (count(*) OVER (PARTITION BY feature, score) - 1) / 2 AS place
+    SELECT
+        *,
+        rank() OVER (PARTITION BY feature ORDER BY score)
+            + (count(*) OVER (PARTITION BY feature, score) - 1) / 2 AS place
     FROM scores
 )
 SELECT

@@ -13,7 +13,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontime.concurrency import map_concurrently
+from ontime.concurrency import map_concurrently, run_concurrently
 from ontime.ml.evaluation import Metrics, metrics_by_group
 from ontime.ml.examples import DELAYED, WEIGHT, examples, to_cells
 from ontime.ml.features import FEATURES, VECTOR, FeatureSteps
@@ -71,7 +71,10 @@ def search_grid(
 def tuned_forest(flights: DataFrame, grid: Sequence[ForestSetting] = FOREST_GRID) -> DelayModel:
     """The forest whose setting wins the grid search, refitted on all usable flights."""
     cells = _folded_cells(flights)
-    return DelayModel.fit(forest_learner(search_grid(cells, grid).best), cells)
+    search, features = run_concurrently(
+        flights.sparkSession, lambda: search_grid(cells, grid), lambda: FeatureSteps.fit(cells)
+    )
+    return DelayModel(features, fit_predictor(forest_learner(search.best), features.transform(cells)))
 
 
 def forest_grid_search(flights: DataFrame, grid: Sequence[ForestSetting] = FOREST_GRID) -> DataFrame:

@@ -57,5 +57,6 @@ def equal_bands(counts: DataFrame, rows: DataFrame, score: str, tiebreak: str, l
     return (
         runs.withColumn("band", F.explode(F.sequence(first_band, last_band)))
         .where(overlap > 0)
-        .select(F.col("band").cast("int"), score, overlap.alias("rows"), F.least("positives", overlap).alias("positives"))
+        .withColumns({"rows": overlap, "positives": F.least("positives", overlap)})
+        .select(F.col("band").cast("int"), score, "rows", "positives")
     )

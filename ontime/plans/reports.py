@@ -27,11 +27,11 @@ DIMENSIONS = {
 
 def tally(flights: DataFrame, *dimensions: str, late_threshold: float = LATE_THRESHOLD) -> DataFrame:
     """Additive delay totals for each combination of the given :data:`DIMENSIONS`."""
-    is_late = exceeds("dep_delay", late_threshold)
+    counts_as_late = exceeds("dep_delay", late_threshold)
     return flights.groupBy(*(DIMENSIONS[name]().alias(name) for name in dimensions)).agg(
         *flight_counts(),
-        F.count_if(is_late).alias("late"),
-        sum_where(is_late, "dep_delay").alias("late_minutes"),
+        F.count_if(counts_as_late).alias("late"),
+        sum_where(counts_as_late, "dep_delay").alias("late_minutes"),
         sum_where(is_delayed(), largest_cause_minutes()).alias("cause_minutes"),
     )
 
@@ -79,9 +79,13 @@ def monthly_top_carriers(flights: DataFrame, limit: int = TOP_CARRIERS) -> DataF
     return ranked.select("month_start", "position", CARRIER, "avg_dep_delay_min", "total_delayed_flights")
 
 
-def hourly_delays(flights: DataFrame) -> DataFrame:
-    """The number of delayed flights in each scheduled hour that has any, to show delay building through the day."""
-    return finish_hourly_delays(tally(flights.where(is_delayed()), "dep_hour"))
+def hourly_delays(flights: DataFrame, midnight_as_zero: bool = False) -> DataFrame:
+    """The number of delayed flights in each scheduled hour that has any, to show delay building through the day.
+
+    A departure at 2400 counts as hour 24 unless ``midnight_as_zero`` is set.
+    """
+    timed = flights.replace(2400, 0, "crs_dep_time") if midnight_as_zero else flights
+    return finish_hourly_delays(tally(timed.where(is_delayed()), "dep_hour"))
 
 
 def distance_rate(flights: DataFrame) -> DataFrame:

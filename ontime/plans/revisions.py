@@ -24,12 +24,11 @@ def newer_corrections(corrections: DataFrame, applied: DataFrame) -> DataFrame:
 
     The column ``replaced`` holds the flight's row of ``applied``, or null if it has none.
     """
+    deciding = deciding_corrections(corrections)
+    # A left join cannot broadcast its left side. This lets Spark weed ``applied`` out in place if the batch is small.
+    touched = applied.join(deciding, "flight_id", "left_semi").select("flight_id", F.struct("*").alias("replaced"))
     is_newer = F.struct(*PRECEDENCE) > F.struct(*(f"replaced.{name}" for name in PRECEDENCE))
-    return (
-        deciding_corrections(corrections)
-        .join(applied.select("flight_id", F.struct("*").alias("replaced")), "flight_id", "left")
-        .where(F.isnull("replaced") | is_newer)
-    )
+    return deciding.join(touched, "flight_id", "left").where(F.isnull("replaced") | is_newer)
 
 
 def correction_impact(flights: DataFrame, corrections: DataFrame) -> DataFrame:

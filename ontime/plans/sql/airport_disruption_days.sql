@@ -1,7 +1,12 @@
 WITH imputed AS (
     -- include: ontime.plans imputed_flights
 ), daily AS (
-    SELECT origin, fl_day, count(*) AS flights, count(*) FILTER (is_delayed) AS delayed, count(cancellation_code) AS cancelled
+    SELECT
+        origin,
+        fl_day,
+        count(*) AS flights,
+        count(*) FILTER (is_delayed) AS delayed,
+        count(cancellation_code) AS cancelled
     FROM imputed
     WHERE origin IS NOT NULL
     GROUP BY origin, fl_day

@@ -1,7 +1,10 @@
 WITH imputed AS (
     -- include: ontime.plans imputed_flights
 ), lines AS (
-    SELECT op_unique_carrier, regr_slope(dep_delay, arr_delay) AS slope, regr_intercept(dep_delay, arr_delay) AS intercept
+    SELECT
+        op_unique_carrier,
+        regr_slope(dep_delay, arr_delay) AS slope,
+        regr_intercept(dep_delay, arr_delay) AS intercept
     FROM imputed
     WHERE known_dep_delay IS NOT NULL AND known_arr_delay IS NOT NULL
     GROUP BY op_unique_carrier

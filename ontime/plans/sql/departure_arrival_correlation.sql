@@ -5,7 +5,8 @@ SELECT
     op_unique_carrier,
     distance_group,
     count(*) AS flights,
-    if(count(DISTINCT dep_delay) > 1 AND count(DISTINCT arr_delay) > 1, corr(dep_delay, arr_delay), NULL) AS correlation,
+    if(count(DISTINCT dep_delay) > 1 AND count(DISTINCT arr_delay) > 1, corr(dep_delay, arr_delay), NULL)
+        AS correlation,
     avg(dep_delay - arr_delay) AS avg_minutes_recovered,
     count(*) FILTER (dep_delay > 15 AND arr_delay <= 15) AS recovered
 FROM imputed

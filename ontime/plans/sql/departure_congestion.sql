@@ -1,14 +1,16 @@
 WITH imputed AS (
     -- include: ontime.plans imputed_flights
 ), departures AS (
-    SELECT DISTINCT flight_id, origin, is_delayed, fl_day + to_hours(dep_hour) + to_minutes(crs_dep_time % 100) AS planned
+    SELECT DISTINCT
+        flight_id, origin, is_delayed, fl_day + to_hours(dep_hour) + to_minutes(crs_dep_time % 100) AS planned
     FROM imputed
     WHERE origin IS NOT NULL AND crs_dep_time BETWEEN 0 AND 2400 AND crs_dep_time % 100 < 60
 ), crowded AS (
     SELECT *, count(*) OVER nearby - 1 AS nearby_departures
     FROM departures
     WINDOW nearby AS (
-        PARTITION BY origin ORDER BY planned RANGE BETWEEN INTERVAL 30 MINUTES PRECEDING AND INTERVAL 30 MINUTES FOLLOWING
+        PARTITION BY origin ORDER BY planned
+        RANGE BETWEEN INTERVAL 30 MINUTES PRECEDING AND INTERVAL 30 MINUTES FOLLOWING
     )
 )
 SELECT

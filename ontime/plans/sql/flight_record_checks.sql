@@ -11,7 +11,10 @@ WITH imputed AS (
                     OR (op_unique_carrier IS NOT NULL AND op_unique_carrier NOT IN (SELECT carrier_code FROM carriers))
                 THEN 'unknown_code'
             END,
-            CASE WHEN crs_dep_time IS NULL OR crs_dep_time NOT BETWEEN 0 AND 2400 OR crs_dep_time % 100 > 59 THEN 'bad_time' END,
+            CASE
+                WHEN crs_dep_time IS NULL OR crs_dep_time NOT BETWEEN 0 AND 2400 OR crs_dep_time % 100 > 59
+                THEN 'bad_time'
+            END,
             CASE WHEN distance IS NULL OR distance <= 0 THEN 'bad_distance' END,
             CASE WHEN known_dep_delay IS NULL AND cancellation_code IS NULL THEN 'missing_delay' END,
             CASE WHEN is_delayed AND max_delay_min <= 0 THEN 'no_cause' END,

@@ -20,7 +20,8 @@ WITH pieces AS (
         fields,
         bare,
         CASE
-            WHEN regexp_full_match(bare[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?') AND bare[1] >= '0001'
+            WHEN regexp_full_match(bare[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+                AND bare[1] >= '0001'
             THEN try_strptime(bare[1], ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S'])
         END AS fl_date,
         nullif(fields[2], '') AS op_unique_carrier,

@@ -19,10 +19,14 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_heap_state_rows(spark: SparkSession) -> int:
     """Number of rows up to which a replayed stream keeps its state in the executors' memory."""
-    cores_with_state = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return cores_with_state * int(spark.conf.get(MAX_HEAP_STATE_ROWS_PER_CORE, "400000"))
+    return busy_cores(spark) * int(spark.conf.get(MAX_HEAP_STATE_ROWS_PER_CORE, "400000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def busy_cores(spark: SparkSession) -> int:
+    """Number of cores that a shuffle keeps busy at a time."""
+    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ontime.functions.draws import SEED, uniform_draw
 from ontime.operators.batches import batch_by_time
-from ontime.settings import max_heap_state_rows
+from ontime.settings import busy_cores, max_heap_state_rows
 from ontime.sources.flight_csv import write_lines
 from ontime.sources.folders import Folder
 from ontime.streaming.feeds import csv_feed, parquet_feed
@@ -36,8 +36,8 @@ _NO_CLOSING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 class Replay:
     """One replay of all rows of ``history`` at an unused ``location``. Its methods return the job's output.
 
-    The state of a small history is held in memory, which is faster. A job keeps its kind of state
-    store for life, so set ``goes_live`` if it is to carry on afterwards and needs room to grow.
+    The state of a small history is held in memory, one store to a core, which is faster. A job keeps its
+    state stores for life, so set ``goes_live`` if it is to carry on afterwards and needs room to grow.
     """
 
     def __init__(self, history: DataFrame, location: str, goes_live: bool = False):
@@ -47,7 +47,8 @@ class Replay:
         self._staging, self._landing, self._output = folder / "staging", folder / "landing", folder / "output"
         rows = history.count()
         self._deliveries = max(_MIN_DELIVERIES, math.ceil(rows / _ROWS_PER_DELIVERY))
-        self._settings = STATE_ON_DISK if goes_live or rows > max_heap_state_rows(self._spark) else {}
+        is_small = not goes_live and rows <= max_heap_state_rows(self._spark)
+        self._settings = {"spark.sql.shuffle.partitions": str(busy_cores(self._spark))} if is_small else STATE_ON_DISK
 
     def at_random(self, start: StartJob) -> StreamOutput:
         """Deliver the rows in no particular order."""

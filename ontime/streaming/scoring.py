@@ -23,8 +23,8 @@ def start_schedule_scoring(schedule: DataFrame, output: StreamOutput, model: Del
 
     def store(rows: DataFrame, batch: int) -> None:
         stored = output.write_batch(_SCORES_TABLE, rows, batch)
-        added = stored.groupBy(*_KEYS).agg(F.count("*").alias("flights"), F.sum("probability").alias("expected_delayed"))
-        output.write_batch(_OUTLOOK_TABLE, added, batch)
+        totals = F.count("*").alias("flights"), F.sum("probability").alias("expected_delayed")
+        output.write_batch(_OUTLOOK_TABLE, stored.groupBy(*_KEYS).agg(*totals), batch)
 
     return [output.each_batch(_SCORES_TABLE, scores, "append", store)]
 

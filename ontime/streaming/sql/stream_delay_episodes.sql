@@ -1,7 +1,9 @@
 WITH timely AS (
     -- include: ontime.streaming timely_messages
 ), gaps AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY origin ORDER BY event_time) + INTERVAL 60 MINUTES AS is_new
+    SELECT
+        *,
+        event_time > lag(event_time) OVER (PARTITION BY origin ORDER BY event_time) + INTERVAL 60 MINUTES AS is_new
     FROM timely
     WHERE event_type = 'DEPARTED' AND origin IS NOT NULL AND delay_minutes > 15
 ), numbered AS (

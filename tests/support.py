@@ -52,7 +52,7 @@ def corrections_of(spark: SparkSession, *changes: Mapping) -> DataFrame:
 
 
 def lines_of(spark: SparkSession, *texts: str, file_name: str = "a.csv") -> DataFrame:
-    rows = ({"line_id": number, "file_name": file_name, "line_text": text} for number, text in enumerate(texts, start=1))
+    rows = ({"line_id": number, "file_name": file_name, "line_text": text} for number, text in enumerate(texts, 1))
     return frame_of(spark, rows, FLIGHT_CSV_LINES)
 
 

@@ -1,10 +1,11 @@
-"""Worked examples, small enough to check by hand, for the analyses whose rules span several flights."""
+"""Worked examples of the analyses, small enough to check by hand."""
 
 from datetime import date, datetime, timedelta
 
 from ontime.plans.airports import airport_disruption_days, departure_congestion, origin_history_avg_delay
 from ontime.plans.reconciliation import feed_reconciliation
 from ontime.plans.reliability import chronically_delayed_flights
+from ontime.plans.reports import hourly_delays, top_carriers
 from ontime.plans.revisions import correction_impact
 from ontime.plans.rotations import delay_chains, turnaround_buffer_effect
 from tests.support import NAN, NOON, corrections_of, events_of, flights_of, message, rows_of
@@ -16,6 +17,15 @@ def on_day(day: int, month: int = 5, **columns: object) -> dict:
     return {"fl_date": datetime(2024, month, day), **columns}
 
 
+def test_report_rules_can_be_changed(spark):
+    delays = {2400: 20.0, 5: 40.0, 900: 3.0}
+    flights = flights_of(spark, *({"crs_dep_time": time, "dep_delay": delay} for time, delay in delays.items()))
+    assert rows_of(hourly_delays(flights)) == [(0, 1), (24, 1)]
+    assert rows_of(hourly_delays(flights, midnight_as_zero=True)) == [(0, 2)]
+    assert rows_of(top_carriers(flights)) == [("C1", 21, 3)]
+    assert rows_of(top_carriers(flights, late_threshold=15)) == [("C1", 30, 2)]
+
+
 def test_a_flights_history_ends_the_day_before(spark):
     flights = flights_of(spark, on_day(1, dep_delay=10.0), on_day(1, dep_delay=NAN), on_day(9, dep_delay=500.0))
     history = rows_of(origin_history_avg_delay(flights), "flight_id", "history_flights", "history_avg_delay")
@@ -58,10 +68,12 @@ def test_a_long_turnaround_absorbs_what_a_short_one_passes_on(spark):
 
 def test_a_sound_or_thin_month_ends_a_chronic_run(spark):
     def month_of(month: int, failed: int, punctual: int) -> list[dict]:
-        return [on_day(3, month, fl_num="7", cancellation_code="B")] * failed + [on_day(3, month, fl_num="7")] * punctual
+        flight = on_day(3, month, fl_num="7")
+        return [flight | {"cancellation_code": "B"}] * failed + [flight] * punctual
 
     copies = [on_day(3, 5, fl_num="7", dep_delay=99.0, flight_id=0)] * 20
-    flights = flights_of(spark, *month_of(1, 6, 4), *month_of(2, 11, 0), *month_of(3, 5, 5), *month_of(4, 9, 1), *copies)
+    months = month_of(1, 6, 4) + month_of(2, 11, 0) + month_of(3, 5, 5) + month_of(4, 9, 1)
+    flights = flights_of(spark, *months, *copies)
     assert rows_of(chronically_delayed_flights(flights), "first_month", "months", "delayed_or_cancelled") == [
         (date(2024, 1, 1), 2, 17),
         (date(2024, 4, 1), 1, 9),

@@ -77,7 +77,8 @@ def test_running_aggregates_match_a_plain_loop(spark, is_large, arrange):
     sizes = {"hot": 200, None: 40, "pair": 2, "single": 1}
     rows = [(name, step, chance.randrange(-9, 10)) for name, size in sizes.items() for step in range(size)]
     given = rows + [rows[7]] * 100 if arrange is distinct_in_order else rows
-    ordered = arrange(table(spark, "name string, step int, value int", chance.sample(given, len(given))), ["name"], ["step"])
+    shuffled = table(spark, "name string, step int, value int", chance.sample(given, len(given)))
+    ordered = arrange(shuffled, ["name"], ["step"])
     result = ordered.with_preceding(place=row_count(), before=sum_of("value"), peak=max_of("value"))
     result = result.with_totals(total=sum_of("value"), low=min_of("value"))
 

@@ -84,8 +84,9 @@ class TestChartData:
     def test_every_broken_folder_is_named(self, spark, tmp_path):
         with pytest.raises(ReportFolderError) as raised:
             chart_data(spark, write_files(tmp_path, self.HOURLY | self.BROKEN))
-        for complaint in ("top_carriers holds no data", "distance_rate cannot be read", "delay_cause_breakdown is missing"):
-            assert complaint in str(raised.value)
+        assert "top_carriers holds no data" in str(raised.value)
+        assert "distance_rate cannot be read" in str(raised.value)
+        assert "delay_cause_breakdown is missing" in str(raised.value)
 
     def test_sound_folders_can_still_be_charted_and_are_left_unchanged(self, spark, tmp_path, caplog):
         results = write_files(tmp_path, self.HOURLY | self.BROKEN)

@@ -70,7 +70,10 @@ def test_columns_can_be_found_by_header(spark, tmp_path, layout, year):
     (tmp_path / "export.csv").write_text(text)
     records = read_flight_csv(spark, str(tmp_path), layout)
     assert records.columns == ["Year", "distance", "fl_date", "dep_delay"]
-    assert rows_of(records) == [(year, None, datetime(2024, 3, 11), 7.0), (year, 812, datetime(2024, 3, 10, 2, 30), None)]
+    assert rows_of(records) == [
+        (year, None, datetime(2024, 3, 11), 7.0),
+        (year, 812, datetime(2024, 3, 10, 2, 30), None),
+    ]
 
 
 @pytest.mark.parametrize(

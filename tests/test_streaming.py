@@ -97,7 +97,8 @@ def test_congestion_keeps_the_latest_timely_message_and_sets_mistimed_ones_aside
 def test_a_waiting_departure_is_shown_until_its_arrivals_come(spark, tmp_path):
     job = Job(spark, tmp_path, matches.start_departure_arrival_match)
     job.receive(message(1, "DEPARTED", 0), message(2, "DEPARTED", 0, flight_id=2))
-    assert rows_of(matches.departure_arrival_matches(job.output)) == [(1, 1, None, None, None), (2, 2, None, None, None)]
+    waiting = [(1, 1, None, None, None), (2, 2, None, None, None)]
+    assert rows_of(matches.departure_arrival_matches(job.output)) == waiting
     job.receive(
         message(3, "ARRIVED", 0.5, late_by=100, delay_minutes=5.0),
         message(4, "ARRIVED", 720, delay_minutes=NAN),
@@ -130,7 +131,8 @@ def test_a_flight_is_alerted_in_the_batch_of_its_first_delay_and_never_again(spa
     job.receive(message(1, "ESTIMATE", 0, delay_minutes=15.0), message(3, "ESTIMATE", 5), message(2, "ESTIMATE", 5))
     first_alert = (1, 2, at(5), "AAA", 20, 8, 12)
     assert rows_of(alerts.delay_alerts(job.output)) == [first_alert]
-    job.receive(message(2, "ESTIMATE", 5), message(4, "DEPARTED", 30), message(5, "DEPARTED", 30, flight_id=2, origin=None))
+    other_flight = message(5, "DEPARTED", 30, flight_id=2, origin=None)
+    job.receive(message(2, "ESTIMATE", 5), message(4, "DEPARTED", 30), other_flight)
     assert rows_of(alerts.delay_alerts(job.output)) == [first_alert, (2, 5, at(30), None, 20, None, None)]
 
 
