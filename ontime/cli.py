@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ontime.catalog import all_queries
+from ontime.errors import OntimeError
 from ontime.jobs.backfill import MonthlyRanking
 from ontime.jobs.chart_data import chart_data
 from ontime.jobs.corrections import FlightTable
@@ -50,6 +51,7 @@ _ARGUMENTS = {
     "--strict-holdout": {"action": "store_true", "help": "fit the features on the training side only"},
     "--limit": {"type": int, "default": TRIAL_SIZE, "help": "number of records to take"},
     "--skip-broken": {"action": "store_true", "help": "log broken report folders and go on with the others"},
+    "--compact": {"action": "store_true", "help": "then rewrite the table, which makes reading it faster"},
     "--months": {"type": date.fromisoformat, "nargs": "+", "help": "replace the months of these days (yyyy-mm-dd)"},
     "--interval": {"help": 'keep running at this interval, such as "1 minute", instead of stopping once caught up'},
 }
@@ -62,8 +64,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ontime").setLevel(logging.INFO)
-    with build_session(f"ontime {options.job}") as spark:
-        run(spark, options)
+    try:
+        with build_session(f"ontime {options.job}") as spark:
+            run(spark, options)
+    except OntimeError as error:
+        raise SystemExit(f"ontime {options.job}: {error}") from error
 
 
 def parse_arguments(argv: Sequence[str] | None) -> Namespace:
@@ -154,12 +159,14 @@ def _export_routes(spark: SparkSession, options: Namespace) -> None:
     export_route_report(spark.read.parquet(options.flights), options.output)
 
 
-@_job("merge-corrections", "--flights", "--corrections", "--output")
+@_job("merge-corrections", "--flights", "--corrections", "--output", "--compact")
 def _merge_corrections(spark: SparkSession, options: Namespace) -> None:
     """Merge a batch of corrections into the stored flight table, creating it on the first run."""
     table = FlightTable(spark, options.output)
     table.create_if_absent(spark.read.parquet(options.flights))
     table.merge(spark.read.parquet(options.corrections))
+    if options.compact:
+        table.compact()
 
 
 @_job("refresh-origins", "--flights", "--corrections", "--output")

@@ -5,8 +5,6 @@ so lines are split with string functions. Its casts accept more than a delivery
 ``NaN``, ``2023-1-5``), so a field must have the right shape before it is cast.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, TimestampNTZType

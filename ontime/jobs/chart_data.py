@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.concurrency import map_concurrently
+from ontime.errors import ReportFolderError
 from ontime.functions.measures import percentage
 from ontime.jobs.delay_reports import CAUSE_BREAKDOWN, HOURLY_DELAYS, REPORTS, Report
 from ontime.operators.materialize import checkpoint
 from ontime.operators.ordering import in_order, row_count, sum_of
-from ontime.sources.csv_folder import ReportFolderError
 
 _log = logging.getLogger(__name__)
 

@@ -37,6 +37,10 @@ class FlightTable:
         applied = self._rows.read().where(F.isnotnull("correction_id")).select("flight_id", *PRECEDENCE)
         self._rows.upsert(newer_corrections(corrections.select(*_STORED_COLUMNS), applied).drop("replaced"))
 
+    def compact(self) -> None:
+        """Rewrite the table with all merged batches folded in, so that reading it needs no join."""
+        self._rows.compact()
+
     def read(self) -> DataFrame:
         """The flights that have not been withdrawn, each with the ``correction_id`` that decided it, if any."""
         return self._rows.read().where(~F.col("is_deleted")).select(*FLIGHTS.names, "correction_id")

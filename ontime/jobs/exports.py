@@ -20,11 +20,11 @@ def publish_clean_flights(flights: DataFrame, output: str) -> DataFrame:
 def export_route_report(flights: DataFrame, output: str) -> DataFrame:
     """Replace the CSV folder ``<output>/route_report``, and return the report as read back from it.
 
-    Each shuffle partition writes at least one file, and more if its share of the report is large.
+    The files are in the order of the routes, with at least one for each shuffle partition.
     """
     location = f"{output}/route_report"
     report = route_report(flights)
     key = [*ROUTE, CARRIER, "month_start"]
     writers = max(_MIN_EXPORT_FILES, shuffle_partitions(flights.sparkSession))
-    write_csv_folder(report.repartition(writers, *key).sortWithinPartitions(*key), location)
+    write_csv_folder(report.repartitionByRange(writers, *key).sortWithinPartitions(*key), location)
     return read_csv_folder(flights.sparkSession, location, report.schema)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.concurrency import map_concurrently, run_concurrently
+from ontime.errors import ModelSaveError
 from ontime.functions.draws import SEED
 from ontime.functions.measures import sum_where
 from ontime.ml.evaluation import Metrics, evaluate
@@ -39,10 +40,6 @@ _TRIAL_SUMMARY = (
 )
 
 
-class ModelSaveError(Exception):
-    """A trained model could not be saved."""
-
-
 class _TrainingData:
     """CSV records, read once, with the random split and the fitted features that all models of a run share.
 

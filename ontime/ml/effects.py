@@ -5,6 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ontime.errors import NoTrainingDataError
 from ontime.functions.measures import sums
 from ontime.functions.schedule import dep_hour
 from ontime.ml.examples import MINUTES, WEIGHT, cell_totals
@@ -23,7 +24,7 @@ def adjusted_delay_effects(flights: DataFrame, penalty: float = 10.0) -> DataFra
 
     The adjusted effects minimise the squared errors plus ``penalty`` times the squared effects. Flights
     that agree in all three factors enter that ridge regression as one weighted row, which leaves the
-    solution unchanged.
+    solution unchanged. MLlib keeps the coefficients in one vector, which suits up to some thousands of codes.
     """
     factors = (F.col(CARRIER).alias("carrier"), "origin", dep_hour().cast("string").alias("hour"))
     cells = checkpoint(having_values(flights, CARRIER, "origin", "crs_dep_time").groupBy(*factors).agg(*cell_totals()))
@@ -33,7 +34,7 @@ def adjusted_delay_effects(flights: DataFrame, penalty: float = 10.0) -> DataFra
 
     summary = levels.frame.groupBy("factor").agg(F.count("*"), F.sum(MINUTES) / F.sum(WEIGHT)).collect()
     if not summary:
-        raise ValueError("There are no flights with a carrier, an origin and a scheduled time.")
+        raise NoTrainingDataError("There are no flights with a carrier, an origin and a scheduled time.")
     sizes = {factor: size for factor, size, _ in summary}
     excess = F.col(MINUTES) / F.col(WEIGHT) - summary[0][2]
 

@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontime.errors import NoTrainingDataError
 from ontime.functions.measures import sums, varies, weighted_mean
 from ontime.ml.examples import MINUTES, NUMBERS, ORIGIN_MEAN, WEIGHT, cell_totals
 from ontime.operators.joins import join_lookup
@@ -69,7 +70,7 @@ class FeatureSteps:
             .frame
         )
         if values.rows == 0:
-            raise ValueError("There are no usable flights to fit the features on.")
+            raise NoTrainingDataError("There are no usable flights to fit the features on.")
         statistics = values.frame.groupBy("feature").agg(_fallback(), _deviation()).collect()
         return cls(
             dictionary=values.where(_is_index()).select("feature", "code", "idx", "mean_delay"),

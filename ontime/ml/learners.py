@@ -40,16 +40,21 @@ def logistic_learner(max_iterations: int = 100) -> LogisticRegression:
     return LogisticRegression(family="binomial", maxIter=max_iterations, tol=1e-7, **_COLUMNS)
 
 
-def forest_learner(setting: ForestSetting = DEFAULT_FOREST, seed: int = SEED) -> RandomForestRegressor:
+def forest_learner(
+    setting: ForestSetting = DEFAULT_FOREST, max_bins: int = 32, seed: int = SEED
+) -> RandomForestRegressor:
     """A random forest whose leaves hold the delayed share of their flights; its trees bootstrap the cells.
 
     For a 0/1 outcome, splitting by variance is splitting by Gini impurity, so these are the trees of a
     classifier. MLlib's own classifier goes on to merge all sibling leaves with the same majority class.
     Delays are the minority almost everywhere, so the more history it sees, the less is left of its trees.
+
+    With ``max_bins`` above the number of airports, a tree can single out any one of them.
     """
     return RandomForestRegressor(
         numTrees=setting.num_trees,
         maxDepth=setting.max_depth,
+        maxBins=max_bins,
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,
         checkpointInterval=-1,

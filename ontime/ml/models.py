@@ -8,6 +8,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ontime.errors import NotStoredError
 from ontime.ml.examples import HourSource, examples, to_cells, with_inputs
 from ontime.ml.features import FeatureSteps
 from ontime.ml.learners import Learner, Predictor, fit_predictor, logistic_learner, predict
@@ -64,7 +65,7 @@ def read_manifest(spark: SparkSession, location: str) -> dict:
     """What a saved model says about itself: its kind of ``predictor``, its ``hour_source`` and its ``results``."""
     folder = Folder(spark, f"{location}/{_FOLDER}")
     if _MANIFEST not in folder.entries():
-        raise FileNotFoundError(f"There is no completely saved model at {location}.")
+        raise NotStoredError(f"There is no completely saved model at {location}.")
     return folder.read_json(_MANIFEST)
 
 

@@ -1,18 +1,13 @@
 """Checks to make before a model's predictions are acted on."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontime.concurrency import map_concurrently
 from ontime.functions.measures import sum_where, sums
 from ontime.ml.evaluation import quality_by_group, score_tally
-from ontime.ml.examples import examples, to_cells, with_inputs
-from ontime.ml.features import FeatureSteps
-from ontime.ml.learners import FOREST, LOGISTIC, fit_predictor, forest_learner, logistic_learner, predict
-from ontime.ml.models import DelayModel
-from ontime.ml.splits import TEST, TRAIN, on_side, side_by_month
+from ontime.ml.examples import examples, with_inputs
+from ontime.ml.learners import FOREST, LOGISTIC, forest_learner, logistic_learner
+from ontime.ml.trials import Trial, run_trials, split_by_month
 from ontime.operators.materialize import checkpoint
 from ontime.operators.roc import roc_curve, roc_steps
 from ontime.operators.selection import without_copies
@@ -63,8 +58,7 @@ def decision_threshold_tradeoff(flights: DataFrame, steps: int = 100) -> DataFra
     months, where to draw the line instead. A flight is flagged if its chance is at least the ``threshold``;
     thresholds are the multiples of ``1 / steps`` that flag more flights than the next higher one.
     """
-    cells = to_cells(examples(flights), side_by_month())
-    predictions = DelayModel.fit(logistic_learner(), on_side(cells, TRAIN)).predict(on_side(cells, TEST))
+    predictions = Trial(logistic_learner(), *split_by_month(flights)).run()
     rounded_down = predictions.withColumn("probability", F.floor(F.col("probability") * steps) / steps)
     precision, recall = F.col("true_positives") / (F.col("true_positives") + F.col("false_positives")), F.col("tpr")
     return roc_curve(roc_steps(score_tally(rounded_down))).select(
@@ -83,13 +77,6 @@ def model_quality_by_carrier(flights: DataFrame) -> DataFrame:
 
     A good overall figure can hide carriers for which a model ranks poorly or expects the wrong level of delay.
     """
-    cells = to_cells(examples(flights), side_by_month())
-    vectors = checkpoint(FeatureSteps.fit(on_side(cells, TRAIN)).transform(cells))
-    learners = {LOGISTIC: logistic_learner(), FOREST: forest_learner()}
-
-    def predictions(model: str) -> DataFrame:
-        predictor = fit_predictor(learners[model], on_side(vectors, TRAIN))
-        return predict(predictor, on_side(vectors, TEST)).withColumn("model", F.lit(model))
-
-    scored = reduce(DataFrame.union, map_concurrently(flights.sparkSession, predictions, learners))
-    return quality_by_group(scored, ["model", CARRIER])
+    sides = split_by_month(flights)
+    trials = {LOGISTIC: Trial(logistic_learner(), *sides), FOREST: Trial(forest_learner(), *sides)}
+    return quality_by_group(run_trials(trials, "model"), ["model", CARRIER])

@@ -13,10 +13,11 @@ from ontime.functions.measures import sum_where, weighted_mean
 from ontime.functions.schedule import month_start
 from ontime.ml.evaluation import evaluate, quality_by_group
 from ontime.ml.examples import DELAYED, INPUTS, LABEL, WEIGHT, examples, to_cells
-from ontime.ml.features import FEATURES, FeatureSteps
-from ontime.ml.learners import Learner, fit_predictor, logistic_learner, predict
+from ontime.ml.features import FEATURES
+from ontime.ml.learners import Learner, logistic_learner
 from ontime.ml.models import DelayModel, logistic_baseline
 from ontime.ml.splits import TEST, TRAIN, flight_draw, on_side, random_side, side_by_month
+from ontime.ml.trials import Trial, run_trials, split_by_month
 from ontime.operators.joins import fits_broadcast, join_lookup
 from ontime.operators.materialize import checkpoint, materialize
 from ontime.operators.quantiles import equal_bands
@@ -59,18 +60,15 @@ def holdout_predictions(flights: DataFrame, learner: Learner) -> DataFrame:
 
 def class_balance_comparison(flights: DataFrame) -> DataFrame:
     """What giving both classes the same total weight gains in recall and costs in accuracy, on the held-out months."""
-    cells = to_cells(examples(flights), side_by_month())
-    vectors = checkpoint(FeatureSteps.fit(on_side(cells, TRAIN)).transform(cells))
-    training = {"none": on_side(vectors, TRAIN), "balanced": _with_balanced_classes(on_side(vectors, TRAIN))}
-
-    def predictions(weighting: str) -> DataFrame:
-        predictor = fit_predictor(logistic_learner(), training[weighting])
-        return predict(predictor, on_side(vectors, TEST)).withColumn("weighting", F.lit(weighting))
-
+    training, test = split_by_month(flights)
+    trials = {
+        "none": Trial(logistic_learner(), training, test),
+        "balanced": Trial(logistic_learner(), _with_balanced_classes(training), test),
+    }
     is_flagged, on_time = F.col("prediction") == 1, F.col(WEIGHT) - F.col(DELAYED)
     true_positives, true_negatives = sum_where(is_flagged, DELAYED), sum_where(~is_flagged, on_time)
     return (
-        reduce(DataFrame.union, map_concurrently(flights.sparkSession, predictions, training))
+        run_trials(trials, "weighting")
         .groupBy("weighting")
         .agg(
             F.sum(WEIGHT).alias("test_rows"),

@@ -6,7 +6,6 @@ steps among the settings of a fold, so the grid is run here, several fits at a t
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
-from functools import reduce
 from itertools import product
 from statistics import fmean
 
@@ -17,9 +16,10 @@ from ontime.concurrency import map_concurrently, run_concurrently
 from ontime.ml.evaluation import Metrics, metrics_by_group
 from ontime.ml.examples import DELAYED, WEIGHT, examples, to_cells
 from ontime.ml.features import FEATURES, VECTOR, FeatureSteps
-from ontime.ml.learners import ForestSetting, fit_predictor, forest_learner, predict
+from ontime.ml.learners import ForestSetting, fit_predictor, forest_learner
 from ontime.ml.models import DelayModel
 from ontime.ml.splits import FOLDS, flight_draw, random_fold
+from ontime.ml.trials import Trial, run_trials
 from ontime.operators.materialize import checkpoint
 from ontime.sources.tables import table_of
 
@@ -48,23 +48,20 @@ def search_grid(
 ) -> GridSearch:
     """Train every setting on all but one ``fold`` of the cells and measure it on that fold.
 
-    Unless ``features`` are given, they too are fitted without the fold that is measured. The
-    predictions of all trials are measured together.
+    Unless ``features`` are given, they too are fitted without the fold that is measured.
     """
     vectors = _vectors_by_held_out_fold(cells, features)
     # The deepest forests start first, so that the quick ones fill the gaps at the end.
     by_effort = sorted(grid, key=lambda setting: (setting.max_depth, setting.num_trees), reverse=True)
-    trials = list(product(by_effort, range(FOLDS)))
+    pairs = list(product(by_effort, range(FOLDS)))
 
-    def held_out_predictions(number: int) -> DataFrame:
-        setting, fold = trials[number]
+    def trial(setting: ForestSetting, fold: int) -> Trial:
         is_held_out = F.col("fold") == fold
-        forest = fit_predictor(forest_learner(setting), vectors[fold].where(~is_held_out))
-        return predict(forest, vectors[fold].where(is_held_out)).withColumn("trial", F.lit(number))
+        return Trial(forest_learner(setting), vectors[fold].where(~is_held_out), vectors[fold].where(is_held_out))
 
-    predictions = map_concurrently(cells.sparkSession, held_out_predictions, range(len(trials)), 3 * FOLDS)
-    measured = metrics_by_group(reduce(DataFrame.union, predictions), ["trial"]).collect()
-    metrics = {trials[number]: Metrics(*figures) for number, *figures in measured}
+    predictions = run_trials({number: trial(*pair) for number, pair in enumerate(pairs)}, "trial")
+    measured = metrics_by_group(predictions, ["trial"]).collect()
+    metrics = {pairs[number]: Metrics(*figures) for number, *figures in measured}
     return GridSearch({setting: [metrics.get((setting, fold), Metrics()) for fold in range(FOLDS)] for setting in grid})
 
 

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ontime.errors import ReportFolderError
 from ontime.sources.folders import Folder
 
 # RFC 4180 quoting, with the spaces around a value kept as part of it.
@@ -20,10 +21,6 @@ _DIALECT = {
 _MAX_ROWS_PER_FILE = 1_000_000
 
 
-class ReportFolderError(Exception):
-    """A report folder is missing, holds no data files or cannot be read."""
-
-
 def write_csv_folder(frame: DataFrame, location: str) -> None:
     """Publish ``frame`` in place of an earlier export. Null is written as nothing, empty text as ``""``."""
     frame.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE).csv(location)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ontime.errors import NotStoredError
 from ontime.sources.folders import Folder
 
 _SNAPSHOTS = "snapshots"
@@ -57,7 +58,7 @@ class KeyedTable:
         version = self.version() if version is None else version
         base = None if version is None else self._snapshot_at(version)
         if base is None:
-            raise FileNotFoundError(f"No table has been written at {self._folder.location}.")
+            raise NotStoredError(f"No table has been written at {self._folder.location}.")
         return self._combine(base, version)
 
     def _combine(self, base: int, version: int) -> DataFrame:

@@ -7,6 +7,8 @@ from functools import cache
 
 from pyspark.sql import SparkSession
 
+from ontime.errors import SettingError
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -31,7 +33,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def _local_stand_in(master: str) -> str:
     if not master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor of {master} can reach.")
+        raise SettingError(f"Set {CHECKPOINT_DIR} to a folder that every executor of {master} can reach.")
     return _process_folder().name
 
 

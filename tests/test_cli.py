@@ -2,10 +2,13 @@
 
 import shlex
 import shutil
+from contextlib import nullcontext
+from pathlib import Path
 
 import pytest
 
 from ontime import cli
+from ontime.catalog import all_queries
 from ontime.jobs.backfill import MonthlyRanking
 from ontime.jobs.corrections import FlightTable
 from ontime.jobs.origin_figures import OriginFigures
@@ -41,7 +44,7 @@ def test_models_can_be_tried_trained_and_applied(run, spark, tmp_path, capsys):
 
 
 def test_stored_tables_can_be_kept_current(run, spark, tmp_path):
-    for job in ("merge-corrections", "refresh-origins"):
+    for job in ("merge-corrections --compact", "refresh-origins"):
         run(job + " --flights {flights} --corrections {flight_corrections} --output {out}")
     run("backfill --flights {flights} --output {out} --months 2024-06-15")
     assert len(MonthlyRanking(spark, f"{tmp_path}/out").complete_months()) == 1
@@ -76,3 +79,14 @@ def test_an_unknown_query_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "nonsense", "--data", "in", "--output", "out"])
     assert "top_carriers" in capsys.readouterr().err
+
+
+def test_a_mistake_ends_the_job_with_a_message(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _name: nullcontext(spark))
+    with pytest.raises(SystemExit, match="ontime chart-data: Report folder .*top_carriers is missing"):
+        cli.main(["chart-data", "--reports", str(tmp_path)])
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parent.parent / "docs/queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in listing] == []

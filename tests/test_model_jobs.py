@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ontime.catalog import sql_text
+from ontime.errors import ModelSaveError
 from ontime.jobs.queries import smoke_training_job
 from ontime.jobs.scoring import run_scoring
-from ontime.jobs.training import ModelSaveError, first_records, run_smoke_training, run_training
+from ontime.jobs.training import first_records, run_smoke_training, run_training
 from ontime.ml.examples import HourSource, examples, to_cells
 from ontime.ml.features import FeatureSteps
 from ontime.ml.learners import FOREST, LOGISTIC, forest_learner, logistic_learner

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from ontime.errors import ReportFolderError
 from ontime.functions.schedule import month_start
 from ontime.jobs.backfill import MonthlyRanking
 from ontime.jobs.chart_data import chart_data
@@ -14,7 +15,6 @@ from ontime.jobs.csv_load import accepted_records, quarantined_records, run_csv_
 from ontime.jobs.delay_reports import run_delay_reports
 from ontime.jobs.exports import export_route_report, publish_clean_flights
 from ontime.schema import FLIGHT_RECORD
-from ontime.sources.csv_folder import ReportFolderError
 from ontime.sources.folders import Folder
 from ontime.sources.tables import publish_table, read_flights
 from tests.support import NAN, csv_record, flights_of, lines_of, rows_of

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ontime.errors import SettingError
 from ontime.schema import FLIGHT_RECORD
 from ontime.sources.csv_folder import read_csv_folder, write_csv_folder
 from ontime.sources.flight_csv import (
@@ -103,7 +104,7 @@ def test_csv_folder_gives_back_any_text(spark, tmp_path_factory, codes):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(SettingError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
