@@ -25,7 +25,8 @@ from ontime.plans.deliveries import csv_load_audit, csv_schema_inference
 from ontime.plans.sampling import TRIAL_SIZE
 from ontime.schema import FLIGHT_EVENTS, FLIGHT_SCHEDULE, FLIGHTS
 from ontime.session import build_session
-from ontime.sources.flight_csv import CsvLayout, detect_layout, read_numbered_lines
+from ontime.sources.flight_csv import read_numbered_lines
+from ontime.sources.records import Layout, detect_layout
 from ontime.sources.tables import publish_table
 from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, matches, scoring, status
 from ontime.streaming.feeds import csv_feed, parquet_feed
@@ -39,7 +40,8 @@ _ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder of Parquet tables"},
     "--csv": {"required": True, "help": "flight CSV file, or folder of them"},
-    "--layout": {"type": CsvLayout, "help": "standard, header or inferred; by default told from the first line"},
+    "--input": {"required": True, "help": "flight records, as CSV files or a Parquet table"},
+    "--layout": {"type": Layout, "help": "standard, header, inferred, lines or typed; by default told from the input"},
     "--flights": {"required": True, "help": "Parquet table of flights"},
     "--corrections": {"required": True, "help": "Parquet table with one batch of corrections"},
     "--schedule": {"required": True, "help": "Parquet table of planned flights"},
@@ -102,10 +104,10 @@ def _stream_job(name: str, *arguments: str) -> Callable[[Command], Command]:
     return _job(name, "--landing", *arguments, "--output", "--interval")
 
 
-@_job("reports", "--csv", "--layout", "--output")
+@_job("reports", "--input", "--layout", "--output")
 def _reports(spark: SparkSession, options: Namespace) -> None:
-    """Publish the four delay reports from raw CSV files."""
-    run_delay_reports(spark, options.csv, options.output, _layout(spark, options))
+    """Publish the four delay reports."""
+    run_delay_reports(spark, options.input, options.output, _layout(spark, options))
 
 
 @_job("chart-data", "--reports", "--skip-broken")
@@ -114,17 +116,17 @@ def _chart_data(spark: SparkSession, options: Namespace) -> DataFrame:
     return chart_data(spark, options.reports, options.skip_broken)
 
 
-@_job("train", "--csv", "--layout", "--output", "--hour-from", "--strict-holdout")
+@_job("train", "--input", "--layout", "--output", "--hour-from", "--strict-holdout")
 def _train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train, measure and save the logistic baseline and the tuned forest."""
     layout = _layout(spark, options)
-    return run_training(spark, options.csv, options.output, layout, options.hour_from, options.strict_holdout)
+    return run_training(spark, options.input, options.output, layout, options.hour_from, options.strict_holdout)
 
 
-@_job("smoke-train", "--csv", "--layout", "--limit")
+@_job("smoke-train", "--input", "--layout", "--limit")
 def _smoke_train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Try the training flow on the first records, saving nothing."""
-    return run_smoke_training(spark, options.csv, options.limit, _layout(spark, options))
+    return run_smoke_training(spark, options.input, options.limit, _layout(spark, options))
 
 
 @_job("score", "--model", "--schedule", "--output")
@@ -243,8 +245,8 @@ def _stream_score(spark: SparkSession, options: Namespace) -> None:
     wait_for(scoring.start_schedule_scoring(schedule, _output(spark, options), model))
 
 
-def _layout(spark: SparkSession, options: Namespace) -> CsvLayout:
-    return options.layout or detect_layout(spark, options.csv)
+def _layout(spark: SparkSession, options: Namespace) -> Layout:
+    return options.layout or detect_layout(spark, options.input)
 
 
 def _events(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -14,7 +14,7 @@ from ontime.plans import reports
 from ontime.plans.cleaning import clean_flights
 from ontime.schema import CARRIER
 from ontime.sources.csv_folder import read_csv_folder, write_csv_folder
-from ontime.sources.flight_csv import CsvLayout, read_flight_csv
+from ontime.sources.records import Layout, read_records
 
 _log = logging.getLogger(__name__)
 
@@ -73,9 +73,9 @@ CAUSE_BREAKDOWN = Report(
 REPORTS = (TOP_CARRIERS, HOURLY_DELAYS, DISTANCE_RATE, CAUSE_BREAKDOWN)
 
 
-def run_delay_reports(spark: SparkSession, source: str, results: str, layout: CsvLayout = CsvLayout.STANDARD) -> None:
-    """Read the flight CSV files at ``source`` once, clean them and publish the four reports below ``results``."""
-    records = read_flight_csv(spark, source, layout)
+def run_delay_reports(spark: SparkSession, source: str, results: str, layout: Layout = Layout.STANDARD) -> None:
+    """Read the flight records at ``source`` once, clean them and publish the four reports below ``results``."""
+    records = read_records(spark, source, layout)
     cleaned = clean_flights(records)
     _log.info("Raw schema:\n%s", records.schema.treeString())
     _log.info("Cleaned schema:\n%s", cleaned.schema.treeString())

@@ -18,6 +18,7 @@ from ontime.ml.models import DelayModel, logistic_baseline
 from ontime.ml.tuning import tuned_forest
 from ontime.operators.materialize import checkpoint
 from ontime.sources.flight_csv import write_lines
+from ontime.sources.records import Layout
 from ontime.sources.tables import read_flights, read_table, table_location
 from ontime.sources.workspace import new_folder
 
@@ -45,7 +46,7 @@ def delay_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoke_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of two small models trained on the first 200,000 delivered records."""
-    return run_smoke_training(spark, table_location(data_dir, "flight_csv_lines"))
+    return run_smoke_training(spark, table_location(data_dir, "flight_csv_lines"), layout=Layout.LINES)
 
 
 def schedule_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,8 @@ from ontime.ml.learners import FOREST, LOGISTIC, ForestSetting, Learner, fit_pre
 from ontime.ml.models import DelayModel
 from ontime.ml.splits import TEST, TRAIN, on_side, random_side, training_fold
 from ontime.ml.tuning import search_grid
-from ontime.operators.selection import lowest_keys
 from ontime.plans.sampling import TRIAL_SIZE
-from ontime.schema import FLIGHT_CSV_LINES
-from ontime.sources.flight_csv import CsvLayout, is_record, parse_records, read_flight_csv
+from ontime.sources.records import Layout, read_first_records, read_records
 from ontime.sources.tables import table_of
 
 _log = logging.getLogger(__name__)
@@ -41,7 +39,7 @@ _TRIAL_SUMMARY = (
 
 
 class _TrainingData:
-    """CSV records, read once, with the random split and the fitted features that all models of a run share.
+    """Flight records, read once, with the random split and the fitted features that all models of a run share.
 
     Records have no id, so each gets a seeded draw where it is read; a retried task draws the same again.
     """
@@ -72,18 +70,18 @@ def run_training(
     spark: SparkSession,
     source: str,
     models: str,
-    layout: CsvLayout = CsvLayout.STANDARD,
+    layout: Layout = Layout.STANDARD,
     hour_source: HourSource = HourSource.DATE,
     strict_holdout: bool = False,
 ) -> DataFrame:
-    """Train a logistic baseline and a cross-validated forest on the CSV files at ``source``.
+    """Train a logistic baseline and a cross-validated forest on the flight records at ``source``.
 
     Both use the same 80/20 split and features, and are saved below ``models`` with their feature steps
     and results. They are trained side by side, and a save that fails does not cost the other model.
     Returns one row of counts and test metrics per model. The features are fitted on all usable records
     unless ``strict_holdout`` keeps the test side out of them.
     """
-    data = _TrainingData(read_flight_csv(spark, source, layout), hour_source, strict_holdout)
+    data = _TrainingData(read_records(spark, source, layout), hour_source, strict_holdout)
 
     def publish(name: str, learner: Learner, size: tuple[int | None, int | None], **results: object) -> tuple:
         model, test = data.train(learner)
@@ -104,18 +102,13 @@ def run_training(
 
 
 def run_smoke_training(
-    spark: SparkSession, source: str, limit: int = TRIAL_SIZE, layout: CsvLayout | None = None
+    spark: SparkSession, source: str, limit: int = TRIAL_SIZE, layout: Layout = Layout.STANDARD
 ) -> DataFrame:
-    """Try the training flow on the first ``limit`` records with two small models, and save nothing.
+    """Try the training flow on the first ``limit`` records at ``source`` with two small models, and save nothing.
 
-    ``source`` is a Parquet table of numbered CSV lines or, if a ``layout`` is given, the CSV files themselves.
     Returns one row of counts and test accuracy per model.
     """
-    if layout is None:
-        records = parse_records(first_records(spark.read.schema(FLIGHT_CSV_LINES).parquet(source), limit))
-    else:
-        records = read_flight_csv(spark, source, layout).limit(limit)
-    data = _TrainingData(records, HourSource.DATE, strict_holdout=False)
+    data = _TrainingData(read_first_records(spark, source, layout, limit), HourSource.DATE, strict_holdout=False)
     learners = {LOGISTIC: logistic_learner(_TRIAL_ITERATIONS), FOREST: forest_learner(_TRIAL_FOREST)}
     rows = [
         (name, data.loaded_rows, data.usable_rows, data.delayed_rows, test.rows, test.correct_rows, test.accuracy)
@@ -124,16 +117,6 @@ def run_smoke_training(
     return table_of(spark, rows, _TRIAL_SUMMARY)
 
 
-def first_records(lines: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` record lines with the lowest ``line_id``. Of all later lines, only the ids are read."""
-
-    def line_id_quantile(share: float) -> int:
-        # The sketch cannot resolve smaller shares than this; it would answer with the lowest id.
-        return lines.select(F.percentile_approx("line_id", max(share, 2e-4), 10_000)).first()[0]
-
-    return lowest_keys(lines.where(is_record()), F.col("line_id"), limit, lines.count(), line_id_quantile)
-
-
 def _save(model: DelayModel, location: str, results: dict[str, object]) -> None:
     try:
         model.save(location, results)

@@ -6,16 +6,14 @@ text and every line is judged on its own, which also lets many tasks share one l
 Functions that take ``lines`` expect a ``line_text`` column and pass all columns through.
 """
 
-from enum import Enum
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import NumericType
 
 from ontime.functions.csv_fields import is_filled, read_field, split_fields
-from ontime.operators.conform import conform
 from ontime.schema import FLIGHT_RECORD
 
 # What can become of a line, in the order in which the checks are made.
@@ -31,42 +29,7 @@ _PIECES_OF = "file_name="
 _SPLIT_COLUMNS = ("field_count", *(f"{name}_text" for name in FLIGHT_RECORD.names))
 
 
-class CsvLayout(Enum):
-    """How the columns of flight CSV files are found."""
-
-    STANDARD = "standard"
-    """The 18 fields of the flight schema in its order; headers may stand anywhere."""
-
-    HEADER = "header"
-    """By the names, in any case and order, of a header that all files share; other columns stay text."""
-
-    INFERRED = "inferred"
-    """Like ``HEADER``, but the other columns get inferred types, which costs one more pass."""
-
-
-def read_flight_csv(spark: SparkSession, location: str, layout: CsvLayout = CsvLayout.STANDARD) -> DataFrame:
-    """The records of a CSV file or folder, with flight columns in their declared types and null where unreadable."""
-    if layout is CsvLayout.STANDARD:
-        return parse_records(read_lines(spark, location)).select(FLIGHT_RECORD.names)
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"')
-    found = reader.csv(location, inferSchema=layout is CsvLayout.INFERRED).schema
-    # Flight columns are always read as text: an inferred timestamp would go through the session's time zone.
-    columns = [
-        StructField(column.name, StringType()) if column.name.lower() in FLIGHT_RECORD.names else column
-        for column in found
-    ]
-    return conform(reader.csv(location, StructType(columns)), FLIGHT_RECORD)
-
-
-def detect_layout(spark: SparkSession, location: str) -> CsvLayout:
-    """``HEADER`` if the first line names flight columns in other places than the standard ones, else ``STANDARD``."""
-    first = read_lines(spark, location).first()
-    names = [name.strip('" ').lower() for name in first.line_text.split(",")] if first else []
-    is_rearranged = "dep_delay" in names and names != FLIGHT_RECORD.names
-    return CsvLayout.HEADER if is_rearranged else CsvLayout.STANDARD
-
-
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
     """``file_name`` and ``line_text`` of every line in a file, or in all files below a folder."""
     return _named_lines(spark.read.options(**_TEXT_OPTIONS).text(location))
 

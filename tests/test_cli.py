@@ -27,16 +27,17 @@ def run(spark, awkward_dir, tmp_path):
     return lambda line: cli.run(spark, cli.parse_arguments([word.format(**places) for word in shlex.split(line)]))
 
 
-def test_reports_can_be_published_and_charted(run, capsys):
-    run("reports --csv {csv} --output {out}")
+@pytest.mark.parametrize("records", ["{csv}", "{flights}"])
+def test_reports_can_be_published_and_charted(run, capsys, records):
+    run("reports --output {out} --input " + records)
     run("chart-data --reports {out}")
     assert "Medium Haul (500-2000 mi)" in capsys.readouterr().out
 
 
 def test_models_can_be_tried_trained_and_applied(run, spark, tmp_path, capsys):
-    run("smoke-train --csv {csv} --limit 500")
+    run("smoke-train --input {csv} --limit 500")
     assert "|random_forest      |500 " in capsys.readouterr().out
-    run("train --csv {csv} --output {out} --hour-from crs_dep_time --strict-holdout")
+    run("train --input {csv} --output {out} --hour-from crs_dep_time --strict-holdout")
     run("score --model {out}/random_forest --schedule {flight_schedule} --output {out}")
     run("stream-score --model {out}/random_forest --landing {flight_schedule} --output {out}")
     batch, streamed = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("predictions", "schedule_scores"))

@@ -1,5 +1,7 @@
 """The random forest has no exact answer, so it is held to its quality on flights that it has not seen."""
 
+from random import Random
+
 import numpy as np
 import pytest
 
@@ -10,9 +12,10 @@ from ontime.ml.examples import INPUTS, examples, to_cells
 from ontime.ml.features import FEATURES
 from ontime.ml.learners import ForestSetting, forest_learner
 from ontime.ml.models import DelayModel
+from ontime.ml.studies import holdout_predictions
 from ontime.ml.tuning import GridSearch, feature_importance, tuned_forest
 from tests.brute_force import auc, read_rows, usable_rows
-from tests.support import flights_of, rows_of
+from tests.support import NAN, flights_of, rows_of
 
 
 def test_forest_ranks_unseen_flights_at_least_as_well_as_the_hour(spark, sample_dir):
@@ -90,3 +93,21 @@ def test_forest_tells_risks_apart_where_delays_are_never_the_majority(spark):
     chances = scores.select("crs_dep_time", "probability").toPandas().groupby("crs_dep_time").probability
     lowest, highest = chances.min(), chances.max()
     assert highest[600] < lowest[1200] and highest[1200] < lowest[1800] and highest[1800] < 0.5
+
+
+def test_forest_learns_a_planted_rule_among_odd_rows(spark):
+    chance = Random(5)
+    sound = [
+        {
+            "crs_dep_time": time,
+            "origin": chance.choice("ABC"),
+            "distance": chance.randrange(3000),
+            "dep_delay": 45.0 if time >= 1400 else chance.choice([None, NAN, -5.0, 15.0]),
+        }
+        for time in chance.choices(range(2400), k=2000)
+    ]
+    odd = [{"origin": None}, {"distance": None}, {"crs_dep_time": None}, *[{"flight_id": 0, "crs_dep_time": -5}] * 1000]
+    result = holdout_predictions(flights_of(spark, *sound, *odd), forest_learner()).toPandas()
+    test = result[result.side == "test"]
+    assert sorted(result.flight_id) == list(range(len(sound) + 1))
+    assert auc(test.probability, test.is_delayed) > 0.99 and (test.prediction == test.is_delayed).mean() > 0.95

@@ -7,12 +7,13 @@ from ontime.catalog import sql_text
 from ontime.errors import ModelSaveError
 from ontime.jobs.queries import smoke_training_job
 from ontime.jobs.scoring import run_scoring
-from ontime.jobs.training import first_records, run_smoke_training, run_training
+from ontime.jobs.training import run_smoke_training, run_training
 from ontime.ml.examples import HourSource, examples, to_cells
 from ontime.ml.features import FeatureSteps
 from ontime.ml.learners import FOREST, LOGISTIC, forest_learner, logistic_learner
 from ontime.ml.models import DelayModel, logistic_baseline, read_manifest
-from ontime.sources.flight_csv import CsvLayout, write_lines
+from ontime.sources.flight_csv import write_lines
+from ontime.sources.records import first_record_lines
 from ontime.sources.tables import read_flights, read_table, table_location
 from tests.support import assert_same_rows, csv_record, flights_of, rows_of, run_sql
 
@@ -74,11 +75,11 @@ def test_trial_run_counts_its_records(spark, data_dir):
 
 
 def test_trial_run_also_takes_csv_files(spark, learnable_csv):
-    assert rows_of(run_smoke_training(spark, learnable_csv, 250, CsvLayout.STANDARD), "loaded_rows") == [(250,)] * 2
+    assert rows_of(run_smoke_training(spark, learnable_csv, 250), "loaded_rows") == [(250,)] * 2
 
 
 def test_first_records_are_those_with_the_lowest_line_ids(spark, awkward_dir):
-    first = first_records(read_table(spark, awkward_dir, "flight_csv_lines"), 400)
+    first = first_record_lines(read_table(spark, awkward_dir, "flight_csv_lines"), 400)
     assert [line_id for (line_id,) in rows_of(first, "line_id")] == sorted(delivered_records(awkward_dir).line_id)[:400]
 
 

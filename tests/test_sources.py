@@ -11,19 +11,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ontime.errors import SettingError
+from ontime.jobs.csv_load import RECORDS_TABLE, run_csv_load
 from ontime.schema import FLIGHT_RECORD
 from ontime.sources.csv_folder import read_csv_folder, write_csv_folder
-from ontime.sources.flight_csv import (
-    CsvLayout,
-    detect_layout,
-    parse_records,
-    read_flight_csv,
-    read_lines,
-    validate_lines,
-    write_lines,
-)
+from ontime.sources.flight_csv import parse_records, read_lines, validate_lines, write_lines
 from ontime.sources.keyed_table import KeyedTable
-from ontime.sources.tables import read_table
+from ontime.sources.records import Layout, detect_layout, read_first_records, read_records
+from ontime.sources.tables import read_table, table_location
 from ontime.sources.workspace import shared_folder
 from tests.support import assert_same_rows, csv_record, frame_of, lines_of, rows_of
 
@@ -65,11 +59,11 @@ def test_plain_files_may_have_any_name_a_byte_order_mark_and_windows_line_ends(s
     assert rows_of(read_lines(spark, str(tmp_path))) == [("may 100%+.csv", csv_record()), ("may 100%+.csv", HEADER)]
 
 
-@pytest.mark.parametrize(("layout", "year"), [(CsvLayout.HEADER, "2024"), (CsvLayout.INFERRED, 2024)])
+@pytest.mark.parametrize(("layout", "year"), [(Layout.HEADER, "2024"), (Layout.INFERRED, 2024)])
 def test_columns_can_be_found_by_header(spark, tmp_path, layout, year):
     text = "Year,DISTANCE,Fl_Date,dep_delay\n2024,812.0,2024-03-10 02:30:00,n/a\n2024,,2024-03-11,7\n"
     (tmp_path / "export.csv").write_text(text)
-    records = read_flight_csv(spark, str(tmp_path), layout)
+    records = read_records(spark, str(tmp_path), layout)
     assert records.columns == ["Year", "distance", "fl_date", "dep_delay"]
     assert rows_of(records) == [
         (year, None, datetime(2024, 3, 11), 7.0),
@@ -80,11 +74,11 @@ def test_columns_can_be_found_by_header(spark, tmp_path, layout, year):
 @pytest.mark.parametrize(
     ("first_line", "layout"),
     [
-        ("", CsvLayout.STANDARD),
-        (csv_record(), CsvLayout.STANDARD),
-        (HEADER.upper(), CsvLayout.STANDARD),
-        ('Year,"FL_DATE","DEP_DELAY"', CsvLayout.HEADER),
-        ("fl_date,dep_delay,origin", CsvLayout.HEADER),
+        ("", Layout.STANDARD),
+        (csv_record(), Layout.STANDARD),
+        (HEADER.upper(), Layout.STANDARD),
+        ('Year,"FL_DATE","DEP_DELAY"', Layout.HEADER),
+        ("fl_date,dep_delay,origin", Layout.HEADER),
     ],
 )
 def test_layout_is_told_from_the_first_line(spark, tmp_path, first_line, layout):
@@ -92,6 +86,25 @@ def test_layout_is_told_from_the_first_line(spark, tmp_path, first_line, layout)
     assert detect_layout(spark, str(tmp_path)) is layout
 
 
+def test_files_their_archive_and_their_loaded_table_give_the_same_records(spark, awkward_dir, tmp_path):
+    lines = read_table(spark, awkward_dir, "flight_csv_lines")
+    write_lines(lines, f"{tmp_path}/files")
+    run_csv_load(lines, str(tmp_path))
+    archive = table_location(awkward_dir, "flight_csv_lines")
+    for layout, location in {Layout.LINES: archive, Layout.TYPED: f"{tmp_path}/{RECORDS_TABLE}"}.items():
+        assert detect_layout(spark, location) is layout
+        records = read_records(spark, location, layout).select(FLIGHT_RECORD.names)
+        assert_same_rows(records, read_records(spark, f"{tmp_path}/files"))
+
+
+@pytest.mark.parametrize(("limit", "files_used"), [(2, 1), (8, 4), (99, 6)])
+def test_first_records_come_from_the_first_files(spark, tmp_path, limit, files_used):
+    for number in range(6):
+        (tmp_path / f"part [{number}] 5%.csv").write_text("\n".join([HEADER, *[csv_record(fl_num=number)] * 2]))
+    first = read_first_records(spark, str(tmp_path), Layout.STANDARD, limit)
+    assert rows_of(first, "fl_num") == sorted([(str(number),) for number in range(files_used)] * 2)
+
+
 @hypothesis_settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(codes=st.lists(st.none() | st.text(' ,"\\\n\r\t#aé'), min_size=20, max_size=60))
 @example(codes=[None, "", " ", "code", "null", "\\N", '""', "a\r\nb"])
