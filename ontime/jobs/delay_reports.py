@@ -71,6 +71,7 @@ CAUSE_BREAKDOWN = Report(
     measure="TOTAL_DELAY_MINUTES",
 )
 REPORTS = (TOP_CARRIERS, HOURLY_DELAYS, DISTANCE_RATE, CAUSE_BREAKDOWN)
+REPORT_DIMENSIONS = tuple(report.group.lower() for report in REPORTS)
 
 
 def run_delay_reports(spark: SparkSession, source: str, results: str, layout: Layout = Layout.STANDARD) -> None:
@@ -92,11 +93,11 @@ def run_delay_reports(spark: SparkSession, source: str, results: str, layout: La
 
 def report_totals(flights: DataFrame) -> DataFrame:
     """The one tally, of a batch or a stream of flights, from which all four reports can be finished."""
-    return reports.tally(flights, *(report.group.lower() for report in REPORTS))
+    return reports.tally(flights, *REPORT_DIMENSIONS)
 
 
 def publish_reports(totals: DataFrame, results: str) -> None:
-    """Finish the reports from checkpointed :func:`report_totals` and replace their folders below ``results``."""
+    """Finish the reports from stored :func:`report_totals` and replace their folders below ``results``."""
 
     def publish(report: Report) -> None:
         write_csv_folder(report.finish(totals).toDF(*report.columns), f"{results}/{report.name}")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontime.functions.delays import LATE_THRESHOLD, exceeds, is_delayed, is_late, largest_cause_minutes, primary_cause
-from ontime.functions.measures import flight_counts, percentage, sum_where
+from ontime.functions.measures import flight_counts, percentage, sum_where, sums
 from ontime.functions.schedule import dep_hour, distance_group, month_start
 from ontime.operators.selection import top_per_group
 from ontime.schema import CARRIER
@@ -36,6 +36,12 @@ def tally(flights: DataFrame, *dimensions: str, late_threshold: float = LATE_THR
     )
 
 
+def add_tallies(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The :func:`tally` of two sets of flights together, from their own tallies over the same dimensions."""
+    dimensions = [name for name in first.columns if name in DIMENSIONS]
+    return first.unionByName(second).groupBy(*dimensions).agg(*sums(*first.drop(*dimensions).columns))
+
+
 def finish_top_carriers(totals: DataFrame, limit: int = TOP_CARRIERS) -> DataFrame:
     """:func:`top_carriers` from a tally that includes the carrier."""
     return _carrier_lateness(totals).orderBy(*_worst_carrier_first()).limit(limit)

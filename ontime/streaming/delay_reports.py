@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ontime.jobs.delay_reports import publish_reports, report_totals
-from ontime.operators.materialize import checkpoint
+from ontime.jobs.delay_reports import REPORT_DIMENSIONS, publish_reports, report_totals
+from ontime.plans.reports import add_tallies
 from ontime.schema import CARRIER, CAUSES
-from ontime.streaming.feeds import once_each
 from ontime.streaming.output import StreamOutput
+from ontime.streaming.seen_ids import SeenIds
 
 REPORTED_COLUMNS = ("flight_id", CARRIER, "crs_dep_time", "distance", "dep_delay", *CAUSES)
 
+_TOTALS_TABLE = "report_totals"
+
 
 def start_delay_reports(flights: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
-    """Republish the report folders after every batch, from running totals in which each flight counts once."""
-    reported = flights.select(*REPORTED_COLUMNS)
+    """Republish the report folders after every batch, from stored totals in which each flight counts once."""
+    seen, totals = SeenIds(output, "flight_id"), output.keyed_table(_TOTALS_TABLE, list(REPORT_DIMENSIONS))
 
-    def refresh(totals: DataFrame, _batch: int) -> None:
-        publish_reports(checkpoint(totals), output.location)
+    def refresh(rows: DataFrame, batch: int) -> None:
+        added = report_totals(seen.admit(rows, batch))
+        totals.replace(added if batch == 0 else add_tallies(totals.read(batch - 1), added), batch)
+        publish_reports(totals.read(batch), output.location)
 
-    return [output.each_batch("delay_reports", report_totals(once_each(reported, "flight_id")), "complete", refresh)]
+    return [output.each_batch("delay_reports", flights.select(*REPORTED_COLUMNS), "append", refresh)]

@@ -1,4 +1,4 @@
-"""Streams of landing files, and the rules that all jobs apply to repeated and mistimed messages."""
+"""Streams of landing files, and the rules that the watermarked jobs apply to repeated and mistimed messages."""
 
 from collections.abc import Iterator
 
@@ -38,11 +38,6 @@ def csv_feed(spark: SparkSession, landing: str) -> DataFrame:
     return stream_lines(spark, landing, maxBytesPerTrigger=str(_MAX_BATCH_BYTES))
 
 
-def once_each(stream: DataFrame, key: str) -> DataFrame:
-    """Let each ``key`` through once, however late its copies come; that takes one entry of state per key."""
-    return _without_adjacent_copies(stream, key).dropDuplicates([key])
-
-
 def is_timely() -> Column:
     """Whether a movement message was received within two hours, either way, of when it happened."""
     return F.abs(F.col("received_at") - F.col("event_time")) <= F.expr(f"INTERVAL {_MAX_CLOCK_GAP_HOURS} HOURS")

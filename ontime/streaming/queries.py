@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ontime.jobs.delay_reports import published_measures
 from ontime.ml.models import DelayModel, logistic_baseline
-from ontime.sources.tables import read_flights, read_table
+from ontime.sources.tables import read_flights, read_table, table_location
 from ontime.sources.workspace import new_folder
 from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, matches, scoring, status
 from ontime.streaming.output import StreamOutput
@@ -22,7 +22,8 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delay_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four stored reports once all flights have streamed in."""
     flights = read_flights(spark, data_dir).select(*delay_reports.REPORTED_COLUMNS)
-    return published_measures(spark, _replay(flights).at_random(delay_reports.start_delay_reports).location)
+    output = _replay(flights).file_by_file(table_location(data_dir, "flights"), delay_reports.start_delay_reports)
+    return published_measures(spark, output.location)
 
 
 def stream_flight_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def stream_schedule_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = new_folder(spark, "model")
     logistic_baseline(read_flights(spark, data_dir)).save(saved)
     start = partial(scoring.start_schedule_scoring, model=DelayModel.load(spark, saved))
-    return scoring.expected_delays(_replay(read_table(spark, data_dir, "flight_schedule")).at_random(start))
+    replay = _replay(read_table(spark, data_dir, "flight_schedule"))
+    return scoring.expected_delays(replay.file_by_file(table_location(data_dir, "flight_schedule"), start))
 
 
 def _replay(history: DataFrame) -> Replay:

@@ -6,6 +6,7 @@ in ``<location>/output`` for each. A live job that is started on these two folde
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -44,7 +45,8 @@ class Replay:
         self._history = history
         self._spark = history.sparkSession
         folder = Folder(self._spark, location)
-        self._staging, self._landing, self._output = folder / "staging", folder / "landing", folder / "output"
+        self._staging, self._landing = folder / "staging", folder / "landing"
+        self._output = StreamOutput(self._spark, (folder / "output").location)
         rows = history.count()
         self._deliveries = max(_MIN_DELIVERIES, math.ceil(rows / _ROWS_PER_DELIVERY))
         is_small = not goes_live and rows <= max_heap_state_rows(self._spark)
@@ -54,6 +56,19 @@ class Replay:
         """Deliver the rows in no particular order."""
         return self._as_parquet(start, F.floor(F.rand(SEED) * self._deliveries))
 
+    def file_by_file(self, folder: str, start: StartJob) -> StreamOutput:
+        """Stream a history that is stored as Parquet files in ``folder`` from there, without copying it.
+
+        That folder then takes the place of the landing folder. A history with too few files to make
+        several batches is delivered :meth:`at_random` instead.
+        """
+        files_per_batch = len(self._history.inputFiles()) // self._deliveries
+        if files_per_batch == 0:
+            return self.at_random(start)
+        reader = self._spark.readStream.schema(self._history.schema).option("maxFilesPerTrigger", files_per_batch)
+        wait_for(start(reader.parquet(folder), replace(self._output, settings=self._settings)))
+        return self._output
+
     def in_order_of(self, time: str, start: StartJob) -> StreamOutput:
         """Deliver the rows so that no batch holds an earlier ``time`` than the one before it."""
         return self._as_parquet(start, batch_by_time(self._history, time, self._deliveries))
@@ -81,5 +96,5 @@ class Replay:
         for delivery in deliveries:
             (self._staging / delivery).move_to(self._landing / delivery)
             settings = self._settings if delivery == deliveries[-1] else {**self._settings, **_NO_CLOSING_BATCH}
-            wait_for(start(feed, StreamOutput(self._spark, self._output.location, settings=settings)))
-        return StreamOutput(self._spark, self._output.location)
+            wait_for(start(feed, replace(self._output, settings=settings)))
+        return self._output

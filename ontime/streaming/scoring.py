@@ -7,26 +7,26 @@ from pyspark.sql.streaming import StreamingQuery
 from ontime.functions.measures import sums
 from ontime.functions.schedule import flight_day
 from ontime.ml.models import DelayModel
-from ontime.streaming.feeds import once_each
 from ontime.streaming.output import StreamOutput
+from ontime.streaming.seen_ids import SeenIds
 
 _SCORES_TABLE = "schedule_scores"
 _OUTLOOK_TABLE = "expected_delays"
 _KEYS = ["origin", "fl_day"]
+_SCORE_COLUMNS = ("schedule_id", *_KEYS, "probability", "prediction")
 
 
 def start_schedule_scoring(schedule: DataFrame, output: StreamOutput, model: DelayModel) -> list[StreamingQuery]:
     """Append each planned flight's score once, and what each batch adds to its airports' expected delays."""
-    scores = model.score(once_each(schedule.drop("fl_num"), "schedule_id")).select(
-        "schedule_id", "origin", flight_day().alias("fl_day"), "probability", "prediction"
-    )
+    seen = SeenIds(output, "schedule_id")
 
     def store(rows: DataFrame, batch: int) -> None:
-        stored = output.write_batch(_SCORES_TABLE, rows, batch)
+        scores = model.score(seen.admit(rows, batch)).withColumn("fl_day", flight_day())
+        stored = output.write_batch(_SCORES_TABLE, scores.select(*_SCORE_COLUMNS), batch)
         totals = F.count("*").alias("flights"), F.sum("probability").alias("expected_delayed")
         output.write_batch(_OUTLOOK_TABLE, stored.groupBy(*_KEYS).agg(*totals), batch)
 
-    return [output.each_batch(_SCORES_TABLE, scores, "append", store)]
+    return [output.each_batch(_SCORES_TABLE, schedule, "append", store)]
 
 
 def schedule_scores(output: StreamOutput) -> DataFrame:

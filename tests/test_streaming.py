@@ -8,15 +8,30 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from ontime.catalog import sql_text
 from ontime.jobs.csv_load import quarantined_records
 from ontime.jobs.delay_reports import published_measures
 from ontime.ml.models import logistic_baseline
 from ontime.schema import FLIGHT_EVENTS, FLIGHT_SCHEDULE
+from ontime.sources.tables import publish_table, read_flights
 from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, matches, scoring, status
 from ontime.streaming.feeds import csv_feed, parquet_feed
 from ontime.streaming.output import StreamOutput, wait_for
 from ontime.streaming.replay import Replay, StartJob
-from tests.support import NAN, NOON, ORDINARY_FLIGHT, csv_record, events_of, flights_of, frame_of, message, rows_of
+from ontime.streaming.seen_ids import SeenIds
+from tests.support import (
+    NAN,
+    NOON,
+    ORDINARY_FLIGHT,
+    assert_same_rows,
+    csv_record,
+    events_of,
+    flights_of,
+    frame_of,
+    message,
+    rows_of,
+    run_sql,
+)
 
 
 class Job:
@@ -145,6 +160,30 @@ def test_a_planned_flight_is_scored_once(spark, tmp_path):
     assert rows_of(scoring.expected_delays(job.output), "flights", "expected_delayed") == [(2, pytest.approx(0.5))]
 
 
+@pytest.mark.parametrize("limits", [None, "tight_limits"])
+def test_an_id_is_admitted_once_wherever_it_lies_in_its_block(spark, tmp_path, limits, request):
+    if limits:
+        request.getfixturevalue(limits)
+    lowest, highest = -(2**63), 2**63 - 1
+    batches = [[0, 0, 63, -1, highest], [], [64, 63, 62, -64, -65, lowest], [0, 1, 1, 62, 64, -1, lowest, highest]]
+    seen, earlier = SeenIds(StreamOutput(spark, str(tmp_path)), "id"), set()
+    for number, ids in enumerate(batches):
+        rows = frame_of(spark, ({"id": value} for value in ids), "id bigint")
+        for _attempt in range(2):
+            assert rows_of(seen.admit(rows, number)) == [(value,) for value in sorted(set(ids) - earlier)]
+        earlier.update(ids)
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
+    flights = publish_table(read_flights(spark, awkward_dir).repartition(7), str(tmp_path), "flights")
+    replay = Replay(flights, f"{tmp_path}/replay")
+    output = replay.file_by_file(f"{tmp_path}/flights", delay_reports.start_delay_reports)
+    assert [folder.name for folder in (tmp_path / "replay").iterdir()] == ["output"]
+    assert len(list(Path(output.location).glob("checkpoints/*/commits/[0-9]*"))) == 4
+    expected = run_sql(sql_text("ontime.streaming", "stream_delay_reports"), awkward_dir)
+    assert_same_rows(published_measures(spark, output.location), expected)
+
+
 def test_a_live_job_carries_on_from_a_replay(spark, tmp_path):
     history = events_of(spark, *(message(number, "DEPARTED", 50 * number) for number in range(6)))
     Replay(history, str(tmp_path), goes_live=True).in_order_of("received_at", episodes.start_delay_episodes)
