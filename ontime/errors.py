@@ -13,6 +13,10 @@ class ReportFolderError(OntimeError):
     """A report folder is missing, holds no data files or cannot be read."""
 
 
+class OutputInUseError(OntimeError):
+    """A result's folder holds the job's own input, or files that are not an earlier result."""
+
+
 class NotStoredError(OntimeError, FileNotFoundError):
     """No complete table or model has been stored at a location."""
 

@@ -11,6 +11,7 @@ from ontime.functions.schedule import month_start
 from ontime.operators.materialize import checkpoint
 from ontime.plans.reports import monthly_top_carriers
 from ontime.sources.folders import Folder
+from ontime.sources.replacing import DATA_FILES, replacing_writer, require_only
 
 _MONTH = "month_start"
 _SCHEMA = (
@@ -42,7 +43,7 @@ class MonthlyRanking:
         without_late_flights = months.difference(self._publish(flights.where(_in_months(flights, months))))
         for month in without_late_flights:
             no_rows = monthly_top_carriers(flights.where(F.lit(False))).drop(_MONTH)
-            no_rows.write.mode("overwrite").parquet(self._folder(month).location)
+            replacing_writer(no_rows, self._folder(month).location).format("parquet").save()
             self._folder(month).mark_complete()
 
     def read(self) -> DataFrame:
@@ -52,9 +53,11 @@ class MonthlyRanking:
 
     def _publish(self, flights: DataFrame) -> list[date]:
         ranking = checkpoint(monthly_top_carriers(flights))
+        months = sorted(ranking.select(F.collect_set(_MONTH)).first()[0])
+        for month in months:
+            require_only(self._folder(month), DATA_FILES)
         writer = ranking.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(_MONTH).parquet(self._table.location)
-        months = sorted(ranking.select(F.collect_set(_MONTH)).first()[0])
         for month in months:
             self._folder(month).mark_complete()
         return months

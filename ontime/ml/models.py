@@ -13,10 +13,12 @@ from ontime.ml.examples import HourSource, examples, to_cells, with_inputs
 from ontime.ml.features import FeatureSteps
 from ontime.ml.learners import Learner, Predictor, fit_predictor, logistic_learner, predict
 from ontime.sources.folders import Folder
+from ontime.sources.replacing import require_only
 
 _PREDICTORS = {kind.__name__: kind for kind in get_args(Predictor)}
 _FOLDER = "predictor"
 _MANIFEST = "model.json"
+_MLLIB_ENTRIES = ("data", "metadata", "treesMetadata")
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,7 @@ class DelayModel:
         ``results``, such as test metrics, are recorded in the manifest for whoever picks the model up later.
         """
         folder = Folder(self.features.spark, f"{location}/{_FOLDER}")
+        require_only(folder, _MANIFEST, *_MLLIB_ENTRIES)
         self.predictor.write().overwrite().save(folder.location)
         self.features.save(location)
         # The manifest goes last, into the folder that was replaced first, so a half-saved model has none.

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from ontime.errors import ReportFolderError
 from ontime.sources.folders import Folder
+from ontime.sources.replacing import replacing_writer
 
 # RFC 4180 quoting, with the spaces around a value kept as part of it.
 _DIALECT = {
@@ -23,7 +24,7 @@ _MAX_ROWS_PER_FILE = 1_000_000
 
 def write_csv_folder(frame: DataFrame, location: str) -> None:
     """Publish ``frame`` in place of an earlier export. Null is written as nothing, empty text as ``""``."""
-    frame.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE).csv(location)
+    replacing_writer(frame, location).format("csv").options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE).save()
 
 
 def read_csv_folder(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,15 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def contains_any(self, uris: Iterable[str]) -> bool:
+        """Whether one of the files, named as a reader lists them, lies below this folder."""
+        own = urlsplit(self._files.makeQualified(self._path).toUri().toString())
+        prefix = f"{unquote(own.path)}/"
+        return any(
+            (file.scheme, file.netloc) == (own.scheme, own.netloc) and unquote(file.path).startswith(prefix)
+            for file in map(urlsplit, uris)
+        )
+
     def complete_subfolders(self) -> list[str]:
         """Sorted names of the subfolders whose writing has been completed."""
         markers = self._files.globStatus(self._path.suffix(f"/*/{SUCCESS_MARKER}")) or []

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ontime.errors import NotStoredError
 from ontime.sources.folders import Folder
+from ontime.sources.replacing import replacing_writer
 
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
@@ -82,7 +83,7 @@ class KeyedTable:
         self.replace(self._combine(base, version).hint("rebalance"), version)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._location(kind, version))
+        replacing_writer(rows, self._location(kind, version)).format("parquet").save()
         Folder(self._spark, self._location(kind, version)).mark_complete()
 
     def _location(self, kind: str, version: int) -> str:

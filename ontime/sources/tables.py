@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ontime.schema import TABLES
+from ontime.sources.replacing import replacing_writer
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -27,8 +28,7 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_table(frame: DataFrame, output: str, name: str, divided_by: Sequence[str] = ()) -> DataFrame:
     """Write the Parquet table ``<output>/<name>`` in place of an older one, and return it as stored."""
     location = f"{output}/{name}"
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*divided_by).parquet(location)
+    replacing_writer(frame, location, divided_by).format("parquet").save()
     return frame.sparkSession.read.schema(frame.schema).parquet(location).select(frame.columns)
 
 
