@@ -9,11 +9,13 @@ from ontime.errors import NoTrainingDataError
 from ontime.functions.measures import sums
 from ontime.functions.schedule import dep_hour
 from ontime.ml.examples import MINUTES, WEIGHT, cell_totals
+from ontime.operators.additive_fit import fit_additive
 from ontime.operators.joins import join_lookup
 from ontime.operators.materialize import Sized, checkpoint, materialize
 from ontime.operators.ordering import in_order, row_count
 from ontime.plans.cleaning import having_values
 from ontime.schema import CARRIER
+from ontime.settings import max_model_terms
 from ontime.sources.tables import table_of
 
 _FACTORS = ("carrier", "origin", "hour")
@@ -24,7 +26,7 @@ def adjusted_delay_effects(flights: DataFrame, penalty: float = 10.0) -> DataFra
 
     The adjusted effects minimise the squared errors plus ``penalty`` times the squared effects. Flights
     that agree in all three factors enter that ridge regression as one weighted row, which leaves the
-    solution unchanged. MLlib keeps the coefficients in one vector, which suits up to some thousands of codes.
+    solution unchanged. MLlib solves it in one pass unless there are too many codes for one vector of effects.
     """
     factors = (F.col(CARRIER).alias("carrier"), "origin", dep_hour().cast("string").alias("hour"))
     cells = checkpoint(having_values(flights, CARRIER, "origin", "crs_dep_time").groupBy(*factors).agg(*cell_totals()))
@@ -38,10 +40,14 @@ def adjusted_delay_effects(flights: DataFrame, penalty: float = 10.0) -> DataFra
     sizes = {factor: size for factor, size, _ in summary}
     excess = F.col(MINUTES) / F.col(WEIGHT) - summary[0][2]
 
-    effects = _least_squares(_design(cells.withColumn("excess", excess), levels, sizes, penalty), sizes)
-    return levels.frame.join(effects, ["factor", "level"]).select(
-        "factor", "label", WEIGHT, excess.alias("raw_effect"), "adjusted_effect"
-    )
+    if levels.rows <= max_model_terms(flights.sparkSession):
+        design = _design(cells.withColumn("excess", excess), levels, sizes, penalty)
+        fitted = levels.frame.join(_least_squares(design, sizes), ["factor", "level"])
+    else:
+        rows = cells.select(*_FACTORS, excess.alias("value"), F.col(WEIGHT).alias("weight"))
+        fitted = levels.frame.join(fit_additive(rows, _FACTORS, penalty), ["factor", "label"])
+    effects = excess.alias("raw_effect"), F.col("effect").alias("adjusted_effect")
+    return fitted.select("factor", "label", WEIGHT, *effects)
 
 
 def _design(cells: DataFrame, levels: Sized, sizes: dict[str, int], penalty: float) -> DataFrame:
@@ -61,7 +67,7 @@ def _design(cells: DataFrame, levels: Sized, sizes: dict[str, int], penalty: flo
 
 
 def _least_squares(design: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """The ``adjusted_effect`` of every ``factor`` and ``level``."""
+    """The ``effect`` of every ``factor`` and ``level``."""
     numbers, dummies = ([f"{name}_{suffix}" for name in _FACTORS] for suffix in ("level", "dummies"))
     encoded = OneHotEncoder(inputCols=numbers, outputCols=dummies, dropLast=True).fit(design).transform(design)
     vectors = VectorAssembler(inputCols=dummies, outputCol="features").transform(encoded)
@@ -69,4 +75,4 @@ def _least_squares(design: DataFrame, sizes: dict[str, int]) -> DataFrame:
     effects = learner.fit(vectors).coefficients.toArray().tolist()
     terms = ((name, level) for name in _FACTORS for level in range(sizes[name]))
     rows = [(*term, effect) for term, effect in zip(terms, effects, strict=True)]
-    return table_of(design.sparkSession, rows, "factor string, level bigint, adjusted_effect double")
+    return table_of(design.sparkSession, rows, "factor string, level bigint, effect double")

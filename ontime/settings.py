@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 MAX_BROADCAST_BYTES = "spark.ontime.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.ontime.maxGroupRows"
 MAX_HEAP_STATE_ROWS_PER_CORE = "spark.ontime.maxHeapStateRowsPerCore"
+MAX_MODEL_TERMS = "spark.ontime.maxModelTerms"
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -22,6 +23,11 @@ def max_heap_state_rows(spark: SparkSession) -> int:
     return busy_cores(spark) * int(spark.conf.get(MAX_HEAP_STATE_ROWS_PER_CORE, "400000"))
 
 
+def max_model_terms(spark: SparkSession) -> int:
+    """Number of effects up to which a regression is solved in one go rather than step by step on the cluster."""
+    return int(spark.conf.get(MAX_MODEL_TERMS, "2000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

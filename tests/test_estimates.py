@@ -12,9 +12,10 @@ from ontime.ml.effects import adjusted_delay_effects
 from ontime.ml.splits import train_test_split
 from ontime.plans import queries as plans
 from ontime.plans.sampling import flight_sample
+from ontime.settings import MAX_MODEL_TERMS
 from ontime.sources.tables import read_flights
 from tests.brute_force import CODES, auc, read_rows
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, settings
 
 
 def test_split_has_the_expected_sizes_overall_and_in_every_stratum(spark, data_dir):
@@ -108,8 +109,9 @@ def test_influence_is_the_fixed_point(spark, data_dir):
     np.testing.assert_allclose(result.influence, exact, rtol=0, atol=1e-8)
 
 
+@pytest.mark.parametrize("limits", [{}, {MAX_MODEL_TERMS: "0"}], ids=["in one go", "step by step"])
 @pytest.mark.parametrize("only_carrier", [None, "C1"])
-def test_adjusted_effects_solve_the_ridge_regression(spark, awkward_dir, only_carrier):
+def test_adjusted_effects_solve_the_ridge_regression(spark, awkward_dir, only_carrier, limits):
     flights, rows = read_flights(spark, awkward_dir), read_rows(awkward_dir)
     if only_carrier:
         flights = flights.where(F.col("op_unique_carrier") == only_carrier)
@@ -120,7 +122,8 @@ def test_adjusted_effects_solve_the_ridge_regression(spark, awkward_dir, only_ca
     excess = rows.minutes - rows.minutes.mean()
     exact = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ excess)
 
-    result = adjusted_delay_effects(flights).toPandas().set_index(["factor", "label"])
+    with settings(spark, limits):
+        result = adjusted_delay_effects(flights).toPandas().set_index(["factor", "label"])
     assert sorted(result.index) == sorted(design.columns)
     result = result.loc[design.columns]
     assert list(result.flights) == list(design.sum())
