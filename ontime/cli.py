@@ -17,18 +17,20 @@ from ontime.jobs.csv_load import run_csv_load
 from ontime.jobs.delay_reports import run_delay_reports
 from ontime.jobs.exports import export_route_report, publish_clean_flights
 from ontime.jobs.origin_figures import OriginFigures
+from ontime.jobs.restatement import restate_reports
 from ontime.jobs.scoring import run_scoring
 from ontime.jobs.training import run_smoke_training, run_training
 from ontime.ml.examples import HourSource
 from ontime.ml.models import DelayModel
 from ontime.plans.deliveries import csv_load_audit, csv_schema_inference
 from ontime.plans.sampling import TRIAL_SIZE
-from ontime.schema import FLIGHT_EVENTS, FLIGHT_SCHEDULE, FLIGHTS
+from ontime.schema import FLIGHT_CORRECTIONS, FLIGHT_EVENTS, FLIGHT_SCHEDULE, FLIGHTS
 from ontime.session import build_session
 from ontime.sources.flight_csv import read_numbered_lines
 from ontime.sources.records import Layout, detect_layout
 from ontime.sources.tables import publish_table
 from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, matches, scoring, status
+from ontime.streaming.corrections import start_correction_merge
 from ontime.streaming.feeds import csv_feed, parquet_feed
 from ontime.streaming.output import StreamOutput, wait_for
 
@@ -43,7 +45,7 @@ _ARGUMENTS = {
     "--input": {"required": True, "help": "flight records, as CSV files or a Parquet table"},
     "--layout": {"type": Layout, "help": "standard, header, inferred, lines or typed; by default told from the input"},
     "--flights": {"required": True, "help": "Parquet table of flights"},
-    "--corrections": {"required": True, "help": "Parquet table with one batch of corrections"},
+    "--corrections": {"required": True, "help": "Parquet table of corrections"},
     "--schedule": {"required": True, "help": "Parquet table of planned flights"},
     "--landing": {"required": True, "help": "folder in which new files land"},
     "--model": {"required": True, "help": "folder of a saved model"},
@@ -179,6 +181,12 @@ def _refresh_origins(spark: SparkSession, options: Namespace) -> None:
     figures.refresh(spark.read.parquet(options.corrections), flights)
 
 
+@_job("restate-reports", "--flights", "--corrections", "--output")
+def _restate_reports(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish the four delay reports with all corrections applied, and show how their figures have moved."""
+    return restate_reports(spark.read.parquet(options.flights), spark.read.parquet(options.corrections), options.output)
+
+
 @_job("backfill", "--flights", "--output", "--months")
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Publish the monthly carrier rankings that are missing, or replace the given months."""
@@ -207,6 +215,13 @@ def _stream_reports(spark: SparkSession, options: Namespace) -> None:
     wait_for(delay_reports.start_delay_reports(parquet_feed(spark, options.landing, FLIGHTS), _output(spark, options)))
 
 
+@_stream_job("stream-corrections", "--flights")
+def _stream_corrections(spark: SparkSession, options: Namespace) -> None:
+    """Merge corrections into the stored flight table as they land, creating it on the first run."""
+    corrections = parquet_feed(spark, options.landing, FLIGHT_CORRECTIONS)
+    wait_for(start_correction_merge(corrections, _output(spark, options), spark.read.parquet(options.flights)))
+
+
 @_stream_job("stream-status")
 def _stream_status(spark: SparkSession, options: Namespace) -> None:
     """Keep each flight's status current as movement messages land."""

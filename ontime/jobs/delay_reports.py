@@ -12,7 +12,7 @@ from ontime.concurrency import map_concurrently
 from ontime.operators.materialize import checkpoint
 from ontime.plans import reports
 from ontime.plans.cleaning import clean_flights
-from ontime.schema import CARRIER
+from ontime.schema import CARRIER, CAUSES
 from ontime.sources.csv_folder import read_csv_folder, write_csv_folder
 from ontime.sources.records import Layout, read_records
 
@@ -73,6 +73,9 @@ CAUSE_BREAKDOWN = Report(
 REPORTS = (TOP_CARRIERS, HOURLY_DELAYS, DISTANCE_RATE, CAUSE_BREAKDOWN)
 REPORT_DIMENSIONS = tuple(report.group.lower() for report in REPORTS)
 
+# A flight's id and all that the four reports need to know about it.
+REPORTED_COLUMNS = ("flight_id", CARRIER, "crs_dep_time", "distance", "dep_delay", *CAUSES)
+
 
 def run_delay_reports(spark: SparkSession, source: str, results: str, layout: Layout = Layout.STANDARD) -> None:
     """Read the flight records at ``source`` once, clean them and publish the four reports below ``results``."""

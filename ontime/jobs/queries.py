@@ -12,6 +12,7 @@ from ontime.jobs.csv_load import accepted_records, run_csv_load
 from ontime.jobs.delay_reports import publish_reports, published_figures, report_totals, run_delay_reports
 from ontime.jobs.exports import export_route_report, publish_clean_flights
 from ontime.jobs.origin_figures import OriginFigures
+from ontime.jobs.restatement import restate_reports
 from ontime.jobs.scoring import run_scoring
 from ontime.jobs.training import run_smoke_training, run_training
 from ontime.ml.models import DelayModel, logistic_baseline
@@ -95,6 +96,12 @@ def origin_avg_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFr
     return figures.before_and_after()
 
 
+def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the four reports as first reported and as published again after all corrections."""
+    corrections = read_table(spark, data_dir, "flight_corrections")
+    return restate_reports(read_flights(spark, data_dir), corrections, new_folder(spark, "reports"))
+
+
 def monthly_top_carriers_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored worst-carrier ranking of every month."""
     ranking = MonthlyRanking(spark, new_folder(spark, "backfill"))

@@ -8,6 +8,7 @@ from ontime.plans import (
     deliveries,
     overview,
     quality,
+    ranking,
     reconciliation,
     reliability,
     reports,
@@ -44,6 +45,11 @@ def primary_delay_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.primary_delay_causes(read_flights(spark, data_dir))
 
 
+def carrier_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's place in the worst-carrier ranking, with the range of places that chance allows."""
+    return ranking.carrier_rank_stability(read_flights(spark, data_dir))
+
+
 def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's delay rate month by month."""
     return carriers.monthly_seasonality(read_flights(spark, data_dir))

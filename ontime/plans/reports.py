@@ -42,6 +42,12 @@ def add_tallies(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second).groupBy(*dimensions).agg(*sums(*first.drop(*dimensions).columns))
 
 
+def subtract_tally(whole: DataFrame, part: DataFrame) -> DataFrame:
+    """The :func:`tally` of the flights that are left when a ``part`` of them is taken out."""
+    negated = part.withColumns({name: -F.col(name) for name in part.columns if name not in DIMENSIONS})
+    return add_tallies(whole, negated).where(F.col("flights") > 0)
+
+
 def finish_top_carriers(totals: DataFrame, limit: int = TOP_CARRIERS) -> DataFrame:
     """:func:`top_carriers` from a tally that includes the carrier."""
     return _carrier_lateness(totals).orderBy(*_worst_carrier_first()).limit(limit)

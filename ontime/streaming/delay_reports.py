@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ontime.jobs.delay_reports import REPORT_DIMENSIONS, publish_reports, report_totals
+from ontime.jobs.delay_reports import REPORT_DIMENSIONS, REPORTED_COLUMNS, publish_reports, report_totals
 from ontime.plans.reports import add_tallies
-from ontime.schema import CARRIER, CAUSES
 from ontime.streaming.output import StreamOutput
 from ontime.streaming.seen_ids import SeenIds
 
-REPORTED_COLUMNS = ("flight_id", CARRIER, "crs_dep_time", "distance", "dep_delay", *CAUSES)
-
 _TOTALS_TABLE = "report_totals"
 
 

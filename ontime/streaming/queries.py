@@ -4,11 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ontime.jobs.delay_reports import published_measures
+from ontime.jobs.delay_reports import REPORTED_COLUMNS, published_measures
 from ontime.ml.models import DelayModel, logistic_baseline
 from ontime.sources.tables import read_flights, read_table, table_location
 from ontime.sources.workspace import new_folder
 from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, matches, scoring, status
+from ontime.streaming.corrections import current_flights, start_correction_merge
 from ontime.streaming.output import StreamOutput
 from ontime.streaming.replay import Replay, StartJob
 
@@ -21,11 +22,18 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delay_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four stored reports once all flights have streamed in."""
-    flights = read_flights(spark, data_dir).select(*delay_reports.REPORTED_COLUMNS)
+    flights = read_flights(spark, data_dir).select(*REPORTED_COLUMNS)
     output = _replay(flights).file_by_file(table_location(data_dir, "flights"), delay_reports.start_delay_reports)
     return published_measures(spark, output.location)
 
 
+def stream_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored flight table once all corrections have streamed in, in no particular order."""
+    start = partial(start_correction_merge, flights=read_flights(spark, data_dir))
+    replay = _replay(read_table(spark, data_dir, "flight_corrections"))
+    return current_flights(replay.file_by_file(table_location(data_dir, "flight_corrections"), start))
+
+
 def stream_flight_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's latest state and delays."""
     return status.flight_status(_replay_events(spark, data_dir, status.start_flight_status))

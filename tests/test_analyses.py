@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 from ontime.plans.airports import airport_disruption_days, departure_congestion, origin_history_avg_delay
+from ontime.plans.ranking import carrier_rank_stability
 from ontime.plans.reconciliation import feed_reconciliation
 from ontime.plans.reliability import chronically_delayed_flights
 from ontime.plans.reports import hourly_delays, top_carriers
@@ -99,3 +100,17 @@ def test_the_feed_is_reconciled_on_the_days_that_it_covers(spark):
     departures = (message(number, "DEPARTED", 0, flight_id=number) for number in (1, 2, 99))
     events = events_of(spark, *departures, message(5, "ARRIVED", 60))
     assert rows_of(feed_reconciliation(flights, events)) == [(NOON.date(), 3, 1, 1, 2, 1, 1)]
+
+
+def test_a_rank_is_only_as_firm_as_the_gaps_between_the_intervals(spark):
+    delays = {"SLOW": [100, 102], "TIE1": [50, 50], "TIE2": [50, 50], None: [5, 7, NAN, -3]}
+    late = [{"op_unique_carrier": code, "dep_delay": float(delay)} for code in delays for delay in delays[code]]
+    one_flight_thrice = [{"flight_id": 99, "op_unique_carrier": "typo", "dep_delay": 500.0}] * 3
+    ranking = carrier_rank_stability(flights_of(spark, *late, *one_flight_thrice), min_flights=2)
+    assert rows_of(ranking, "position", "op_unique_carrier", "late_flights", "first_position", "last_position") == [
+        (1, "typo", 1, 1, 5),
+        (2, "SLOW", 2, 1, 2),
+        (3, "TIE1", 2, 2, 4),
+        (4, "TIE2", 2, 2, 4),
+        (5, None, 2, 4, 5),
+    ]

@@ -64,6 +64,8 @@ def test_stored_tables_can_be_kept_current(run, spark, tmp_path):
         ("query top_carriers --data {data}", "top_carriers"),
         ("stream-load --landing {csv}", "flight_records"),
         ("stream-reports --landing {flights}", "hourly_delays"),
+        ("restate-reports --flights {flights} --corrections {flight_corrections}", "distance_rate"),
+        ("stream-corrections --landing {flight_corrections} --flights {flights}", "current_flights/changes"),
         ("stream-status --landing {flight_events}", "flight_status"),
         ("stream-congestion --landing {flight_events}", "origin_congestion"),
         ("stream-matches --landing {flight_events}", "departure_arrival_matches"),

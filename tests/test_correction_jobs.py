@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ontime.jobs.corrections import FlightTable
 from ontime.jobs.origin_figures import OriginFigures
+from ontime.jobs.restatement import restate_reports
 from ontime.sources.keyed_table import KeyedTable
 from tests.support import NOON, corrections_of, flights_of, rows_of
 
@@ -90,3 +91,20 @@ def test_a_refresh_stopped_between_its_two_writes_has_no_effect(spark, tmp_path,
         assert rows_of(figures.read()) == before
         figures.refresh(corrections_of(spark, *completed), flights)
     assert rows_of(figures.read()) == CURRENT_FIGURES
+
+
+def test_restated_reports_lose_the_groups_that_corrections_empty(spark, tmp_path):
+    long_haul = {"flight_id": 2, "op_unique_carrier": None, "crs_dep_time": 2300, "distance": 3000, "dep_delay": 90.0}
+    flights = flights_of(spark, {"dep_delay": 10.0}, long_haul, long_haul)
+    revision = {"correction_id": 1, "flight_id": 1, "dep_delay": 40.0, "weather_delay": 35.0}
+    corrections = corrections_of(spark, revision, revision, {"correction_id": 2, "flight_id": 2, "is_deleted": True})
+    assert rows_of(restate_reports(flights, corrections, str(tmp_path))) == [
+        ("delay_cause_breakdown", "Carrier", 0, None, None),
+        ("delay_cause_breakdown", "Weather", None, 35, None),
+        ("distance_rate", "Long Haul (> 2000 mi)", 100, None, None),
+        ("distance_rate", "Short Haul (< 500 mi)", 0, 100, 100),
+        ("hourly_delays", "23", 1, None, None),
+        ("hourly_delays", "9", None, 1, None),
+        ("top_carriers", None, 90, None, None),
+        ("top_carriers", "C1", 10, 40, 30),
+    ]

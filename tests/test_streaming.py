@@ -15,6 +15,7 @@ from ontime.ml.models import logistic_baseline
 from ontime.schema import FLIGHT_EVENTS, FLIGHT_SCHEDULE
 from ontime.sources.tables import publish_table, read_flights
 from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, matches, scoring, status
+from ontime.streaming.corrections import current_flights, start_correction_merge
 from ontime.streaming.feeds import csv_feed, parquet_feed
 from ontime.streaming.output import StreamOutput, wait_for
 from ontime.streaming.replay import Replay, StartJob
@@ -24,6 +25,7 @@ from tests.support import (
     NOON,
     ORDINARY_FLIGHT,
     assert_same_rows,
+    corrections_of,
     csv_record,
     events_of,
     flights_of,
@@ -88,6 +90,14 @@ def test_reports_are_refreshed_after_each_batch_and_ignore_copies(spark, tmp_pat
     assert carrier_means() == [(25,)]
 
 
+def test_an_older_correction_that_lands_later_does_not_undo_a_withdrawal(spark, tmp_path):
+    job = Job(spark, tmp_path, partial(start_correction_merge, flights=flights_of(spark, {}, {})))
+    job.deliver(corrections_of(spark, {"correction_id": 1, "flight_id": 1, "issued_at": at(60), "is_deleted": True}))
+    assert rows_of(current_flights(job.output), "flight_id", "correction_id") == [(2, None)]
+    job.deliver(corrections_of(spark, {"correction_id": 2, "flight_id": 1}, {"correction_id": 3, "flight_id": 3}))
+    assert rows_of(current_flights(job.output), "flight_id", "correction_id") == [(2, None), (3, 3)]
+
+
 def test_status_is_not_set_back_by_an_older_message(spark, tmp_path):
     job = Job(spark, tmp_path, status.start_flight_status)
     job.receive(message(3, "ARRIVED", 90, delay_minutes=5.0), message(9, "CANCELLED", 0, flight_id=2))
