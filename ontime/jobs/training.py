@@ -9,16 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.concurrency import map_concurrently, run_concurrently
-from ontime.errors import ModelSaveError
+from ontime.errors import ModelSaveError, OutputInUseError
 from ontime.functions.draws import SEED
 from ontime.functions.measures import sum_where
 from ontime.ml.evaluation import Metrics, evaluate
 from ontime.ml.examples import DELAYED, WEIGHT, HourSource, is_usable, to_cells, with_inputs
-from ontime.ml.features import FeatureSteps
-from ontime.ml.learners import FOREST, LOGISTIC, ForestSetting, Learner, fit_predictor, forest_learner, logistic_learner
+from ontime.ml.features import SCALED, VECTOR, FeatureSteps
+from ontime.ml.learners import (
+    FOREST,
+    LOGISTIC,
+    ForestSetting,
+    Learner,
+    fit_predictor,
+    forest_learner,
+    logistic_learner,
+    predict,
+)
 from ontime.ml.models import DelayModel
 from ontime.ml.splits import TEST, TRAIN, on_side, random_side, training_fold
 from ontime.ml.tuning import search_grid
+from ontime.operators.materialize import checkpoint
 from ontime.plans.sampling import TRIAL_SIZE
 from ontime.sources.records import Layout, read_first_records, read_records
 from ontime.sources.tables import table_of
@@ -39,7 +49,7 @@ _TRIAL_SUMMARY = (
 
 
 class _TrainingData:
-    """Flight records, read once, with the random split and the fitted features that all models of a run share.
+    """Flight records, read once, with the random split and the feature vectors that all models of a run share.
 
     Records have no id, so each gets a seeded draw where it is read; a retried task draws the same again.
     """
@@ -53,17 +63,17 @@ class _TrainingData:
         ).first()
         _log.info("Read %s records, of which %d are usable", self.loaded_rows, self.usable_rows)
         cells = all_cells.where(usable)
-        self.training, self.test = on_side(cells, TRAIN), on_side(cells, TEST)
-        self.features = FeatureSteps.fit(self.training if strict_holdout else cells)
+        self.features = FeatureSteps.fit(on_side(cells, TRAIN) if strict_holdout else cells)
+        vectors = checkpoint(self.features.transform(cells).select("side", "fold", *SCALED, VECTOR, WEIGHT, DELAYED))
+        self.training, self.test = on_side(vectors, TRAIN), on_side(vectors, TEST)
         self.hour_source = hour_source
 
     def train(self, learner: Learner) -> tuple[DelayModel, Metrics]:
         """Fit a model on the training side and measure it on the test side."""
-        predictor = fit_predictor(learner, self.features.transform(self.training))
-        model = DelayModel(self.features, predictor, self.hour_source)
-        metrics = evaluate(model.predict(self.test))
+        predictor = fit_predictor(learner, self.training)
+        metrics = evaluate(predict(predictor, self.test))
         _log.info("%s: %s", type(learner).__name__, metrics)
-        return model, metrics
+        return DelayModel(self.features, predictor, self.hour_source), metrics
 
 
 def run_training(
@@ -93,7 +103,7 @@ def run_training(
         return publish(LOGISTIC, logistic_learner(), (None, None))
 
     def publish_tuned_forest() -> tuple:
-        search = search_grid(data.training, features=data.features)
+        search = search_grid(data.training)
         tried = [{**asdict(setting), "mean_auc": search.mean_auc(setting)} for setting in search.folds]
         _log.info("Chose %s from %s", search.best, tried)
         return publish(FOREST, forest_learner(search.best), astuple(search.best), cross_validation=tried)
@@ -120,7 +130,7 @@ def run_smoke_training(
 def _save(model: DelayModel, location: str, results: dict[str, object]) -> None:
     try:
         model.save(location, results)
-    except (PySparkException, Py4JJavaError) as error:
+    except (OutputInUseError, PySparkException, Py4JJavaError) as error:
         _log.error("Could not save the model at %s: %s", location, error)
         raise ModelSaveError(f"Could not save the model at {location}.") from error
     _log.info("Saved the model at %s", location)

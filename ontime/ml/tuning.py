@@ -43,14 +43,12 @@ class GridSearch:
         return max(sorted(self.folds), key=lambda setting: self.mean_auc(setting) or 0.0)
 
 
-def search_grid(
-    cells: DataFrame, grid: Sequence[ForestSetting] = FOREST_GRID, features: FeatureSteps | None = None
-) -> GridSearch:
+def search_grid(cells: DataFrame, grid: Sequence[ForestSetting] = FOREST_GRID) -> GridSearch:
     """Train every setting on all but one ``fold`` of the cells and measure it on that fold.
 
-    Unless ``features`` are given, they too are fitted without the fold that is measured.
+    Unless the cells come with their features, those too are fitted without the fold that is measured.
     """
-    vectors = _vectors_by_held_out_fold(cells, features)
+    vectors = _vectors_by_held_out_fold(cells)
     # The deepest forests start first, so that the quick ones fill the gaps at the end.
     by_effort = sorted(grid, key=lambda setting: (setting.max_depth, setting.num_trees), reverse=True)
     pairs = list(product(by_effort, range(FOLDS)))
@@ -105,13 +103,11 @@ def _folded_cells(flights: DataFrame) -> DataFrame:
     return to_cells(examples(flights), random_fold(flight_draw()))
 
 
-def _vectors_by_held_out_fold(cells: DataFrame, features: FeatureSteps | None) -> list[DataFrame]:
-    def vectors_from(steps: FeatureSteps) -> DataFrame:
-        return checkpoint(steps.transform(cells).select("fold", VECTOR, WEIGHT, DELAYED))
-
+def _vectors_by_held_out_fold(cells: DataFrame) -> list[DataFrame]:
     def vectors_without(fold: int) -> DataFrame:
-        return vectors_from(FeatureSteps.fit(cells.where(F.col("fold") != fold)))
+        steps = FeatureSteps.fit(cells.where(F.col("fold") != fold))
+        return checkpoint(steps.transform(cells).select("fold", VECTOR, WEIGHT, DELAYED))
 
-    if features:
-        return [vectors_from(features)] * FOLDS
+    if VECTOR in cells.columns:
+        return [cells] * FOLDS
     return map_concurrently(cells.sparkSession, vectors_without, range(FOLDS))
