@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.operators.batches import batch_by_time
+from ontime.operators.joins import within_key_range
 from ontime.operators.selection import without_copies
 from ontime.plans.revisions import PRECEDENCE, newer_corrections
 from ontime.schema import FLIGHT_CORRECTIONS, FLIGHTS
@@ -33,8 +34,9 @@ class FlightTable:
             self._rows.upsert(rows.select(*_STORED_COLUMNS))
 
     def merge(self, corrections: DataFrame) -> None:
-        """Apply a batch of corrections. Only the flights that it changes are written."""
-        applied = self._rows.read().where(F.isnotnull("correction_id")).select("flight_id", *PRECEDENCE)
+        """Apply a batch of corrections. Only its range of flights is read, and only the changed ones are written."""
+        nearby = within_key_range(self._rows.read(), corrections, "flight_id")
+        applied = nearby.where(F.isnotnull("correction_id")).select("flight_id", *PRECEDENCE)
         self._rows.upsert(newer_corrections(corrections.select(*_STORED_COLUMNS), applied).drop("replaced"))
 
     def compact(self) -> None:

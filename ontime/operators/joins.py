@@ -44,6 +44,12 @@ def join_lookup(facts: DataFrame, lookup: Sized, keys: Sequence[str]) -> DataFra
     return facts.join(table.withColumnsRenamed(renamed), same_keys, "left").drop(_SALT, *renamed.values())
 
 
+def within_key_range(table: DataFrame, side: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` between the lowest and highest ``key`` of ``side``, as a filter that reaches the scan."""
+    lowest, highest = side.select(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(lowest, highest))
+
+
 def distinct_matches(facts: DataFrame, side: Sized, key: str) -> DataFrame:
     """The distinct rows of ``facts`` that have a partner in ``side``, with that partner's columns.
 
@@ -51,8 +57,7 @@ def distinct_matches(facts: DataFrame, side: Sized, key: str) -> DataFrame:
     of keys is read, so the scan can skip the rest of the table. A small side then weeds the facts out
     in place. With a large one, the copies are dropped first, so that no key can skew the join.
     """
-    lowest, highest = side.frame.select(F.min(key), F.max(key)).first()
-    in_range = facts.where(F.col(key).between(lowest, highest))
+    in_range = within_key_range(facts, side.frame, key)
     if fits_broadcast(side):
         return in_range.join(side.frame.hint("broadcast"), key).distinct()
     return in_range.dropDuplicates([key]).join(side.frame.hint("merge"), key)

@@ -34,6 +34,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """Bytes in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def contains_any(self, uris: Iterable[str]) -> bool:
         """Whether one of the files, named as a reader lists them, lies below this folder."""
         own = urlsplit(self._files.makeQualified(self._path).toUri().toString())

@@ -1,7 +1,12 @@
 """A Parquet table that takes upserts without being rewritten."""
 
+from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ontime.errors import NotStoredError
 from ontime.sources.folders import Folder
@@ -9,15 +14,25 @@ from ontime.sources.replacing import replacing_writer
 
 _SNAPSHOTS = "snapshots"
 _CHANGES = "changes"
+_DIGESTS = "digests"
 _VERSION = "table_version"
 
+# The snapshot is worth rewriting once the changes to it take this share of its bytes.
+_REWRITE_SHARE = 0.1
+
+
+class _Batch(NamedTuple):
+    kind: str
+    version: int
+
 
 class KeyedTable:
     """One row per key, stored as a snapshot and the batches of rows upserted since.
 
     Every write goes to a folder of its own and counts only once Spark has marked it complete. So a
     stop leaves the previous version readable, and an upsert costs as much as its rows, however large
-    the table is. After ``compact_after`` upserts a new snapshot is taken. There must be a single writer.
+    the table is. Every ``compact_after`` batches are folded into one digest, or into a new snapshot
+    once they have grown large beside the old one. There must be a single writer.
     Folders older than the newest snapshot are left for the storage's retention rules to expire.
     """
 
@@ -41,8 +56,8 @@ class KeyedTable:
             version = 0 if last is None else last + 1
         base = self._snapshot_at(version - 1)
         self._write(rows, _SNAPSHOTS if base is None else _CHANGES, version)
-        if base is not None and version - base >= self._compact_after:
-            self._write_snapshot(base, version)
+        if base is not None:
+            self._fold_if_due(base, version, rows.schema)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table from ``version`` on."""
@@ -51,8 +66,8 @@ class KeyedTable:
     def compact(self) -> None:
         """Fold the upserted batches into a new snapshot now, which makes reading a plain scan again."""
         version = self.version()
-        if version is not None and (base := self._snapshot_at(version)) < version:
-            self._write_snapshot(base, version)
+        if version is not None and self._snapshot_at(version) < version:
+            self.replace(self._in_key_order(self.read(version)), version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the last one."""
@@ -60,34 +75,62 @@ class KeyedTable:
         base = None if version is None else self._snapshot_at(version)
         if base is None:
             raise NotStoredError(f"No table has been written at {self._folder.location}.")
-        return self._combine(base, version)
-
-    def _combine(self, base: int, version: int) -> DataFrame:
-        snapshot = self._spark.read.parquet(self._location(_SNAPSHOTS, base))
-        batches = [self._location(_CHANGES, number) for number in self._versions(_CHANGES) if base < number <= version]
+        return self._combine(base, self._batches(base, version))
+
+    def _fold_if_due(self, base: int, version: int, schema: StructType) -> None:
+        """Only earlier versions decide what is folded, so a repeated batch redoes exactly what its first try wrote."""
+        earlier = self._batches(base, version - 1)
+        batches = [*earlier, _Batch(_CHANGES, version)]
+        if len(batches) < self._compact_after:
+            return
+        changed_bytes = sum(self._subfolder(*batch).size() for batch in earlier)
+        if changed_bytes < _REWRITE_SHARE * self._subfolder(_SNAPSHOTS, base).size():
+            self._write(self._in_key_order(self._newest(self._changes(batches, schema))), _DIGESTS, version)
+        else:
+            self.replace(self._in_key_order(self._combine(base, batches)), version)
+
+    def _batches(self, base: int, version: int) -> list[_Batch]:
+        """What leads from the snapshot ``base`` to ``version``: the last digest, if any, and the changes after it."""
+        digest = [_Batch(_DIGESTS, number) for number in self._versions(_DIGESTS) if base < number <= version][-1:]
+        start = digest[0].version if digest else base
+        return digest + [_Batch(_CHANGES, number) for number in self._versions(_CHANGES) if start < number <= version]
+
+    def _combine(self, base: int, batches: list[_Batch]) -> DataFrame:
+        snapshot = self._spark.read.parquet(self._subfolder(_SNAPSHOTS, base).location)
         if not batches:
             return snapshot
-        reader = self._spark.read.schema(f"{snapshot.schema.toDDL()}, {_VERSION} bigint")
-        changes = reader.option("basePath", (self._folder / _CHANGES).location).parquet(*batches)
+        changes = self._changes(batches, snapshot.schema)
         # A key has at most one row per batch, so neither the window nor the join can be skewed. Spark
         # broadcasts the changed keys if their files are small enough, and the snapshot then does not move.
-        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION)))
-        newest = changes.withColumn(_VERSION, age).where(F.col(_VERSION) == 1).drop(_VERSION)
         same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self._keys]
-        return snapshot.join(changes, same_key, "left_anti").unionByName(newest)
+        return snapshot.join(changes, same_key, "left_anti").unionByName(self._newest(changes))
+
+    def _changes(self, batches: list[_Batch], schema: StructType) -> DataFrame:
+        reader = self._spark.read.schema(f"{schema.toDDL()}, {_VERSION} bigint")
+        frames = []
+        for kind, alike in groupby(batches, lambda batch: batch.kind):
+            locations = [self._subfolder(*batch).location for batch in alike]
+            frames.append(reader.option("basePath", (self._folder / kind).location).parquet(*locations))
+        return reduce(DataFrame.union, frames)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION)))
+        return changes.withColumn(_VERSION, age).where(F.col(_VERSION) == 1).drop(_VERSION)
+
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        """Lay rows out so that whoever reads a range of keys can skip the other files."""
+        return rows.repartitionByRange(*self._keys).sortWithinPartitions(*self._keys)
 
     def _snapshot_at(self, version: int) -> int | None:
         return max((number for number in self._versions(_SNAPSHOTS) if number <= version), default=None)
 
-    def _write_snapshot(self, base: int, version: int) -> None:
-        self.replace(self._combine(base, version).hint("rebalance"), version)
-
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        replacing_writer(rows, self._location(kind, version)).format("parquet").save()
-        Folder(self._spark, self._location(kind, version)).mark_complete()
+        folder = self._subfolder(kind, version)
+        replacing_writer(rows, folder.location).format("parquet").save()
+        folder.mark_complete()
 
-    def _location(self, kind: str, version: int) -> str:
-        return f"{self._folder.location}/{kind}/{_VERSION}={version}"
+    def _subfolder(self, kind: str, version: int) -> Folder:
+        return self._folder / f"{kind}/{_VERSION}={version}"
 
     def _versions(self, kind: str) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in (self._folder / kind).complete_subfolders())

@@ -155,3 +155,31 @@ class TestKeyedTable:
     def test_an_unwritten_table_cannot_be_read(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
             KeyedTable(spark, str(tmp_path), ["key"]).read()
+
+
+def test_small_changes_to_a_large_table_are_folded_without_rewriting_it(spark, tmp_path):
+    def versions_of(kind):
+        return sorted(int(folder.name.partition("=")[2]) for folder in (tmp_path / kind).iterdir())
+
+    def upsert(values, version):
+        rows = ({"id": key, "value": value} for key, value in values.items())
+        table.upsert(frame_of(spark, rows, "id bigint, value bigint"), version)
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], compact_after=3)
+    expected = {key: key**3 for key in range(50_000)}
+    upsert(expected, 0)
+    for version in range(1, 6):
+        if version == 5:
+            upsert({-1: 0}, version)
+        changes = {None: version, 0: version, version: version}
+        upsert(changes, version)
+        expected |= changes
+    assert (versions_of("snapshots"), versions_of("digests")) == ([0], [3, 5])
+    assert dict(rows_of(table.read())) == expected
+
+    for version, changes in {6: {key: -(key**3) for key in range(10, 30_000)}, 7: {0: 7}}.items():
+        upsert(changes, version)
+        expected |= changes
+        assert dict(rows_of(table.read())) == expected
+    assert versions_of("snapshots") == [0, 7]
+    assert dict(rows_of(table.read(4)))[None] == 4
