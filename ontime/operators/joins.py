@@ -4,14 +4,17 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontime.operators.materialize import Sized
-from ontime.settings import max_broadcast_bytes
+from ontime.settings import max_broadcast_bytes, max_group_rows, shuffle_partitions
+
+# How many rows a group of the limit's size is expected to have in a probe for large groups.
+PROBE_ROWS = 200
 
 _SALT = "_salt"
-_SALTS = 16
+_STREAM_SALTS = 16
 
 
 def fits_broadcast(side: Sized) -> bool:
@@ -24,24 +27,37 @@ def broadcast_if_small(side: Sized) -> DataFrame:
     return side.frame.hint("broadcast" if fits_broadcast(side) else "merge")
 
 
-def join_lookup(facts: DataFrame, lookup: Sized, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of ``lookup``, which has at most one row per key, to every row of ``facts``.
+def join_lookup(facts: DataFrame, lookup: Sized, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the columns of ``lookup``, which has few rows per key, to the rows of ``facts``.
 
-    A null key matches a null key, and facts without a match get nulls. A small lookup is broadcast,
-    so the facts do not move. A large one is joined on the keys and a salt taken from the facts'
-    input partition, which deals the rows of a frequent key, exact copies included, over several
-    tasks; adaptive execution splits those further where they are still too large.
+    A null key matches a null key, and by default facts without a match get nulls. A small lookup is
+    broadcast, so the facts do not move. A large one goes through :func:`join_salted`.
     """
-    table = lookup.frame
     if fits_broadcast(lookup):
-        table = table.hint("broadcast")
+        return _join_on(facts, lookup.frame.hint("broadcast"), keys, how)
+    return join_salted(facts, lookup.frame, keys, how)
+
+
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join that deals the facts of a frequent key, exact copies included, over all tasks.
+
+    Frequent keys are found in a sample of ``probe``, a frame with the same keys as ``facts`` that is
+    cheaper to read. The sample only routes rows. A stream cannot be sampled, so all its keys are dealt
+    over a few tasks. A null key matches a null key.
+    """
+    if facts.isStreaming:
+        salts = F.lit(_STREAM_SALTS)
     else:
-        keys = [*keys, _SALT]
-        facts = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), F.lit(_SALTS)))
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))).hint("merge")
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    same_keys = reduce(and_, (F.equal_null(key, other) for key, other in renamed.items()))
-    return facts.join(table.withColumnsRenamed(renamed), same_keys, "left").drop(_SALT, *renamed.values())
+        frequent = _frequent_key_hashes(facts if probe is None else probe, keys)
+        if not frequent:
+            return _join_on(facts, lookup.hint("merge"), keys, how)
+        is_frequent = _key_hash(facts, keys).isin(frequent)
+        salts = F.when(is_frequent, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    dealt = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
+    replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join_on(dealt, replicated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def within_key_range(table: DataFrame, side: DataFrame, key: str) -> DataFrame:
@@ -61,3 +77,23 @@ def distinct_matches(facts: DataFrame, side: Sized, key: str) -> DataFrame:
     if fits_broadcast(side):
         return in_range.join(side.frame.hint("broadcast"), key).distinct()
     return in_range.dropDuplicates([key]).join(side.frame.hint("merge"), key)
+
+
+def _join_on(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_keys = reduce(and_, (F.equal_null(key, other) for key, other in renamed.items()))
+    return facts.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def _frequent_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """At most one key per shuffle partition; any further key holds less than a task's fair share."""
+    limit = max_group_rows(facts.sparkSession)
+    share = min(1.0, PROBE_ROWS / limit)
+    counts = facts.sample(share, seed=0).groupBy(_key_hash(facts, keys).alias("key")).count()
+    frequent = counts.where(F.col("count") > limit * share).orderBy(F.desc("count"))
+    return [row.key for row in frequent.take(shuffle_partitions(facts.sparkSession))]
+
+
+def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """Hashed under the facts' types, so that equal keys of different widths hash alike."""
+    return F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))

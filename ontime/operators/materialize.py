@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import BinaryType, DataType, StringType, StructType
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from ontime.sources.workspace import shared_folder
+from ontime.sources.workspace import new_folder, shared_folder
 
 _WORD_BYTES = 8
 
@@ -33,22 +34,37 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, as a Parquet table: smaller, and later steps read only the columns they need."""
+    location = new_folder(frame.sparkSession, label)
+    frame.write.parquet(location, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
 def measure(frame: DataFrame) -> Sized:
     """Size up a frame that is cheap to read again, such as a stored code list."""
-    widths = [width for field in frame.schema for width in _widths(f"`{field.name}`", field.dataType)]
-    rows, size = frame.selectExpr("count(*)", f"coalesce(sum(0L + {' + '.join(widths)}), 0)").first()
-    return Sized(frame, rows, size)
+    return Sized(frame, *frame.select(*_size_of(frame)).first())
 
 
 def materialize(frame: DataFrame) -> Sized:
-    """Checkpoint a computed frame and size it up."""
-    return measure(checkpoint(frame))
+    """Checkpoint a computed frame and size it up while it is written."""
+    size = Observation()
+    stored = checkpoint(frame.observe(size, *_size_of(frame)))
+    return Sized(stored, **size.get)
+
+
+def _size_of(frame: DataFrame) -> list[Column]:
+    widths = [width for field in frame.schema for width in _widths(f"`{field.name}`", field.dataType)]
+    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum(0L + {' + '.join(widths)}), 0) AS bytes")]
 
 
 def _widths(name: str, data_type: DataType) -> list[str]:
-    """SQL terms that add up to the bytes that a scalar or struct column takes in a row."""
+    """SQL terms that add up to the bytes that a column takes in a row."""
     if isinstance(data_type, StructType):
         return [width for field in data_type for width in _widths(f"{name}.`{field.name}`", field.dataType)]
+    if isinstance(data_type, ArrayType):
+        item = " + ".join(_widths("item", data_type.elementType))
+        return [str(3 * _WORD_BYTES), f"coalesce(aggregate({name}, 0L, (total, item) -> total + {item}), 0)"]
     if isinstance(data_type, (StringType, BinaryType)):
         return [str(2 * _WORD_BYTES), f"coalesce(octet_length({name}), 0)"]
     return [str(_WORD_BYTES)]

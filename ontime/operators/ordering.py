@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ontime.operators.joins import join_lookup
+from ontime.operators.joins import PROBE_ROWS, join_lookup
 from ontime.operators.materialize import checkpoint, materialize
 from ontime.settings import max_group_rows, shuffle_partitions
 
@@ -22,9 +22,6 @@ _UNSLICED = -1
 _IS_LARGE = "_is_large"
 _IS_FIRST_COPY = "_is_first_copy"
 
-# How many rows a group of the limit's size is expected to have in the probe for large groups.
-_PROBE_ROWS = 200
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -148,7 +145,7 @@ def _split_by_group_size(frame: DataFrame, group: Sequence[str]) -> tuple[DataFr
     if not group:
         return frame.where(F.lit(False)), frame
     limit = max_group_rows(frame.sparkSession)
-    share = min(1.0, _PROBE_ROWS / limit)
+    share = min(1.0, PROBE_ROWS / limit)
     sizes = frame.sample(share, seed=0).groupBy(*group).count()
     large = materialize(sizes.where(F.col("count") > limit * share).select(*group, F.lit(True).alias(_IS_LARGE)))
     if large.rows == 0:
