@@ -84,7 +84,7 @@ def rule_ledger(documents: DataFrame, output: str | None = None) -> DataFrame:
     Repeated rows and null ids each get their row, and an empty table gives an empty ledger.
     """
     bits = " | ".join(f"IF({fails}, {rule_bit(rule)}L, 0L)" for rule, fails in RULES.items())
-    ledger = _measurements(documents).withColumn("failed_rules", F.expr(bits))
+    ledger = measurements(documents).withColumn("failed_rules", F.expr(bits))
     return store(ledger, LEDGER_TABLE) if output is None else publish_table(ledger, output, LEDGER_TABLE)
 
 
@@ -120,7 +120,8 @@ def rule_ablations(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataF
     )
 
 
-def _measurements(documents: DataFrame) -> DataFrame:
+def measurements(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and everything that the rules need to know about each text."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     split = documents.select("doc_id", whole_text().alias("text")).withColumns(
         {

@@ -1,17 +1,15 @@
-import os
 from collections import Counter
 from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from ontime.llm.token_counts import context_limits, length_histogram, length_quantiles
 from ontime.llm.tokenizer import DEFAULT_VOCABULARY, Encoder
+from tests.llm.brute_force import token_ids, tokenizer
 from tests.llm.corpora import documents_of, odd_documents
 from tests.support import rows_of
 
@@ -19,28 +17,23 @@ PIECES = [*"aZé漢🙂7 .,!'\n\t\r\x1c\x85\xa0 ×", "the", " the", "'s", "'ll
 
 
 @cache
-def encoders(vocabulary: str) -> tuple[Encoder, Tokenizer]:
-    definition = Path(os.environ["TOKENIZER_DIR"], vocabulary).read_text(encoding="utf-8")
-    return Encoder(definition), Tokenizer.from_str(definition)
-
-
-def plain_ids(text: str | None, vocabulary: str = DEFAULT_VOCABULARY) -> list[int]:
-    return encoders(vocabulary)[1].encode(text or "", add_special_tokens=False).ids
+def encoder(vocabulary: str) -> Encoder:
+    return Encoder(tokenizer(vocabulary).to_str())
 
 
 @pytest.mark.parametrize("vocabulary", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=150, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=6))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(vocabulary, texts):
-    ids = encoders(vocabulary)[0].encode(pa.array(texts))
+    ids = encoder(vocabulary).encode(pa.array(texts))
     assert [row.tolist() for row in np.split(ids.values, ids.offsets[1:-1])] == [
-        plain_ids(text, vocabulary) for text in texts
+        token_ids(text, vocabulary) for text in texts
     ]
 
 
 def test_every_limit_and_quantile_matches_brute_force(spark):
     documents = odd_documents()
-    lengths = np.array([len(plain_ids(text)) for _, text in documents])
+    lengths = np.array([len(token_ids(text)) for _, text in documents])
     histogram = length_histogram(documents_of(spark, documents))
     assert dict(rows_of(histogram, "length", "n_docs")) == Counter(lengths.tolist())
 
