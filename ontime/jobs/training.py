@@ -3,31 +3,28 @@
 import logging
 from dataclasses import asdict, astuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.concurrency import map_concurrently, run_concurrently
-from ontime.errors import ModelSaveError, OutputInUseError
-from ontime.functions.draws import SEED
 from ontime.functions.measures import sum_where
 from ontime.ml.evaluation import Metrics, evaluate
-from ontime.ml.examples import DELAYED, WEIGHT, HourSource, is_usable, to_cells, with_inputs
+from ontime.ml.examples import DELAYED, WEIGHT, HourSource, is_usable, with_inputs
 from ontime.ml.features import SCALED, VECTOR, FeatureSteps
+from ontime.ml.forest import ForestSetting
 from ontime.ml.learners import (
     FOREST,
     LOGISTIC,
-    ForestSetting,
     Learner,
+    Predictor,
     fit_predictor,
     forest_learner,
     logistic_learner,
     predict,
 )
-from ontime.ml.models import DelayModel
-from ontime.ml.splits import TEST, TRAIN, on_side, random_side, training_fold
-from ontime.ml.tuning import search_grid
+from ontime.ml.models import DelayModel, reporting_failed_save
+from ontime.ml.splits import TEST, TRAIN, on_side, split_cells
+from ontime.ml.tuning import grow_for_grid, search_grid
 from ontime.operators.materialize import checkpoint
 from ontime.plans.sampling import TRIAL_SIZE
 from ontime.sources.records import Layout, read_first_records, read_records
@@ -49,15 +46,11 @@ _TRIAL_SUMMARY = (
 
 
 class _TrainingData:
-    """Flight records, read once, with the random split and the feature vectors that all models of a run share.
-
-    Records have no id, so each gets a seeded draw where it is read; a retried task draws the same again.
-    """
+    """Flight records, read once, with the random split and the feature vectors that all models of a run share."""
 
     def __init__(self, records: DataFrame, hour_source: HourSource, strict_holdout: bool):
-        draw, usable = F.col("draw"), F.col("is_usable")
-        rows = with_inputs(records, hour_source).withColumn("draw", F.rand(SEED))
-        all_cells = to_cells(rows, is_usable(hour_source).alias("is_usable"), random_side(draw), training_fold(draw))
+        rows = with_inputs(records, hour_source).withColumn("is_usable", is_usable(hour_source))
+        all_cells, usable = checkpoint(split_cells(rows, "is_usable")), F.col("is_usable")
         self.loaded_rows, self.usable_rows, self.delayed_rows = all_cells.select(
             F.sum(WEIGHT), sum_where(usable, WEIGHT), sum_where(usable, DELAYED)
         ).first()
@@ -70,9 +63,12 @@ class _TrainingData:
 
     def train(self, learner: Learner) -> tuple[DelayModel, Metrics]:
         """Fit a model on the training side and measure it on the test side."""
-        predictor = fit_predictor(learner, self.training)
+        return self.measure(fit_predictor(learner, self.training))
+
+    def measure(self, predictor: Predictor) -> tuple[DelayModel, Metrics]:
+        """Complete a predictor to a model and measure it on the test side."""
         metrics = evaluate(predict(predictor, self.test))
-        _log.info("%s: %s", type(learner).__name__, metrics)
+        _log.info("%s: %s", type(predictor).__name__, metrics)
         return DelayModel(self.features, predictor, self.hour_source), metrics
 
 
@@ -93,20 +89,21 @@ def run_training(
     """
     data = _TrainingData(read_records(spark, source, layout), hour_source, strict_holdout)
 
-    def publish(name: str, learner: Learner, size: tuple[int | None, int | None], **results: object) -> tuple:
-        model, test = data.train(learner)
-        _save(model, f"{models}/{name}", {"test": asdict(test), **results})
+    def publish(name: str, predictor: Predictor, size: tuple[int | None, int | None], **results: object) -> tuple:
+        model, test = data.measure(predictor)
+        with reporting_failed_save(f"{models}/{name}"):
+            model.save(f"{models}/{name}", {"test": asdict(test), **results})
         counts = (data.usable_rows, data.delayed_rows, data.usable_rows - test.rows, test.rows)
         return name, *counts, *size, test.auc, test.accuracy
 
     def publish_baseline() -> tuple:
-        return publish(LOGISTIC, logistic_learner(), (None, None))
+        return publish(LOGISTIC, fit_predictor(logistic_learner(), data.training), (None, None))
 
     def publish_tuned_forest() -> tuple:
-        search = search_grid(data.training)
+        search, forest = map_concurrently(spark, lambda step: step(data.training), [search_grid, grow_for_grid])
         tried = [{**asdict(setting), "mean_auc": search.mean_auc(setting)} for setting in search.folds]
         _log.info("Chose %s from %s", search.best, tried)
-        return publish(FOREST, forest_learner(search.best), astuple(search.best), cross_validation=tried)
+        return publish(FOREST, forest.cut_to(search.best), astuple(search.best), cross_validation=tried)
 
     return table_of(spark, run_concurrently(spark, publish_baseline, publish_tuned_forest), _TRAINING_SUMMARY)
 
@@ -125,12 +122,3 @@ def run_smoke_training(
         for name, (_, test) in zip(learners, map_concurrently(spark, data.train, learners.values()))
     ]
     return table_of(spark, rows, _TRIAL_SUMMARY)
-
-
-def _save(model: DelayModel, location: str, results: dict[str, object]) -> None:
-    try:
-        model.save(location, results)
-    except (OutputInUseError, PySparkException, Py4JJavaError) as error:
-        _log.error("Could not save the model at %s: %s", location, error)
-        raise ModelSaveError(f"Could not save the model at {location}.") from error
-    _log.info("Saved the model at %s", location)

@@ -65,6 +65,6 @@ def quality_by_group(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def evaluate(predictions: DataFrame) -> Metrics:
-    """The metrics of predicted cells."""
-    return Metrics(**metrics_by_group(predictions, []).first().asDict())
+def evaluate(predictions: DataFrame, score: str = "probability", threshold: float = DECISION_THRESHOLD) -> Metrics:
+    """The metrics of predicted cells, if those whose ``score`` is above ``threshold`` are flagged."""
+    return Metrics(**confusion_by_group(roc_steps(score_tally(predictions, score)), [], threshold).first().asDict())

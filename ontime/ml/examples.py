@@ -62,12 +62,8 @@ def examples(flights: DataFrame, hour_source: HourSource = HourSource.SCHEDULE)
 
 
 def to_cells(rows: DataFrame, *parts: Column | str) -> DataFrame:
-    """Boil :func:`examples` down to cells, kept apart by ``parts`` such as a fold, and checkpoint them.
-
-    Cells are sorted so that a seeded learner meets them in the same order on every run.
-    """
-    cells = rows.groupBy(*parts, *INPUTS).agg(*cell_totals())
-    return checkpoint(cells.sortWithinPartitions(cells.columns))
+    """Boil :func:`examples` down to cells, kept apart by ``parts`` such as a fold, and checkpoint them."""
+    return checkpoint(rows.groupBy(*parts, *INPUTS).agg(*cell_totals()))
 
 
 def cell_totals() -> list[Column]:

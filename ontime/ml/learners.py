@@ -1,85 +1,54 @@
-"""The two MLlib learners, set up to learn a flight's chance of delay from cells."""
-
-from dataclasses import dataclass
+"""The two learners, set up to learn a flight's chance of delay from cells."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ontime.functions.draws import SEED
 from ontime.ml.examples import DELAYED, WEIGHT
 from ontime.ml.features import SCALED, VECTOR
+from ontime.ml.forest import Forest, ForestLearner, ForestSetting
 
-Learner = LogisticRegression | RandomForestRegressor
-Predictor = LogisticRegressionModel | RandomForestRegressionModel
+Learner = LogisticRegression | ForestLearner
+Predictor = LogisticRegressionModel | Forest
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 
+DEFAULT_FOREST = ForestSetting(num_trees=20, max_depth=5)
+
 # A flight is predicted to be delayed when its chance of delay is above this.
 DECISION_THRESHOLD = 0.5
 
 _TARGET = "target"
-_COLUMNS = {"featuresCol": VECTOR, "labelCol": _TARGET, "weightCol": WEIGHT}
-
-
-@dataclass(frozen=True, order=True)
-class ForestSetting:
-    """The size of a random forest. Settings sort from the simplest up."""
-
-    num_trees: int
-    max_depth: int
-
-
-DEFAULT_FOREST = ForestSetting(num_trees=20, max_depth=5)
 
 
 def logistic_learner(max_iterations: int = 100) -> LogisticRegression:
     """Unpenalised logistic regression with an intercept. Its optimum is the same for cells as for single flights."""
-    return LogisticRegression(family="binomial", maxIter=max_iterations, tol=1e-7, **_COLUMNS)
-
-
-def forest_learner(
-    setting: ForestSetting = DEFAULT_FOREST, max_bins: int = 32, seed: int = SEED
-) -> RandomForestRegressor:
-    """A random forest whose leaves hold the delayed share of their flights; its trees bootstrap the cells.
+    columns = {"featuresCol": VECTOR, "labelCol": _TARGET, "weightCol": WEIGHT}
+    return LogisticRegression(family="binomial", maxIter=max_iterations, tol=1e-7, **columns)
 
-    For a 0/1 outcome, splitting by variance is splitting by Gini impurity, so these are the trees of a
-    classifier. MLlib's own classifier goes on to merge all sibling leaves with the same majority class.
-    Delays are the minority almost everywhere, so the more history it sees, the less is left of its trees.
 
-    With ``max_bins`` above the number of airports, a tree can single out any one of them.
-    """
-    return RandomForestRegressor(
-        numTrees=setting.num_trees,
-        maxDepth=setting.max_depth,
-        maxBins=max_bins,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-        seed=seed,
-        predictionCol="probability",
-        **_COLUMNS,
-    )
+def forest_learner(setting: ForestSetting = DEFAULT_FOREST, seed: int = SEED) -> ForestLearner:
+    """A random forest on the scaled features, whose leaves hold the delayed share of their flights."""
+    return ForestLearner(SCALED, setting, seed)
 
 
 def fit_predictor(learner: Learner, vectors: DataFrame) -> Predictor:
     """Train on cells that have been through the feature steps."""
+    if isinstance(learner, ForestLearner):
+        return learner.fit(vectors)
     flights, delayed = F.col(WEIGHT), F.col(DELAYED)
-    if isinstance(learner, RandomForestRegressor):
-        return learner.fit(vectors.select(VECTOR, (delayed / flights).alias(_TARGET), WEIGHT))
     outcomes = F.stack(F.lit(2), F.lit(1), delayed, F.lit(0), flights - delayed).alias(_TARGET, WEIGHT)
     return learner.fit(vectors.select(VECTOR, outcomes).where(flights > 0))
 
 
 def predict(predictor: Predictor, vectors: DataFrame) -> DataFrame:
     """Add ``probability``, the chance of delay, and the 0/1 ``prediction`` to rows that have their features."""
-    if isinstance(predictor, RandomForestRegressionModel):
-        chances = predictor.transform(vectors)
-    else:
-        chances = vectors.withColumn("probability", _logistic_chance(predictor))
-    return chances.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
+    is_forest = isinstance(predictor, Forest)
+    chance = predictor.probability(vectors.sparkSession) if is_forest else _logistic_chance(predictor)
+    flagged = (F.col("probability") > DECISION_THRESHOLD).cast("int")
+    return vectors.withColumn("probability", chance).withColumn("prediction", flagged)
 
 
 def _logistic_chance(model: LogisticRegressionModel) -> Column:

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import get_args
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from ontime.errors import NotStoredError
+from ontime.errors import ModelSaveError, NotStoredError, OutputInUseError
 from ontime.ml.examples import HourSource, examples, to_cells, with_inputs
 from ontime.ml.features import FeatureSteps
+from ontime.ml.forest import Forest
 from ontime.ml.learners import Learner, Predictor, fit_predictor, logistic_learner, predict
 from ontime.sources.folders import Folder
 from ontime.sources.replacing import require_only
 
-_PREDICTORS = {kind.__name__: kind for kind in get_args(Predictor)}
+_log = logging.getLogger(__name__)
+
 _FOLDER = "predictor"
 _MANIFEST = "model.json"
+_FOREST_FILE = "forest.json"
 _MLLIB_ENTRIES = ("data", "metadata", "treesMetadata")
 
 
@@ -49,27 +56,46 @@ class DelayModel:
         ``results``, such as test metrics, are recorded in the manifest for whoever picks the model up later.
         """
         folder = Folder(self.features.spark, f"{location}/{_FOLDER}")
-        require_only(folder, _MANIFEST, *_MLLIB_ENTRIES)
-        self.predictor.write().overwrite().save(folder.location)
+        require_only(folder, _MANIFEST, _FOREST_FILE, *_MLLIB_ENTRIES)
+        # The manifest is emptied first and filled last, so a half-saved model names no predictor.
+        folder.write_json(_MANIFEST, {})
+        if isinstance(self.predictor, Forest):
+            folder.write_json(_FOREST_FILE, self.predictor.to_lists())
+        else:
+            self.predictor.write().overwrite().save(folder.location)
         self.features.save(location)
-        # The manifest goes last, into the folder that was replaced first, so a half-saved model has none.
         manifest = {"predictor": type(self.predictor).__name__, "hour_source": self.hour_source.value}
         folder.write_json(_MANIFEST, {**manifest, "results": dict(results or {})})
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> DelayModel:
         """Read a saved model."""
-        manifest = read_manifest(spark, location)
-        predictor = _PREDICTORS[manifest["predictor"]].load(f"{location}/{_FOLDER}")
+        manifest, folder = read_manifest(spark, location), Folder(spark, f"{location}/{_FOLDER}")
+        if manifest["predictor"] == Forest.__name__:
+            predictor = Forest.from_lists(**folder.read_json(_FOREST_FILE))
+        else:
+            predictor = LogisticRegressionModel.load(folder.location)
         return cls(FeatureSteps.load(spark, location), predictor, HourSource(manifest["hour_source"]))
 
 
 def read_manifest(spark: SparkSession, location: str) -> dict:
     """What a saved model says about itself: its kind of ``predictor``, its ``hour_source`` and its ``results``."""
     folder = Folder(spark, f"{location}/{_FOLDER}")
-    if _MANIFEST not in folder.entries():
-        raise NotStoredError(f"There is no completely saved model at {location}.")
-    return folder.read_json(_MANIFEST)
+    manifest = folder.read_json(_MANIFEST) if _MANIFEST in folder.entries() else {}
+    if manifest.get("predictor") not in (Forest.__name__, LogisticRegressionModel.__name__):
+        raise NotStoredError(f"There is no completely saved model of a known kind at {location}.")
+    return manifest
+
+
+@contextmanager
+def reporting_failed_save(location: str) -> Iterator[None]:
+    """Log how a save went, and turn its failure into an error that names the location."""
+    try:
+        yield
+    except (OutputInUseError, PySparkException, Py4JJavaError) as error:
+        _log.error("Could not save the model at %s: %s", location, error)
+        raise ModelSaveError(f"Could not save the model at {location}.") from error
+    _log.info("Saved the model at %s", location)
 
 
 def logistic_baseline(flights: DataFrame) -> DelayModel:

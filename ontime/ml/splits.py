@@ -1,9 +1,14 @@
 """Ways to hold flights out from training."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ontime.functions.delays import is_delayed, minutes_or_zero
 from ontime.functions.draws import SEED, uniform_draw
+from ontime.functions.measures import sums
+from ontime.ml.examples import DELAYED, INPUTS, MINUTES, WEIGHT
 from ontime.plans.cleaning import with_route_codes
 
 TRAIN = "train"
@@ -35,6 +40,32 @@ def training_fold(draw: Column) -> Column:
     return F.when(draw < TRAIN_SHARE, random_fold(draw / TRAIN_SHARE)).alias("fold")
 
 
+def split_cells(rows: DataFrame, *parts: str, seed: int = SEED) -> DataFrame:
+    """Cells by ``parts``, ``side`` and ``fold``, for records that have their model inputs but no id to draw from.
+
+    Records with the same inputs and delay are alike to the models, so only their numbers are dealt out.
+    They get evenly spaced draws from a start that is a seeded hash of what they share. Every record so has
+    the usual chances, and neither the order nor the partitioning of the input matters.
+    """
+    alike = rows.groupBy(*parts, *INPUTS, minutes_or_zero("dep_delay").alias("dep_delay")).count()
+    start = uniform_draw("likeness", "split", seed)
+    bounds = [TRAIN_SHARE * fold / FOLDS for fold in range(FOLDS)] + [TRAIN_SHARE, 1.0]
+    drawn_below = [F.ceil(bound * F.col("count") - start) for bound in bounds[:-1]] + [F.col("count")]
+    portions = (
+        F.struct(F.lit((low + high) / 2).alias("draw"), (upto - before).alias(WEIGHT))
+        for (low, high), (before, upto) in zip(pairwise(bounds), pairwise(drawn_below))
+    )
+    flights, draw = F.col(WEIGHT), F.col("draw")
+    return (
+        alike.withColumn("likeness", F.xxhash64(*INPUTS, "dep_delay"))
+        .select("*", F.inline(F.array(*portions)))
+        .where(flights > 0)
+        .withColumns({DELAYED: flights * is_delayed().cast("int"), MINUTES: flights * F.col("dep_delay")})
+        .groupBy(*parts, random_side(draw), training_fold(draw), *INPUTS)
+        .agg(*sums(WEIGHT, DELAYED, MINUTES))
+    )
+
+
 def side_by_month() -> Column:
     """The column ``side``: the earlier months of the year train and the later ones test."""
     return F.when(F.month("fl_date") <= LAST_HISTORY_MONTH, TRAIN).otherwise(TEST).alias("side")

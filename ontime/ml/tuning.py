@@ -1,11 +1,12 @@
 """Choose the size of the random forest by cross-validation.
 
-MLlib's ``CrossValidator`` reports only each setting's mean and cannot share one fit of the feature
-steps among the settings of a fold, so the grid is run here, several fits at a time.
+A smaller forest is a part of a larger one with the same seed. So each fold grows one forest that is as
+large as any in the grid, and every setting is cut out of it.
 """
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
 from itertools import product
 from statistics import fmean
 
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 from ontime.concurrency import map_concurrently, run_concurrently
 from ontime.ml.evaluation import Metrics, metrics_by_group
 from ontime.ml.examples import DELAYED, WEIGHT, examples, to_cells
-from ontime.ml.features import FEATURES, VECTOR, FeatureSteps
-from ontime.ml.learners import ForestSetting, fit_predictor, forest_learner
+from ontime.ml.features import FEATURES, SCALED, FeatureSteps
+from ontime.ml.forest import Forest, ForestSetting
+from ontime.ml.learners import forest_learner
 from ontime.ml.models import DelayModel
 from ontime.ml.splits import FOLDS, flight_draw, random_fold
-from ontime.ml.trials import Trial, run_trials
 from ontime.operators.materialize import checkpoint
 from ontime.sources.tables import table_of
 
@@ -48,28 +49,38 @@ def search_grid(cells: DataFrame, grid: Sequence[ForestSetting] = FOREST_GRID) -
 
     Unless the cells come with their features, those too are fitted without the fold that is measured.
     """
-    vectors = _vectors_by_held_out_fold(cells)
-    # The deepest forests start first, so that the quick ones fill the gaps at the end.
-    by_effort = sorted(grid, key=lambda setting: (setting.max_depth, setting.num_trees), reverse=True)
-    pairs = list(product(by_effort, range(FOLDS)))
+    pairs = list(product(grid, range(FOLDS)))
 
-    def trial(setting: ForestSetting, fold: int) -> Trial:
-        is_held_out = F.col("fold") == fold
-        return Trial(forest_learner(setting), vectors[fold].where(~is_held_out), vectors[fold].where(is_held_out))
+    def held_out_predictions(fold: int) -> DataFrame:
+        vectors, is_held_out = _vectors_without(fold, cells), F.col("fold") == fold
+        forest = grow_for_grid(vectors.where(~is_held_out), grid)
+        trials = [F.lit(pairs.index((setting, fold))) for setting in grid]
+        chances = [forest.cut_to(setting).probability(cells.sparkSession) for setting in grid]
+        by_trial = F.explode(F.map_from_arrays(F.array(*trials), F.array(*chances))).alias("trial", "probability")
+        return vectors.where(is_held_out).select(by_trial, WEIGHT, DELAYED)
 
-    predictions = run_trials({number: trial(*pair) for number, pair in enumerate(pairs)}, "trial")
+    predictions = reduce(DataFrame.union, map_concurrently(cells.sparkSession, held_out_predictions, range(FOLDS)))
     measured = metrics_by_group(predictions, ["trial"]).collect()
     metrics = {pairs[number]: Metrics(*figures) for number, *figures in measured}
     return GridSearch({setting: [metrics.get((setting, fold), Metrics()) for fold in range(FOLDS)] for setting in grid})
 
 
+def grow_for_grid(vectors: DataFrame, grid: Sequence[ForestSetting] = FOREST_GRID) -> Forest:
+    """The forest from which any setting of the grid can be cut, so a refit need not wait for the winner."""
+    largest = ForestSetting(*map(max, zip(*map(astuple, grid))))
+    return forest_learner(largest).fit(vectors)
+
+
 def tuned_forest(flights: DataFrame, grid: Sequence[ForestSetting] = FOREST_GRID) -> DelayModel:
     """The forest whose setting wins the grid search, refitted on all usable flights."""
     cells = _folded_cells(flights)
-    search, features = run_concurrently(
-        flights.sparkSession, lambda: search_grid(cells, grid), lambda: FeatureSteps.fit(cells)
-    )
-    return DelayModel(features, fit_predictor(forest_learner(search.best), features.transform(cells)))
+
+    def refit() -> tuple[FeatureSteps, Forest]:
+        features = FeatureSteps.fit(cells)
+        return features, grow_for_grid(features.transform(cells), grid)
+
+    search, (features, forest) = run_concurrently(flights.sparkSession, lambda: search_grid(cells, grid), refit)
+    return DelayModel(features, forest.cut_to(search.best))
 
 
 def forest_grid_search(flights: DataFrame, grid: Sequence[ForestSetting] = FOREST_GRID) -> DataFrame:
@@ -92,8 +103,8 @@ def forest_grid_search(flights: DataFrame, grid: Sequence[ForestSetting] = FORES
 def feature_importance(model: DelayModel) -> DataFrame:
     """Each feature's share of the impurity that a forest's splits remove, most important first."""
     forest = model.predictor
-    shares = sorted(zip(FEATURES, forest.featureImportances.toArray().tolist()), key=lambda pair: -pair[1])
-    size = (forest.getNumTrees, forest.getMaxDepth())
+    shares = sorted(zip(FEATURES, forest.importances()), key=lambda pair: -pair[1])
+    size = astuple(forest.setting)
     rows = [(position, feature, share, *size) for position, (feature, share) in enumerate(shares, start=1)]
     schema = "position int, feature string, importance double, num_trees int, max_depth int"
     return table_of(model.features.spark, rows, schema)
@@ -103,11 +114,8 @@ def _folded_cells(flights: DataFrame) -> DataFrame:
     return to_cells(examples(flights), random_fold(flight_draw()))
 
 
-def _vectors_by_held_out_fold(cells: DataFrame) -> list[DataFrame]:
-    def vectors_without(fold: int) -> DataFrame:
-        steps = FeatureSteps.fit(cells.where(F.col("fold") != fold))
-        return checkpoint(steps.transform(cells).select("fold", VECTOR, WEIGHT, DELAYED))
-
-    if VECTOR in cells.columns:
-        return [cells] * FOLDS
-    return map_concurrently(cells.sparkSession, vectors_without, range(FOLDS))
+def _vectors_without(fold: int, cells: DataFrame) -> DataFrame:
+    if set(SCALED) <= set(cells.columns):
+        return cells
+    steps = FeatureSteps.fit(cells.where(F.col("fold") != fold))
+    return checkpoint(steps.transform(cells).select("fold", *SCALED, WEIGHT, DELAYED))

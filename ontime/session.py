@@ -1,6 +1,8 @@
 """A Spark session with the settings that the jobs are meant to run under."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +21,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None, log_leve
     spark = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
     return spark
+
+
+def let_local_workers_import_package(spark: SparkSession) -> None:
+    """Local Python workers do not inherit ``sys.path``. On a cluster, the package is installed or submitted."""
+    context, root = spark.sparkContext, str(Path(__file__).resolve().parent.parent)
+    known = [folder for folder in context.environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if context.master.startswith("local") and root not in known:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*known, root])

@@ -10,6 +10,13 @@ from tests.awkward_data import write_awkward_tables
 from tests.support import settings
 
 
+def given_tables(size: str) -> str:
+    """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {size}/.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone with daylight saving, on which no result may depend."""
@@ -31,7 +38,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables with about 30,000 flights."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Tables with about 300,000 flights, enough for the models' quality floors to apply."""
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

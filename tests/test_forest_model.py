@@ -5,17 +5,20 @@ from random import Random
 import numpy as np
 import pytest
 
+from ontime.functions.hashing import mix
 from ontime.jobs.queries import schedule_forest_scoring
 from ontime.ml import queries
 from ontime.ml.evaluation import Metrics
 from ontime.ml.examples import INPUTS, examples, to_cells
 from ontime.ml.features import FEATURES
-from ontime.ml.learners import ForestSetting, forest_learner
+from ontime.ml.forest import ForestSetting, poisson_draws
+from ontime.ml.learners import forest_learner
 from ontime.ml.models import DelayModel
 from ontime.ml.studies import holdout_predictions
 from ontime.ml.tuning import GridSearch, feature_importance, tuned_forest
+from ontime.sources.tables import read_flights
 from tests.brute_force import auc, read_rows, usable_rows
-from tests.support import NAN, flights_of, rows_of
+from tests.support import NAN, flights_of, rows_of, settings
 
 
 def test_forest_ranks_unseen_flights_at_least_as_well_as_the_hour(spark, sample_dir):
@@ -111,3 +114,32 @@ def test_forest_learns_a_planted_rule_among_odd_rows(spark):
     test = result[result.side == "test"]
     assert sorted(result.flight_id) == list(range(len(sound) + 1))
     assert auc(test.probability, test.is_delayed) > 0.99 and (test.prediction == test.is_delayed).mean() > 0.95
+
+
+def test_no_size_setting_changes_a_probability(spark, awkward_dir, request):
+    usual = rows_of(queries.forest_predictions(spark, awkward_dir))
+    request.getfixturevalue("tight_limits")
+    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+        assert rows_of(queries.forest_predictions(spark, awkward_dir)) == usual
+
+
+def test_trees_draw_flights_and_never_lose_a_large_cell(spark):
+    cells = [{"crs_dep_time": 600 * cell, "dep_delay": 60.0 * (cell % 2)} for cell in range(4)]
+    flights = flights_of(spark, *cells * 1000)
+    model = DelayModel.fit(forest_learner(), to_cells(examples(flights)))
+    assert np.mean(rows_of(model.score(flights).select("probability"))) == pytest.approx(0.5, abs=0.01)
+    assert 0.003 < model.predictor.share[:, 1].std() < 0.02
+
+
+def test_draws_follow_the_poisson_distribution():
+    means = np.array([0, 1, 7, 1000, 10**9])
+    draws = poisson_draws(means, mix(np.arange(200_000, dtype=np.uint64)).reshape(-1, len(means)))
+    assert draws.mean(axis=0) == pytest.approx(means, rel=0.02)
+    assert draws.var(axis=0) == pytest.approx(means, rel=0.04)
+    assert (draws[:, 1] == 0).mean() == pytest.approx(np.exp(-1), abs=0.01)
+
+
+def test_a_smaller_forest_is_a_cut_of_a_larger_one(spark, awkward_dir):
+    cells, small = to_cells(examples(read_flights(spark, awkward_dir))), ForestSetting(3, 2)
+    grown, larger = (DelayModel.fit(forest_learner(size), cells).predictor for size in (small, ForestSetting(5, 4)))
+    assert larger.cut_to(small).to_lists() == grown.to_lists()
