@@ -52,8 +52,8 @@ def is_cancelled() -> Column:
 
 
 def is_diverted() -> Column:
-    """Whether the flight left but has no arrival at its destination."""
-    return ~is_cancelled() & is_known("dep_delay") & ~is_known("arr_delay")
+    """Whether the flight left but has no arrival at its destination. NaN is an arrival with unreadable minutes."""
+    return ~is_cancelled() & F.isnull("arr_delay")
 
 
 def largest_cause_minutes() -> Column:

@@ -51,17 +51,16 @@ def schedule_input_drift(flights: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
-def decision_threshold_tradeoff(flights: DataFrame, steps: int = 100) -> DataFrame:
+def decision_threshold_tradeoff(flights: DataFrame) -> DataFrame:
     """What the logistic model catches, and at what price in false alarms, for each choice of threshold.
 
     Delays are rare enough that hardly any flight's chance reaches one half. This shows, on the held-out
     months, where to draw the line instead. A flight is flagged if its chance is at least the ``threshold``;
-    thresholds are the multiples of ``1 / steps`` that flag more flights than the next higher one.
+    every chance that the model gives to some flight is a threshold.
     """
     predictions = Trial(logistic_learner(), *split_by_month(flights)).run()
-    rounded_down = predictions.withColumn("probability", F.floor(F.col("probability") * steps) / steps)
     precision, recall = F.col("true_positives") / (F.col("true_positives") + F.col("false_positives")), F.col("tpr")
-    return roc_curve(roc_steps(score_tally(rounded_down))).select(
+    return roc_curve(roc_steps(score_tally(predictions))).select(
         "threshold",
         "true_positives",
         "false_positives",

@@ -7,28 +7,30 @@ from ontime.functions.clock import date_literal
 from ontime.functions.delays import is_cancelled, known_minutes
 from ontime.functions.messages import ARRIVED, DEPARTED, latest_delay
 from ontime.functions.schedule import flight_day
+from ontime.operators.joins import join_lookup
+from ontime.operators.materialize import materialize
 from ontime.operators.selection import without_copies
 
-# A flight's messages are dated at most this many days before or after its scheduled day.
-_MARGIN_DAYS = 2
-
 
 def feed_reconciliation(flights: DataFrame, events: DataFrame, tolerance_minutes: float = 1.0) -> DataFrame:
     """How complete and right the feed was on each day that it covers, and so how far its live figures hold.
 
     Of the day's reported ``flights``, the ``silent_flights`` had no message at all. A departure or arrival
     is missing if a flown flight's report has its delay and no message does, and ``differing_delays`` counts
-    departures on which the two disagree. ``unknown_flights`` have messages but no report from the feed's
-    period; they count on the day of their first message.
+    departures on which the two disagree. ``unknown_flights`` have messages but no report at all; they count
+    on the day of their first message. A day of total silence between the first and the last message has its
+    row. Outside that span, only flights with messages are counted.
     """
-    heard = events.groupBy("flight_id").agg(
+    by_flight = events.groupBy("flight_id").agg(
         F.min(F.to_date("event_time")).alias("first_heard"),
         latest_delay(DEPARTED).alias("live_dep_delay"),
         latest_delay(ARRIVED).alias("live_arr_delay"),
     )
     first_day, last_day = events.select(F.to_date(F.min("event_time")), F.to_date(F.max("event_time"))).first()
-    period = F.date_sub(date_literal(first_day), _MARGIN_DAYS), F.date_add(date_literal(last_day), _MARGIN_DAYS)
-    reported = flights.where(flight_day().between(*period)).select(
+    heard = materialize(by_flight)
+    is_covered = flight_day().between(date_literal(first_day), date_literal(last_day)) | F.isnotnull("first_heard")
+    covered = join_lookup(flights, heard.select("flight_id", "first_heard"), ["flight_id"]).where(is_covered)
+    reported = covered.select(
         "flight_id",
         flight_day().alias("reported_day"),
         *(F.when(~is_cancelled(), known_minutes(delay)).alias(delay) for delay in ("dep_delay", "arr_delay")),
@@ -36,7 +38,7 @@ def feed_reconciliation(flights: DataFrame, events: DataFrame, tolerance_minutes
     delays_differ = F.abs(F.col("dep_delay") - F.col("live_dep_delay")) > tolerance_minutes
     return (
         without_copies(reported, "flight_id")
-        .join(heard, "flight_id", "full")
+        .join(heard.frame, "flight_id", "full")
         .groupBy(F.coalesce("reported_day", "first_heard").alias("fl_day"))
         .agg(
             F.count("reported_day").alias("flights"),
@@ -46,5 +48,4 @@ def feed_reconciliation(flights: DataFrame, events: DataFrame, tolerance_minutes
             F.count_if(delays_differ).alias("differing_delays"),
             F.count_if(F.isnull("reported_day")).alias("unknown_flights"),
         )
-        .where((F.col("silent_flights") < F.col("flights")) | (F.col("unknown_flights") > 0))
     )

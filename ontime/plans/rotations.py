@@ -39,11 +39,11 @@ def inbound_delay_carryover(flights: DataFrame) -> DataFrame:
     )
 
 
-def turnaround_buffer_effect(flights: DataFrame, step_minutes: int = 15, max_minutes: int = 180) -> DataFrame:
+def turnaround_buffer_effect(flights: DataFrame, step_minutes: int = 15) -> DataFrame:
     """How much planned ground time it takes to keep an inbound delay from reaching the next departure.
 
     The buffer between two connecting legs is the time between their scheduled departures less the first
-    one's air time. It is rounded down to steps, and the first and last step take in what lies beyond them.
+    one's air time. It is rounded down to steps, and is negative where the timetable cannot be flown.
     Each step shows the outbound delay rate after delayed and after punctual arrivals.
     """
     leaves_at = F.when(is_clock_time(), scheduled_minute())
@@ -51,12 +51,12 @@ def turnaround_buffer_effect(flights: DataFrame, step_minutes: int = 15, max_min
     minutes = (minutes_or_zero(name).alias(name) for name in ("dep_delay", "arr_delay"))
     legs = _legs(flights, "origin", "dest", leaves_at.alias("leaves_at"), lands_at.alias("lands_at"), *minutes)
     buffer = F.col("leaves_at") - F.col("inbound.lands_at")
-    step = F.floor(F.least(F.greatest(buffer, F.lit(0)), F.lit(max_minutes)) / step_minutes) * step_minutes
+    step = F.floor(buffer / step_minutes) * step_minutes
     came_late = is_delayed("inbound.arr_delay")
     return (
         legs.with_preceding(inbound=max_of(_leg("dest", "arr_delay", "lands_at")))
         .frame.where(_connects() & buffer.isNotNull())
-        .groupBy(step.cast("int").alias("buffer_minutes"))
+        .groupBy(step.alias("buffer_minutes"))
         .agg(
             F.count("*").alias("turnarounds"),
             F.count_if(came_late).alias("delayed_inbounds"),
@@ -107,6 +107,17 @@ def delay_chains(flights: DataFrame) -> DataFrame:
     )
 
 
+def implied_airports(flights: DataFrame) -> DataFrame:
+    """For legs with a null airport, the ``implied_origin`` or ``implied_dest`` at the neighbouring leg's end."""
+    legs = _legs(flights, "origin", "dest").with_preceding(inbound=max_of(_leg("dest"))).frame
+    lacks_origin = F.isnull("origin")
+    return (
+        legs.where(F.isnotnull("inbound") & (lacks_origin != F.isnull("inbound.dest")))
+        .groupBy(F.when(lacks_origin, F.col("flight_id")).otherwise(F.col("inbound.flight_id")).alias("flight_id"))
+        .agg(F.max("inbound.dest").alias("implied_origin"), F.max("origin").alias("implied_dest"))
+    )
+
+
 def _legs(flights: DataFrame, *details: Column | str) -> Ordered:
     flown = having_values(flights, "tail_num", "crs_dep_time").where(~is_cancelled())
     legs = flown.select("tail_num", flight_day().alias("fl_day"), *_LEG_ORDER, *details)

@@ -1,8 +1,11 @@
-WITH imputed AS (
-    -- include: ontime.plans imputed_flights
-), outcomes AS (
-    SELECT *, cancellation_code IS NULL AND known_dep_delay IS NOT NULL AND known_arr_delay IS NULL AS is_diverted
-    FROM imputed
+WITH outcomes AS (
+    SELECT
+        op_unique_carrier,
+        date_trunc('month', fl_date)::DATE AS month_start,
+        cancellation_code,
+        coalesce(dep_delay > 15 AND NOT isnan(dep_delay), false) AS is_delayed,
+        cancellation_code IS NULL AND arr_delay IS NULL AS is_diverted
+    FROM flights
 )
 SELECT
     op_unique_carrier,

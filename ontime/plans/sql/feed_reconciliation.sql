@@ -10,8 +10,9 @@ WITH imputed AS (
     SELECT DISTINCT
         flight_id, fl_day AS reported_day, cancellation_code IS NULL AS flew, known_dep_delay, known_arr_delay
     FROM imputed
-    WHERE fl_day >= (SELECT min(event_time)::DATE - 2 FROM flight_events)
-        AND fl_day <= (SELECT max(event_time)::DATE + 2 FROM flight_events)
+    WHERE flight_id IN (SELECT flight_id FROM flight_events)
+        OR fl_day BETWEEN (SELECT min(event_time)::DATE FROM flight_events)
+        AND (SELECT max(event_time)::DATE FROM flight_events)
 )
 SELECT
     coalesce(reported_day, first_heard) AS fl_day,
@@ -24,4 +25,3 @@ SELECT
 FROM reported
 FULL JOIN heard USING (flight_id)
 GROUP BY fl_day
-HAVING count(first_heard) > 0

@@ -15,7 +15,7 @@ WITH legs AS (
     WHERE inbound.leg_number = outbound.leg_number - 1 AND inbound.dest = outbound.origin AND inbound.air_time > 0
 )
 SELECT
-    (least(greatest(buffer, 0), 180) // 15 * 15)::INT AS buffer_minutes,
+    (floor(buffer / 15) * 15)::BIGINT AS buffer_minutes,
     count(*) AS turnarounds,
     count(*) FILTER (came_late) AS delayed_inbounds,
     100 * avg(is_delayed::INT) FILTER (came_late) AS rate_after_delayed,

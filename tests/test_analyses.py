@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from ontime.plans.airports import airport_disruption_days, departure_congestion, origin_history_avg_delay
 from ontime.plans.ranking import carrier_rank_stability
 from ontime.plans.reconciliation import feed_reconciliation
-from ontime.plans.reliability import chronically_delayed_flights
+from ontime.plans.reliability import cancellation_breakdown, chronically_delayed_flights
 from ontime.plans.reports import hourly_delays, top_carriers
 from ontime.plans.revisions import correction_impact
 from ontime.plans.rotations import delay_chains, turnaround_buffer_effect
@@ -64,7 +64,19 @@ def test_a_long_turnaround_absorbs_what_a_short_one_passes_on(spark):
         {"crs_dep_time": 744, "dep_delay": 40.0, "arr_delay": 35.0, **RETURN_LEG},
         {"crs_dep_time": 2000, "dep_delay": -2.0},
     )
-    assert rows_of(turnaround_buffer_effect(flights)) == [(30, 1, 1, 100, None, 10), (180, 1, 1, 0, None, 35)]
+    assert rows_of(turnaround_buffer_effect(flights)) == [(30, 1, 1, 100, None, 10), (675, 1, 1, 0, None, 35)]
+
+
+def test_an_impossible_turnaround_is_not_mistaken_for_a_tight_one(spark):
+    flights = flights_of(spark, {"crs_dep_time": 600}, {"crs_dep_time": 659, **RETURN_LEG}, {"crs_dep_time": 759})
+    assert rows_of(turnaround_buffer_effect(flights), "buffer_minutes", "turnarounds") == [(-15, 1), (0, 1)]
+
+
+def test_only_a_flown_flight_without_an_arrival_is_diverted(spark):
+    diverted, cancelled = {"arr_delay": None}, {"dep_delay": None, "arr_delay": None, "cancellation_code": "B"}
+    arrived = [{"arr_delay": NAN}, {"dep_delay": 16.0}]
+    flights = flights_of(spark, diverted, diverted | {"dep_delay": NAN}, cancelled, *arrived)
+    assert rows_of(cancellation_breakdown(flights)) == [("C1", date(2024, 5, 1), 5, 1, 0, 1, 0, 0, 2, 20, 80)]
 
 
 def test_a_sound_or_thin_month_ends_a_chronic_run(spark):
@@ -102,6 +114,18 @@ def test_the_feed_is_reconciled_on_the_days_that_it_covers(spark):
     assert rows_of(feed_reconciliation(flights, events)) == [(NOON.date(), 3, 1, 1, 2, 1, 1)]
 
 
+def test_an_outage_has_its_day_and_an_older_flight_is_not_unknown(spark):
+    days = [on_day(2, 12), on_day(4, 12), on_day(20, 11), *[on_day(3, 12)] * 3]
+    events = events_of(spark, *(message(id_, "DEPARTED", 2880 * (id_ == 2), flight_id=id_) for id_ in (1, 2, 3)))
+    result = feed_reconciliation(flights_of(spark, *days), events)
+    assert rows_of(result, "fl_day", "flights", "silent_flights", "unknown_flights") == [
+        (date(2024, 11, 20), 1, 0, 0),
+        (date(2024, 12, 2), 1, 0, 0),
+        (date(2024, 12, 3), 3, 3, 0),
+        (date(2024, 12, 4), 1, 0, 0),
+    ]
+
+
 def test_a_rank_is_only_as_firm_as_the_gaps_between_the_intervals(spark):
     delays = {"SLOW": [100, 102], "TIE1": [50, 50], "TIE2": [50, 50], None: [5, 7, NAN, -3]}
     late = [{"op_unique_carrier": code, "dep_delay": float(delay)} for code in delays for delay in delays[code]]

@@ -23,9 +23,10 @@ def test_every_threshold_flags_the_flights_that_reach_it(spark, data_dir):
     test = held_out_flights(data_dir)
     result = queries.decision_threshold_tradeoff(spark, data_dir).orderBy("threshold").collect()
     assert (result[0].true_positives + result[0].false_positives, result[0].recall) == (len(test), 1)
+    assert len(result) == test.chance.nunique()
+    on_time, delayed = (test.chance[test.is_delayed == label].to_numpy() for label in (0, 1))
     for row in result:
-        for count, label in ((row.true_positives, 1), (row.false_positives, 0)):
-            chances = test.chance[test.is_delayed == label]
+        for count, chances in ((row.true_positives, delayed), (row.false_positives, on_time)):
             assert (chances >= row.threshold + CLOSE).sum() <= count <= (chances >= row.threshold - CLOSE).sum()
         flagged = row.true_positives + row.false_positives
         assert row.precision == pytest.approx(row.true_positives / flagged)
