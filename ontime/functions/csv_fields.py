@@ -5,6 +5,8 @@ so lines are split with string functions. Its casts accept more than a delivery
 ``NaN``, ``2023-1-5``), so a field must have the right shape before it is cast.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, TimestampNTZType
@@ -26,6 +28,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
+def split_text(line: str) -> list[str]:
+    """:func:`split_fields` for a single line, such as a header."""
+    return [quoted or plain for quoted, plain in re.findall(r'(?:"([^"]*)"|([^,]*)),', f"{line},")]
+
+
 def is_filled(text: Column) -> Column:
     """Whether a field holds more than spaces; null for a missing field."""
     return F.trim(text) != ""

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from ontime.functions.schedule import month_start
 from ontime.schema import FLIGHT_RECORD
-from ontime.sources.flight_csv import ACCEPTED, is_record, validate_lines
+from ontime.sources.flight_csv import ACCEPTED, record_lines, validate_lines
 from ontime.sources.tables import publish_table
 
 RECORDS_TABLE = "flight_records"
 DIVISIONS = ("status", "month_start")
 
 _QUARANTINED = "quarantined"
-_PROVENANCE = ("line_id", "file_name")
+_POSITIONS = ("line_id", "line_number")
 
 
 def run_csv_load(lines: DataFrame, output: str) -> None:
@@ -25,12 +25,12 @@ def run_csv_load(lines: DataFrame, output: str) -> None:
 
 
 def sort_out_records(lines: DataFrame) -> DataFrame:
-    """The table's rows for a batch or a stream of lines; ``line_id`` is null for lines that have none."""
-    if "line_id" not in lines.columns:
-        lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
+    """The table's rows for some lines; ``line_id`` and ``line_number`` are null for lines that have none."""
+    lines = lines.withColumns({name: F.lit(None).cast("bigint") for name in _POSITIONS if name not in lines.columns})
     is_accepted = F.col("verdict") == ACCEPTED
-    return validate_lines(lines.where(is_record())).select(
-        *_PROVENANCE,
+    return validate_lines(record_lines(lines)).select(
+        *_POSITIONS,
+        "file_name",
         *FLIGHT_RECORD.names,
         F.when(~is_accepted, F.col("line_text")).alias("line_text"),
         F.when(~is_accepted, F.col("verdict")).alias("reason"),
@@ -39,19 +39,19 @@ def sort_out_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(spark: SparkSession, output: str) -> DataFrame:
+def accepted_records(spark: SparkSession, output: str, position: str = "line_id") -> DataFrame:
     """The typed flights that have been loaded below ``output``, with the line and file they came from."""
-    return _records(spark, output, ACCEPTED).select(*_PROVENANCE, *FLIGHT_RECORD.names)
+    return _records(spark, output, ACCEPTED).select(position, "file_name", *FLIGHT_RECORD.names)
 
 
-def quarantined_records(spark: SparkSession, output: str) -> DataFrame:
+def quarantined_records(spark: SparkSession, output: str, position: str = "line_id") -> DataFrame:
     """The records that were set aside below ``output``, with their raw text and the reason."""
-    return _records(spark, output, _QUARANTINED).select(*_PROVENANCE, "line_text", "reason")
+    return _records(spark, output, _QUARANTINED).select(position, "file_name", "line_text", "reason")
 
 
 def _records(spark: SparkSession, output: str, status: str) -> DataFrame:
     schema = (
-        f"line_id bigint, file_name string, {FLIGHT_RECORD.toDDL()}, "
+        f"line_id bigint, line_number bigint, file_name string, {FLIGHT_RECORD.toDDL()}, "
         "line_text string, reason string, status string, month_start date"
     )
     return spark.read.schema(schema).parquet(f"{output}/{RECORDS_TABLE}").where(F.col("status") == status)

@@ -51,7 +51,7 @@ def csv_schema_inference(lines: DataFrame) -> DataFrame:
     It shows where files disagree and where junk has turned a numeric column into text.
     """
     names = FLIGHT_RECORD.names
-    records = flight_csv.split_lines(lines.where(flight_csv.is_record()))
+    records = flight_csv.split_lines(flight_csv.record_lines(lines))
     values = F.posexplode(F.array(*map(flight_csv.field_text, names))).alias("place", "value")
     return (
         records.select("file_name", values)

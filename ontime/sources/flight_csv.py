@@ -3,7 +3,8 @@
 Deliveries hold headers in mid-file, blank and stray lines and junk values. They are therefore read as
 text and every line is judged on its own, which also lets many tasks share one large file.
 
-Functions that take ``lines`` expect a ``line_text`` column and pass all columns through.
+Functions that take ``lines`` expect a ``line_text`` column and pass all columns through. Fields stand in
+the order of the flight schema, unless :func:`ontime.sources.headers.with_layouts` has said otherwise.
 """
 
 from functools import reduce
@@ -15,6 +16,7 @@ from pyspark.sql.types import NumericType
 
 from ontime.functions.csv_fields import is_filled, read_field, split_fields
 from ontime.schema import FLIGHT_RECORD
+from ontime.sources.positions import PIECES_OF, numbered, source_of_row
 
 # What can become of a line, in the order in which the checks are made.
 BLANK = "blank"
@@ -24,24 +26,25 @@ BAD_DATE = "bad_date"
 BAD_NUMBER = "bad_number"
 ACCEPTED = "accepted"
 
+LAYOUT = "layout"
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_PIECES_OF = "file_name="
 _SPLIT_COLUMNS = ("field_count", *(f"{name}_text" for name in FLIGHT_RECORD.names))
 
 
 def read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line in a file, or in all files below a folder."""
-    return _named_lines(spark.read.options(**_TEXT_OPTIONS).text(location))
+    """Every line of a file, or of all files below a folder: its ``source`` URI, ``file_name`` and ``line_text``."""
+    return spark.read.options(**_TEXT_OPTIONS).text(location).select(_line_columns())
 
 
-def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Like :func:`read_lines`, with a unique ``line_id`` that rises, with gaps, in the order of reading."""
-    return read_lines(spark, location).select(F.monotonically_increasing_id().alias("line_id"), "*")
+def read_numbered_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """Like :func:`read_lines`, with a ``line_id`` in order of file name and the ``line_number`` within the file."""
+    return numbered(spark.read.options(**_TEXT_OPTIONS).text(location), *_line_columns())
 
 
 def stream_lines(spark: SparkSession, location: str, **options: str) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that land in a folder."""
-    return _named_lines(spark.readStream.options(**_TEXT_OPTIONS, **options).text(location))
+    return spark.readStream.options(**_TEXT_OPTIONS, **options).text(location).select(_line_columns())
 
 
 def write_lines(lines: DataFrame, location: str, *subfolders: str) -> None:
@@ -49,15 +52,16 @@ def write_lines(lines: DataFrame, location: str, *subfolders: str) -> None:
 
     A file is written as a folder ``file_name=<name>`` of pieces, one from each task that holds some
     of its lines, so that no task has to write a large file alone. The readers name lines after it.
+    The pieces follow the order of the partitions of ``lines``.
     """
     folders = [*subfolders, "file_name"]
     in_line_order = lines.sortWithinPartitions(*folders, "line_id").select(*folders, "line_text")
     in_line_order.write.partitionBy(*folders).text(location)
 
 
-def is_record() -> Column:
-    """Whether a line is neither blank nor a header."""
-    return ~_is_blank() & ~_is_header()
+def record_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor a header."""
+    return lines.where(~_is_blank() & ~_is_header(lines))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -67,7 +71,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     the split in every filter, and inline it into more code than the JVM is willing to compile.
     """
     split = lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-    texts = (F.get("fields", place) for place in range(len(FLIGHT_RECORD)))
+    places = range(len(FLIGHT_RECORD))
+    texts = (F.get("fields", F.col(LAYOUT).places[place] if LAYOUT in lines.columns else place) for place in places)
     return split.select(*lines.columns, F.stack(F.lit(1), F.size("fields"), *texts).alias(*_SPLIT_COLUMNS))
 
 
@@ -78,17 +83,18 @@ def field_text(name: str) -> Column:
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Every record under the flight schema: missing or unreadable fields are null, extra ones ignored."""
-    return _with_values(split_lines(lines.where(is_record()))).drop(*_SPLIT_COLUMNS)
+    return _with_values(split_lines(record_lines(lines))).drop(*_SPLIT_COLUMNS)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed fields and its ``verdict``, which is ``accepted`` or the first reason why not."""
     numbers = [column.name for column in FLIGHT_RECORD if isinstance(column.dataType, NumericType)]
     has_bad_number = reduce(or_, (F.isnull(name) & is_filled(field_text(name)) for name in numbers))
+    field_count = F.col(LAYOUT).field_count if LAYOUT in lines.columns else len(FLIGHT_RECORD)
     verdict = (
         F.when(_is_blank(), BLANK)
-        .when(_is_header(), HEADER)
-        .when(F.col("field_count") != len(FLIGHT_RECORD), WRONG_FIELD_COUNT)
+        .when(_is_header(lines), HEADER)
+        .when(F.col("field_count") != field_count, WRONG_FIELD_COUNT)
         .when(F.isnull("fl_date"), BAD_DATE)
         .when(has_bad_number, BAD_NUMBER)
         .otherwise(ACCEPTED)
@@ -105,18 +111,20 @@ def _is_blank() -> Column:
     return ~is_filled(F.col("line_text"))
 
 
-def _is_header() -> Column:
-    return F.col("line_text").rlike(r'(?i)\A("?)fl_date\1(?:,|\z)')
+def _is_header(lines: DataFrame) -> Column:
+    starts_as_standard = F.col("line_text").rlike(r'(?i)\A("?)fl_date\1(?:,|\z)')
+    if LAYOUT not in lines.columns:
+        return starts_as_standard
+    line, header = (F.lower(F.replace(text, F.lit('"'))) for text in ("line_text", f"{LAYOUT}.header"))
+    return starts_as_standard | F.equal_null(line, header)
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+def _line_columns() -> list[Column]:
+    name, line = _unescape(F.substring_index(source_of_row(), "/", -1)), F.col("value")
     # A folder of pieces is escaped twice: as a partition value and as part of a URI.
-    pieces_of = _unescape(_unescape(F.substr(folder, F.lit(len(_PIECES_OF) + 1))))
-    file_name = F.when(folder.startswith(_PIECES_OF), pieces_of).otherwise(_unescape(F.col("_metadata.file_name")))
-    line = F.col("value")
+    file_name = F.when(name.startswith(PIECES_OF), _unescape(F.substr(name, F.lit(len(PIECES_OF) + 1)))).otherwise(name)
     line_text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(file_name.alias("file_name"), line_text.alias("line_text"))
+    return [source_of_row().alias("source"), file_name.alias("file_name"), line_text.alias("line_text")]
 
 
 def _unescape(name: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 from urllib.parse import unquote, urlsplit
 
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_LONGEST_FIRST_LINE = 64 * 1024
+
 
 class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
@@ -72,6 +75,18 @@ class Folder:
         finally:
             stream.close()
 
+    def first_line(self) -> str:
+        """The first line of the file at this location, which may be compressed; of binary data, its start."""
+        stream = self._files.open(self._path)
+        try:
+            codecs = self.spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._files.getConf())
+            if (codec := codecs.getCodec(self._path)) is not None:
+                stream = codec.createInputStream(stream)
+            start = bytes(stream.readNBytes(_LONGEST_FIRST_LINE))
+        finally:
+            stream.close()
+        return start.partition(b"\n")[0].removesuffix(b"\r").decode("utf-8-sig", "replace")
+
     def create(self) -> None:
         """Make the folder if it is not there yet."""
         self._files.mkdirs(self._path)
@@ -80,3 +95,8 @@ class Folder:
         """Give the folder a new, unused location on the same file system."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.location} to {target.location}.")
+
+
+def literal_path(uri: str) -> str:
+    """A listed file as a path that a reader will not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

@@ -1,8 +1,6 @@
 """Flight records for the report and training jobs, in whichever form they are stored."""
 
-import re
 from enum import Enum
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +9,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ontime.operators.conform import conform
 from ontime.operators.selection import lowest_keys
 from ontime.schema import FLIGHT_CSV_LINES, FLIGHT_RECORD
-from ontime.sources.flight_csv import is_record, parse_records, read_lines
+from ontime.sources.flight_csv import parse_records, read_lines, read_numbered_lines, record_lines
+from ontime.sources.folders import literal_path
+from ontime.sources.headers import read_headers, with_layouts
+from ontime.sources.positions import numbered
 
 _PARQUET_MAGIC = "PAR1"
 _MORE_FILES_PER_TRY = 4
-_SKETCH_ACCURACY = 10_000
 
 
 class Layout(Enum):
@@ -30,6 +30,9 @@ class Layout(Enum):
     INFERRED = "inferred"
     """Like ``HEADER``, but the other columns get inferred types, which costs one more pass."""
 
+    MIXED = "mixed"
+    """CSV files that each have a header of their own, or none and then the standard order."""
+
     LINES = "lines"
     """A Parquet archive of the numbered lines of ``STANDARD`` files."""
 
@@ -38,74 +41,82 @@ class Layout(Enum):
 
 
 def detect_layout(spark: SparkSession, location: str) -> Layout:
-    """Tell the layout from the start of one file. Types are never inferred unless that is asked for."""
-    first = read_lines(spark, location).first()
-    line = first.line_text if first else ""
-    if line.startswith(_PARQUET_MAGIC):
+    """Tell the layout from the first line of every CSV file. Types are never inferred unless that is asked for."""
+    files = read_lines(spark, location).inputFiles()
+    if any(header.first_line.startswith(_PARQUET_MAGIC) for header in read_headers(spark, files[:1])):
         return Layout.LINES if spark.read.parquet(location).columns == FLIGHT_CSV_LINES.names else Layout.TYPED
-    names = [name.strip('" ').lower() for name in line.split(",")]
-    is_rearranged = "dep_delay" in names and names != FLIGHT_RECORD.names
-    return Layout.HEADER if is_rearranged else Layout.STANDARD
+    forms = {tuple(header.columns) for header in read_headers(spark, files)}
+    if forms <= {tuple(FLIGHT_RECORD.names)}:
+        return Layout.STANDARD
+    return Layout.HEADER if len(forms) == 1 else Layout.MIXED
 
 
-def read_records(spark: SparkSession, location: str | list[str], layout: Layout = Layout.STANDARD) -> DataFrame:
-    """The records of files or folders, with flight columns in their declared types and null where unreadable."""
-    if layout is Layout.STANDARD:
-        return _parsed(read_lines(spark, location))
+def read_records(spark: SparkSession, location: str, layout: Layout = Layout.STANDARD) -> DataFrame:
+    """The records of a file or folder, with flight columns in their declared types and null where unreadable."""
     if layout is Layout.LINES:
         return _parsed(_archived_lines(spark, location))
-    if layout is Layout.TYPED:
-        return conform(spark.read.load(location, "parquet"), FLIGHT_RECORD)
-    return conform(_read_by_header(spark, location, infer_types=layout is Layout.INFERRED), FLIGHT_RECORD)
+    if layout in (Layout.STANDARD, Layout.MIXED):
+        lines = read_lines(spark, location)
+        return _parsed(_laid_out(lines, lines.inputFiles(), layout))
+    return conform(_scan_columns(spark, location, layout), FLIGHT_RECORD)
 
 
 def read_first_records(spark: SparkSession, location: str, layout: Layout, limit: int) -> DataFrame:
     """The first ``limit`` records, for a trial run that should not cost more as the input grows.
 
-    Of archived lines, these are the ones with the lowest ``line_id``. Otherwise they are taken from
-    the first files by name, and the later files are not opened.
+    Of archived lines, these are the ones with the lowest ``line_id``. Otherwise records are in order of
+    file name and place in the file, and only the first files are read.
     """
     if layout is Layout.LINES:
         return _parsed(first_record_lines(_archived_lines(spark, location), limit))
-    files = sorted(map(_literal_path, read_records(spark, location, layout).inputFiles()))
-    tried = 1
-    while tried < len(files):
-        first = read_records(spark, files[:tried], layout).limit(limit)
-        if first.count() == limit:
-            return first
+    files, tried = sorted(read_lines(spark, location).inputFiles()), 1
+    while True:
+        records = _numbered_records(spark, files[:tried], layout)
+        if tried >= len(files) or records.count() >= limit:
+            return _lowest_line_ids(records, records, limit).drop("line_id", "line_number")
         tried *= _MORE_FILES_PER_TRY
-    return read_records(spark, location, layout).limit(limit)
 
 
 def first_record_lines(lines: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` record lines with the lowest ``line_id``. Of all later lines, only the ids are read."""
+    return _lowest_line_ids(record_lines(lines), lines, limit)
+
+
+def _lowest_line_ids(rows: DataFrame, all_lines: DataFrame, limit: int) -> DataFrame:
+    """Ids have few gaps, so the search starts with a little more than ``limit`` of them, as a filter on the scan."""
+    lowest, highest = all_lines.select(F.min("line_id"), F.max("line_id")).first()
+    span = 0 if lowest is None else highest - lowest + 1
+    if span <= limit:
+        return rows
+    return lowest_keys(rows, F.col("line_id"), limit, span, lambda share: lowest + int(share * span))
+
 
-    def line_id_quantile(share: float) -> int:
-        # The sketch cannot resolve smaller shares than this; it would answer with the lowest id.
-        resolvable_share = max(share, 2 / _SKETCH_ACCURACY)
-        return lines.select(F.percentile_approx("line_id", resolvable_share, _SKETCH_ACCURACY)).first()[0]
+def _numbered_records(spark: SparkSession, files: list[str], layout: Layout) -> DataFrame:
+    paths = list(map(literal_path, files))
+    if layout in (Layout.STANDARD, Layout.MIXED):
+        return _parsed(_laid_out(read_numbered_lines(spark, paths), files, layout), "line_id")
+    return conform(numbered(_scan_columns(spark, paths, layout), "*"), FLIGHT_RECORD)
 
-    return lowest_keys(lines.where(is_record()), F.col("line_id"), limit, lines.count(), line_id_quantile)
 
+def _laid_out(lines: DataFrame, files: list[str], layout: Layout) -> DataFrame:
+    return with_layouts(lines, read_headers(lines.sparkSession, files)) if layout is Layout.MIXED else lines
 
-def _archived_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
+
+def _archived_lines(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.load(location, "parquet", FLIGHT_CSV_LINES)
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    return parse_records(lines).select(FLIGHT_RECORD.names)
+def _parsed(lines: DataFrame, *kept: str) -> DataFrame:
+    return parse_records(lines).select(*kept, *FLIGHT_RECORD.names)
 
 
-def _read_by_header(spark: SparkSession, location: str | list[str], infer_types: bool) -> DataFrame:
+def _scan_columns(spark: SparkSession, location: str | list[str], layout: Layout) -> DataFrame:
+    if layout is Layout.TYPED:
+        return spark.read.load(location, "parquet")
     reader = spark.read.options(header=True, enforceSchema=False, escape='"', recursiveFileLookup=True)
     # Flight columns are always read as text: an inferred timestamp would go through the session's time zone.
     columns = [
         StructField(column.name, StringType()) if column.name.lower() in FLIGHT_RECORD.names else column
-        for column in reader.csv(location, inferSchema=infer_types).schema
+        for column in reader.csv(location, inferSchema=layout is Layout.INFERRED).schema
     ]
     return reader.csv(location, StructType(columns))
-
-
-def _literal_path(uri: str) -> str:
-    """A listed file as a path that a reader will not take for a pattern."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

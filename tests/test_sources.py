@@ -51,12 +51,13 @@ def test_fields_are_typed_and_text_is_kept_as_it_stands(spark):
 def test_restored_files_read_back_with_their_names(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "flight_csv_lines")
     write_lines(lines, str(tmp_path / "files"))
-    assert_same_rows(read_lines(spark, str(tmp_path / "files")), lines.drop("line_id"))
+    assert_same_rows(read_lines(spark, str(tmp_path / "files")).drop("source"), lines.drop("line_id"))
 
 
 def test_plain_files_may_have_any_name_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "may 100%+.csv").write_bytes(f"﻿{HEADER}\r\n{csv_record()}\r\n".encode())
-    assert rows_of(read_lines(spark, str(tmp_path))) == [("may 100%+.csv", csv_record()), ("may 100%+.csv", HEADER)]
+    lines = read_lines(spark, str(tmp_path)).drop("source")
+    assert rows_of(lines) == [("may 100%+.csv", csv_record()), ("may 100%+.csv", HEADER)]
 
 
 @pytest.mark.parametrize(("layout", "year"), [(Layout.HEADER, "2024"), (Layout.INFERRED, 2024)])
