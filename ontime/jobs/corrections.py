@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.operators.batches import batch_by_time
-from ontime.operators.joins import within_key_range
-from ontime.operators.selection import without_copies
-from ontime.plans.revisions import PRECEDENCE, newer_corrections
-from ontime.schema import FLIGHT_CORRECTIONS, FLIGHTS
+from ontime.plans.revisions import PRECEDENCE, newer_corrections, uncorrected
+from ontime.schema import FLIGHTS
 from ontime.sources.keyed_table import KeyedTable
 
 _STORED_COLUMNS = (*FLIGHTS.names, *PRECEDENCE, "is_deleted")
@@ -29,13 +27,11 @@ class FlightTable:
     def create_if_absent(self, flights: DataFrame) -> None:
         """Start the table from the reported flights, one row for each."""
         if self._rows.version() is None:
-            uncorrected = {name: F.lit(None).cast(FLIGHT_CORRECTIONS[name].dataType) for name in PRECEDENCE}
-            rows = without_copies(flights, "flight_id").withColumns({**uncorrected, "is_deleted": F.lit(False)})
-            self._rows.upsert(rows.select(*_STORED_COLUMNS))
+            self._rows.create(uncorrected(flights.select(FLIGHTS.names)))
 
     def merge(self, corrections: DataFrame) -> None:
-        """Apply a batch of corrections. Only its range of flights is read, and only the changed ones are written."""
-        nearby = within_key_range(self._rows.read(), corrections, "flight_id")
+        """Apply a batch of corrections. Only the blocks of its flights are read, and only the changes written."""
+        nearby = self._rows.read(touching=corrections)
         applied = nearby.where(F.isnotnull("correction_id")).select("flight_id", *PRECEDENCE)
         self._rows.upsert(newer_corrections(corrections.select(*_STORED_COLUMNS), applied).drop("replaced"))
 

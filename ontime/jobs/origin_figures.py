@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from ontime.functions.delays import minutes_or_zero
 from ontime.functions.measures import sums
-from ontime.operators.joins import distinct_matches
 from ontime.operators.materialize import materialize
-from ontime.operators.selection import without_copies
 from ontime.plans.cleaning import ROUTE_CODES, with_route_codes
-from ontime.plans.revisions import PRECEDENCE, newer_corrections
+from ontime.plans.revisions import PRECEDENCE, newer_corrections, uncorrected
 from ontime.sources.keyed_table import KeyedTable
 
 _RECORD = ("flight_id", *ROUTE_CODES, "dep_delay")
@@ -19,39 +17,33 @@ _UNCORRECTED = 0
 class OriginFigures:
     """Each origin's number of flights and sum of departure delays, stored below ``location``.
 
-    A batch of corrections subtracts the records that it replaces and adds its own. A ledger of the
-    corrected flights tells which corrections are stale and what a flight has contributed so far. The
-    figures are written last and the ledger is read as of their version, so a stopped refresh has no effect.
+    A batch of corrections subtracts the records that it replaces and adds its own. A narrow ledger of
+    all flights, in blocks of ids, tells which corrections are stale and what a flight has contributed so far.
+    The figures are written last and the ledger is read as of their version, so a stopped refresh has no effect.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._figures = KeyedTable(spark, f"{location}/origin_figures", ["origin"])
-        self._ledger = KeyedTable(spark, f"{location}/corrected_flights", ["flight_id"])
+        self._ledger = KeyedTable(spark, f"{location}/counted_flights", ["flight_id"])
 
     def create_if_absent(self, flights: DataFrame) -> None:
         """Work out the figures of the reported flights, counting each once."""
         if self._figures.version() is None:
-            counted = without_copies(_contributions(flights, +1), "flight_id")
-            self._figures.replace(_totals(counted), _UNCORRECTED)
+            self._ledger.create(uncorrected(flights.select(*_RECORD)))
+            self._figures.replace(_totals(_contributions(self._ledger.read(_UNCORRECTED), +1)), _UNCORRECTED)
 
-    def refresh(self, corrections: DataFrame, flights: DataFrame) -> None:
-        """Apply a batch of corrections; of ``flights``, only those corrected for the first time are used."""
+    def refresh(self, corrections: DataFrame) -> None:
+        """Apply a batch of corrections. Of the ledger, only the blocks of its flights are read."""
         version = self._figures.version()
         corrections = corrections.select(*_RECORD, *PRECEDENCE, "is_deleted")
-        applied = corrections.where(F.lit(False)) if version == _UNCORRECTED else self._ledger.read(version)
-        changes = materialize(newer_corrections(corrections, applied))
+        changes = materialize(newer_corrections(corrections, self._ledger.read(version, touching=corrections)))
         if changes.rows == 0:
             return
 
         is_live = ~F.col("is_deleted")
-        first_timers = changes.where(F.isnull("replaced")).select("flight_id")
-        originals = distinct_matches(flights.select(*_RECORD), first_timers, "flight_id")
-        differences = (
-            _contributions(changes.frame.where(is_live), +1)
-            .union(_contributions(changes.frame.select("replaced.*").where(is_live), -1))
-            .union(_contributions(originals, -1))
-        )
-        figures = self._figures.read(version).unionByName(differences.drop("flight_id"))
+        added = _contributions(changes.frame.where(is_live), +1)
+        removed = _contributions(changes.frame.select("replaced.*").where(is_live), -1)
+        figures = self._figures.read(version).unionByName(added.union(removed))
         self._ledger.upsert(changes.frame.drop("replaced"), version + 1)
         self._figures.replace(_totals(figures), version + 1)
 
@@ -69,7 +61,7 @@ class OriginFigures:
 
 def _contributions(records: DataFrame, sign: int) -> DataFrame:
     flights, minutes = F.lit(sign), minutes_or_zero("dep_delay") * sign
-    return with_route_codes(records).select("flight_id", "origin", flights.alias("flights"), minutes.alias("minutes"))
+    return with_route_codes(records).select("origin", flights.alias("flights"), minutes.alias("minutes"))
 
 
 def _totals(contributions: DataFrame) -> DataFrame:

@@ -38,6 +38,13 @@ def join_lookup(facts: DataFrame, lookup: Sized, keys: Sequence[str], how: str =
     return join_salted(facts, lookup.frame, keys, how)
 
 
+def join_by_id(facts: DataFrame, lookup: Sized, key: str, how: str = "left") -> DataFrame:
+    """:func:`join_lookup` for one integer key that is never null, for which Spark builds a far smaller table."""
+    if fits_broadcast(lookup):
+        return facts.join(lookup.frame.hint("broadcast"), key, how)
+    return join_salted(facts, lookup.frame, [key], how)
+
+
 def join_salted(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
@@ -60,12 +67,6 @@ def join_salted(
     return _join_on(dealt, replicated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
-def within_key_range(table: DataFrame, side: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` between the lowest and highest ``key`` of ``side``, as a filter that reaches the scan."""
-    lowest, highest = side.select(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(lowest, highest))
-
-
 def distinct_matches(facts: DataFrame, side: Sized, key: str) -> DataFrame:
     """The distinct rows of ``facts`` that have a partner in ``side``, with that partner's columns.
 
@@ -73,7 +74,7 @@ def distinct_matches(facts: DataFrame, side: Sized, key: str) -> DataFrame:
     of keys is read, so the scan can skip the rest of the table. A small side then weeds the facts out
     in place. With a large one, the copies are dropped first, so that no key can skew the join.
     """
-    in_range = within_key_range(facts, side.frame, key)
+    in_range = facts.where(F.col(key).between(*side.frame.select(F.min(key), F.max(key)).first()))
     if fits_broadcast(side):
         return in_range.join(side.frame.hint("broadcast"), key).distinct()
     return in_range.dropDuplicates([key]).join(side.frame.hint("merge"), key)

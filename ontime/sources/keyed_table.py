@@ -1,7 +1,6 @@
 """A Parquet table that takes upserts without being rewritten."""
 
 from functools import reduce
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ontime.errors import NotStoredError
 from ontime.sources.folders import Folder
+from ontime.sources.key_blocks import KeyBlocks
 from ontime.sources.replacing import replacing_writer
 
 _SNAPSHOTS = "snapshots"
@@ -32,7 +32,8 @@ class KeyedTable:
     Every write goes to a folder of its own and counts only once Spark has marked it complete. So a
     stop leaves the previous version readable, and an upsert costs as much as its rows, however large
     the table is. Every ``compact_after`` batches are folded into one digest, or into a new snapshot
-    once they have grown large beside the old one. There must be a single writer.
+    once they have grown large beside the old one. Both are laid out in blocks of keys, of which a
+    reader can skip those that it does not need. There must be a single writer.
     Folders older than the newest snapshot are left for the storage's retention rules to expire.
     """
 
@@ -59,6 +60,10 @@ class KeyedTable:
         if base is not None:
             self._fold_if_due(base, version, rows.schema)
 
+    def create(self, rows: DataFrame) -> None:
+        """Start a large table as version 0, in blocks of keys."""
+        self._blocks(_SNAPSHOTS, 0).write(rows)
+
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table from ``version`` on."""
         self._write(rows, _SNAPSHOTS, version)
@@ -67,15 +72,19 @@ class KeyedTable:
         """Fold the upserted batches into a new snapshot now, which makes reading a plain scan again."""
         version = self.version()
         if version is not None and self._snapshot_at(version) < version:
-            self.replace(self._in_key_order(self.read(version)), version)
+            self._blocks(_SNAPSHOTS, version).write(self.read(version))
+
+    def read(self, version: int | None = None, touching: DataFrame | None = None) -> DataFrame:
+        """The table as of ``version``, by default the last one.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the last one."""
+        With ``touching``, only the rows of that frame's keys are sure to be there and current, and blocks
+        that hold none of those keys are not read.
+        """
         version = self.version() if version is None else version
         base = None if version is None else self._snapshot_at(version)
         if base is None:
             raise NotStoredError(f"No table has been written at {self._folder.location}.")
-        return self._combine(base, self._batches(base, version))
+        return self._combine(base, self._batches(base, version), touching)
 
     def _fold_if_due(self, base: int, version: int, schema: StructType) -> None:
         """Only earlier versions decide what is folded, so a repeated batch redoes exactly what its first try wrote."""
@@ -85,9 +94,9 @@ class KeyedTable:
             return
         changed_bytes = sum(self._subfolder(*batch).size() for batch in earlier)
         if changed_bytes < _REWRITE_SHARE * self._subfolder(_SNAPSHOTS, base).size():
-            self._write(self._in_key_order(self._newest(self._changes(batches, schema))), _DIGESTS, version)
+            self._blocks(_DIGESTS, version).write(self._newest(self._changes(batches, schema)))
         else:
-            self.replace(self._in_key_order(self._combine(base, batches)), version)
+            self._blocks(_SNAPSHOTS, version).write(self._combine(base, batches))
 
     def _batches(self, base: int, version: int) -> list[_Batch]:
         """What leads from the snapshot ``base`` to ``version``: the last digest, if any, and the changes after it."""
@@ -95,31 +104,32 @@ class KeyedTable:
         start = digest[0].version if digest else base
         return digest + [_Batch(_CHANGES, number) for number in self._versions(_CHANGES) if start < number <= version]
 
-    def _combine(self, base: int, batches: list[_Batch]) -> DataFrame:
-        snapshot = self._spark.read.parquet(self._subfolder(_SNAPSHOTS, base).location)
+    def _combine(self, base: int, batches: list[_Batch], touching: DataFrame | None = None) -> DataFrame:
+        blocks = self._blocks(_SNAPSHOTS, base)
+        snapshot, untouched = blocks.divide(touching)
         if not batches:
             return snapshot
-        changes = self._changes(batches, snapshot.schema)
-        # A key has at most one row per batch, so neither the window nor the join can be skewed. Spark
-        # broadcasts the changed keys if their files are small enough, and the snapshot then does not move.
+        changes = self._changes(batches, snapshot.schema, touching)
+        if touching is None:
+            snapshot, untouched = blocks.divide(changes)
+        # A key has at most one row per batch, so neither the window nor the join can be skewed.
         same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self._keys]
-        return snapshot.join(changes, same_key, "left_anti").unionByName(self._newest(changes))
+        current = snapshot.join(changes, same_key, "left_anti").unionByName(self._newest(changes))
+        return current.union(untouched) if touching is None else current
+
+    def _changes(self, batches: list[_Batch], schema: StructType, touching: DataFrame | None = None) -> DataFrame:
+        def rows_of(batch: _Batch) -> DataFrame:
+            touched, _ = self._blocks(*batch, schema).divide(touching)
+            return touched.withColumn(_VERSION, F.lit(batch.version))
 
-    def _changes(self, batches: list[_Batch], schema: StructType) -> DataFrame:
-        reader = self._spark.read.schema(f"{schema.toDDL()}, {_VERSION} bigint")
-        frames = []
-        for kind, alike in groupby(batches, lambda batch: batch.kind):
-            locations = [self._subfolder(*batch).location for batch in alike]
-            frames.append(reader.option("basePath", (self._folder / kind).location).parquet(*locations))
-        return reduce(DataFrame.union, frames)
+        return reduce(DataFrame.union, map(rows_of, batches))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION)))
         return changes.withColumn(_VERSION, age).where(F.col(_VERSION) == 1).drop(_VERSION)
 
-    def _in_key_order(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out so that whoever reads a range of keys can skip the other files."""
-        return rows.repartitionByRange(*self._keys).sortWithinPartitions(*self._keys)
+    def _blocks(self, kind: str, version: int, schema: StructType | None = None) -> KeyBlocks:
+        return KeyBlocks(self._subfolder(kind, version), self._keys, schema)
 
     def _snapshot_at(self, version: int) -> int | None:
         return max((number for number in self._versions(_SNAPSHOTS) if number <= version), default=None)

@@ -2,14 +2,14 @@
 
 No watermark can bound that memory, and a streaming ``dropDuplicates`` would hold one entry of state per id
 on the executors for ever. Here the ids are kept in a table on shared storage instead, as bit masks of 64
-neighbouring ids to a row, and a batch reads only the stretch of that table that its own ids span.
+neighbouring ids to a row, and a batch reads only the files of that table that hold its own ids.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontime.operators.joins import broadcast_if_small
-from ontime.operators.materialize import materialize
+from ontime.operators.materialize import checkpoint, materialize
 from ontime.operators.selection import without_copies
 from ontime.streaming.output import StreamOutput
 
@@ -31,13 +31,12 @@ class SeenIds:
         """
         block = F.shiftright(self._key, _BLOCK_BITS)
         bit = F.expr(f"shiftleft(1L, int({self._key} & {2**_BLOCK_BITS - 1}))")
-        arrivals = rows.groupBy(block.alias(_BLOCK)).agg(F.bit_or(bit).alias("mask"))
+        arrivals = checkpoint(rows.groupBy(block.alias(_BLOCK)).agg(F.bit_or(bit).alias("mask")))
         if batch == 0:
-            self._masks.upsert(arrivals, batch)
+            self._masks.create(arrivals)
             return without_copies(rows, self._key)
 
-        span = rows.select(F.min(block), F.max(block)).first()
-        earlier = self._masks.read(batch - 1).where(F.col(_BLOCK).between(*span)).toDF(_BLOCK, "earlier")
+        earlier = self._masks.read(batch - 1, touching=arrivals).toDF(_BLOCK, "earlier")
         blocks = materialize(arrivals.join(earlier, _BLOCK, "left").fillna(0))
         self._masks.upsert(blocks.frame.select(_BLOCK, F.expr("mask | earlier").alias("mask")), batch)
 

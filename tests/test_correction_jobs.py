@@ -10,6 +10,8 @@ from ontime.jobs.corrections import FlightTable
 from ontime.jobs.origin_figures import OriginFigures
 from ontime.jobs.restatement import restate_reports
 from ontime.sources.keyed_table import KeyedTable
+from ontime.streaming.output import StreamOutput
+from ontime.streaming.seen_ids import SeenIds
 from tests.support import NOON, corrections_of, flights_of, rows_of
 
 LATER = NOON + timedelta(days=1)
@@ -59,7 +61,7 @@ def test_refresh_does_not_depend_on_batching(spark, tmp_path, flights, order):
     figures = OriginFigures(spark, str(tmp_path))
     for batch in ORDERS[order]:
         figures.create_if_absent(flights)
-        figures.refresh(corrections_of(spark, *batch), flights)
+        figures.refresh(corrections_of(spark, *batch))
     assert rows_of(figures.read()) == CURRENT_FIGURES
     assert ("GONE", 1, 10.0, 0, None) in rows_of(figures.before_and_after())
 
@@ -87,12 +89,40 @@ def test_a_refresh_stopped_between_its_two_writes_has_no_effect(spark, tmp_path,
         before = rows_of(figures.read())
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
             patch.setattr(KeyedTable, "replace", stop)
-            figures.refresh(corrections_of(spark, *stopped), flights)
+            figures.refresh(corrections_of(spark, *stopped))
         assert rows_of(figures.read()) == before
-        figures.refresh(corrections_of(spark, *completed), flights)
+        figures.refresh(corrections_of(spark, *completed))
     assert rows_of(figures.read()) == CURRENT_FIGURES
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_a_batch_of_the_lowest_and_the_highest_id_reads_two_blocks(spark, tmp_path, monkeypatch):
+    ids = [64 * number for number in range(4000)]
+    history = flights_of(spark, *({"flight_id": number} for number in ids))
+    batch = corrections_of(spark, *({"correction_id": id_, "flight_id": id_, "dep_delay": 2e3} for id_ in (0, ids[-1])))
+    table, figures = FlightTable(spark, str(tmp_path)), OriginFigures(spark, str(tmp_path))
+    seen = SeenIds(StreamOutput(spark, str(tmp_path)), "flight_id")
+    table.create_if_absent(history)
+    figures.create_if_absent(history)
+    seen.admit(history, 0)
+
+    blocks_read, read = [], KeyedTable.read
+
+    def counting_read(self, version=None, touching=None):
+        rows = read(self, version, touching)
+        if touching is not None:
+            blocks_read.append((len(rows.inputFiles()), len(read(self, version).inputFiles()) >= 8))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", counting_read)
+    table.merge(batch)
+    figures.refresh(batch)
+    assert seen.admit(batch, 1).isEmpty()
+    assert blocks_read == [(2, True)] * 3
+    assert rows_of(table.read().groupBy("dep_delay").count()) == [(0, 3998), (2000, 2)]
+    assert rows_of(figures.read()) == [("AAA", 4000, 1)]
+
+
 def test_restated_reports_lose_the_groups_that_corrections_empty(spark, tmp_path):
     long_haul = {"flight_id": 2, "op_unique_carrier": None, "crs_dep_time": 2300, "distance": 3000, "dep_delay": 90.0}
     flights = flights_of(spark, {"dep_delay": 10.0}, long_haul, long_haul)
