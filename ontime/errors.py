@@ -27,3 +27,7 @@ class NoTrainingDataError(OntimeError, ValueError):
 
 class ModelSaveError(OntimeError):
     """A trained model could not be saved."""
+
+
+class LateMessagesError(OntimeError):
+    """Messages landed so far out of order that a watermark had already passed them."""

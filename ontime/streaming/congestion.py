@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ontime.functions.clock import to_clock_time
 from ontime.functions.delays import is_delayed, minutes_or_zero
 from ontime.functions.messages import DEPARTED, is_of_type
-from ontime.plans.cleaning import having_values
+from ontime.plans.cleaning import has_values
 from ontime.streaming.feeds import INSTANT, is_timely, timely_messages
 from ontime.streaming.output import StreamOutput
 
@@ -22,9 +22,9 @@ def start_origin_congestion(events: DataFrame, output: StreamOutput) -> list[Str
     A window is in the table from its first message on and is updated as more arrive. Mistimed
     departures are not counted but kept in a table of their own.
     """
-    departures = having_values(events, "origin").where(is_of_type(DEPARTED))
+    is_departure = has_values("origin") & is_of_type(DEPARTED)
     windows = (
-        timely_messages(departures, "origin", "delay_minutes")
+        timely_messages(events, is_departure, "origin", "delay_minutes")
         .groupBy("origin", F.window(INSTANT, "3 hours", "1 hour"))
         .agg(
             F.count("*").alias("departures"),
@@ -33,7 +33,8 @@ def start_origin_congestion(events: DataFrame, output: StreamOutput) -> list[Str
         )
         .select("origin", to_clock_time("window.start").alias("window_start"), "departures", "delayed", "avg_delay")
     )
-    return [output.upsert(_TABLE, windows, _KEYS), output.append(_MISTIMED_TABLE, departures.where(~is_timely()))]
+    mistimed = events.where(is_departure & ~is_timely())
+    return [output.upsert(_TABLE, windows, _KEYS), output.append(_MISTIMED_TABLE, mistimed)]
 
 
 def origin_congestion(output: StreamOutput) -> DataFrame:

@@ -7,12 +7,23 @@ from pyspark.sql.streaming import StreamingQuery
 from ontime.functions.measures import flight_counts
 from ontime.functions.schedule import flight_day
 from ontime.jobs.csv_load import DIVISIONS, RECORDS_TABLE, accepted_records, sort_out_records
+from ontime.sources.headers import read_headers, with_layouts
 from ontime.streaming.output import StreamOutput
 
 
-def start_csv_load(lines: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
-    """Append accepted and quarantined records to a table laid out like that of :mod:`ontime.jobs.csv_load`."""
-    return [output.append(RECORDS_TABLE, sort_out_records(lines), DIVISIONS)]
+def start_csv_load(lines: DataFrame, output: StreamOutput, by_header: bool = False) -> list[StreamingQuery]:
+    """Append accepted and quarantined records to a table like that of :mod:`ontime.jobs.csv_load`.
+
+    With ``by_header``, a file's fields are found by its own header, if it has one.
+    """
+
+    def load(batch_lines: DataFrame, batch: int) -> None:
+        if by_header:
+            files = [row.source for row in batch_lines.select("source").distinct().collect()]
+            batch_lines = with_layouts(batch_lines, read_headers(output.spark, files))
+        output.write_batch(RECORDS_TABLE, sort_out_records(batch_lines), batch, DIVISIONS)
+
+    return [output.each_batch(RECORDS_TABLE, lines, "append", load)]
 
 
 def loaded_days(output: StreamOutput) -> DataFrame:

@@ -4,27 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ontime.functions.clock import to_clock_time
 from ontime.functions.delays import is_delayed
 from ontime.functions.messages import DEPARTED, is_of_type
-from ontime.plans.cleaning import having_values
+from ontime.plans.cleaning import has_values
 from ontime.streaming.feeds import INSTANT, timely_messages
 from ontime.streaming.output import StreamOutput
 
 _TABLE = "delay_episodes"
-
-# An open episode as the checkpoint holds it: its keys, then the running value of each aggregate.
-_OPEN_EPISODE = """struct<
-    origin string, session_window struct<start timestamp, end timestamp>, first_time timestamp_ntz,
-    last_time timestamp_ntz, departures bigint, total_delay_minutes double, max_delay_minutes double
->"""
+_GAP = "60 minutes"
 
 
 def start_delay_episodes(events: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
     """Append each run of delayed departures with gaps of at most an hour, once no message can extend it any more."""
-    delayed = having_values(events, "origin").where(is_of_type(DEPARTED) & is_delayed("delay_minutes"))
+    is_delayed_departure = has_values("origin") & is_of_type(DEPARTED) & is_delayed("delay_minutes")
     episodes = (
-        timely_messages(delayed, "origin", "event_time", "delay_minutes")
-        .groupBy("origin", F.session_window(INSTANT, "60 minutes"))
+        timely_messages(events, is_delayed_departure, "origin", "event_time", "delay_minutes")
+        .groupBy("origin", F.session_window(INSTANT, _GAP))
         .agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
@@ -37,6 +33,12 @@ def start_delay_episodes(events: DataFrame, output: StreamOutput) -> list[Stream
 
 
 def delay_episodes(output: StreamOutput) -> DataFrame:
-    """The stored episodes and those that are still open."""
-    still_open = output.state(_TABLE).select(F.col("value").cast(_OPEN_EPISODE)).select("value.*")
-    return output.table(_TABLE).unionByName(still_open.drop("session_window"))
+    """The stored episodes. Once the feed has ended, these are all."""
+    return output.table(_TABLE)
+
+
+def open_episodes(output: StreamOutput) -> DataFrame:
+    """The airports at which an episode may still grow, with the times of its first and last message so far."""
+    first_time, closing_time = (to_clock_time(f"value.session_window.{edge}") for edge in ("start", "end"))
+    last_time = closing_time - F.expr(f"INTERVAL {_GAP}")
+    return output.state(_TABLE).select("value.origin", first_time.alias("first_time"), last_time.alias("last_time"))

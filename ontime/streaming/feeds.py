@@ -1,6 +1,8 @@
 """Streams of landing files, and the rules that the watermarked jobs apply to repeated and mistimed messages."""
 
+import uuid
 from collections.abc import Iterator
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ontime.functions.clock import to_instant
+from ontime.functions.messages import is_of_type
+from ontime.schema import FLIGHT_EVENTS
 from ontime.sources.flight_csv import stream_lines
+from ontime.sources.tables import table_of
 
 # The watermarked form of ``event_time``.
 INSTANT = "instant"
@@ -24,13 +29,29 @@ _WATERMARK_DELAY = f"{2 * _MAX_CLOCK_GAP_HOURS} hours 1 second"
 # A backlog is worked off in batches of at most this size.
 _MAX_BATCH_BYTES = 256 * 1024**3
 
+_END_OF_FEED = "END_OF_FEED"
+_END_OF_TIME = datetime.max
 
-def parquet_feed(
-    spark: SparkSession, landing: str, schema: StructType, max_batch_bytes: int | None = _MAX_BATCH_BYTES
-) -> DataFrame:
-    """The rows of the Parquet files that land in a folder or its subfolders."""
-    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(landing)
+
+def parquet_feed(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that land in a folder or its subfolders, for jobs that take them in any order."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=_MAX_BATCH_BYTES)
+    return reader.parquet(landing)
+
+
+def message_feed(spark: SparkSession, landing: str) -> DataFrame:
+    """The movement messages that land in a folder. A batch takes all that has landed, however much it is.
+
+    The files of a delivery are in no order among themselves. If they were cut into batches, the watermark
+    from the first would discard timely messages in the others.
+    """
+    return spark.readStream.schema(FLIGHT_EVENTS).options(recursiveFileLookup=True).parquet(landing)
+
+
+def end_feed(spark: SparkSession, landing: str) -> None:
+    """Land the mark after which no message will come. It lets the watermarked jobs store all that is still open."""
+    mark = table_of(spark, [(_END_OF_FEED, _END_OF_TIME)], "event_type string, event_time timestamp_ntz")
+    mark.write.parquet(f"{landing}/end-{uuid.uuid4().hex}")
 
 
 def csv_feed(spark: SparkSession, landing: str) -> DataFrame:
@@ -43,14 +64,17 @@ def is_timely() -> Column:
     return F.abs(F.col("received_at") - F.col("event_time")) <= F.expr(f"INTERVAL {_MAX_CLOCK_GAP_HOURS} HOURS")
 
 
-def timely_messages(events: DataFrame, *columns: str) -> DataFrame:
-    """The timely messages, each once, with ``event_id``, ``columns`` and the watermarked :data:`INSTANT`.
+def timely_messages(events: DataFrame, wanted: Column, *columns: str) -> DataFrame:
+    """The ``wanted`` timely messages, each once, with ``event_id``, ``columns`` and the watermarked :data:`INSTANT`.
 
     If messages stream in order of receipt, the watermark passes none of them by, and it bounds all state.
     """
-    messages = events.where(is_timely()).select("event_id", to_instant("event_time").alias(INSTANT), *columns)
+    relevant = events.where((wanted & is_timely()) | is_of_type(_END_OF_FEED))
+    messages = relevant.select("event_id", to_instant("event_time").alias(INSTANT), *columns)
     watermarked = _without_adjacent_copies(messages, "event_id").withWatermark(INSTANT, _WATERMARK_DELAY)
-    return watermarked.dropDuplicates(["event_id", INSTANT])
+    # Only a filter on the watermarked column stays behind the watermark, so that the end mark still moves it.
+    is_message = F.col(INSTANT) < F.lit(f"{_END_OF_TIME.isoformat()}Z").cast("timestamp")
+    return watermarked.where(is_message).dropDuplicates(["event_id", INSTANT])
 
 
 def _without_adjacent_copies(stream: DataFrame, key: str) -> DataFrame:
@@ -61,7 +85,7 @@ def _without_adjacent_copies(stream: DataFrame, key: str) -> DataFrame:
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch.column(key).to_numpy(zero_copy_only=False), return_index=True)
+            _, firsts = np.unique(batch[key].dictionary_encode("encode").indices.to_numpy(), return_index=True)
             yield batch.take(firsts)
 
     return stream.mapInArrow(first_of_each, stream.schema)

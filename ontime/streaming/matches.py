@@ -6,29 +6,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ontime.functions.delays import known_minutes
 from ontime.functions.messages import ARRIVED, DEPARTED, is_of_type
+from ontime.operators.joins import distinct_matches
+from ontime.operators.materialize import materialize
 from ontime.streaming.feeds import INSTANT, timely_messages
 from ontime.streaming.output import StreamOutput
 
 _TABLE = "departure_arrival_matches"
 _MAX_FLIGHT_HOURS = 12
-_SECONDS_PER_DAY = 24 * 3600
 
 
-def start_departure_arrival_match(events: DataFrame, output: StreamOutput) -> list[StreamingQuery]:
+def start_departure_arrival_match(events: DataFrame, output: StreamOutput, salts: int = 8) -> list[StreamingQuery]:
     """Append a row for each departure and each arrival of its flight within the next twelve hours.
 
-    A departure without one is appended with nulls once none can come any more. Messages meet by
-    flight and day of departure, so the messages of a much-used flight id are split by day.
+    A departure without one is appended with nulls once none can come any more. A flight's departures are
+    dealt over ``salts`` keys and its arrivals are sent to all of them, so the pairs of a much-used flight
+    id are made by several tasks. A job must keep the number that it first started with.
     """
     longest_flight = F.expr(f"INTERVAL {_MAX_FLIGHT_HOURS} HOURS")
     departure_time, arrival_time = F.col("departure_time"), F.col("arrival_time")
-    departures = _movements(events, DEPARTED, "departure").withColumn("day", _day(departure_time))
-    possible_days = F.sequence(_day(arrival_time - longest_flight), _day(arrival_time))
-    arrivals = _movements(events, ARRIVED, "arrival").withColumn("possible_day", F.explode(possible_days))
+    one_salt, each_salt = F.pmod(F.hash("departure_event_id"), F.lit(salts)), F.explode(F.lit(list(range(salts))))
+    departures = _movements(events, DEPARTED, "departure").withColumn("departure_salt", one_salt)
+    arrivals = _movements(events, ARRIVED, "arrival").withColumn("arrival_salt", each_salt)
 
     belong_together = (
         (F.col("departure_flight") == F.col("arrival_flight"))
-        & (F.col("day") == F.col("possible_day"))
+        & (F.col("departure_salt") == F.col("arrival_salt"))
         & arrival_time.between(departure_time, departure_time + longest_flight)
     )
     matches = departures.join(arrivals, belong_together, "left").select(
@@ -42,19 +44,19 @@ def start_departure_arrival_match(events: DataFrame, output: StreamOutput) -> li
 
 
 def departure_arrival_matches(output: StreamOutput) -> DataFrame:
-    """The stored rows and, with null arrival columns, the departures that are still waiting for a partner."""
-    stored = output.table(_TABLE)
-    held = output.state(_TABLE, joinSide="left").select(
-        F.col("value.departure_flight").alias("flight_id"), "value.departure_event_id"
-    )
-    return stored.unionByName(held.join(stored, "departure_event_id", "left_anti"), allowMissingColumns=True)
+    """The stored rows. Once the feed has ended, every departure is among them."""
+    return output.table(_TABLE)
+
+
+def waiting_departures(output: StreamOutput) -> DataFrame:
+    """The departures that have no row yet, because their first arrival may still come."""
+    state = output.state(_TABLE, joinSide="left")
+    held = materialize(state.select(F.col("value.departure_flight").alias("flight_id"), "value.departure_event_id"))
+    matched = distinct_matches(output.table(_TABLE).select("departure_event_id"), held, "departure_event_id")
+    return held.frame.subtract(matched.select(held.frame.columns))
 
 
 def _movements(events: DataFrame, event_type: str, role: str) -> DataFrame:
     names = {"event_id": "event_id", INSTANT: "time", "flight_id": "flight", "delay_minutes": "delay"}
-    messages = timely_messages(events.where(is_of_type(event_type)), "flight_id", "delay_minutes")
+    messages = timely_messages(events, is_of_type(event_type), "flight_id", "delay_minutes")
     return messages.withColumnsRenamed({column: f"{role}_{name}" for column, name in names.items()})
-
-
-def _day(instant: Column) -> Column:
-    return F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY)

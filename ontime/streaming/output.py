@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ontime.errors import LateMessagesError
 from ontime.sources.keyed_table import KeyedTable
 from ontime.sources.tables import publish_table
 
@@ -38,10 +39,9 @@ class StreamOutput:
     interval: str | None = None
     settings: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
 
-    def append(self, name: str, stream: DataFrame, divided_by: Sequence[str] = ()) -> StreamingQuery:
+    def append(self, name: str, stream: DataFrame) -> StreamingQuery:
         """Append the stream's final rows to the Parquet table ``name``."""
-        writer = stream.writeStream.format("parquet").partitionBy(*divided_by).option("path", self._table(name))
-        return self._start(name, writer)
+        return self._start(name, stream.writeStream.format("parquet").option("path", self._table(name)))
 
     def upsert(self, name: str, stream: DataFrame, keys: list[str]) -> StreamingQuery:
         """Upsert the rows that each batch updates into the keyed table ``name``."""
@@ -53,9 +53,9 @@ class StreamOutput:
         """Pass each batch and its number to ``handle``, which must cope with getting the last one again."""
         return self._start(name, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
-    def write_batch(self, name: str, rows: DataFrame, batch: int) -> DataFrame:
+    def write_batch(self, name: str, rows: DataFrame, batch: int, divided_by: Sequence[str] = ()) -> DataFrame:
         """Append a batch's rows to the Parquet table ``name`` and return them; a repeated batch replaces itself."""
-        return publish_table(rows, self._table(name), f"{_BATCH}={batch}")
+        return publish_table(rows, self._table(name), f"{_BATCH}={batch}", divided_by)
 
     def table(self, name: str) -> DataFrame:
         """A table that has been appended to."""
@@ -82,16 +82,38 @@ class StreamOutput:
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
-    """Block until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    """Block until all queries have ended.
+
+    If one fails, or its watermark discards a message, stop the others and raise an error.
+    """
+    checked = dict.fromkeys(queries, -1)
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while checked:
+            for query in list(checked):
+                has_ended = query.awaitTermination(1)
+                checked[query] = _require_nothing_dropped(query, checked[query])
+                if has_ended:
+                    del checked[query]
     finally:
-        for query in running:
+        for query in checked:
             query.stop()
 
 
+def _require_nothing_dropped(query: StreamingQuery, checked_batch: int) -> int:
+    """Look at the batches after ``checked_batch``, and return the number of the last one."""
+    last = query.lastProgress
+    if last is None or last.batchId == checked_batch:
+        return checked_batch
+    for report in [last] if last.batchId == checked_batch + 1 else query.recentProgress:
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators):
+            raise LateMessagesError(
+                f"Batch {report.batchId} left out {dropped} messages that landed out of the order of receipt. "
+                "Start the job again to carry on without them, or on a new output to count them."
+            )
+    # An idle query reports under the number of the batch that it has yet to run.
+    return last.batchId if last.numInputRows else last.batchId - 1
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for as long as it takes a starting query to copy them."""

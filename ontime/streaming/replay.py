@@ -18,7 +18,7 @@ from ontime.operators.batches import batch_by_time
 from ontime.settings import busy_cores, max_heap_state_rows
 from ontime.sources.flight_csv import write_lines
 from ontime.sources.folders import Folder
-from ontime.streaming.feeds import csv_feed, parquet_feed
+from ontime.streaming.feeds import csv_feed, end_feed, message_feed, parquet_feed
 from ontime.streaming.output import STATE_ON_DISK, StreamOutput, wait_for
 
 StartJob = Callable[[DataFrame, StreamOutput], list[StreamingQuery]]
@@ -39,10 +39,12 @@ class Replay:
 
     The state of a small history is held in memory, one store to a core, which is faster. A job keeps its
     state stores for life, so set ``goes_live`` if it is to carry on afterwards and needs room to grow.
+    Otherwise a feed of messages is ended with its last delivery.
     """
 
     def __init__(self, history: DataFrame, location: str, goes_live: bool = False):
         self._history = history
+        self._goes_live = goes_live
         self._spark = history.sparkSession
         folder = Folder(self._spark, location)
         self._staging, self._landing = folder / "staging", folder / "landing"
@@ -54,7 +56,8 @@ class Replay:
 
     def at_random(self, start: StartJob) -> StreamOutput:
         """Deliver the rows in no particular order."""
-        return self._as_parquet(start, F.floor(F.rand(SEED) * self._deliveries))
+        self._stage_parquet(F.floor(F.rand(SEED) * self._deliveries))
+        return self._deliver(partial(parquet_feed, self._spark, schema=self._history.schema), start)
 
     def file_by_file(self, folder: str, start: StartJob) -> StreamOutput:
         """Stream a history that is stored as Parquet files in ``folder`` from there, without copying it.
@@ -70,8 +73,11 @@ class Replay:
         return self._output
 
     def in_order_of(self, time: str, start: StartJob) -> StreamOutput:
-        """Deliver the rows so that no batch holds an earlier ``time`` than the one before it."""
-        return self._as_parquet(start, batch_by_time(self._history, time, self._deliveries))
+        """Deliver movement messages so that no batch holds an earlier ``time`` than the one before it."""
+        self._stage_parquet(batch_by_time(self._history, time, self._deliveries))
+        if not self._goes_live:
+            end_feed(self._spark, (self._staging / self._staged()[-1]).location)
+        return self._deliver(partial(message_feed, self._spark), start)
 
     def as_csv_files(self, start: StartJob) -> StreamOutput:
         """Deliver archived CSV lines as the files that they came in."""
@@ -81,18 +87,18 @@ class Replay:
             self._history.select("line_text").write.text((self._staging / _EMPTY_DELIVERY).location)
         return self._deliver(partial(csv_feed, self._spark), start)
 
-    def _as_parquet(self, start: StartJob, number: Column) -> StreamOutput:
+    def _stage_parquet(self, number: Column) -> None:
         self._history.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY).parquet(self._staging.location)
         if not self._staging.entries():
             self._history.write.parquet((self._staging / _EMPTY_DELIVERY).location)
-        # The files of one delivery are in no order among themselves, so they have to make a single batch.
-        feed = partial(parquet_feed, self._spark, schema=self._history.schema, max_batch_bytes=None)
-        return self._deliver(feed, start)
+
+    def _staged(self) -> list[str]:
+        return sorted(self._staging.entries(), key=lambda name: int(name.partition("=")[2]))
 
     def _deliver(self, open_feed: Callable[[str], DataFrame], start: StartJob) -> StreamOutput:
         self._landing.create()
         feed = open_feed(self._landing.location)
-        deliveries = sorted(self._staging.entries(), key=lambda name: int(name.partition("=")[2]))
+        deliveries = self._staged()
         for delivery in deliveries:
             (self._staging / delivery).move_to(self._landing / delivery)
             settings = self._settings if delivery == deliveries[-1] else {**self._settings, **_NO_CLOSING_BATCH}

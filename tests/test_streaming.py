@@ -8,15 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from ontime import cli
 from ontime.catalog import sql_text
+from ontime.errors import LateMessagesError
 from ontime.jobs.csv_load import quarantined_records
 from ontime.jobs.delay_reports import published_measures
 from ontime.ml.models import logistic_baseline
 from ontime.schema import FLIGHT_EVENTS, FLIGHT_SCHEDULE
-from ontime.sources.tables import publish_table, read_flights
-from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, matches, scoring, status
+from ontime.sources.tables import publish_table, read_flights, read_table
+from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, feeds, matches, scoring, status
 from ontime.streaming.corrections import current_flights, start_correction_merge
-from ontime.streaming.feeds import csv_feed, parquet_feed
+from ontime.streaming.feeds import csv_feed, end_feed, parquet_feed
 from ontime.streaming.output import StreamOutput, wait_for
 from ontime.streaming.replay import Replay, StartJob
 from ontime.streaming.seen_ids import SeenIds
@@ -33,6 +35,7 @@ from tests.support import (
     message,
     rows_of,
     run_sql,
+    settings,
 )
 
 
@@ -56,6 +59,10 @@ class Job:
     def receive(self, *messages: dict) -> None:
         self.deliver(events_of(self.output.spark, *messages))
 
+    def end(self) -> None:
+        end_feed(self.output.spark, str(self._folder / "landing"))
+        self.receive()
+
 
 def forget_last_commits(output: Path) -> None:
     for commits in output.glob("checkpoints/*/commits"):
@@ -122,8 +129,7 @@ def test_congestion_keeps_the_latest_timely_message_and_sets_mistimed_ones_aside
 def test_a_waiting_departure_is_shown_until_its_arrivals_come(spark, tmp_path):
     job = Job(spark, tmp_path, matches.start_departure_arrival_match)
     job.receive(message(1, "DEPARTED", 0), message(2, "DEPARTED", 0, flight_id=2))
-    waiting = [(1, 1, None, None, None), (2, 2, None, None, None)]
-    assert rows_of(matches.departure_arrival_matches(job.output)) == waiting
+    assert rows_of(matches.waiting_departures(job.output)) == [(1, 1), (2, 2)]
     job.receive(
         message(3, "ARRIVED", 0.5, late_by=100, delay_minutes=5.0),
         message(4, "ARRIVED", 720, delay_minutes=NAN),
@@ -131,7 +137,9 @@ def test_a_waiting_departure_is_shown_until_its_arrivals_come(spark, tmp_path):
         message(6, "DEPARTED", 5000, flight_id=3),
         message(7, "ARRIVED", 5000, flight_id=4),
     )
-    assert rows_of(matches.departure_arrival_matches(job.output)) == [
+    assert rows_of(matches.waiting_departures(job.output)) == [(3, 6)]
+    job.end()
+    assert rows_of(spark.read.parquet(f"{job.output.location}/departure_arrival_matches")) == [
         (1, 1, 3, 0.5, 15),
         (1, 1, 4, 720, None),
         (2, 2, None, None, None),
@@ -140,14 +148,50 @@ def test_a_waiting_departure_is_shown_until_its_arrivals_come(spark, tmp_path):
 
 
 def test_a_late_message_unites_two_episodes(spark, tmp_path):
-    def spells():
-        return rows_of(episodes.delay_episodes(job.output), "first_time", "last_time", "departures")
+    def stored():
+        return rows_of(spark.read.parquet(f"{tmp_path}/output/delay_episodes"), "first_time", "last_time", "departures")
 
     job = Job(spark, tmp_path, episodes.start_delay_episodes)
     job.receive(message(1, "DEPARTED", 0), message(2, "DEPARTED", 120))
-    assert spells() == [(at(0), at(0), 1), (at(120), at(120), 1)]
+    assert rows_of(episodes.open_episodes(job.output)) == [("AAA", at(0), at(0)), ("AAA", at(120), at(120))]
     job.receive(message(3, "DEPARTED", 60, late_by=90), message(4, "DEPARTED", 180.01), message(5, "DEPARTED", 900))
-    assert spells() == [(at(0), at(120), 3), (at(180.01), at(180.01), 1), (at(900), at(900), 1)]
+    assert stored() == [(at(0), at(120), 3), (at(180.01), at(180.01), 1)]
+    job.end()
+    assert stored() == [(at(0), at(120), 3), (at(180.01), at(180.01), 1), (at(900), at(900), 1)]
+
+
+def test_the_pairs_of_one_flight_are_made_by_several_tasks(spark, tmp_path):
+    messages = [message(number, "DEPARTED" if number < 40 else "ARRIVED", number) for number in range(80)]
+    job = Job(spark, tmp_path, matches.start_departure_arrival_match)
+    with settings(spark, {"spark.sql.shuffle.partitions": "11"}):
+        job.receive(*messages)
+    stored = spark.read.parquet(f"{job.output.location}/departure_arrival_matches")
+    pairs_by_task = [pairs for (pairs,) in rows_of(stored.groupBy("_metadata.file_name").count(), "count")]
+    assert sum(pairs_by_task) == 40 * 40 and max(pairs_by_task) <= 1000
+
+
+@pytest.mark.parametrize(
+    ("job", "statement", "read"),
+    [
+        (["stream-congestion"], "stream_origin_congestion", congestion.origin_congestion),
+        (["stream-episodes", "--end-feed"], "stream_delay_episodes", episodes.delay_episodes),
+        (["stream-matches", "--end-feed"], "stream_departure_arrival_match", matches.departure_arrival_matches),
+    ],
+)
+def test_an_unordered_backlog_loses_no_message(spark, awkward_dir, tmp_path, monkeypatch, job, statement, read):
+    monkeypatch.setattr(feeds, "_MAX_BATCH_BYTES", 1)
+    read_table(spark, awkward_dir, "flight_events").repartition(4).write.parquet(f"{tmp_path}/landing")
+    cli.run(spark, cli.parse_arguments([*job, "--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/out"]))
+    expected = run_sql(sql_text("ontime.streaming", statement), awkward_dir)
+    assert_same_rows(read(StreamOutput(spark, f"{tmp_path}/out")), expected)
+
+
+def test_a_message_that_the_watermark_discards_raises_an_error(spark, tmp_path):
+    job = Job(spark, tmp_path, congestion.start_origin_congestion)
+    job.receive(message(1, "DEPARTED", 5000))
+    with pytest.raises(LateMessagesError, match="left out 1 messages"):
+        job.receive(message(2, "DEPARTED", 0))
+    assert spark.streams.active == []
 
 
 def test_a_flight_is_alerted_in_the_batch_of_its_first_delay_and_never_again(spark, tmp_path):
@@ -199,6 +243,7 @@ def test_a_live_job_carries_on_from_a_replay(spark, tmp_path):
     Replay(history, str(tmp_path), goes_live=True).in_order_of("received_at", episodes.start_delay_episodes)
     job = Job(spark, tmp_path, episodes.start_delay_episodes)
     job.receive(message(5, "DEPARTED", 250), message(6, "DEPARTED", 300))
+    job.end()
     assert rows_of(episodes.delay_episodes(job.output), "first_time", "departures") == [(at(0), 7)]
 
 
