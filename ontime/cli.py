@@ -13,25 +13,29 @@ from ontime.errors import OntimeError
 from ontime.jobs.backfill import MonthlyRanking
 from ontime.jobs.chart_data import chart_data
 from ontime.jobs.corrections import FlightTable
-from ontime.jobs.csv_load import run_csv_load
 from ontime.jobs.delay_reports import run_delay_reports
 from ontime.jobs.exports import export_route_report, publish_clean_flights
+from ontime.jobs.mixed_load import run_mixed_load
 from ontime.jobs.origin_figures import OriginFigures
+from ontime.jobs.portable_models import export_model, run_portable_models
+from ontime.jobs.repair import run_flight_repair
 from ontime.jobs.restatement import restate_reports
 from ontime.jobs.scoring import run_scoring
 from ontime.jobs.training import run_smoke_training, run_training
+from ontime.jobs.year_over_year import run_year_over_year
 from ontime.ml.examples import HourSource
 from ontime.ml.models import DelayModel
 from ontime.plans.deliveries import csv_load_audit, csv_schema_inference
 from ontime.plans.sampling import TRIAL_SIZE
-from ontime.schema import FLIGHT_CORRECTIONS, FLIGHT_EVENTS, FLIGHT_SCHEDULE, FLIGHTS
+from ontime.schema import FLIGHT_CORRECTIONS, FLIGHT_SCHEDULE, FLIGHTS
 from ontime.session import build_session
-from ontime.sources.flight_csv import read_numbered_lines
+from ontime.sources.flight_csv import read_lines, read_numbered_lines
+from ontime.sources.headers import read_headers, with_layouts
 from ontime.sources.records import Layout, detect_layout
 from ontime.sources.tables import publish_table
 from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, matches, scoring, status
 from ontime.streaming.corrections import start_correction_merge
-from ontime.streaming.feeds import csv_feed, parquet_feed
+from ontime.streaming.feeds import csv_feed, end_feed, message_feed, parquet_feed
 from ontime.streaming.output import StreamOutput, wait_for
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -43,9 +47,12 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of Parquet tables"},
     "--csv": {"required": True, "help": "flight CSV file, or folder of them"},
     "--input": {"required": True, "help": "flight records, as CSV files or a Parquet table"},
-    "--layout": {"type": Layout, "help": "standard, header, inferred, lines or typed; by default told from the input"},
+    "--layout": {"type": Layout, "help": "standard, header, inferred, mixed, lines or typed; by default detected"},
     "--flights": {"required": True, "help": "Parquet table of flights"},
     "--corrections": {"required": True, "help": "Parquet table of corrections"},
+    "--airports": {"required": True, "help": "Parquet table of airport codes"},
+    "--carriers": {"required": True, "help": "Parquet table of carrier codes"},
+    "--before": {"required": True, "help": "the earlier flight records, as CSV files or a Parquet table"},
     "--schedule": {"required": True, "help": "Parquet table of planned flights"},
     "--landing": {"required": True, "help": "folder in which new files land"},
     "--model": {"required": True, "help": "folder of a saved model"},
@@ -57,6 +64,7 @@ _ARGUMENTS = {
     "--skip-broken": {"action": "store_true", "help": "log broken report folders and go on with the others"},
     "--compact": {"action": "store_true", "help": "then rewrite the table, which makes reading it faster"},
     "--months": {"type": date.fromisoformat, "nargs": "+", "help": "replace the months of these days (yyyy-mm-dd)"},
+    "--end-feed": {"action": "store_true", "help": "no more messages will land: store all that is still open"},
     "--interval": {"help": 'keep running at this interval, such as "1 minute", instead of stopping once caught up'},
 }
 
@@ -137,16 +145,29 @@ def _score(spark: SparkSession, options: Namespace) -> None:
     run_scoring(spark, options.model, options.schedule, options.output)
 
 
+@_job("train-portable", "--flights", "--output")
+def _train_portable(spark: SparkSession, options: Namespace) -> None:
+    """Train both models on all usable flights and save them for plain Spark."""
+    run_portable_models(spark, options.flights, options.output)
+
+
+@_job("export-model", "--model", "--output")
+def _export_model(spark: SparkSession, options: Namespace) -> None:
+    """Save a trained model once more, as a PipelineModel that plain Spark can apply."""
+    export_model(DelayModel.load(spark, options.model), f"{options.output}/portable_model")
+
+
 @_job("load", "--csv", "--output")
-def _load(spark: SparkSession, options: Namespace) -> None:
-    """Load CSV files into a typed table and quarantine malformed records."""
-    run_csv_load(read_numbered_lines(spark, options.csv), options.output)
+def _load(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load CSV files, each by its own header, into a typed table and quarantine malformed records."""
+    return run_mixed_load(spark, options.csv, options.output, allow_headerless=True)
 
 
 @_job("audit", "--csv", "--output")
 def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Account for every line of each CSV file, and infer each file's column types."""
-    lines = read_numbered_lines(spark, options.csv)
+    headers = read_headers(spark, read_lines(spark, options.csv).inputFiles())
+    lines = with_layouts(read_numbered_lines(spark, options.csv), headers)
     publish_table(csv_schema_inference(lines), options.output, "csv_schema_inference")
     return publish_table(csv_load_audit(lines), options.output, "csv_load_audit")
 
@@ -157,6 +178,19 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
     publish_clean_flights(spark.read.parquet(options.flights), options.output)
 
 
+@_job("repair", "--flights", "--airports", "--carriers", "--output")
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Publish the flights with mended codes, airports and distances, and a log of the changes."""
+    tables = (spark.read.parquet(table) for table in (options.flights, options.airports, options.carriers))
+    run_flight_repair(*tables, options.output)
+
+
+@_job("year-over-year", "--before", "--input", "--output")
+def _year_over_year(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Compare each carrier's delay rate with that of earlier records."""
+    return run_year_over_year(spark, options.before, options.input, options.output)
+
+
 @_job("export-routes", "--flights", "--output")
 def _export_routes(spark: SparkSession, options: Namespace) -> None:
     """Export the route report as a folder of CSV files."""
@@ -176,9 +210,9 @@ def _merge_corrections(spark: SparkSession, options: Namespace) -> None:
 @_job("refresh-origins", "--flights", "--corrections", "--output")
 def _refresh_origins(spark: SparkSession, options: Namespace) -> None:
     """Update the stored airport figures from a batch of corrections, creating them on the first run."""
-    figures, flights = OriginFigures(spark, options.output), spark.read.parquet(options.flights)
-    figures.create_if_absent(flights)
-    figures.refresh(spark.read.parquet(options.corrections), flights)
+    figures = OriginFigures(spark, options.output)
+    figures.create_if_absent(spark.read.parquet(options.flights))
+    figures.refresh(spark.read.parquet(options.corrections))
 
 
 @_job("restate-reports", "--flights", "--corrections", "--output")
@@ -205,8 +239,8 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 @_stream_job("stream-load")
 def _stream_load(spark: SparkSession, options: Namespace) -> None:
-    """Load CSV files as they land."""
-    wait_for(csv_load.start_csv_load(csv_feed(spark, options.landing), _output(spark, options)))
+    """Load CSV files as they land, each by its own header."""
+    wait_for(csv_load.start_csv_load(csv_feed(spark, options.landing), _output(spark, options), by_header=True))
 
 
 @_stream_job("stream-reports")
@@ -234,13 +268,13 @@ def _stream_congestion(spark: SparkSession, options: Namespace) -> None:
     wait_for(congestion.start_origin_congestion(_events(spark, options), _output(spark, options)))
 
 
-@_stream_job("stream-matches")
+@_stream_job("stream-matches", "--end-feed")
 def _stream_matches(spark: SparkSession, options: Namespace) -> None:
     """Match departure messages with their arrivals."""
     wait_for(matches.start_departure_arrival_match(_events(spark, options), _output(spark, options)))
 
 
-@_stream_job("stream-episodes")
+@_stream_job("stream-episodes", "--end-feed")
 def _stream_episodes(spark: SparkSession, options: Namespace) -> None:
     """Detect spells of delayed departures at each airport."""
     wait_for(episodes.start_delay_episodes(_events(spark, options), _output(spark, options)))
@@ -265,7 +299,9 @@ def _layout(spark: SparkSession, options: Namespace) -> Layout:
 
 
 def _events(spark: SparkSession, options: Namespace) -> DataFrame:
-    return parquet_feed(spark, options.landing, FLIGHT_EVENTS)
+    if getattr(options, "end_feed", False):
+        end_feed(spark, options.landing)
+    return message_feed(spark, options.landing)
 
 
 def _output(spark: SparkSession, options: Namespace) -> StreamOutput:

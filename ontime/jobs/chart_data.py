@@ -5,7 +5,7 @@ from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ontime.concurrency import map_concurrently
@@ -13,7 +13,6 @@ from ontime.errors import ReportFolderError
 from ontime.functions.measures import percentage
 from ontime.jobs.delay_reports import CAUSE_BREAKDOWN, HOURLY_DELAYS, REPORTS, Report
 from ontime.operators.materialize import checkpoint
-from ontime.operators.ordering import in_order, row_count, sum_of
 
 _log = logging.getLogger(__name__)
 
@@ -42,14 +41,11 @@ def chart_data(spark: SparkSession, results: str, skip_broken: bool = False) ->
     for problem in problems:
         _log.error("Skipping a chart. %s", problem)
 
-    points = in_order(reduce(DataFrame.union, charts), ["chart"], ["rank", "label"])
-    share = F.when(F.col("chart") == CAUSE_BREAKDOWN.name, percentage("value", "total"))
-    position = (F.col("earlier") + 1).cast("int")
-    return (
-        points.with_preceding(earlier=row_count())
-        .with_totals(total=sum_of("value"))
-        .frame.select("chart", position.alias("position"), "label", "value", share.alias("percentage"))
-    )
+    chart = Window.partitionBy("chart")
+    position = F.row_number().over(chart.orderBy("rank", "label"))
+    share = F.when(F.col("chart") == CAUSE_BREAKDOWN.name, percentage("value", F.sum("value").over(chart)))
+    points = reduce(DataFrame.union, charts)
+    return points.select("chart", position.alias("position"), "label", "value", share.alias("percentage"))
 
 
 def _points(report: Report, rows: DataFrame) -> DataFrame:

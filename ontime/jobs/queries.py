@@ -12,12 +12,16 @@ from ontime.jobs.csv_load import accepted_records, run_csv_load
 from ontime.jobs.delay_reports import publish_reports, published_figures, report_totals, run_delay_reports
 from ontime.jobs.exports import export_route_report, publish_clean_flights
 from ontime.jobs.origin_figures import OriginFigures
+from ontime.jobs.portable_models import run_portable_models
+from ontime.jobs.repair import run_flight_repair
 from ontime.jobs.restatement import restate_reports
 from ontime.jobs.scoring import run_scoring
 from ontime.jobs.training import run_smoke_training, run_training
+from ontime.jobs.year_over_year import run_year_over_year
 from ontime.ml.models import DelayModel, logistic_baseline
 from ontime.ml.tuning import tuned_forest
 from ontime.operators.materialize import checkpoint
+from ontime.plans.repairs import REPAIRED_COLUMNS
 from ontime.sources.flight_csv import write_lines
 from ontime.sources.records import Layout
 from ontime.sources.tables import read_flights, read_table, table_location
@@ -60,6 +64,23 @@ def schedule_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _save_and_score(spark, data_dir, tuned_forest(read_flights(spark, data_dir)))
 
 
+def portable_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's scores from both models, saved for plain Spark and loaded again."""
+    return run_portable_models(spark, table_location(data_dir, "flights"), new_folder(spark, "models"))
+
+
+def flight_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's carrier, airports and distance after repair, with the number of values that changed."""
+    tables = (read_table(spark, data_dir, name) for name in ("flights", "airports", "carriers"))
+    return run_flight_repair(*tables, new_folder(spark, "repair")).select("flight_id", *REPAIRED_COLUMNS, "repairs")
+
+
+def year_over_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's delay rate against that in the previous year's delivered files."""
+    before, after = (table_location(data_dir, name) for name in ("flight_csv_lines", "flights"))
+    return run_year_over_year(spark, before, after, new_folder(spark, "comparison"))
+
+
 def flights_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records that were accepted into the typed table."""
     output = new_folder(spark, "load")
@@ -88,11 +109,10 @@ def flight_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_avg_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's stored figures before and after being refreshed with all corrections, batch by batch."""
-    flights = read_flights(spark, data_dir)
     figures = OriginFigures(spark, new_folder(spark, "refresh"))
-    figures.create_if_absent(flights)
+    figures.create_if_absent(read_flights(spark, data_dir))
     for batch in correction_batches(read_table(spark, data_dir, "flight_corrections"), _CORRECTION_BATCHES):
-        figures.refresh(batch, flights)
+        figures.refresh(batch)
     return figures.before_and_after()
 
 

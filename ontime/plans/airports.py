@@ -1,5 +1,7 @@
 """Congestion and disruption at each airport."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ontime.functions.schedule import MINUTES_PER_DAY, flight_day, is_clock_time
 from ontime.operators.joins import join_lookup
 from ontime.operators.materialize import checkpoint, materialize
 from ontime.operators.pagerank import pagerank
+from ontime.operators.quantiles import quantile, with_places
 from ontime.operators.selection import without_copies
 from ontime.plans.cleaning import having_values, with_route_codes
 
@@ -107,26 +110,21 @@ def airport_delay_influence(flights: DataFrame) -> DataFrame:
     return traffic.groupBy("airport").agg(*sums("late_sent", "late_received")).join(ranks, "airport")
 
 
-def approx_delay_percentiles(flights: DataFrame, accuracy: int = 2000) -> DataFrame:
+def approx_delay_percentiles(flights: DataFrame) -> DataFrame:
     """Each airport's median, 90th and 99th percentile of departure delay.
 
-    They come from sketches that every task builds for its own rows; ranks are off by ``1 / accuracy`` at most.
+    Delays take few different values, so counting them is cheaper than any sketch, and it is exact.
     """
-    percentiles = (50, 90, 99)
-    sketch = F.percentile_approx("dep_delay", [percentile / 100 for percentile in percentiles], accuracy)
-    estimates = [F.get("estimates", place).alias(f"p{percentile}") for place, percentile in enumerate(percentiles)]
-    return (
-        having_values(flights, "origin")
-        .where(is_known("dep_delay"))
-        .groupBy("origin")
-        .agg(F.count("*").alias("flights"), sketch.alias("estimates"))
-        .select("origin", "flights", *estimates)
-    )
+    counts = having_values(flights, "origin").where(is_known("dep_delay")).groupBy("origin", "dep_delay").count()
+    percentiles = (quantile("dep_delay", Fraction(percent, 100)).alias(f"p{percent}") for percent in (50, 90, 99))
+    placed = with_places(counts, ["origin"], "dep_delay", "count")
+    return placed.groupBy("origin").agg(F.sum("count").alias("flights"), *percentiles)
 
 
 def approx_delayed_aircraft(flights: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """How many different aircraft each airport delayed per month, and overall in the row with a null month.
 
+    Flights are counted per aircraft first, because Spark sorts the rows that it feeds to many sketches.
     The monthly HyperLogLog sketches are merged for the overall figure, so the flights are read once.
     The default size has a standard error below 1%.
     """
@@ -135,8 +133,10 @@ def approx_delayed_aircraft(flights: DataFrame, sketch_bits: int = 14) -> DataFr
     months = (
         having_values(flights, "origin", "tail_num")
         .where(is_delayed())
-        .groupBy("origin", F.month("fl_date").alias("fl_month"))
-        .agg(F.count("*").alias("delayed_flights"), sketch.alias("sketch"))
+        .groupBy("origin", F.month("fl_date").alias("fl_month"), "tail_num")
+        .count()
+        .groupBy("origin", "fl_month")
+        .agg(F.sum("count").alias("delayed_flights"), sketch.alias("sketch"))
     )
     return months.groupingSets([["origin", "fl_month"], ["origin"]], "origin", "fl_month").agg(
         *sums("delayed_flights"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("aircraft")

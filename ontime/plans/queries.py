@@ -6,6 +6,7 @@ from ontime.plans import (
     airports,
     carriers,
     deliveries,
+    movements,
     overview,
     quality,
     ranking,
@@ -176,6 +177,16 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.feed_reconciliation(read_flights(spark, data_dir), events)
 
 
+def schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slack that each carrier plans into each route, and the late arrivals that it hides."""
+    return movements.schedule_padding(read_flights(spark, data_dir), read_table(spark, data_dir, "flight_events"))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned connections that break at each airport and carrier."""
+    return movements.missed_connections(read_table(spark, data_dir, "flight_events"))
+
+
 def flight_record_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every faulty flight record with its problems."""
     airport_list, carrier_list = read_table(spark, data_dir, "airports"), read_table(spark, data_dir, "carriers")

@@ -20,7 +20,7 @@ from ontime.sources.tables import read_table
 def run(spark, awkward_dir, tmp_path):
     write_lines(read_table(spark, awkward_dir, "flight_csv_lines"), f"{tmp_path}/csv")
     places = {"data": awkward_dir, "csv": tmp_path / "csv", "out": tmp_path / "out"}
-    for table in ("flights", "flight_corrections", "flight_events", "flight_schedule"):
+    for table in ("flights", "flight_corrections", "flight_events", "flight_schedule", "airports", "carriers"):
         places[table] = tmp_path / table
         places[table].mkdir()
         shutil.copy(f"{awkward_dir}/{table}.parquet", places[table])
@@ -40,6 +40,7 @@ def test_models_can_be_tried_trained_and_applied(run, spark, tmp_path, capsys):
     run("train --input {csv} --output {out} --hour-from crs_dep_time --strict-holdout")
     run("score --model {out}/random_forest --schedule {flight_schedule} --output {out}")
     run("stream-score --model {out}/random_forest --landing {flight_schedule} --output {out}")
+    run("export-model --model {out}/random_forest --output {out}")
     batch, streamed = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("predictions", "schedule_scores"))
     assert batch.count() == 150 and batch.exceptAll(streamed.select(batch.columns)).isEmpty()
 
@@ -60,6 +61,9 @@ def test_stored_tables_can_be_kept_current(run, spark, tmp_path):
         ("load --csv {csv}", "flight_records"),
         ("audit --csv {csv}", "csv_load_audit"),
         ("clean --flights {flights}", "clean_flights"),
+        ("repair --flights {flights} --airports {airports} --carriers {carriers}", "repair_log"),
+        ("year-over-year --before {csv} --input {flights}", "year_over_year"),
+        ("train-portable --flights {flights}", "random_forest"),
         ("export-routes --flights {flights}", "route_report"),
         ("query top_carriers --data {data}", "top_carriers"),
         ("stream-load --landing {csv}", "flight_records"),

@@ -1,20 +1,28 @@
 """The training, trial and scoring jobs, and the models that they save and load."""
 
+import json
+
+import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ontime.catalog import sql_text
 from ontime.errors import ModelSaveError
+from ontime.jobs.portable_models import export_model, run_portable_models
 from ontime.jobs.queries import smoke_training_job
 from ontime.jobs.scoring import run_scoring
 from ontime.jobs.training import run_smoke_training, run_training
-from ontime.ml.examples import HourSource, examples, to_cells
+from ontime.ml.examples import INPUTS, HourSource, examples, to_cells
 from ontime.ml.features import FeatureSteps
 from ontime.ml.learners import FOREST, LOGISTIC, forest_learner, logistic_learner
 from ontime.ml.models import DelayModel, logistic_baseline, read_manifest
+from ontime.ml.splits import split_cells
 from ontime.sources.flight_csv import write_lines
 from ontime.sources.records import first_record_lines
 from ontime.sources.tables import read_flights, read_table, table_location
+from tests.brute_force import ExactLogistic, auc, read_rows, usable_rows
 from tests.support import assert_same_rows, csv_record, flights_of, rows_of, run_sql
 
 
@@ -36,17 +44,20 @@ def learnable_csv(tmp_path):
     return str(tmp_path / "flights.csv")
 
 
-def test_training_counts_its_records_and_saves_both_models(spark, sample_dir, tmp_path):
-    write_lines(read_table(spark, sample_dir, "flight_csv_lines"), f"{tmp_path}/csv")
+def test_training_counts_its_records_and_saves_both_models(spark, large_dir, tmp_path):
+    write_lines(read_table(spark, large_dir, "flight_csv_lines"), f"{tmp_path}/csv")
     logistic, forest = run_training(spark, f"{tmp_path}/csv", f"{tmp_path}/models").collect()
-    records = usable(delivered_records(sample_dir))
+    records = usable(delivered_records(large_dir))
     delayed = (records.dep_delay > 15).sum()
+    origin_means = records.dep_delay.fillna(0).groupby(records.origin).transform("mean")
+    origin_mean_auc = auc(origin_means, records.dep_delay > 15)
     assert (logistic.model, logistic.num_trees, logistic.max_depth) == (LOGISTIC, None, None)
     assert forest.model == FOREST and forest.num_trees in (10, 20) and forest.max_depth in (5, 10)
     assert logistic.test_rows == forest.test_rows == pytest.approx(0.2 * len(records), rel=0.1)
     for row in (logistic, forest):
         assert row.usable_rows == row.train_rows + row.test_rows == len(records) and row.delayed_rows == delayed
-        assert row.auc > 0.5 and row.accuracy >= 1 - delayed / len(records) - 0.03
+        assert row.auc >= origin_mean_auc - 0.03 and row.auc > 0.5
+        assert row.accuracy >= 1 - delayed / len(records) - 0.03
         assert DelayModel.load(spark, f"{tmp_path}/models/{row.model}").hour_source is HourSource.DATE
         assert read_manifest(spark, f"{tmp_path}/models/{row.model}")["results"]["test"]["auc"] == row.auc
     tried = read_manifest(spark, f"{tmp_path}/models/{FOREST}")["results"]["cross_validation"]
@@ -74,6 +85,52 @@ def test_trial_run_counts_its_records(spark, data_dir):
         assert row.accuracy == row.correct_rows / row.test_rows
 
 
+def test_trial_run_is_as_accurate_as_the_majority_label(spark, large_dir):
+    for row in smoke_training_job(spark, large_dir).collect():
+        assert row.accuracy >= 1 - row.delayed_rows / row.usable_rows - 0.03
+        assert 0.18 <= row.test_rows / row.usable_rows <= 0.22
+
+
+def test_records_are_split_alike_however_they_are_partitioned(spark, awkward_dir):
+    rows = examples(read_flights(spark, awkward_dir).drop("flight_id"))
+    cells = split_cells(rows)
+    assert_same_rows(split_cells(rows.repartition(7)), cells)
+    totals = [F.sum(name).alias(name) for name in ("flights", "delayed", "delay_minutes")]
+    assert_same_rows(cells.groupBy(*INPUTS).agg(*totals), to_cells(rows))
+    shares = [flights / rows.count() for (flights,) in rows_of(cells.groupBy("side", "fold").agg(*totals), "flights")]
+    assert shares == pytest.approx([0.2, 0.8 / 3, 0.8 / 3, 0.8 / 3], abs=0.03)
+
+
+def test_portable_models_give_the_librarys_scores_with_spark_alone(spark, awkward_dir, tmp_path):
+    result = run_portable_models(spark, table_location(awkward_dir, "flights"), str(tmp_path)).toPandas()
+    flights = read_rows(awkward_dir).drop_duplicates("flight_id").merge(result, on=["flight_id", "is_delayed"])
+    assert len(flights) == len(result) == read_rows(awkward_dir).flight_id.nunique()
+    exact = ExactLogistic(usable_rows(awkward_dir)).probabilities(flights)
+    np.testing.assert_allclose(flights.logistic_probability, exact, rtol=0.01)
+    np.testing.assert_allclose(1 / (1 + np.exp(-flights.logistic_raw_score)), flights.logistic_probability)
+    np.testing.assert_allclose(flights.forest_raw_score, 20 * flights.forest_probability)
+
+    history = read_flights(spark, awkward_dir)
+    own = DelayModel.fit(forest_learner(), to_cells(examples(history))).score(history)
+    chances = dict(rows_of(own.select("flight_id", "probability")))
+    np.testing.assert_allclose(flights.forest_probability, flights.flight_id.map(chances))
+
+    needed = ["fl_date", "op_unique_carrier", "origin", "dest", "crs_dep_time", "distance"]
+    for name in (LOGISTIC, FOREST):
+        unit = PipelineModel.load(f"{tmp_path}/{name}")
+        assert all(type(stage).__module__.startswith("pyspark.ml.") for stage in unit.stages)
+        scored = unit.transform(examples(history).select(*needed, "is_delayed"))
+        measured = BinaryClassificationEvaluator(labelCol="is_delayed", numBins=0).evaluate(scored)
+        assert json.loads((tmp_path / name / "metrics.json").read_text())["auc"] == pytest.approx(measured)
+
+
+def test_an_export_leaves_a_folder_with_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not a model")
+    with pytest.raises(ModelSaveError):
+        export_model(logistic_baseline(flights_of(spark, {}, {"dep_delay": 30.0})), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_trial_run_also_takes_csv_files(spark, learnable_csv):
     assert rows_of(run_smoke_training(spark, learnable_csv, 250), "loaded_rows") == [(250,)] * 2
 

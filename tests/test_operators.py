@@ -16,10 +16,11 @@ from ontime.operators.materialize import materialize, measure
 from ontime.operators.ordering import distinct_in_order, in_order, max_of, min_of, row_count, sum_of
 from ontime.operators.pagerank import pagerank
 from ontime.operators.quantiles import equal_bands, quantile, with_places
+from ontime.operators.range_counts import count_in_ranges
 from ontime.operators.roc import auc_by_group, coarsen_steps, roc_steps
 from ontime.operators.selection import lowest_keys, without_copies
 from ontime.schema import FLIGHTS
-from ontime.settings import MAX_BROADCAST_BYTES
+from ontime.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tests.support import frame_of, physical_plan, rows_of, settings
 
 
@@ -52,7 +53,7 @@ def test_lookup_keeps_every_fact_and_matches_null_keys(spark, is_large):
 
 def test_large_lookup_spreads_a_hot_key_over_tasks(spark):
     facts = spark.range(1600, numPartitions=16).select((F.col("id") * 0).alias("code"))
-    with settings(spark, {MAX_BROADCAST_BYTES: "0", "spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, {MAX_BROADCAST_BYTES: "0", MAX_GROUP_ROWS: "500", "spark.sql.adaptive.enabled": "false"}):
         joined = join_lookup(facts, measure(spark.range(3).toDF("code")), ["code"])
         task_rows = rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
     assert max(task_rows) <= (800,)
@@ -168,3 +169,20 @@ def test_conform_matches_any_case_and_nulls_what_it_cannot_convert(spark):
     result = conform(raw, FLIGHTS)
     assert result.dtypes == [("distance", "int"), ("dep_delay", "double"), ("Note", "string")]
     assert rows_of(result) == [(None, None, "b"), (812, 3.0, "a")]
+
+
+def test_range_counts_match_all_pairs(spark, is_large):
+    chance = Random(4)
+    points = [(chance.choice("ab"), number, chance.randrange(40), chance.randrange(9)) for number in range(150)]
+    starts = [(chance.choice("abc"), number, chance.randrange(-5, 45)) for number in range(80)]
+    ranges = [(*start, start[2] + chance.randrange(40), chance.randrange(10)) for start in starts]
+    inside = {
+        number: [y < limit for group, _, x, y in points if group == own and low <= x <= high]
+        for own, number, low, high, limit in ranges
+    }
+    counted = count_in_ranges(
+        table(spark, "name string, id int, x int, y int", points),
+        table(spark, "name string, id int, x_from int, x_to int, y int", ranges),
+        ["name"],
+    )
+    assert rows_of(counted) == [(number, len(below), sum(below)) for number, below in inside.items() if below]
