@@ -12,9 +12,9 @@ import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
+from ontime.functions.hashing import odd_constants
 from ontime.llm.batches import Ragged, bytes_of, ranges
 from ontime.llm.suffix_array import suffix_array
-from ontime.llm.words import odd_constants
 
 SEGMENT_FIELDS = ("anchor", "digest", "start", "length", "anchor_at")
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from ontime.functions.hashing import GOLDEN_RATIO, mix, odd_constants
 from ontime.llm.batches import Ragged, bytes_of
 
 WHITESPACE = b" \t\n\v\f\r"
@@ -13,22 +14,6 @@ WHITESPACE = b" \t\n\v\f\r"
 _SPACE = ord(" ")
 _VECTORISED_WORD_BYTES = 32
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values, one to one."""
-    values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]
-    values = (values ^ (values >> np.uint64(27))) * _MIXERS[1]
-    return values ^ (values >> np.uint64(31))
-
-
-def odd_constants(count: int) -> np.ndarray:
-    """Random-looking odd multipliers that are the same in every process."""
-    return mix(np.arange(1, count + 1, dtype=np.uint64) * _GOLDEN_RATIO) | np.uint64(1)
-
 
 def word_hashes(texts: pa.Array, separators: bytes = WHITESPACE) -> Ragged:
     """A 64-bit hash of each word of each text, with A-Z lower-cased. A space always separates words."""
@@ -55,7 +40,7 @@ def pattern_hashes(words: np.ndarray, pattern: Sequence[int]) -> np.ndarray:
 def _hash_slices(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash eight bytes of all slices per step; the few long slices are hashed one by one."""
     eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    hashes = lengths.astype(np.uint64) * _GOLDEN_RATIO
+    hashes = lengths.astype(np.uint64) * GOLDEN_RATIO
     unfinished = slice(None)
     for done in range(0, _VECTORISED_WORD_BYTES, 8):
         surplus_bits = (8 * np.maximum(done + 8 - lengths[unfinished], 0)).astype(np.uint64)

@@ -36,7 +36,7 @@ def test_each_window_lies_in_one_segment_and_equal_windows_share_their_anchor(te
     anchors = {}
     for text, segments in zip(texts, Windows(length).segments(pa.array(texts)).to_pylist()):
         data = text.encode()
-        windows = [(cut["start"] + step, cut["anchor"]) for cut in segments for step in range(cut["length"] - length + 1)]
+        windows = [(cut["start"] + at, cut["anchor"]) for cut in segments for at in range(cut["length"] - length + 1)]
         assert [start for start, _ in windows] == list(range(len(data) - length + 1))
         assert all(anchors.setdefault(data[start : start + length], anchor) == anchor for start, anchor in windows)
 
