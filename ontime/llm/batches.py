@@ -6,13 +6,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ontime.llm.corpus import whole_text
 from ontime.session import let_local_workers_import_package
 
+_BATCH_BYTES = 1 << 20
+
 # What a row is charged besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 256
 
@@ -67,7 +70,7 @@ def map_texts(
     compute: Callable[..., Sequence],
     added: str,
     inputs: Sequence[str] = (),
-    batch_bytes: int = 1 << 20,
+    batch_bytes: int = _BATCH_BYTES,
 ) -> DataFrame:
     """Replace the ``text`` column by the columns that ``compute(texts, *inputs)`` returns, row for row.
 
@@ -80,7 +83,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch, batch_bytes):
+            for part in (batch[rows] for rows in _parts(batch["text"], batch_bytes)):
                 computed = compute(part["text"], *(part[name] for name in inputs))
                 columns = [pa.array(column, kind) for column, kind in zip(computed, types, strict=True)]
                 yield pa.record_batch([*part.drop_columns("text").columns, *columns], names=result.names)
@@ -88,6 +91,16 @@ def map_texts(
     return map_batches(frame, run, result)
 
 
+def text_score(spark: SparkSession, compute: Callable[[pa.Array], np.ndarray]) -> Column:
+    """Like :func:`map_texts` for one number per text, as a column. Only the text leaves the JVM."""
+
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([compute(texts[rows]) for rows in _parts(texts, _BATCH_BYTES)]))
+
+    let_local_workers_import_package(spark)
+    return F.arrow_udf(of_batch, "double")(whole_text())
+
+
 def map_batches(
     frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
@@ -96,7 +109,7 @@ def map_batches(
     return frame.mapInArrow(run, schema)
 
 
-def _parts(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
-    ends = np.cumsum(bytes_of(batch["text"]).lengths + _ROW_BYTES)
+def _parts(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
+    ends = np.cumsum(bytes_of(texts).lengths + _ROW_BYTES)
     starts = np.flatnonzero(np.diff(ends // batch_bytes, prepend=-1)).tolist()
-    return (batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)]))
+    return map(slice, starts, [*starts[1:], len(texts)])

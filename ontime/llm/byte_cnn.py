@@ -1,8 +1,8 @@
 """A small convolutional network over the bytes of a text, in numpy.
 
 A text is laid out as overlapping chunks, so that every run of ``_WIDTH`` bytes lies whole in one of them.
-Each filter is max-pooled over a chunk. The maximum and the mean over the chunks, which tell whether a
-pattern occurs at all and in how much of the text, go with the text's length through one hidden layer.
+Each filter is max-pooled over a chunk. The maximum, minimum and mean over the chunks tell whether a pattern
+occurs anywhere, everywhere and in how much of the text. They go with its length through one hidden layer.
 """
 
 from collections.abc import Sequence
@@ -41,7 +41,7 @@ class Network(NamedTuple):
     @classmethod
     def untrained(cls, random: np.random.Generator) -> "Network":
         """Random features under an output layer of zeros, so every text gets one half."""
-        inputs, features = _WIDTH * _DIMENSIONS, 2 * _FILTERS + 1
+        inputs, features = _WIDTH * _DIMENSIONS, 3 * _FILTERS + 1
         weights = (
             random.normal(0, 0.3, (_PADDING + 1, _DIMENSIONS)),
             random.normal(0, inputs**-0.5, (inputs, _FILTERS)),
@@ -71,10 +71,11 @@ class Network(NamedTuple):
         at_hidden = np.outer(at_output, self.output) * (1 - hidden**2)
         at_features = at_hidden @ self.hidden.T
         text = np.repeat(np.arange(len(labels)), chunks.lengths)
-        is_top = peaks.values == features[text, :_FILTERS]
-        top_share = is_top / np.add.reduceat(is_top, chunks.offsets[:-1])[text]
-        at_top, at_mean = np.hsplit(at_features[text, :-1], 2)
-        at_peaks = at_top * top_share + at_mean / chunks.lengths[text, None]
+        *at_extremes, at_mean = np.hsplit(at_features[text, :-1], 3)
+        at_peaks = at_mean / chunks.lengths[text, None]
+        for at_extreme, extreme in zip(at_extremes, np.hsplit(features[text, :-1], 3)):
+            reaches_it = peaks.values == extreme
+            at_peaks += at_extreme * reaches_it / np.add.reduceat(reaches_it, chunks.offsets[:-1])[text]
 
         seen = sliding_window_view(chunks.values, _WIDTH, axis=1)[np.arange(len(text))[:, None], peak_places]
         inputs = self.embedding.take(seen, axis=0).reshape(len(text), _FILTERS, -1)
@@ -125,16 +126,18 @@ def train_network(texts: Sequence[bytes], labels: np.ndarray, steps: int, seed:
 
 
 def _chunks(texts: Ragged) -> Ragged:
-    """For each text, at least one row of symbols; a row ends with the first bytes of the next."""
+    """For each text, at least one row of symbols; the last row reaches back as far as it takes to be full."""
     counts = np.maximum(-(-texts.lengths // _STRIDE), 1)
-    room = counts * _STRIDE + _WIDTH - 1
+    room = np.maximum(texts.lengths, _STRIDE) + _WIDTH - 1
     padded = Ragged.of_lengths(np.full(room.sum(), _PADDING, np.uint16), room)
     for target, start, end in zip(padded.offsets, texts.offsets, texts.offsets[1:]):
         padded.values[target : target + end - start] = texts.values[start:end]
     starts = ranges(padded.offsets[:-1], counts, _STRIDE)
-    return Ragged(sliding_window_view(padded.values, _STRIDE + _WIDTH - 1)[starts.values], starts.offsets)
+    size = _STRIDE + _WIDTH - 1
+    within_text = np.minimum(starts.values, np.repeat(padded.offsets[1:] - size, counts))
+    return Ragged(sliding_window_view(padded.values, size)[within_text], starts.offsets)
 
 
 def _pooled(peaks: Ragged, lengths: np.ndarray) -> np.ndarray:
-    highest, total = (pool.reduceat(peaks.values, peaks.offsets[:-1]) for pool in (np.maximum, np.add))
-    return np.column_stack([highest, total / peaks.lengths[:, None], np.log((lengths + 1) / _TYPICAL_LENGTH)])
+    *extremes, total = (pool.reduceat(peaks.values, peaks.offsets[:-1]) for pool in (np.maximum, np.minimum, np.add))
+    return np.column_stack([*extremes, total / peaks.lengths[:, None], np.log((lengths + 1) / _TYPICAL_LENGTH)])

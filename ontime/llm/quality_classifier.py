@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ontime.functions.draws import SEED
-from ontime.llm.batches import bytes_of, map_texts
+from ontime.llm.batches import bytes_of, map_texts, text_score
 from ontime.llm.byte_cnn import Network, train_network
-from ontime.llm.corpus import DOCUMENT_KEY, document_key, whole_text, without_documents
+from ontime.llm.corpus import DOCUMENT_KEY, document_key, whole_text
 from ontime.operators.joins import join_lookup
 from ontime.operators.materialize import checkpoint, materialize
 from ontime.operators.selection import without_copies
@@ -62,14 +62,11 @@ def score_quality(documents: DataFrame, network: Network) -> DataFrame:
 
     A null text is scored as an empty one. Repeated rows and null ids each get their row.
     """
-    return _scored(documents.select("doc_id", "text"), network)
+    texts = documents.select("doc_id", "text")
+    return map_texts(texts, lambda batch: [network.probabilities(bytes_of(batch))], "score double")
 
 
 def drop_low_quality(documents: DataFrame, network: Network, threshold: float = KEEP_THRESHOLD) -> DataFrame:
-    """The rows whose score is at least ``threshold``."""
-    scored = _scored(documents.select(*document_key(), "text"), network)
-    return without_documents(documents, scored.where(F.col("score") < threshold))
-
-
-def _scored(texts: DataFrame, network: Network) -> DataFrame:
-    return map_texts(texts, lambda batch: [network.probabilities(bytes_of(batch))], "score double")
+    """The rows whose score is at least ``threshold``, filtered where they lie."""
+    score = text_score(documents.sparkSession, lambda batch: network.probabilities(bytes_of(batch)))
+    return documents.where(score >= threshold)
