@@ -1,12 +1,16 @@
 """Weighted PageRank by power iteration on DataFrames.
 
 Random jumps pass through one extra state, the *relay*: every node hands it the share of its score
-that does not follow an edge, and it deals that out evenly. A step is then a plain join and sum with
-no global total in it, so several steps fit into one Spark job. Leaving the relay out of the fixed
+that does not follow an edge, and it deals that out evenly. It does so through *lanes* that each serve
+some of the nodes, so that no task has to reach them all. A step is then a plain join and sum with no
+global total in it, so several steps fit into one Spark job. Leaving relay and lanes out of the fixed
 point and scaling the rest to 1 gives the usual PageRank.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontime.operators.joins import join_lookup
@@ -47,20 +51,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     raise RuntimeError(f"PageRank did not settle within {_MAX_JOBS * _STEPS_PER_JOB} steps.")
 
 
-def _state(node: str | None) -> Column:
-    """The state of a node column, or the relay's for ``None``. Structs that hold null still compare equal."""
-    return F.struct((F.col(node) if node else F.lit(None).cast("string")).alias("node"))
+def _state(node: str | None = None, lane: str | None = None) -> Column:
+    """The state of a node or lane column, or else the relay's. Structs that hold null still compare equal."""
+    return F.expr(f"struct(string({node or 'NULL'}) AS node, int({lane or 'NULL'}) AS lane)")
 
 
 def _moves(edges: DataFrame, nodes: Sized, damping: float) -> DataFrame:
     """The ``chance`` of going from a ``state`` to a ``next_state``."""
-    relay, node = _state(None), _state("node")
+    relay, node, lane = _state(), _state("node"), _state(lane="lane")
     weighted = join_lookup(edges, nodes.select(F.col("node").alias("source"), "out_weight"), ["source"])
     along_edges = weighted.select(_state("source"), _state("target"), damping * F.col("weight") / F.col("out_weight"))
     to_relay = nodes.frame.select(node, relay, F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0))
-    from_relay = nodes.frame.select(relay, node, F.lit((1 - _RELAY_KEEPS) / nodes.rows))
+    in_lanes = nodes.frame.withColumn("lane", F.pmod(F.hash("node"), F.lit(math.isqrt(nodes.rows))))
+    to_lanes = in_lanes.groupBy("lane").count().select(relay, lane, (1 - _RELAY_KEEPS) * F.col("count") / nodes.rows)
+    from_lanes = in_lanes.select(lane, node, 1 / F.count("*").over(Window.partitionBy("lane")))
     within_relay = edges.sparkSession.range(1, numPartitions=1).select(relay, relay, F.lit(_RELAY_KEEPS))
-    return along_edges.union(to_relay).union(from_relay).union(within_relay).toDF("state", "next_state", "chance")
+    moves = reduce(DataFrame.union, [along_edges, to_relay, to_lanes, from_lanes, within_relay])
+    return moves.toDF("state", "next_state", "chance")
 
 
 def _advance(scores: DataFrame, moves: DataFrame) -> DataFrame:
