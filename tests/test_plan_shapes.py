@@ -17,7 +17,8 @@ ANALYSES = [query for query in all_queries().values() if query.__module__ == pla
 
 
 @pytest.mark.parametrize("query", ANALYSES)
-def test_analyses_need_no_python_workers_cross_joins_or_second_scan(spark, awkward_dir, query):
+def test_final_plans_need_no_python_workers_cross_joins_or_second_scan(spark, awkward_dir, query):
+    """Jobs that run while a query is built, such as the probe for large groups, are not part of its final plan."""
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(query(spark, awkward_dir))
     assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoop", plan)
