@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontime.operators.joins import join_lookup
+from ontime.operators.joins import join_by_id
 from ontime.operators.materialize import Sized, materialize
 
 
@@ -12,7 +12,7 @@ def tree_roots(parents: DataFrame) -> Sized:
     pointers = materialize(parents.select("node", F.col("parent").alias("root"), F.lit(True).alias("moved")))
     while not pointers.frame.where("moved").isEmpty():
         onward = pointers.select(F.col("node").alias("root"), F.col("root").alias("onward"))
-        jumped = join_lookup(pointers.frame, onward, ["root"])
+        jumped = join_by_id(pointers.frame, onward, "root")
         pointers = materialize(
             jumped.select("node", F.coalesce("onward", "root").alias("root"), F.isnotnull("onward").alias("moved"))
         )
@@ -37,4 +37,4 @@ def merge_trees(roots: Sized, links: DataFrame) -> Sized:
 def with_root(frame: DataFrame, roots: Sized, node: str = "node", name: str = "root") -> DataFrame:
     """Add the root of the column ``node`` as the column ``name``."""
     lookup = roots.select(F.col("node").alias(node), F.col("root").alias(name))
-    return join_lookup(frame, lookup, [node]).withColumn(name, F.coalesce(name, node))
+    return join_by_id(frame, lookup, node).withColumn(name, F.coalesce(name, node))

@@ -3,19 +3,19 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from itertools import accumulate
-from operator import and_
+from functools import cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from ontime.functions.hashing import mix, odd_constants
 from ontime.llm.batches import Ragged, ranges
 from ontime.llm.words import pattern_hashes, word_hashes
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 SKETCH_COLUMNS = "n_shingles long, buckets array<long>, signature array<long>"
 
 # A signature keeps two bits of each hash, so a batch of 32 hashes is one long and unrelated hashes
@@ -54,6 +54,7 @@ class Similarity:
                 return bands, width
         raise ValueError("More batches of hashes are needed for this threshold and miss probability.")
 
+    @cache
     def most_mismatches(self) -> list[int]:
         """After each batch, the most mismatches at which the pair may still reach the threshold.
 
@@ -70,19 +71,25 @@ class Similarity:
             limits.append(int(np.flatnonzero(posterior >= self.miss_probability / self.batches).max(initial=0)))
         return limits
 
-    def survives(self, signature: str, other: str) -> Column:
-        """Compare two signatures batch by batch, and stop at the first batch after which a link is implausible."""
-        so_far = accumulate(self._batch_mismatches(signature, other))
-        return reduce(and_, (mismatches <= limit for mismatches, limit in zip(so_far, self.most_mismatches())))
-
-    def mismatches(self, signature: str, other: str) -> Column:
-        """In how many hashes two whole signatures differ."""
-        return sum(self._batch_mismatches(signature, other))
+    def screen(self, signatures: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Compare pairs of signatures batch by batch, and drop each as soon as a link has become implausible.
 
-    def is_reached(self, common: Column, size: Column, other_size: Column) -> Column:
+        Returns the indexes of the pairs that survive all batches, and their numbers of mismatches.
+        """
+        others = np.broadcast_to(others, signatures.shape)
+        alive, mismatches = np.arange(len(signatures)), np.zeros(len(signatures), int)
+        for batch, limit in enumerate(self.most_mismatches()):
+            bits = signatures[alive, batch] ^ others[alive, batch]
+            mismatches += np.bitwise_count((bits | bits >> 1) & _LOW_BIT_OF_EACH_HASH)
+            alive, mismatches = alive[mismatches <= limit], mismatches[mismatches <= limit]
+            if len(alive) == 0:
+                break
+        return alive, mismatches
+
+    def is_reached(self, common: Counts, size: Counts, other_size: Counts | int) -> Counts:
         """Whether sets of these sizes with ``common`` shingles in both are linked, in exact arithmetic."""
         share = Fraction(self.threshold).limit_denominator(10**6)
-        return common.cast("long") * share.denominator >= (size + other_size - common) * share.numerator
+        return common * share.denominator >= (size + other_size - common) * share.numerator
 
     def shingle_sets(self, texts: pa.Array) -> Ragged:
         """The distinct shingles of each text as 64-bit hashes. A text of fewer words is one shingle."""
@@ -108,10 +115,6 @@ class Similarity:
         signature = (two_bits << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2)
         return [sets.lengths, _long_arrays(mix(banded).sum(axis=2)), _long_arrays(signature)]
 
-    def _batch_mismatches(self, signature: str, other: str) -> list[Column]:
-        differences = (f"({signature}[{batch}] ^ {other}[{batch}])" for batch in range(self.batches))
-        return [F.expr(f"bit_count(({bits} | ({bits} >> 1)) & {_LOW_BIT_OF_EACH_HASH})") for bits in differences]
-
 
 def _min_hashes(sets: Ragged, count: int) -> np.ndarray:
     """Each set's least value under ``count`` permutations of the 32-bit integers."""

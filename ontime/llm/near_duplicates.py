@@ -8,9 +8,11 @@ of a bucket are never listed:
 2. Only nodes outside the tree of their bucket's head, the *strangers*, can add a link that matters. In a
    crowded bucket, a stranger is dismissed if too few of its shingles occur in any other tree. This exact
    bound clears the buckets that shared boilerplate fills. The other strangers meet the members of their
-   bucket in tiles of bounded size, with the Bayesian test as the join condition.
+   buckets in tiles of bounded size (see ``tiles``).
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,13 @@ from ontime.llm.batches import map_texts
 from ontime.llm.components import merge_trees, tree_roots, with_root
 from ontime.llm.corpus import DOCUMENT_KEY, content_address, document_key, whole_rows, without_documents
 from ontime.llm.minhash import SKETCH_COLUMNS, Similarity
-from ontime.operators.joins import join_lookup, join_salted
+from ontime.llm.tiles import links_in_homes
+from ontime.operators.joins import join_by_id, join_lookup, join_salted
 from ontime.operators.materialize import Sized, checkpoint, materialize, store
 from ontime.operators.selection import top_per_group, without_copies
 
+_PAIR = ("node", "head")
 _CROWDED_PAIRS = 1_000
-_TILE_SIDE = 2_000
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -60,7 +63,7 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     roots = _components(nodes, texts, similarity)
     rooted = checkpoint(with_root(nodes.select("content", "node", rank.alias("rank")), roots))
     firsts = materialize(rooted.groupBy("root").agg(F.min("rank").alias("first")))
-    groups = join_lookup(rooted, firsts, ["root"]).select("content", "first")
+    groups = join_by_id(rooted, firsts, "root").select("content", "first")
     first = F.coalesce("first", rank)
     return join_salted(rows.select(*DOCUMENT_KEY, "content", "n_shingles"), groups, ["content"], "left").select(
         *DOCUMENT_KEY,
@@ -73,119 +76,99 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Sized:
     members = _bucket_members(nodes)
-    candidates = _with_shingle_sets(nodes.join(members.select("node").distinct(), "node"), texts, similarity)
-    sketches = materialize(candidates.select("node", "n_shingles", "signature"))
+    in_some_bucket = nodes.join(members.select("node").distinct(), "node")
+    candidates = materialize(in_some_bucket.select(*DOCUMENT_KEY, "node", "signature"))
+    sets = _shingle_sets(candidates, texts, similarity)
 
-    followed = _confirmed(_closest_heads(members, sketches, similarity), candidates, similarity)
-    trees = tree_roots(followed.withColumnRenamed("other", "parent"))
+    followed = _confirmed(_closest_heads(members, candidates, similarity), sets, similarity)
+    trees = tree_roots(followed.withColumnRenamed("head", "parent"))
 
-    unsettled = _unsettled_members(members, trees, sketches)
-    pairs = _stranger_pairs(_with_shareable_shingles(unsettled, candidates), similarity)
-    return merge_trees(trees, _confirmed(pairs, candidates, similarity))
+    placed = with_root(with_root(members, trees, "node", "tree"), trees, "head", "head_tree")
+    unsettled = _unsettled(placed.withColumn("is_stranger", F.col("tree") != F.col("head_tree")))
+    if unsettled.rows == 0:
+        return trees
+    seats = _seats(_without_hopeless_strangers(unsettled.frame, sets, similarity))
+    return merge_trees(trees, checkpoint(links_in_homes(seats, sets, similarity)))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``head`` for buckets of several nodes. The head has the most bucket mates."""
-    slots = nodes.select("node", F.explode("buckets").alias("bucket"))
+    """The nodes of each ``bucket`` that has several, with its ``head``: the one with the most bucket mates."""
+    slots = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = materialize(slots.groupBy("bucket").count().where(F.col("count") > 1))
-    mates = F.sum("count").over(Window.partitionBy("node"))
-    members = checkpoint(join_lookup(slots, shared, ["bucket"], "inner").select("bucket", "node", mates.alias("mates")))
+    mates = F.sum("count").over(Window.partitionBy("node")).alias("mates")
+    members = checkpoint(join_by_id(slots, shared, "bucket", "inner").select(*slots.columns, mates))
     heads = materialize(members.groupBy("bucket").agg(F.max(F.struct("mates", "node"))["node"].alias("head")))
-    return join_lookup(members.drop("mates"), heads, ["bucket"])
+    return checkpoint(join_by_id(members.drop("mates"), heads, "bucket"))
 
 
-def _with_shingle_sets(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _shingle_sets(candidates: Sized, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Full sets are built again for the candidates alone, instead of being stored for the whole corpus."""
-    wanted = materialize(candidates.select(*DOCUMENT_KEY, "node", "n_shingles", "signature"))
-    found = join_lookup(texts.drop("content"), wanted, DOCUMENT_KEY, "inner").drop(*DOCUMENT_KEY)
+    found = join_lookup(texts.drop("content"), candidates, DOCUMENT_KEY, "inner").drop(*DOCUMENT_KEY)
     sets = map_texts(
         without_copies(found, "node"), lambda batch: [similarity.shingle_sets(batch).to_arrow()], "shingles array<long>"
     )
     return store(sets, "shingle-sets")
 
 
-def _closest_heads(members: DataFrame, sketches: Sized, similarity: Similarity) -> DataFrame:
-    """At most one pair per node. Heads outrank their members, so these pairs form a forest."""
-    pairs = members.where(F.col("node") != F.col("head")).select("node", F.col("head").alias("other")).distinct()
-    others = sketches.select(*_as_other(sketches.frame))
-    compared = join_lookup(join_lookup(pairs, sketches, ["node"]), others, ["other"])
-    closest = F.min(F.struct(similarity.mismatches("signature", "other_signature"), "other"))["other"]
-    survivors = compared.where(similarity.survives("signature", "other_signature"))
-    return survivors.groupBy("node").agg(closest.alias("other"))
+def _closest_heads(members: DataFrame, candidates: Sized, similarity: Similarity) -> DataFrame:
+    """At most one surviving ``head`` per ``node``. Heads outrank their members, so these pairs form a forest."""
 
+    @F.arrow_udf("long")
+    def mismatches_unless_pruned(own: pa.Array, of_head: pa.Array) -> pa.Array:
+        signatures = (side.flatten().to_numpy().reshape(-1, similarity.batches) for side in (own, of_head))
+        mismatches = np.full(len(own), -1)
+        np.put(mismatches, *similarity.screen(*signatures))
+        return pa.array(mismatches, mask=mismatches < 0)
 
-def _unsettled_members(members: DataFrame, trees: Sized, sketches: Sized) -> DataFrame:
-    """The members of the buckets that hold a stranger, with their trees and sketches."""
-    placed = with_root(with_root(members, trees, "node", "tree"), trees, "head", "head_tree")
-    placed = placed.select("bucket", "node", "tree", (F.col("tree") != F.col("head_tree")).alias("is_stranger"))
-    unsettled = join_lookup(placed, _buckets_with_strangers(placed), ["bucket"], "inner")
-    marked = unsettled.withColumn("is_crowded", F.col("members") > _CROWDED_PAIRS / F.col("strangers"))
-    return checkpoint(join_lookup(marked.drop("members", "strangers"), sketches, ["node"]))
+    pairs = members.where(F.col("node") != F.col("head")).select(*_PAIR).distinct()
+    for end in _PAIR:
+        pairs = join_by_id(pairs, candidates.select(*_named_for(end, "signature")), end)
+    compared = pairs.withColumn("mismatches", mismatches_unless_pruned("node_signature", "head_signature"))
+    return checkpoint(compared.groupBy("node").agg(F.min_by("head", "mismatches").alias("head")).dropna())
 
 
-def _buckets_with_strangers(members: DataFrame) -> Sized:
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"), F.count_if("is_stranger").alias("strangers"))
-    return materialize(sizes.where((F.col("strangers") > 0) & (F.col("members") > 1)))
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
+    own, of_head = (sets.select(*_named_for(end, "shingles")) for end in _PAIR)
+    both = join_salted(pairs.join(own.hint("merge"), "node"), of_head, ["head"], probe=pairs)
+    common = F.array_intersect("node_shingles", "head_shingles")
+    sizes = (F.size(shingles).cast("long") for shingles in (common, "node_shingles", "head_shingles"))
+    # A generator keeps the optimizer from intersecting the sets again wherever the size is used.
+    compared = both.select(*_PAIR, F.stack(F.lit(1), *sizes).alias("common", "size", "head_size"))
+    return compared.where(similarity.is_reached(F.col("common"), F.col("size"), F.col("head_size"))).select(*_PAIR)
 
 
-def _with_shareable_shingles(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Add ``shareable``: at most so many shingles has a member in common with a bucket mate of another tree."""
-    crowd = members.where("is_crowded").groupBy("node", "tree").agg(F.bool_or("is_stranger").alias("is_stranger"))
-    crowd = materialize(crowd)
-    if crowd.rows == 0:
-        return members.withColumn("shareable", F.col("n_shingles"))
-    sets = join_lookup(candidates.select("node", "shingles"), crowd, ["node"], "inner")
-    shingles = sets.select("node", "tree", "is_stranger", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("tree") != F.max("tree")).alias("is_shared")).where("is_shared")
-    judged = join_lookup(shingles.where("is_stranger"), materialize(spread), ["shingle"])
-    shared = materialize(judged.groupBy("node").agg(F.count("is_shared").alias("shared")))
-    shareable = F.coalesce(F.when(F.col("is_crowded"), F.col("shared")), "n_shingles")
-    return join_lookup(members, shared, ["node"]).withColumn("shareable", shareable).drop("shared")
-
-
-def _stranger_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a stranger and a bucket mate of another tree that neither bound nor test rules out."""
-    size, shareable = F.col("n_shingles"), F.col("shareable")
-    hopeful = members.where(similarity.is_reached(shareable, size, shareable))
-    sized = join_lookup(hopeful, _buckets_with_strangers(hopeful), ["bucket"], "inner")
-    rows, columns = F.ceil(F.col("strangers") / _TILE_SIDE), F.ceil(F.col("members") / _TILE_SIDE)
-    described = ["node", "tree", "is_stranger", "n_shingles", "shareable", "signature"]
-
-    def one_of(blocks: Column) -> Column:
-        return F.pmod(F.xxhash64("node"), blocks)
-
-    def each_of(blocks: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), blocks - 1))
-
-    strangers = sized.where("is_stranger").select(
-        "bucket", one_of(rows).alias("row"), each_of(columns).alias("column"), *described
-    )
-    mates = sized.select(
-        "bucket", each_of(rows).alias("row"), one_of(columns).alias("column"), *_as_other(sized.select(described))
-    )
-    is_open = (F.col("tree") != F.col("other_tree")) & (~F.col("other_is_stranger") | (F.col("node") < F.col("other")))
-    may_link = similarity.is_reached(F.least(shareable, "other_shareable"), size, F.col("other_n_shingles"))
-    tiles = strangers.join(mates.hint("merge"), ["bucket", "row", "column"])
-    survivors = tiles.where(is_open & may_link & similarity.survives("signature", "other_signature"))
-    return survivors.select("node", "other").distinct()
+def _unsettled(members: DataFrame) -> Sized:
+    """The members of the buckets that hold a stranger and a mate, with the numbers of ``members`` and ``strangers``."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"), F.count_if("is_stranger").alias("strangers"))
+    buckets = materialize(sizes.where((F.col("strangers") > 0) & (F.col("members") > 1)))
+    return materialize(join_by_id(members.drop("members", "strangers"), buckets, "bucket", "inner"))
 
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
-    stored = materialize(pairs)
-    if stored.rows == 0:
-        return stored.frame
-    both = stored.frame
-    sets = candidates.select("node", "n_shingles", "shingles")
-    for end, side in (("node", sets), ("other", sets.select(_as_other(sets)))):
-        needed = join_lookup(side, Sized(stored.frame.select(end).distinct(), stored.rows, stored.bytes), [end], "semi")
-        both = join_salted(both, needed, [end], probe=stored.frame)
-    common = F.explode(F.array(F.size(F.array_intersect("shingles", "other_shingles")))).alias("common")
-    compared = both.select("node", "other", "n_shingles", "other_n_shingles", common)
-    linked = compared.where(similarity.is_reached(F.col("common"), F.col("n_shingles"), F.col("other_n_shingles")))
-    return checkpoint(linked.select("node", "other"))
-
-
-def _as_other(nodes: DataFrame) -> list[Column]:
-    """The columns under the names that they have at the second end of a pair."""
-    return [F.col(name).alias("other" if name == "node" else f"other_{name}") for name in nodes.columns]
+def _without_hopeless_strangers(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take a stranger out of its crowded buckets if all their other trees together hold too few of its shingles."""
+    is_crowded = F.col("members") > _CROWDED_PAIRS / F.col("strangers")
+    is_asked = F.bool_or("is_stranger").alias("is_asked")
+    crowd = materialize(members.where(is_crowded).groupBy("node", "tree").agg(is_asked))
+    if crowd.rows == 0:
+        return members
+    shingles = join_by_id(sets, crowd, "node", "inner").withColumn("shingle", F.explode("shingles"))
+    shared = shingles.groupBy("shingle").agg((F.min("tree") != F.max("tree")).alias("is_shared")).where("is_shared")
+    judged = join_by_id(shingles.where("is_asked").select("node", "shingle"), materialize(shared), "shingle")
+    at_best = similarity.is_reached(F.count("is_shared"), F.count("*"), F.count("is_shared"))
+    hopeless = materialize(judged.groupBy("node").agg((~at_best).alias("is_hopeless")).where("is_hopeless"))
+    return _unsettled(join_by_id(members, hopeless, "node").where(F.isnull("is_hopeless") | ~is_crowded)).frame
+
+
+def _seats(members: DataFrame) -> DataFrame:
+    """A node's home is named after the head tree of its largest bucket. A stranger visits all its mates' homes."""
+    home = F.max(F.struct("members", "head_tree")).over(Window.partitionBy("node"))["head_tree"]
+    housed, described = checkpoint(members.withColumn("home", home)), ["home", "node", "tree", "n_shingles"]
+    homes_by_bucket = housed.select("bucket", "home").distinct()
+    guests = join_salted(housed.where("is_stranger").drop("home"), homes_by_bucket, ["bucket"])
+    seats = housed.select(*described, F.lit(False).alias("is_guest")).union(guests.select(*described, F.lit(True)))
+    return checkpoint(seats.distinct())
+
+
+def _named_for(end: str, column: str) -> list[Column]:
+    return [F.col("node").alias(end), F.col(column).alias(f"{end}_{column}")]

@@ -1,10 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from ontime.llm import near_duplicates, queries
+from ontime.llm import queries, tiles
 from ontime.llm.components import merge_trees, tree_roots
 from ontime.llm.minhash import Similarity
 from ontime.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -34,7 +35,8 @@ def hard_cases() -> list[str]:
 def test_groups_match_brute_force(spark, as_if_large, request, monkeypatch):
     if as_if_large:
         request.getfixturevalue("tight_limits")
-        monkeypatch.setattr(near_duplicates, "_TILE_SIDE", 7)
+        monkeypatch.setattr(tiles, "_GUESTS_PER_TILE", 7)
+        monkeypatch.setattr(tiles, "_HOST_SHINGLES_PER_TILE", 1_000)
     documents = [*enumerate(hard_cases()), *odd_documents(), (None, prose(150, 1))]
     result = near_duplicate_groups(documents_of(spark, documents))
     assert Counter(rows_of(result)) == Counter(near_duplicate_rows(documents, 5))
@@ -53,16 +55,15 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id") == [(None,), (3,), (7,), (8,), (9,)]
 
 
-def test_the_bayesian_test_keeps_links_and_prunes_distant_pairs(spark):
+@pytest.mark.parametrize(("shared_words", "survivors"), [(80, 1000), (45, 0)])
+def test_the_bayesian_test_keeps_links_and_prunes_distant_pairs(shared_words, survivors):
     similarity = Similarity(shingle_words=1)
 
-    def signatures(kept: int) -> list:
-        return similarity.sketch(pa.array([numbered_words(pair, 0, kept) for pair in range(300)]))[2].to_pylist()
+    def signatures(words: int) -> np.ndarray:
+        texts = pa.array([numbered_words(pair, 0, words) for pair in range(1000)])
+        return np.array(similarity.sketch(texts)[2].to_pylist())
 
-    whole = signatures(100)
-    rows = ({"kept": kept, "a": a, "b": b} for kept in (80, 45) for a, b in zip(whole, signatures(kept)))
-    survivors = frame_of(spark, rows, "kept int, a array<long>, b array<long>").where(similarity.survives("a", "b"))
-    assert rows_of(survivors.groupBy("kept").count()) == [(80, 300)]
+    assert len(similarity.screen(signatures(100), signatures(shared_words))[0]) == survivors
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95])
