@@ -19,6 +19,9 @@ from ontime.sources.tables import table_of
 # The watermarked form of ``event_time``.
 INSTANT = "instant"
 
+# The ``event_type`` of the mark that :func:`end_feed` lands. It belongs to no flight.
+END_OF_FEED = "END_OF_FEED"
+
 # A message is mistimed if it was received more than this before or after it happened.
 _MAX_CLOCK_GAP_HOURS = 2
 
@@ -29,7 +32,6 @@ _WATERMARK_DELAY = f"{2 * _MAX_CLOCK_GAP_HOURS} hours 1 second"
 # A backlog is worked off in batches of at most this size.
 _MAX_BATCH_BYTES = 256 * 1024**3
 
-_END_OF_FEED = "END_OF_FEED"
 _END_OF_TIME = datetime.max
 
 
@@ -50,7 +52,7 @@ def message_feed(spark: SparkSession, landing: str) -> DataFrame:
 
 def end_feed(spark: SparkSession, landing: str) -> None:
     """Land the mark after which no message will come. It lets the watermarked jobs store all that is still open."""
-    mark = table_of(spark, [(_END_OF_FEED, _END_OF_TIME)], "event_type string, event_time timestamp_ntz")
+    mark = table_of(spark, [(END_OF_FEED, _END_OF_TIME)], "event_type string, event_time timestamp_ntz")
     mark.write.parquet(f"{landing}/end-{uuid.uuid4().hex}")
 
 
@@ -69,7 +71,7 @@ def timely_messages(events: DataFrame, wanted: Column, *columns: str) -> DataFra
 
     If messages stream in order of receipt, the watermark passes none of them by, and it bounds all state.
     """
-    relevant = events.where((wanted & is_timely()) | is_of_type(_END_OF_FEED))
+    relevant = events.where((wanted & is_timely()) | is_of_type(END_OF_FEED))
     messages = relevant.select("event_id", to_instant("event_time").alias(INSTANT), *columns)
     watermarked = _without_adjacent_copies(messages, "event_id").withWatermark(INSTANT, _WATERMARK_DELAY)
     # Only a filter on the watermarked column stays behind the watermark, so that the end mark still moves it.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ontime.functions.delays import is_delayed
-from ontime.functions.messages import ARRIVED, DEPARTED, latest, latest_delay
+from ontime.functions.messages import ARRIVED, DEPARTED, is_of_type, latest, latest_delay
+from ontime.streaming.feeds import END_OF_FEED
 from ontime.streaming.output import StreamOutput
 
 _TABLE = "flight_status"
@@ -18,7 +19,8 @@ def start_flight_status(events: DataFrame, output: StreamOutput) -> list[Streami
     Every figure is a maximum over the messages' time and id, so repeats and the order of arrival make
     no difference. No message is too late, which takes one entry of state per flight.
     """
-    status = events.groupBy(*_KEYS).agg(
+    messages = events.where(~is_of_type(END_OF_FEED))
+    status = messages.groupBy(*_KEYS).agg(
         latest("event_type").alias("status"),
         F.max("event_time").alias("status_time"),
         latest_delay(DEPARTED).alias("dep_delay"),
