@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ontime.sources.workspace import new_folder, shared_folder
 
+_SIZE = "materialized_size"
 _WORD_BYTES = 8
 
 
@@ -48,9 +49,11 @@ def measure(frame: DataFrame) -> Sized:
 
 def materialize(frame: DataFrame) -> Sized:
     """Checkpoint a computed frame and size it up while it is written."""
-    size = Observation()
-    stored = checkpoint(frame.observe(size, *_size_of(frame)))
-    return Sized(stored, **size.get)
+    observed = frame.observe(_SIZE, *_size_of(frame))
+    written = checkpoint(observed)
+    # An ``Observation`` would leave the session unserialisable, which breaks MLlib's freshly fitted models.
+    size = observed._jdf.queryExecution().observedMetrics().apply(_SIZE)
+    return Sized(written, rows=size.getLong(0), bytes=size.getLong(1))
 
 
 def _size_of(frame: DataFrame) -> list[Column]:

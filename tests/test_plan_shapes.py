@@ -44,7 +44,8 @@ def test_rotations_shuffle_the_legs_once(spark, awkward_dir, query):
 
 def test_csv_validation_stays_small_enough_for_the_jit_compiler(spark, tmp_path, capsys):
     (tmp_path / "a.csv").write_text(csv_record())
-    sort_out_records(read_numbered_lines(spark, str(tmp_path))).explain("codegen")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sort_out_records(read_numbered_lines(spark, str(tmp_path))).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_METHOD_LIMIT
 
 
