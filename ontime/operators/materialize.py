@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from ontime.settings import shuffle_partitions
 from ontime.sources.workspace import new_folder, shared_folder
 
 _SIZE = "materialized_size"
 _WORD_BYTES = 8
+_LEAST_BYTES_PER_TASK = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,18 @@ def measure(frame: DataFrame) -> Sized:
 
 
 def materialize(frame: DataFrame) -> Sized:
-    """Checkpoint a computed frame and size it up while it is written."""
+    """Checkpoint a computed frame and size it up while it is written.
+
+    A small result is read back by no more tasks than its size calls for, which spares later steps their shuffles.
+    """
     observed = frame.observe(_SIZE, *_size_of(frame))
     written = checkpoint(observed)
     # An ``Observation`` would leave the session unserialisable, which breaks MLlib's freshly fitted models.
     size = observed._jdf.queryExecution().observedMetrics().apply(_SIZE)
-    return Sized(written, rows=size.getLong(0), bytes=size.getLong(1))
+    stored = Sized(written, rows=size.getLong(0), bytes=size.getLong(1))
+    tasks = stored.bytes // _LEAST_BYTES_PER_TASK + 1
+    is_small = tasks < shuffle_partitions(frame.sparkSession)
+    return replace(stored, frame=stored.frame.coalesce(tasks)) if is_small else stored
 
 
 def _size_of(frame: DataFrame) -> list[Column]:

@@ -39,7 +39,8 @@ def table(spark, schema, rows):
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000)))
     assert stored.rows == 10 and 10_000 < stored.bytes < 11_000
-    checkpoint_file = stored.frame._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    source = stored.frame._jdf.queryExecution().analyzed().collectLeaves().head()
+    checkpoint_file = source.rdd().getCheckpointFile().get()
     assert spark.conf.get("spark.checkpoint.dir") in checkpoint_file
 
 
