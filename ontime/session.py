@@ -1,9 +1,12 @@
 """A Spark session with the settings that the jobs are meant to run under."""
 
+import gc
 import os
 from collections.abc import Mapping
+from contextlib import suppress
 from pathlib import Path
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 # Results do not depend on these, so the library also runs in a session that was made elsewhere.
@@ -31,3 +34,22 @@ def let_local_workers_import_package(spark: SparkSession) -> None:
     known = [folder for folder in context.environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if context.master.startswith("local") and root not in known:
         context.environment["PYTHONPATH"] = os.pathsep.join([*known, root])
+
+
+def release_finished_steps(spark: SparkSession) -> None:
+    """Free what a job of many steps no longer refers to, instead of waiting for Spark's half-hourly collection.
+
+    Spark drops broadcasts, shuffle files and checkpoints only once their handles have been collected. Where
+    the JVM can, it then hands its freed native memory back, which a container's limit would otherwise count.
+    """
+    gc.collect()
+    gateway = spark.sparkContext._gateway
+    java, management = gateway.jvm.java, gateway.jvm.javax.management
+    java.lang.System.gc()
+    with suppress(Py4JError):
+        # The server's own class is not exported, so the call has to go through its interface.
+        methods = java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+        command = gateway.new_array(java.lang.Object, 4)
+        command[:2] = [management.ObjectName("com.sun.management:type=DiagnosticCommand"), "systemTrimNativeHeap"]
+        invoke = next(method for method in methods if method.getName() == "invoke")
+        invoke.invoke(java.lang.management.ManagementFactory.getPlatformMBeanServer(), command)
