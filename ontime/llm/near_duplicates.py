@@ -22,8 +22,9 @@ from ontime.llm.corpus import DOCUMENT_KEY, content_address, document_key, whole
 from ontime.llm.minhash import SKETCH_COLUMNS, Similarity
 from ontime.llm.tiles import links_in_homes
 from ontime.operators.joins import join_by_id, join_lookup, join_salted
-from ontime.operators.materialize import Sized, checkpoint, materialize, store
+from ontime.operators.materialize import Sized, materialize, store
 from ontime.operators.selection import top_per_group, without_copies
+from ontime.session import release_finished_steps
 
 _PAIR = ("node", "head")
 _CROWDED_PAIRS = 1_000
@@ -57,13 +58,13 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select(*document_key(), content_address().alias("content"), "text")
     rows = store(map_texts(texts, similarity.sketch, SKETCH_COLUMNS, batch_bytes=1 << 19), "sketches")
     rank = F.struct(F.isnull("doc_id").alias("lacks_id"), *DOCUMENT_KEY)
-    distinct = top_per_group(rows.where(F.col("n_shingles") > 0), ["content"], [rank], 1)
+    sketch = (F.first(name).alias(name) for name in ("n_shingles", "buckets", "signature"))
+    by_content = rows.where(F.col("n_shingles") > 0).groupBy("content")
+    distinct = by_content.agg(F.min(rank).alias("rank"), F.count("*").alias("copies"), *sketch)
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    roots = _components(nodes, texts, similarity)
-    rooted = checkpoint(with_root(nodes.select("content", "node", rank.alias("rank")), roots))
-    firsts = materialize(rooted.groupBy("root").agg(F.min("rank").alias("first")))
-    groups = join_by_id(rooted, firsts, "root").select("content", "first")
+    groups = _firsts_of_groups(nodes, _components(nodes, texts, similarity))
+    release_finished_steps(documents.sparkSession)
     first = F.coalesce("first", rank)
     return join_salted(rows.select(*DOCUMENT_KEY, "content", "n_shingles"), groups, ["content"], "left").select(
         *DOCUMENT_KEY,
@@ -74,11 +75,21 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _firsts_of_groups(nodes: DataFrame, roots: Sized) -> DataFrame:
+    """For each ``content`` that has a copy or a link, the rank of the ``first`` document of its group."""
+    linked = materialize(roots.frame.select(F.explode(F.array("node", "root")).alias("node"), "root").distinct())
+    in_company = join_by_id(nodes, linked, "node").where(F.isnotnull("root") | (F.col("copies") > 1))
+    rooted = materialize(in_company.select("content", "rank", F.coalesce("root", "node").alias("root"))).frame
+    firsts = materialize(rooted.groupBy("root").agg(F.min("rank").alias("first")))
+    return join_by_id(rooted, firsts, "root").select("content", "first")
+
+
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Sized:
     members = _bucket_members(nodes)
     in_some_bucket = nodes.join(members.select("node").distinct(), "node")
-    candidates = materialize(in_some_bucket.select(*DOCUMENT_KEY, "node", "signature"))
+    candidates = materialize(in_some_bucket.select("rank.doc_id", "rank.text_hash", "node", "signature"))
     sets = _shingle_sets(candidates, texts, similarity)
+    release_finished_steps(nodes.sparkSession)
 
     followed = _confirmed(_closest_heads(members, candidates, similarity), sets, similarity)
     trees = tree_roots(followed.withColumnRenamed("head", "parent"))
@@ -88,7 +99,8 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> S
     if unsettled.rows == 0:
         return trees
     seats = _seats(_without_hopeless_strangers(unsettled.frame, sets, similarity))
-    return merge_trees(trees, checkpoint(links_in_homes(seats, sets, similarity)))
+    release_finished_steps(nodes.sparkSession)
+    return merge_trees(trees, materialize(links_in_homes(seats, sets, similarity)).frame)
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -96,9 +108,9 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     slots = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = materialize(slots.groupBy("bucket").count().where(F.col("count") > 1))
     mates = F.sum("count").over(Window.partitionBy("node")).alias("mates")
-    members = checkpoint(join_by_id(slots, shared, "bucket", "inner").select(*slots.columns, mates))
+    members = materialize(join_by_id(slots, shared, "bucket", "inner").select(*slots.columns, mates)).frame
     heads = materialize(members.groupBy("bucket").agg(F.max(F.struct("mates", "node"))["node"].alias("head")))
-    return checkpoint(join_by_id(members.drop("mates"), heads, "bucket"))
+    return materialize(join_by_id(members.drop("mates"), heads, "bucket")).frame
 
 
 def _shingle_sets(candidates: Sized, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -124,7 +136,7 @@ def _closest_heads(members: DataFrame, candidates: Sized, similarity: Similarity
     for end in _PAIR:
         pairs = join_by_id(pairs, candidates.select(*_named_for(end, "signature")), end)
     compared = pairs.withColumn("mismatches", mismatches_unless_pruned("node_signature", "head_signature"))
-    return checkpoint(compared.groupBy("node").agg(F.min_by("head", "mismatches").alias("head")).dropna())
+    return materialize(compared.groupBy("node").agg(F.min_by("head", "mismatches").alias("head")).dropna()).frame
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -163,11 +175,11 @@ def _without_hopeless_strangers(members: DataFrame, sets: DataFrame, similarity:
 def _seats(members: DataFrame) -> DataFrame:
     """A node's home is named after the head tree of its largest bucket. A stranger visits all its mates' homes."""
     home = F.max(F.struct("members", "head_tree")).over(Window.partitionBy("node"))["head_tree"]
-    housed, described = checkpoint(members.withColumn("home", home)), ["home", "node", "tree", "n_shingles"]
+    housed, described = materialize(members.withColumn("home", home)).frame, ["home", "node", "tree", "n_shingles"]
     homes_by_bucket = housed.select("bucket", "home").distinct()
     guests = join_salted(housed.where("is_stranger").drop("home"), homes_by_bucket, ["bucket"])
     seats = housed.select(*described, F.lit(False).alias("is_guest")).union(guests.select(*described, F.lit(True)))
-    return checkpoint(seats.distinct())
+    return materialize(seats.distinct()).frame
 
 
 def _named_for(end: str, column: str) -> list[Column]:
