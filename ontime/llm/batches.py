@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from ontime.llm.corpus import whole_text
 from ontime.session import let_local_workers_import_package
 
+_TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 3 << 20
 _BATCH_BYTES = 1 << 20
 
 # What a row is charged besides its text, so that a batch of empty texts is bounded too.
@@ -97,7 +99,7 @@ def text_score(spark: SparkSession, compute: Callable[[pa.Array], np.ndarray]) -
     def of_batch(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([compute(texts[rows]) for rows in _parts(texts, _BATCH_BYTES)]))
 
-    let_local_workers_import_package(spark)
+    prepare_workers(spark)
     return F.arrow_udf(of_batch, "double")(whole_text())
 
 
@@ -105,10 +107,20 @@ def map_batches(
     frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    let_local_workers_import_package(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     return frame.mapInArrow(run, schema)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send texts to Python in batches of a few megabytes.
+
+    Spark's default suits short rows. With documents, its buffers on both sides take hundreds of megabytes per task.
+    """
+    let_local_workers_import_package(spark)
+    if spark.conf.get(_TRANSFER_BYTES_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_BYTES_SETTING, _TRANSFER_BYTES)
+
+
 def _parts(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
     ends = np.cumsum(bytes_of(texts).lengths + _ROW_BYTES)
     starts = np.flatnonzero(np.diff(ends // batch_bytes, prepend=-1)).tolist()

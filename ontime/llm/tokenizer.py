@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -22,8 +23,7 @@ ID_TYPE = np.dtype("<u4")
 # Large batches repeat more of their words.
 BATCH_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_WORD_LENGTH = 40
+_REMEMBERED_BYTES = 48 << 20
 
 # Latin letters, perhaps after a space: the byte-level splitter leaves such a word in one piece.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
@@ -61,7 +61,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._encodes_words_alone = _encodes_words_alone(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
@@ -69,19 +69,19 @@ class Encoder:
         cuts = _word_cuts(raw) if self._encodes_words_alone else np.unique(raw.offsets)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw.values))
         distinct = words.dictionary_encode()
-        packed = self._packed_ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = bytes_of(pa.array(packed, pa.large_binary()).take(distinct.indices))
+        ids = bytes_of(self._packed_ids(distinct.dictionary).take(distinct.indices))
         return Ragged(ids.values.view(ID_TYPE), ids.offsets[np.searchsorted(cuts, raw.offsets)] // ID_TYPE.itemsize)
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        for place in [place for place, ids in enumerate(packed) if ids is None]:
-            word = words[place]
-            ids = self._ask_tokenizer(word)
-            packed[place] = struct.pack(f"<{len(ids)}I", *ids)
-            if len(self._known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_LENGTH:
-                self._known[word] = packed[place]
-        return packed
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The memory is an Arrow table, which takes a quarter of a dict's space."""
+        remembered = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, remembered["word"].combine_chunks())))
+        encoded = map(self._ask_tokenizer, new.to_numpy(zero_copy_only=False))
+        learnt = pa.table([new, [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]], schema=self._known.schema)
+        if len(new) and self._known.nbytes + learnt.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, learnt])
+        both = pa.concat_tables([remembered, learnt])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"].combine_chunks()))
 
     def _ask_tokenizer(self, word: str) -> list[int]:
         if self._encodes_words_alone and _PLAIN_WORD.fullmatch(word):
