@@ -1,5 +1,7 @@
 """The corpus tables, and the keys by which a verdict finds its way back to a document's row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,3 +68,8 @@ def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 def is_held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves the remainder ``fold``; false for a null id."""
     return F.equal_null(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(fold))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` uses it; inside a lambda it would be redone per element."""
+    return F.transform(F.array(value), body)[0]

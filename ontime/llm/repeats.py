@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontime.llm.batches import map_batches, map_texts
-from ontime.llm.corpus import DOCUMENT_KEY, document_key, whole_text
+from ontime.llm.corpus import DOCUMENT_KEY, document_key, let, whole_text
 from ontime.llm.segments import SEGMENT_FIELDS, Windows, digests_of
 from ontime.operators.joins import join_lookup
 from ontime.operators.materialize import materialize, store
@@ -51,6 +51,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, *, variants_per_p
 
     A null text is empty, and a shorter text than ``min_bytes`` stays whole. A repeated row is a copy like any
     other, so all its occurrences lose their bytes. Null ids each get their row.
+    Long texts count whole, other columns are not read, and an empty table gives no rows.
     """
     windows = Windows(min_bytes)
     texts = documents.select(*document_key(), whole_text().alias("text"))
@@ -65,19 +66,19 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, *, variants_per_p
     located = join_lookup(shared, materialize(repeated), _VARIANT, "inner")
     spans = _merged_spans(located.select(*DOCUMENT_KEY, start.alias("start"), (start + F.col("covered")).alias("end")))
 
-    data, removed = F.col("text").cast("binary"), F.coalesce("spans", F.array())
+    removed = F.coalesce("spans", F.array())
     return join_lookup(texts, materialize(spans), DOCUMENT_KEY).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         removed.alias("spans"),
-        _without_spans(data, removed).alias("kept"),
+        let(F.col("text").cast("binary"), lambda data: _without_spans(data, removed)).alias("kept"),
     )
 
 
 def _segments_with_shared_anchor(texts: DataFrame, windows: Windows) -> DataFrame:
     """The segments whose anchor occurs again. With ``has_rivals``, it does so in a different segment."""
     fields = ", ".join(f"{name} long" for name in SEGMENT_FIELDS)
-    cut = map_texts(texts, lambda batch: [windows.segments(batch)], f"segments array<struct<{fields}>>")
+    cut = map_texts(texts, lambda batch: [windows.segments(batch, thin=True)], f"segments array<struct<{fields}>>")
     segments = store(cut.select(*DOCUMENT_KEY, F.inline("segments")), "segments")
     anchors = segments.groupBy("anchor").agg(
         F.count("*").alias("uses"), (F.min("digest") != F.max("digest")).alias("has_rivals")
@@ -93,13 +94,14 @@ def _sorted_repeats(variants: DataFrame, texts: DataFrame, windows: Windows, var
     request = F.struct(*_VARIANT, "parts", "start", "length", "anchor_at")
     requests = materialize(divided.groupBy(*DOCUMENT_KEY).agg(F.collect_list(request).alias("requests")))
 
-    data = texts.select(*DOCUMENT_KEY, F.col("text").cast("binary").alias("data"))
-    requested = join_lookup(data, requests, DOCUMENT_KEY, "inner").select("data", F.inline("requests"))
-    fetched = requested.withColumns(
-        {"part": F.pmod("digest", "parts"), "content": F.substring("data", F.col("start") + 1, F.col("length"))}
-    )
+    def contents(data: Column) -> Column:
+        return F.transform("requests", lambda at: at.withField("content", F.substring(data, at.start + 1, at.length)))
+
+    requested = join_lookup(texts, requests, DOCUMENT_KEY, "inner")
+    fetched = requested.select(F.inline(let(F.col("text").cast("binary"), contents)))
     in_parts = (
-        fetched.select(*_Variant._fields)
+        fetched.withColumn("part", F.pmod("digest", "parts"))
+        .select(*_Variant._fields)
         .distinct()
         .repartition(shuffle_partitions(texts.sparkSession), "anchor", "part")
         .sortWithinPartitions("anchor", "part")

@@ -39,8 +39,12 @@ class Windows:
         """Longer anchors make more segments, and shorter ones leave more of each to be sorted."""
         return -(-5 * self.length // 8)
 
-    def segments(self, texts: pa.Array) -> pa.Array:
-        """Each text's segments: hashes of the anchor and of all bytes, start, length and the anchor's offset."""
+    def segments(self, texts: pa.Array, thin: bool = False) -> pa.Array:
+        """Each text's segments: hashes of the anchor and of all bytes, start, length and the anchor's offset.
+
+        Periodic text gives the same segment once per period. With ``thin``, such a run keeps only its first and
+        last segment and enough others to cover its bytes, which still shows that they all repeat.
+        """
         raw = bytes_of(texts)
         starts, anchor_places, anchors = self._anchor_changes(raw)
         text = raw.row_of(starts)
@@ -49,6 +53,9 @@ class Windows:
         starts, ends, text = starts[fits], ends[fits], text[fits]
         digests = digests_of(memoryview(raw.values), starts, ends)
         fields = [anchors[fits], digests, starts - raw.offsets[text], ends - starts, anchor_places[fits] - starts]
+        if thin:
+            is_needed = _covers_its_run(starts, ends - starts, (np.diff(digests) == 0) & (np.diff(text) == 0))
+            starts, *fields = (field[is_needed] for field in (starts, *fields))
         by_text = Ragged(pa.StructArray.from_arrays(fields, SEGMENT_FIELDS), np.searchsorted(starts, raw.offsets))
         return by_text.to_arrow()
 
@@ -103,6 +110,14 @@ def digests_of(data: bytes | memoryview, starts: np.ndarray, ends: np.ndarray) -
     return np.array(hashes, np.uint64).view(np.int64)
 
 
+def _covers_its_run(starts: np.ndarray, lengths: np.ndarray, equals_next: np.ndarray) -> np.ndarray:
+    """Which segments to keep: within a run of equal ones, every so many as fit into one segment's length."""
+    is_needed = np.ones(len(starts), bool)
+    inner = np.flatnonzero(equals_next[:-1] & equals_next[1:]) + 1
+    is_needed[inner] = inner % (lengths[inner] // (starts[inner + 1] - starts[inner])) == 0
+    return is_needed
+
+
 def _slide(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
     """Fold every run of ``width`` values, by joining runs of half the width that may overlap."""
     covered = 1

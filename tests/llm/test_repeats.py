@@ -41,6 +41,15 @@ def test_each_window_lies_in_one_segment_and_equal_windows_share_their_anchor(te
         assert all(anchors.setdefault(data[start : start + length], anchor) == anchor for start, anchor in windows)
 
 
+@pytest.mark.parametrize("unit", ["a", "word ", prose(20, 1)])
+def test_a_long_periodic_text_is_covered_by_few_segments(unit):
+    text = unit * (200_000 // len(unit))
+    segments = Windows(400).segments(pa.array([text]), thin=True).flatten()
+    starts, lengths = (segments.field(name).to_numpy() for name in ("start", "length"))
+    assert len(starts) < 1_000 and (starts[0], starts[-1] + lengths[-1]) == (0, len(text))
+    assert (np.diff(starts) <= lengths[:-1]).all()
+
+
 def test_planted_repeats_match_brute_force(spark):
     passage, base = prose(120, 1), prose(600, 2)
     texts = [
@@ -64,6 +73,7 @@ def test_planted_repeats_match_brute_force(spark):
 def test_anchors_that_are_sorted_in_parts_lose_no_repeat(spark):
     draw = random.Random(7)
     texts = ["".join(draw.choices("ab", k=draw.randrange(200))) for _ in range(80)]
+    texts += [f"{text[:9]}{text[9:][: number % 9] * 30}c{text[20:40]}" for number, text in enumerate(texts[:27])]
     assert_matches_brute_force(spark, list(enumerate(texts)), 16, variants_per_part=3)
 
 
