@@ -25,6 +25,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
 
     Null and empty texts overlap nothing, and clean documents have no row. Repeated rows of either table are
     reported once, null ids are handed on, and an empty table on either side gives no rows.
+    Long texts are searched whole, and other columns are not read.
     """
     return _overlaps(documents, benchmark, rule).drop("text_hash")
 
