@@ -7,8 +7,8 @@ of a bucket are never listed:
    of them if the link is confirmed. That gathers a family of near copies in one tree at linear cost.
 2. Only nodes outside the tree of their bucket's head, the *strangers*, can add a link that matters. In a
    crowded bucket, a stranger is dismissed if too few of its shingles occur in any other tree. This exact
-   bound clears the buckets that shared boilerplate fills. The other strangers meet the members of their
-   buckets in tiles of bounded size (see ``tiles``).
+   bound clears the buckets that shared boilerplate fills (see ``crowds``). The other strangers meet the
+   members of their buckets in tiles of bounded size (see ``tiles``).
 """
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ontime.llm.batches import map_texts
 from ontime.llm.components import merge_trees, tree_roots, with_root
 from ontime.llm.corpus import DOCUMENT_KEY, content_address, document_key, whole_rows, without_documents
+from ontime.llm.crowds import hopeless_nodes
 from ontime.llm.minhash import SKETCH_COLUMNS, Similarity
 from ontime.llm.tiles import links_in_homes
 from ontime.operators.joins import join_by_id, join_lookup, join_salted
@@ -38,6 +39,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     A null, empty or blank text has no shingles and is linked with nothing. Repeated rows each get the same
     answer. A null id ranks after all others, so it is kept only in a group without ids.
+    Long texts count whole, other columns are not read, and an empty table gives no rows.
     """
     return _grouped(documents, similarity).select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -164,11 +166,7 @@ def _without_hopeless_strangers(members: DataFrame, sets: DataFrame, similarity:
     crowd = materialize(members.where(is_crowded).groupBy("node", "tree").agg(is_asked))
     if crowd.rows == 0:
         return members
-    shingles = join_by_id(sets, crowd, "node", "inner").withColumn("shingle", F.explode("shingles"))
-    shared = shingles.groupBy("shingle").agg((F.min("tree") != F.max("tree")).alias("is_shared")).where("is_shared")
-    judged = join_by_id(shingles.where("is_asked").select("node", "shingle"), materialize(shared), "shingle")
-    at_best = similarity.is_reached(F.count("is_shared"), F.count("*"), F.count("is_shared"))
-    hopeless = materialize(judged.groupBy("node").agg((~at_best).alias("is_hopeless")).where("is_hopeless"))
+    hopeless = materialize(hopeless_nodes(join_by_id(sets, crowd, "node", "inner"), similarity))
     return _unsettled(join_by_id(members, hopeless, "node").where(F.isnull("is_hopeless") | ~is_crowded)).frame
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from ontime.llm import queries, tiles
 from ontime.llm.components import merge_trees, tree_roots
+from ontime.llm.crowds import hopeless_nodes
 from ontime.llm.minhash import Similarity
 from ontime.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.brute_force import near_duplicate_rows
@@ -72,6 +73,17 @@ def test_bands_keep_to_the_miss_probability(threshold):
     assert (1 - threshold**width) ** bands <= 1e-6
 
 
+def test_a_node_is_hopeless_unless_other_trees_hold_enough_of_its_shingles(spark):
+    notice, of_one_family = list(range(80)), list(range(300, 330))
+    own = {1: (1, []), 2: (2, range(100, 120)), 3: (3, range(200, 221)), 4: (4, of_one_family), 5: (4, of_one_family)}
+    rows = (
+        {"node": node, "tree": tree, "shingles": [*notice, *shingles], "is_asked": node < 5}
+        for node, (tree, shingles) in own.items()
+    )
+    crowd = frame_of(spark, rows, "node long, tree long, shingles array<long>, is_asked boolean")
+    assert rows_of(hopeless_nodes(crowd, Similarity()), "node") == [(3,), (4,)]
+
+
 def test_a_long_shuffled_path_is_one_component(spark):
     path = random.Random(1).sample(range(60), 60)
     links = [{"node": node, "other": other} for node, other in [*zip(path, path[1:]), (71, 70), (70, 71)]]
