@@ -53,7 +53,7 @@ def is_cancelled() -> Column:
 
 def is_diverted() -> Column:
     """Whether the flight left but has no arrival at its destination. NaN is an arrival with unreadable minutes."""
-    return ~is_cancelled() & F.isnull("arr_delay")
+    return ~is_cancelled() & F.isnotnull("dep_delay") & F.isnull("arr_delay")
 
 
 def largest_cause_minutes() -> Column:

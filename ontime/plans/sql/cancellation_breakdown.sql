@@ -4,7 +4,7 @@ WITH outcomes AS (
         date_trunc('month', fl_date)::DATE AS month_start,
         cancellation_code,
         coalesce(dep_delay > 15 AND NOT isnan(dep_delay), false) AS is_delayed,
-        cancellation_code IS NULL AND arr_delay IS NULL AS is_diverted
+        cancellation_code IS NULL AND dep_delay IS NOT NULL AND arr_delay IS NULL AS is_diverted
     FROM flights
 )
 SELECT
