@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontime.llm.corpus import whole_text
+from ontime.llm.corpus import let, whole_text
 from ontime.operators.materialize import store
 from ontime.sources.tables import publish_table
 
@@ -32,9 +32,10 @@ RULES = {
 }
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_NEVER_COUNTED = "[a-z ]+"
 _SYMBOL = r"[#*$%&|<>]"
 _NEITHER_LETTER_NOR_SPACE = r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"
-_SENTENCE_END = r"""[.!?。]["')\]]?[\x20\x09-\x0D]*+\z"""
+_SENTENCE_END = r"""[.!?。]["')\]]?\z"""
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,7 @@ def rule_ledger(documents: DataFrame, output: str | None = None) -> DataFrame:
     The ledger is published as ``<output>/quality_ledger``, or else kept in the shared folder. Words are
     runs without ASCII white space. A null or empty text measures 0 everywhere and has too few words.
     Repeated rows and null ids each get their row, and an empty table gives an empty ledger.
+    Long texts are measured whole, and other columns are not read.
     """
     bits = " | ".join(f"IF({fails}, {rule_bit(rule)}L, 0L)" for rule, fails in RULES.items())
     ledger = measurements(documents).withColumn("failed_rules", F.expr(bits))
@@ -122,44 +124,48 @@ def rule_ablations(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataF
 
 def measurements(documents: DataFrame) -> DataFrame:
     """``doc_id`` and everything that the rules need to know about each text."""
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, hashes, unusual = map(F.col, ("text", "words", "lines", "hashes", "unusual"))
     split = documents.select("doc_id", whole_text().alias("text")).withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(_WORD), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
+            "unusual": F.regexp_replace(text, _NEVER_COUNTED, ""),
         }
     )
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_symbols": F.regexp_count(unusual, F.lit(_SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": _words_in_repeats(words, hashes),
         "n_lines": F.size(lines),
-        "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_other_chars": F.regexp_count(text, F.lit(_NEITHER_LETTER_NOR_SPACE)),
-        "n_replacement_chars": F.regexp_count(text, F.lit(r"\x{FFFD}")),
+        "n_distinct_words": F.size(F.array_distinct(hashes)),
+        "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
+        "n_other_chars": F.regexp_count(unusual, F.lit(_NEITHER_LETTER_NOR_SPACE)),
+        "n_replacement_chars": F.regexp_count(unusual, F.lit(r"\x{FFFD}")),
     }
-    measured = (count.cast("long").alias(name) for name, count in counts.items())
-    return _with_windows(split).select("doc_id", *measured, text.rlike(_SENTENCE_END).alias("ends_sentence"))
+    return split.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word))).select(
+        "doc_id",
+        *(count.cast("long").alias(name) for name, count in counts.items()),
+        F.coalesce(F.try_element_at(words, F.lit(-1)).rlike(_SENTENCE_END), F.lit(False)).alias("ends_sentence"),
+    )
+
+
+def _words_in_repeats(words: Column, hashes: Column) -> Column:
+    """Only the texts in which two windows hash alike pay for spelling out and sorting their windows."""
+    may_repeat = F.size(F.array_distinct(_windows(hashes, F.xxhash64))) <= F.size(words) - WINDOW_WORDS
+    spelt_out = _windows(words, lambda left, right: F.concat(left, F.lit(" "), right))
+    return F.when(may_repeat, let(_repeated_places(spelt_out), _covered_words)).otherwise(0)
 
 
-def _with_windows(texts: DataFrame) -> DataFrame:
-    """Add ``windows``, all runs of eight ``words``, by doubling; a slice per window would take quadratic time."""
-    shorter, width = F.col("words"), 1
-    while width < WINDOW_WORDS:
-        count = F.greatest(F.size(shorter) - width, F.lit(0))
-        halves = F.slice(shorter, 1, count), F.slice(shorter, width + 1, count)
-        texts = texts.withColumn("windows", F.zip_with(*halves, lambda left, right: F.concat(left, F.lit(" "), right)))
-        shorter, width = F.col("windows"), 2 * width
-    return texts
+def _windows(values: Column, join: Callable[[Column, Column], Column], width: int = WINDOW_WORDS) -> Column:
+    """Join every run of ``width`` values from its two halves; a slice per run would take quadratic time."""
 
+    def doubled(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - width // 2, F.lit(0))
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, width // 2 + 1, count), lambda x, y: join(x, y))
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Only texts that do repeat a window pay for sorting their windows."""
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, _let(_repeated_places(windows), _covered_words)).otherwise(0)
+    return doubled(values) if width == 2 else let(_windows(values, join, width // 2), doubled)
 
 
 def _repeated_places(values: Column) -> Column:
@@ -172,15 +178,10 @@ def _repeated_places(values: Column) -> Column:
         return F.filter(ordered, repeats)["place"]
 
     entries = F.transform(values, lambda value, place: F.struct(value.alias("value"), place.alias("place")))
-    return F.sort_array(_let(F.sort_array(entries), with_equal_neighbour))
+    return F.sort_array(let(F.sort_array(entries), with_equal_neighbour))
 
 
 def _covered_words(starts: Column) -> Column:
     """Each window adds its words up to the start of the next one."""
     added = F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(WINDOW_WORDS)))
     return F.aggregate(added, F.lit(0), lambda total, words: total + words)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it; inside a lambda it would be redone per element."""
-    return F.transform(F.array(value), body)[0]

@@ -68,7 +68,7 @@ def test_policies_and_ablations_are_read_from_the_stored_bits(spark, tmp_path):
 
 def test_measuring_needs_neither_python_nor_a_shuffle(spark):
     plan = physical_plan(measurements(documents_of(spark, [(1, CLEAN)])))
-    assert not re.search("Python|Pandas|InArrow|Exchange", plan) and plan.count("zip_with") == 3
+    assert not re.search("Python|Pandas|InArrow|Exchange", plan) and plan.count("zip_with") == 6
 
 
 def test_empty_table_has_an_empty_ledger(spark):
