@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ontime.llm.corpus import let, whole_text
 from ontime.operators.materialize import store
-from ontime.sources.tables import publish_table
 
 LEDGER_TABLE = "quality_ledger"
 WINDOW_WORDS = 8
@@ -80,14 +79,17 @@ def rule_bit(rule: str) -> int:
 def rule_ledger(documents: DataFrame, output: str | None = None) -> DataFrame:
     """Store and return one row per document: ``doc_id``, its measurements and the bits ``failed_rules``.
 
-    The ledger is published as ``<output>/quality_ledger``, or else kept in the shared folder. Words are
+    The ledger goes to the new folder ``<output>/quality_ledger``, or else to the shared one. Words are
     runs without ASCII white space. A null or empty text measures 0 everywhere and has too few words.
     Repeated rows and null ids each get their row, and an empty table gives an empty ledger.
     Long texts are measured whole, and other columns are not read.
     """
     bits = " | ".join(f"IF({fails}, {rule_bit(rule)}L, 0L)" for rule, fails in RULES.items())
     ledger = measurements(documents).withColumn("failed_rules", F.expr(bits))
-    return store(ledger, LEDGER_TABLE) if output is None else publish_table(ledger, output, LEDGER_TABLE)
+    if output is None:
+        return store(ledger, LEDGER_TABLE)
+    ledger.write.parquet(f"{output}/{LEDGER_TABLE}")
+    return documents.sparkSession.read.parquet(f"{output}/{LEDGER_TABLE}")
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
