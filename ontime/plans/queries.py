@@ -102,7 +102,7 @@ def airport_delay_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each airport's departure delay."""
+    """The median, 90th and 99th percentile of each airport's departure delay."""
     return airports.approx_delay_percentiles(read_flights(spark, data_dir))
 
 
