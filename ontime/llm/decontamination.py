@@ -5,7 +5,7 @@ hashes a document keeps all other seeds out of the join. Each hit aligns an item
 words along that alignment decide.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ontime.llm.batches import map_texts
@@ -51,22 +51,40 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     )
     suspects = store(top_per_group(seeded.where(F.size("seeds") > 0), DOCUMENT_KEY, DOCUMENT_KEY, 1), "suspects")
 
-    hits = join_lookup(suspects.select(*DOCUMENT_KEY, F.inline("seeds")), item_seeds, ["seed"], "inner")
-    alignments = hits.select(*DOCUMENT_KEY, "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
-    to_verify = materialize(join_lookup(alignments, item_words, ["item"]))
-    return _verified(join_lookup(suspects.drop("seeds"), to_verify, DOCUMENT_KEY, "inner"), rule)
+    seeds = suspects.withColumn("doc_length", F.size("words")).select(*DOCUMENT_KEY, "doc_length", F.inline("seeds"))
+    hits = join_lookup(seeds, item_seeds, ["seed"], "inner").withColumn("shift", F.col("place") - F.col("item_place"))
+    alignments = hits.select(*DOCUMENT_KEY, "doc_length", "item", "shift").distinct()
+    bundles = materialize(_bundled(join_lookup(alignments, item_words, ["item"])))
+    return _dense_stretches(_compared(join_lookup(suspects.drop("seeds"), bundles, DOCUMENT_KEY, "inner")), rule)
 
 
-def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Compare word ``i`` of the item with word ``i + shift`` of the document, and keep the dense stretches."""
-    shift, agreeing = F.col("shift"), F.col("agreeing")
+def _bundled(alignments: DataFrame) -> DataFrame:
+    """A document's ``alignments`` in bundles that hold about as many item words as the document has words.
+
+    The join with the document copies its words once per bundle. That costs no more than the comparisons do,
+    even if a long text quotes a whole test set, and a bundle exceeds its document by one item at most.
+    """
+    earlier = Window.partitionBy(*DOCUMENT_KEY).orderBy("item", "shift").rowsBetween(Window.unboundedPreceding, -1)
+    bundle = F.floor(F.zeroifnull(F.sum(F.size("item_words")).over(earlier)) / F.col("doc_length"))
+    by_bundle = alignments.withColumn("bundle", bundle).groupBy(*DOCUMENT_KEY, "bundle")
+    return by_bundle.agg(F.collect_list(F.struct("item_id", "shift", "item_words")).alias("alignments"))
+
+
+def _compared(bundles: DataFrame) -> DataFrame:
+    """One row per alignment, with the places ``i`` at which the item's word equals the document's at ``i + shift``."""
 
-    def if_agreeing(word: Column, place: Column) -> Column:
-        return F.when(word == F.get("words", (place + shift).cast("int")), place)
+    def compare(alignment: Column) -> Column:
+        def if_agreeing(word: Column, place: Column) -> Column:
+            return F.when(word == F.get("words", (place + alignment.shift).cast("int")), place)
 
-    places = F.array_compact(F.transform("item_words", if_agreeing))
-    # A generator keeps the optimizer from repeating the comparison inside every lambda that reads it.
-    compared = aligned.withColumn("agreeing", F.explode(F.array(places)))
+        return alignment.withField("agreeing", F.array_compact(F.transform(alignment.item_words, if_agreeing)))
+
+    return bundles.select(*DOCUMENT_KEY, F.inline(F.transform("alignments", compare)))
+
+
+def _dense_stretches(compared: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The alignments in which enough ``agreeing`` places lie closely enough, from the first such place to the last."""
+    shift, agreeing = F.col("shift"), F.col("agreeing")
     needed = F.least(F.size("item_words"), F.lit(rule.min_matches))
 
     def bounds(direction: int) -> Column:

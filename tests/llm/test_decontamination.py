@@ -53,6 +53,18 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
     assert rows_of(result) == [(7, 1, 2, 0, 31, 28)]
 
 
+def test_a_long_text_that_quotes_a_whole_test_set_overlaps_every_item(spark):
+    items = [(number, " ".join(f"i{number}w{place}" for place in range(20))) for number in range(2_000)]
+    dump = " ".join(text for _, text in items)
+    result = benchmark_overlaps(documents_of(spark, [(1, dump)]), benchmark_of(spark, items))
+    assert rows_of(result) == [(1, number, 20 * number, 0, 20, 20) for number, _ in items]
+
+
+def test_a_long_periodic_text_overlaps_at_every_period(spark):
+    result = benchmark_overlaps(documents_of(spark, [(1, "ka lo " * 50_000)]), benchmark_of(spark, [(2, "ka lo " * 6)]))
+    assert rows_of(result) == [(1, 2, start, 0, 12, 12) for start in range(0, 100_000 - 11, 2)]
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     documents = documents_of(spark, [*odd_documents(), (1007, QUESTION), (None, QUESTION)])
     too_short = " ".join(prose(90, 1007).split()[:5])
