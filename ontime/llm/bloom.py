@@ -6,8 +6,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ontime.operators.materialize import Sized
+from ontime.settings import max_broadcast_bytes
 
 _BITS_PER_KEY = 256
+_LEAST_BITS_PER_KEY = 16
 _MOST_ADDRESS_BITS = 28
 
 # A key is already a 64-bit hash, and each probe reads its address from another stretch of it.
@@ -20,6 +22,12 @@ class BloomFilter:
 
     words: np.ndarray
 
+    @staticmethod
+    def has_room_for(keys: Sized) -> bool:
+        """Whether a filter that may be broadcast can hold the keys and still reject about 199 of 200 strangers."""
+        most_bits = min(1 << _MOST_ADDRESS_BITS, 8 * max_broadcast_bytes(keys.frame.sparkSession))
+        return keys.rows * _LEAST_BITS_PER_KEY <= most_bits
+
     @classmethod
     def of(cls, keys: Sized, column: str) -> "BloomFilter":
         """The filter of a column of 64-bit hashes."""

@@ -11,18 +11,27 @@ from pyspark.sql import functions as F
 from ontime.llm.batches import map_batches
 from ontime.llm.bloom import BloomFilter
 from ontime.llm.minhash import Similarity
-from ontime.operators.materialize import materialize
+from ontime.operators.joins import join_by_id
+from ontime.operators.materialize import Sized, materialize
 
 
 def hopeless_nodes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that would miss the threshold even against all their shingles that occur in other trees.
 
     ``crowd`` has each ``node`` with its ``tree`` and ``shingles``, and whether it ``is_asked`` about. The shared
-    shingles are looked up in a Bloom filter, whose errors can only let a hopeless node stay.
+    shingles are looked up in a Bloom filter, whose errors can only let a hopeless node stay. If they are so many
+    that they would fill the filter, which would then dismiss nobody, they are joined instead.
     """
     spans = map_batches(crowd.select("tree", "shingles"), _tree_spans, "shingle long, tree_min long, tree_max long")
-    shared = spans.groupBy("shingle").agg((F.min("tree_min") < F.max("tree_max")).alias("is_shared")).where("is_shared")
-    known = crowd.sparkSession.sparkContext.broadcast(BloomFilter.of(materialize(shared), "shingle"))
+    is_shared = (F.min("tree_min") < F.max("tree_max")).alias("is_shared")
+    shared = materialize(spans.groupBy("shingle").agg(is_shared).where("is_shared"))
+    find = _hopeless_by_filter if BloomFilter.has_room_for(shared) else _hopeless_by_join
+    hopeless = find(crowd.where("is_asked").select("node", "shingles"), shared, similarity)
+    return hopeless.withColumn("is_hopeless", F.lit(True))
+
+
+def _hopeless_by_filter(asked: DataFrame, shared: Sized, similarity: Similarity) -> DataFrame:
+    known = asked.sparkSession.sparkContext.broadcast(BloomFilter.of(shared, "shingle"))
 
     def hopeless_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -31,8 +40,13 @@ def hopeless_nodes(crowd: DataFrame, similarity: Similarity) -> DataFrame:
             common = np.bincount(owners[known.value.passing(shingles.to_numpy())], minlength=len(batch))
             yield batch.select(["node"]).filter(~similarity.is_reached(common, sizes, common))
 
-    hopeless = map_batches(crowd.where("is_asked").select("node", "shingles"), hopeless_of, "node long")
-    return hopeless.withColumn("is_hopeless", F.lit(True))
+    return map_batches(asked, hopeless_of, "node long")
+
+
+def _hopeless_by_join(asked: DataFrame, shared: Sized, similarity: Similarity) -> DataFrame:
+    uses = join_by_id(asked.select("node", F.explode("shingles").alias("shingle")), shared, "shingle")
+    counts = uses.groupBy("node").agg(F.count("*").alias("size"), F.count("is_shared").alias("common"))
+    return counts.where(~similarity.is_reached(F.col("common"), F.col("size"), F.col("common"))).select("node")
 
 
 def _tree_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from ontime.llm.minhash import Similarity
 from ontime.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.brute_force import near_duplicate_rows
 from tests.llm.corpora import documents_of, odd_documents, prose, sample_documents, with_replaced_words
-from tests.support import frame_of, rows_of
+from tests.support import frame_of, physical_plan, rows_of
 
 
 def numbered_words(tag: object, first: int, last: int) -> str:
@@ -73,7 +73,10 @@ def test_bands_keep_to_the_miss_probability(threshold):
     assert (1 - threshold**width) ** bands <= 1e-6
 
 
-def test_a_node_is_hopeless_unless_other_trees_hold_enough_of_its_shingles(spark):
+@pytest.mark.parametrize("fills_the_filter", [False, True])
+def test_a_node_is_hopeless_unless_other_trees_hold_enough_of_its_shingles(spark, fills_the_filter, request):
+    if fills_the_filter:
+        request.getfixturevalue("tight_limits")
     notice, of_one_family = list(range(80)), list(range(300, 330))
     own = {1: (1, []), 2: (2, range(100, 120)), 3: (3, range(200, 221)), 4: (4, of_one_family), 5: (4, of_one_family)}
     rows = (
@@ -81,7 +84,9 @@ def test_a_node_is_hopeless_unless_other_trees_hold_enough_of_its_shingles(spark
         for node, (tree, shingles) in own.items()
     )
     crowd = frame_of(spark, rows, "node long, tree long, shingles array<long>, is_asked boolean")
-    assert rows_of(hopeless_nodes(crowd, Similarity()), "node") == [(3,), (4,)]
+    hopeless = hopeless_nodes(crowd, Similarity())
+    assert ("SortMergeJoin" in physical_plan(hopeless)) == fills_the_filter
+    assert rows_of(hopeless, "node") == [(3,), (4,)]
 
 
 def test_a_long_shuffled_path_is_one_component(spark):
