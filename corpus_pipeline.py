@@ -5,18 +5,23 @@ columns they were given; null texts, null ids, repeated rows and empty tables ar
 operator describes.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.llm.corpus import read_corpus_table, read_documents
+from ontime.llm.corpus import read_corpus_table
 from ontime.llm.decontamination import drop_contaminated
 from ontime.llm.minhash import Similarity
 from ontime.llm.near_duplicates import drop_near_duplicates
-from ontime.llm.packing import pack_documents
+from ontime.llm.packing import assemble_sequences, pack_documents
 from ontime.llm.quality_classifier import drop_low_quality
 from ontime.llm.queries import quality_network
 from ontime.llm.secret_scan import SecretLedger
-from ontime.operators.materialize import store
+from ontime.llm.stages import run_stages
+from ontime.session import build_session
+from ontime.sources.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +60,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored, so a lost executor repeats one stage."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    return spark.read.parquet(run_stages(spark, STAGES, sf_dir, new_folder(spark, "pipeline"))["packing"])
+
+
+def publish(spark: SparkSession, data_dir: str, output: str) -> dict[str, str]:
+    """Store every stage and the padded ``sequences`` below ``output``. A second call goes on where the first ended."""
+    assembly = ("sequences", lambda _spark, pieces, _data_dir: assemble_sequences(pieces, 2048))
+    return run_stages(spark, [*STAGES, assembly], data_dir, output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish a corpus in a session of its own, and print how many rows each stage has left and where they lie."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages; name it again to finish a stopped run")
+    options = parser.parse_args(argv)
+    with build_session("corpus-pipeline") as spark:
+        for name, location in publish(spark, options.data, options.output).items():
+            print(f"{name:<20}{spark.read.parquet(location).count():>15,}  {location}")
+
+
+if __name__ == "__main__":
+    main()
