@@ -40,6 +40,14 @@ def test_the_sequences_hold_what_every_stage_let_through(spark, corpus_dir):
     assert decoded == CLEAN | redacted | {1006: dict(odd_documents())[1006]}
 
 
+def test_published_sequences_are_padded_and_hold_every_piece(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    pieces, sequences = map(pq.read_table, corpus_pipeline.publish(spark, corpus_dir, str(tmp_path)).values())
+    assert {len(ids) for ids in sequences["ids"].to_pylist()} == {4 * 2048}
+    lengths = [length for of_sequence in sequences["lengths"].to_pylist() for length in of_sequence]
+    assert sorted(lengths) == sorted(pieces["length"].to_pylist())
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     empty = documents_of(spark, [])
     *filtered, packed = (store(stage(spark, empty, corpus_dir), name) for name, stage in corpus_pipeline.STAGES)
