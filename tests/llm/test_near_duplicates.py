@@ -6,10 +6,12 @@ import pyarrow as pa
 import pytest
 
 from ontime.llm import queries, tiles
-from ontime.llm.components import merge_trees, tree_roots
+from ontime.llm.bloom import BloomFilter
+from ontime.llm.components import merge_trees, tree_roots, with_root
 from ontime.llm.crowds import hopeless_nodes
 from ontime.llm.minhash import Similarity
 from ontime.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from ontime.operators.materialize import measure
 from tests.llm.brute_force import near_duplicate_rows
 from tests.llm.corpora import documents_of, odd_documents, prose, sample_documents, with_replaced_words
 from tests.support import frame_of, physical_plan, rows_of
@@ -99,3 +101,18 @@ def test_a_long_shuffled_path_is_one_component(spark):
 
 def test_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents_of(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize(("nodes", "is_broadcast"), [(1_000, True), (500_000, False)])
+def test_narrow_rows_are_not_broadcast_if_their_hash_table_is_large(spark, nodes, is_broadcast):
+    roots = measure(spark.range(1, nodes).selectExpr("id AS node", "0L AS root"))
+    rooted = with_root(spark.range(nodes - 1, nodes + 1).toDF("node"), roots)
+    assert ("BroadcastHashJoin" in physical_plan(rooted)) == is_broadcast
+    assert rows_of(rooted) == [(nodes - 1, 0), (nodes, nodes)]
+
+
+def test_a_compact_filter_of_many_keys_stays_small_and_rejects_none_of_them(spark):
+    keys = measure(spark.range(300_000).selectExpr("xxhash64(id) AS key"))
+    known = BloomFilter.compact(keys, "key")
+    assert known.words.nbytes == 8 * 1024 * 1024
+    assert len(known.passing(keys.frame.toArrow()["key"].to_numpy())) == keys.rows
