@@ -15,7 +15,8 @@ from ontime.ml.features import FeatureSteps
 from ontime.ml.learners import DEFAULT_FOREST, FOREST, LOGISTIC, fit_predictor, forest_learner, logistic_learner
 from ontime.ml.models import DelayModel, reporting_failed_save
 from ontime.ml.portable import to_pipeline_model
-from ontime.operators.materialize import checkpoint
+from ontime.operators.joins import join_lookup
+from ontime.operators.materialize import checkpoint, materialize
 from ontime.operators.selection import without_copies
 from ontime.plans.cleaning import ROUTE_CODES
 from ontime.sources.folders import Folder
@@ -25,6 +26,10 @@ _log = logging.getLogger(__name__)
 
 _RAW_INPUTS = ("fl_date", *ROUTE_CODES, "crs_dep_time", "distance")
 _METRICS_FILE = "metrics.json"
+_PREFIXES = {LOGISTIC: "logistic_", FOREST: "forest_"}
+
+# The hash comes first, so that a sort by this key rarely has to compare the codes of different cells.
+_CELL_KEY = ("input_hash", *_RAW_INPUTS)
 
 # The raw score at which each model gives a chance of one half.
 _UNDECIDED_RAW_SCORES = {LOGISTIC: 0.0, FOREST: DEFAULT_FOREST.num_trees / 2}
@@ -34,26 +39,32 @@ def run_portable_models(spark: SparkSession, flights: str, output: str) -> DataF
     """Fit both models on the Parquet table ``flights`` and save each as a ``PipelineModel`` below ``output``.
 
     Each is loaded again and measured on the usable flights; its AUC and accuracy are logged and stored
-    beside it. Returns every flight with the scores of both reloaded models.
+    beside it. Returns every flight with the scores of both reloaded models. These are applied once to each
+    distinct combination of inputs, so their work follows the route network rather than the number of flights.
     """
     history = spark.read.parquet(flights).select("flight_id", *_RAW_INPUTS, "dep_delay")
-    raw_cells = checkpoint(_raw_cells(history))
-    cells = with_inputs(raw_cells)
+    coarse = _coarse(history)
+    raw_cells = checkpoint(coarse.groupBy(*_CELL_KEY).agg(*cell_totals()))
+    cells = with_inputs(raw_cells.where(is_usable()))
     features = FeatureSteps.fit(cells)
     learners = {LOGISTIC: logistic_learner(), FOREST: forest_learner()}
 
     def hand_over(name: str) -> PipelineModel:
         model = DelayModel(features, fit_predictor(learners[name], features.transform(cells)))
-        reloaded = export_model(model, f"{output}/{name}")
-        metrics = evaluate(_scored(raw_cells, reloaded), "raw_score", _UNDECIDED_RAW_SCORES[name])
+        return export_model(model, f"{output}/{name}")
+
+    logistic, forest = map_concurrently(spark, hand_over, learners)
+    scores = materialize(_scored(_scored(raw_cells, logistic, LOGISTIC), forest, FOREST))
+
+    def report(name: str) -> None:
+        metrics = evaluate(scores.frame.where(is_usable()), f"{_PREFIXES[name]}raw_score", _UNDECIDED_RAW_SCORES[name])
         _log.info("%s as reloaded: %s", name, metrics)
         Folder(spark, f"{output}/{name}").write_json(_METRICS_FILE, asdict(metrics))
-        return reloaded
 
-    logistic, forest = map_concurrently(spark, hand_over, learners)
-    distinct = with_label(without_copies(history, "flight_id"))
-    scored = _scored(_scored(distinct, logistic, "logistic_"), forest, "forest_")
-    return scored.select("flight_id", LABEL, *scored.columns[len(distinct.columns) :])
+    map_concurrently(spark, report, learners)
+    added = scores.frame.columns[len(raw_cells.columns) :]
+    scored = join_lookup(with_label(coarse), scores.select(*_CELL_KEY, *added), _CELL_KEY)
+    return without_copies(scored.select("flight_id", LABEL, *added), "flight_id")
 
 
 def export_model(model: DelayModel, location: str) -> PipelineModel:
@@ -64,14 +75,15 @@ def export_model(model: DelayModel, location: str) -> PipelineModel:
     return PipelineModel.load(location)
 
 
-def _raw_cells(flights: DataFrame) -> DataFrame:
-    """The usable flights, added up as far as the models cannot tell them apart, under their raw columns."""
+def _coarse(flights: DataFrame) -> DataFrame:
+    """Round date and time down, so that flights which the models cannot tell apart agree in :data:`_CELL_KEY`."""
     month, hour = F.trunc("fl_date", "month"), F.floor(F.col("crs_dep_time") / 100) * 100
-    coarse = flights.where(is_usable()).withColumns({"fl_date": month, "crs_dep_time": hour})
-    return coarse.groupBy(*_RAW_INPUTS).agg(*cell_totals())
+    rounded = flights.withColumns({"fl_date": month, "crs_dep_time": hour})
+    return rounded.withColumn("input_hash", F.xxhash64(*_RAW_INPUTS))
 
 
-def _scored(flights: DataFrame, model: PipelineModel, prefix: str = "") -> DataFrame:
+def _scored(flights: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+    prefix = _PREFIXES[name]
     return model.transform(flights).select(
         *flights.columns,
         vector_to_array("rawPrediction")[1].alias(f"{prefix}raw_score"),

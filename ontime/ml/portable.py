@@ -17,6 +17,9 @@ from ontime.settings import MAX_BROADCAST_BYTES
 
 _HOURS = {HourSource.SCHEDULE: "floor(crs_dep_time / 100)", HourSource.DATE: "hour(fl_date)"}
 
+# With many more nodes, the generated code would outgrow the 64 KB that a JVM method may take.
+_MAX_SPELT_OUT_NODES = 700
+
 
 def to_pipeline_model(model: DelayModel) -> PipelineModel:
     """The model with all its feature steps and dictionaries inside.
@@ -56,12 +59,8 @@ def _feature_stages(model: DelayModel) -> list[Transformer]:
 
 
 def _forest_stages(forest: Forest) -> list[Transformer]:
-    trees, depth = forest.setting.num_trees, forest.setting.max_depth
-    feature = _constant_array(forest.feature.tolist(), "array<int>")
-    threshold, share = (_constant_array(part.tolist(), "array<double>") for part in (forest.threshold, forest.share))
-    goes_right = f"array({', '.join(forest.inputs)})[{feature}[tree][node]] > {threshold}[tree][node]"
-    leaf = f"aggregate(sequence(1, {depth}), 1, (node, step) -> 2 * node + int({goes_right}))"
-    votes = f"aggregate(sequence(0, {trees - 1}), 0D, (total, tree) -> total + {share}[tree][{leaf}])"
+    trees = forest.setting.num_trees
+    votes = _spelt_out_votes(forest) if forest.feature.size <= _MAX_SPELT_OUT_NODES else _looked_up_votes(forest)
     derived = {
         "on_time_votes": f"{trees} - delay_votes",
         "on_time_chance": f"1 - delay_votes / {trees}",
@@ -76,6 +75,29 @@ def _forest_stages(forest: Forest) -> list[Transformer]:
     ]
 
 
+def _spelt_out_votes(forest: Forest) -> str:
+    """The trees as nested conditions, for which Spark generates code."""
+
+    def vote(tree: int, node: int) -> str:
+        if node >= forest.feature.shape[1]:
+            return f"{float(forest.share[tree, node])!r}D"
+        left, right = vote(tree, 2 * node), vote(tree, 2 * node + 1)
+        goes_right = f"{forest.inputs[forest.feature[tree, node]]} > {float(forest.threshold[tree, node])!r}D"
+        return left if left == right else f"IF({goes_right}, {right}, {left})"
+
+    return " + ".join(vote(tree, 1) for tree in range(forest.setting.num_trees))
+
+
+def _looked_up_votes(forest: Forest) -> str:
+    """A walk through the trees' tables. Spark interprets it, which is slower, but it suits a forest of any size."""
+    trees, depth = forest.setting.num_trees, forest.setting.max_depth
+    feature = _constant_array(forest.feature.tolist(), "array<int>")
+    threshold, share = (_constant_array(part.tolist(), "array<double>") for part in (forest.threshold, forest.share))
+    goes_right = f"array({', '.join(forest.inputs)})[{feature}[tree][node]] > {threshold}[tree][node]"
+    leaf = f"aggregate(sequence(1, {depth}), 1, (node, step) -> 2 * node + int({goes_right}))"
+    return f"aggregate(sequence(0, {trees - 1}), 0D, (total, tree) -> total + {share}[tree][{leaf}])"
+
+
 def _with_columns(columns: dict[str, str]) -> SQLTransformer:
     added = ", ".join(f"{value} AS {name}" for name, value in columns.items())
     return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ontime.catalog import sql_text
@@ -14,6 +15,7 @@ from ontime.jobs.portable_models import export_model, run_portable_models
 from ontime.jobs.queries import smoke_training_job
 from ontime.jobs.scoring import run_scoring
 from ontime.jobs.training import run_smoke_training, run_training
+from ontime.ml import portable
 from ontime.ml.examples import INPUTS, HourSource, examples, to_cells
 from ontime.ml.features import FeatureSteps
 from ontime.ml.learners import FOREST, LOGISTIC, forest_learner, logistic_learner
@@ -23,7 +25,7 @@ from ontime.sources.flight_csv import write_lines
 from ontime.sources.records import first_record_lines
 from ontime.sources.tables import read_flights, read_table, table_location
 from tests.brute_force import ExactLogistic, auc, read_rows, usable_rows
-from tests.support import assert_same_rows, csv_record, flights_of, rows_of, run_sql
+from tests.support import assert_same_rows, csv_record, flights_of, physical_plan, rows_of, run_sql
 
 
 def delivered_records(data_dir):
@@ -124,6 +126,32 @@ def test_portable_models_give_the_librarys_scores_with_spark_alone(spark, awkwar
         assert json.loads((tmp_path / name / "metrics.json").read_text())["auc"] == pytest.approx(measured)
 
 
+def test_a_portable_forest_is_scored_by_generated_code_unless_it_is_too_large(spark, awkward_dir, monkeypatch):
+    history = read_flights(spark, awkward_dir)
+    model = DelayModel.fit(forest_learner(), to_cells(examples(history)))
+    spelt_out = portable.to_pipeline_model(model).transform(history)
+    assert "lambdafunction" not in physical_plan(spelt_out.select("rawPrediction"))
+    monkeypatch.setattr(portable, "_MAX_SPELT_OUT_NODES", 0)
+    looked_up = portable.to_pipeline_model(model).transform(history)
+    votes = vector_to_array("rawPrediction")[1]
+    assert rows_of(spelt_out.select("flight_id", votes)) == rows_of(looked_up.select("flight_id", votes))
+
+
+def test_portable_models_score_alike_flights_once(spark, tmp_path, monkeypatch):
+    alike = ({"crs_dep_time": 900 + minute, "dep_delay": float(minute)} for minute in range(40))
+    flights_of(spark, *alike, {"origin": None}, {"origin": None}).write.parquet(f"{tmp_path}/flights")
+    scored_rows, transform = [], PipelineModel.transform
+
+    def counting_transform(self, rows):
+        scored_rows.append(rows.count())
+        return transform(self, rows)
+
+    monkeypatch.setattr(PipelineModel, "transform", counting_transform)
+    result = run_portable_models(spark, f"{tmp_path}/flights", f"{tmp_path}/models")
+    assert rows_of(result.dropna(), "flight_id") == [(number,) for number in range(1, 43)]
+    assert scored_rows == [2, 2]
+
+
 def test_an_export_leaves_a_folder_with_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a model")
     with pytest.raises(ModelSaveError):
