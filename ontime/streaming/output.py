@@ -32,12 +32,14 @@ class StreamOutput:
 
     With an ``interval`` such as ``"1 minute"`` queries keep running; without one they stop when they
     have caught up with their input. They start under ``settings``, as far as the session leaves these open.
+    ``state_stores`` is the number of tasks that hold a new query's state, by default one per shuffle partition.
     """
 
     spark: SparkSession
     location: str
     interval: str | None = None
     settings: Mapping[str, str] = field(default_factory=STATE_ON_DISK.copy)
+    state_stores: int | None = None
 
     def append(self, name: str, stream: DataFrame) -> StreamingQuery:
         """Append the stream's final rows to the Parquet table ``name``."""
@@ -71,7 +73,11 @@ class StreamOutput:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _session_defaults(self.spark, {**_EARLY_SESSION_MERGE, **self.settings}):
+        defaults = {**_EARLY_SESSION_MERGE, **self.settings}
+        chosen = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        if self.state_stores:
+            chosen["spark.sql.shuffle.partitions"] = str(self.state_stores)
+        with _session_settings(self.spark, chosen):
             return writer.option("checkpointLocation", self._checkpoint(name)).trigger(**trigger).start()
 
     def _table(self, name: str) -> str:
@@ -115,13 +121,16 @@ def _require_nothing_dropped(query: StreamingQuery, checked_batch: int) -> int:
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes a starting query to copy them."""
-    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, defaults[key])
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings for as long as it takes a starting query to copy them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

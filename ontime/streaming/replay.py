@@ -73,10 +73,15 @@ class Replay:
         return self._output
 
     def in_order_of(self, time: str, start: StartJob) -> StreamOutput:
-        """Deliver movement messages so that no batch holds an earlier ``time`` than the one before it."""
+        """Deliver movement messages so that no batch holds an earlier ``time`` than the one before it.
+
+        Unless the job goes live, it gets one state store to a core, however many shuffle partitions the session
+        has. Every task reports a metric for every store, so these reports grow with the square of their number.
+        """
         self._stage_parquet(batch_by_time(self._history, time, self._deliveries))
         if not self._goes_live:
             end_feed(self._spark, (self._staging / self._staged()[-1]).location)
+            self._output = replace(self._output, state_stores=busy_cores(self._spark))
         return self._deliver(partial(message_feed, self._spark), start)
 
     def as_csv_files(self, start: StartJob) -> StreamOutput:

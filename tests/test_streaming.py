@@ -257,3 +257,18 @@ def test_a_failing_query_stops_the_others_and_no_setting_stays_behind(spark, tmp
     with pytest.raises(StreamingQueryException, match="disk full"):
         wait_for([output.append("sound", stream), output.each_batch("failing", stream, "append", fail)])
     assert spark.streams.active == [] and spark.conf.getAll == before
+
+
+def replayed_with_many_partitions(spark: SparkSession, folder: Path, start: StartJob) -> StreamOutput:
+    """Replay one flight, and check that the job keeps a state store per core and leaves the session as it was."""
+    history, cores = events_of(spark, message(1, "DEPARTED", 0)), spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        output = Replay(history, str(folder)).in_order_of("received_at", start)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    assert len(list(folder.glob("output/checkpoints/*/state/0/[0-9]*"))) == cores
+    return output
+
+
+def test_replayed_matches_keep_one_state_store_per_core(spark, tmp_path):
+    output = replayed_with_many_partitions(spark, tmp_path, matches.start_departure_arrival_match)
+    assert rows_of(matches.departure_arrival_matches(output)) == [(1, 1, None, None, None)]
