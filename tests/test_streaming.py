@@ -272,3 +272,8 @@ def replayed_with_many_partitions(spark: SparkSession, folder: Path, start: Star
 def test_replayed_matches_keep_one_state_store_per_core(spark, tmp_path):
     output = replayed_with_many_partitions(spark, tmp_path, matches.start_departure_arrival_match)
     assert rows_of(matches.departure_arrival_matches(output)) == [(1, 1, None, None, None)]
+
+
+def test_replayed_episodes_keep_one_state_store_per_core(spark, tmp_path):
+    output = replayed_with_many_partitions(spark, tmp_path, episodes.start_delay_episodes)
+    assert rows_of(episodes.delay_episodes(output)) == [("AAA", at(0), at(0), 1, 20, 20)]
