@@ -277,3 +277,8 @@ def test_replayed_matches_keep_one_state_store_per_core(spark, tmp_path):
 def test_replayed_episodes_keep_one_state_store_per_core(spark, tmp_path):
     output = replayed_with_many_partitions(spark, tmp_path, episodes.start_delay_episodes)
     assert rows_of(episodes.delay_episodes(output)) == [("AAA", at(0), at(0), 1, 20, 20)]
+
+
+def test_replayed_congestion_keeps_one_state_store_per_core(spark, tmp_path):
+    output = replayed_with_many_partitions(spark, tmp_path, congestion.start_origin_congestion)
+    assert rows_of(congestion.origin_congestion(output)) == [("AAA", at(start), 1, 1, 20) for start in (-120, -60, 0)]
