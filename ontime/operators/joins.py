@@ -88,6 +88,11 @@ def distinct_matches(facts: DataFrame, side: Sized, key: str) -> DataFrame:
     return in_range.dropDuplicates([key]).join(side.frame.hint("merge"), key)
 
 
+def has_frequent_key(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether, going by a sample, a row's key occurs too often for one task."""
+    return _key_hash(facts, keys).isin(_frequent_key_hashes(facts, keys))
+
+
 def _join_on(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_keys = reduce(and_, (F.equal_null(key, other) for key, other in renamed.items()))

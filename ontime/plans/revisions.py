@@ -7,7 +7,7 @@ from ontime.functions.delays import is_delayed, minutes_or_zero
 from ontime.functions.measures import sum_where
 from ontime.operators.joins import distinct_matches
 from ontime.operators.materialize import materialize
-from ontime.operators.selection import top_per_group, without_copies
+from ontime.operators.selection import top_per_group
 from ontime.schema import CARRIER, FLIGHT_CORRECTIONS
 
 # Of two corrections to a flight, the one that is greater in these columns decides.
@@ -15,9 +15,9 @@ PRECEDENCE = ("issued_at", "correction_id")
 
 
 def uncorrected(flights: DataFrame) -> DataFrame:
-    """One row per flight in the form of a correction, which every real correction takes precedence over."""
+    """Each row of the flights in the form of a correction, which every real correction takes precedence over."""
     undated = {name: F.lit(None).cast(FLIGHT_CORRECTIONS[name].dataType) for name in PRECEDENCE}
-    return without_copies(flights, "flight_id").withColumns({**undated, "is_deleted": F.lit(False)})
+    return flights.withColumns({**undated, "is_deleted": F.lit(False)})
 
 
 def deciding_corrections(corrections: DataFrame) -> DataFrame:

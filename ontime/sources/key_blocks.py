@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ontime.operators.joins import broadcast_if_small, has_frequent_key
+from ontime.operators.materialize import materialize
 from ontime.operators.ordering import in_order, max_of
-from ontime.settings import max_broadcast_bytes, max_group_rows
+from ontime.operators.selection import top_per_group
+from ontime.settings import busy_cores, max_broadcast_bytes, max_group_rows
 from ontime.sources.folders import Folder, literal_path
 from ontime.sources.replacing import replacing_writer
 
 _INDEX = "_blocks"
 _RANGES = "ranges"
 _LEAST_ROWS_PER_BLOCK = 500
+_BLOCKS_PER_TASK = 2
 
 
 class KeyBlocks:
@@ -21,21 +25,29 @@ class KeyBlocks:
 
     def __init__(self, folder: Folder, keys: Sequence[str], schema: StructType | None = None):
         self._folder = folder
+        self._keys = keys
         self._key = F.struct(*keys)
         self._schema = schema
 
     def write(self, rows: DataFrame) -> None:
         """Store the rows in key order, and note each file's lowest and highest key."""
-        spark, self._schema = self._folder.spark, rows.schema
-        ordered = rows.repartitionByRange(self._key).sortWithinPartitions(self._key)
-        block_rows = max(max_group_rows(spark), _LEAST_ROWS_PER_BLOCK)
-        replacing_writer(ordered, self._folder.location).format("parquet").save(maxRecordsPerFile=block_rows)
-        self._folder.mark_complete()
-        if self._folder.size() > max_broadcast_bytes(spark):
-            files = self._read([self._folder.location]).groupBy(F.col("_metadata.file_path").alias("file"))
-            ranges = self._folder / _INDEX / _RANGES
-            files.agg(F.min(self._key).alias("key"), F.max(self._key).alias("highest")).write.parquet(ranges.location)
-            ranges.mark_complete()
+        self._store(rows.repartitionByRange(*self._keys))
+
+    def write_distinct(self, rows: DataFrame) -> None:
+        """Like :meth:`write`, with one row per key of a stored table in which rows with the same key are copies.
+
+        Copies are dropped by the sort that orders the blocks, and a task gets a few blocks however large the
+        table is. Only frequent keys lose theirs before the shuffle, which would else sort whole input splits.
+        """
+
+        def first_of_each(frame: DataFrame) -> DataFrame:
+            return top_per_group(frame, self._keys, self._keys, 1).drop("position")
+
+        is_frequent = has_frequent_key(rows, self._keys)
+        thinned = rows.where(~is_frequent).union(first_of_each(rows.where(is_frequent)))
+        blocks = rows.count() // self._block_rows() + 1
+        tasks = max(blocks // _BLOCKS_PER_TASK, min(blocks, busy_cores(self._folder.spark)))
+        self._store(first_of_each(thinned.repartitionByRange(tasks, *self._keys)))
 
     def divide(self, keys: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """The rows of the blocks whose range holds one of the keys, and the rest. ``None`` stands for all keys."""
@@ -53,6 +65,27 @@ class KeyBlocks:
         touched, others = ([literal_path(file) for file, is_hit in files if is_hit is side] for side in (True, False))
         return self._read(touched), self._read(others)
 
+    def _store(self, in_ranges: DataFrame) -> None:
+        spark, self._schema = self._folder.spark, in_ranges.schema
+        ordered, block_rows = in_ranges.sortWithinPartitions(*self._keys), self._block_rows()
+        replacing_writer(ordered, self._folder.location).format("parquet").save(maxRecordsPerFile=block_rows)
+        self._folder.mark_complete()
+        if self._folder.size() > max_broadcast_bytes(spark):
+            ranges = self._folder / _INDEX / _RANGES
+            self._key_ranges().write.parquet(ranges.location)
+            ranges.mark_complete()
+
+    def _block_rows(self) -> int:
+        return max(max_group_rows(self._folder.spark), _LEAST_ROWS_PER_BLOCK)
+
+    def _key_ranges(self) -> DataFrame:
+        """Taken from each file's first and last row, as Spark would sort all rows to aggregate their keys."""
+        file, place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
+        rows = self._read([self._folder.location]).select(file, place, self._key.alias("key"))
+        last_places = materialize(rows.groupBy("file").agg(F.max("place").alias("last_place")))
+        ends = rows.join(broadcast_if_small(last_places), "file").where("place IN (0, last_place)")
+        return ends.groupBy("file").agg(F.min("key").alias("key"), F.max("key").alias("highest"))
+
     def _read(self, paths: Sequence[str]) -> DataFrame:
         reader = self._folder.spark.read
         self._schema = self._schema or reader.parquet(self._folder.location).schema

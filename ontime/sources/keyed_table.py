@@ -61,8 +61,8 @@ class KeyedTable:
             self._fold_if_due(base, version, rows.schema)
 
     def create(self, rows: DataFrame) -> None:
-        """Start a large table as version 0, in blocks of keys."""
-        self._blocks(_SNAPSHOTS, 0).write(rows)
+        """Start a large table as version 0, in blocks of keys. ``rows`` are cheap to read and may hold copies."""
+        self._blocks(_SNAPSHOTS, 0).write_distinct(rows)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table from ``version`` on."""

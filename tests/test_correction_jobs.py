@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ontime.jobs.corrections import FlightTable
@@ -12,7 +13,7 @@ from ontime.jobs.restatement import restate_reports
 from ontime.sources.keyed_table import KeyedTable
 from ontime.streaming.output import StreamOutput
 from ontime.streaming.seen_ids import SeenIds
-from tests.support import NOON, corrections_of, flights_of, rows_of
+from tests.support import NOON, corrections_of, flights_of, physical_plan, rows_of
 
 LATER = NOON + timedelta(days=1)
 
@@ -138,3 +139,20 @@ def test_restated_reports_lose_the_groups_that_corrections_empty(spark, tmp_path
         ("top_carriers", None, 90, None, None),
         ("top_carriers", "C1", 10, 40, 30),
     ]
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_the_blocks_ranges_are_found_without_sorting_all_flights(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_write(self, location):
+        plans.append(physical_plan(self._df))
+        write(self, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    FlightTable(spark, str(tmp_path)).create_if_absent(flights_of(spark, *[{}] * 2100))
+    assert "Join" in plans[0].rpartition("SortAggregate")[2]
+    (snapshot,) = tmp_path.glob("current_flights/snapshots/*")
+    blocks = spark.read.parquet(str(snapshot)).groupBy("_metadata.file_path")
+    ranges = spark.read.parquet(f"{snapshot}/_blocks/ranges").selectExpr("file", "key.*", "highest.flight_id AS last")
+    assert rows_of(ranges) == rows_of(blocks.agg(F.min("flight_id"), F.max("flight_id")))
