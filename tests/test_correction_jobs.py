@@ -11,7 +11,10 @@ from ontime.jobs.corrections import FlightTable
 from ontime.jobs.origin_figures import OriginFigures
 from ontime.jobs.restatement import restate_reports
 from ontime.sources.keyed_table import KeyedTable
+from ontime.streaming.corrections import current_flights as streamed_flights
+from ontime.streaming.corrections import start_correction_merge
 from ontime.streaming.output import StreamOutput
+from ontime.streaming.replay import Replay
 from ontime.streaming.seen_ids import SeenIds
 from tests.support import NOON, corrections_of, flights_of, physical_plan, rows_of
 
@@ -156,3 +159,14 @@ def test_the_blocks_ranges_are_found_without_sorting_all_flights(spark, tmp_path
     blocks = spark.read.parquet(str(snapshot)).groupBy("_metadata.file_path")
     ranges = spark.read.parquet(f"{snapshot}/_blocks/ranges").selectExpr("file", "key.*", "highest.flight_id AS last")
     assert rows_of(ranges) == rows_of(blocks.agg(F.min("flight_id"), F.max("flight_id")))
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_a_streamed_merge_gives_each_task_a_few_blocks_of_the_history(spark, tmp_path):
+    history = flights_of(spark, *[{}] * 12_000, *[{"flight_id": 5}] * 3000)
+    replay = Replay(corrections_of(spark, {"correction_id": 1, "flight_id": 1, "is_deleted": True}), str(tmp_path))
+    output = replay.at_random(lambda stream, output: start_correction_merge(stream, output, history))
+    assert rows_of(streamed_flights(output), "flight_id") == [(number,) for number in range(2, 12_001)]
+    (snapshot,) = tmp_path.glob("output/current_flights/snapshots/*")
+    by_task = spark.read.parquet(str(snapshot)).groupBy(F.substring_index("_metadata.file_name", "-", 2)).count()
+    assert max(rows_of(by_task, "count")) < (2000,)
