@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ontime.jobs.corrections import FlightTable
 from ontime.jobs.origin_figures import OriginFigures
 from ontime.jobs.restatement import restate_reports
+from ontime.sources import key_blocks
 from ontime.sources.keyed_table import KeyedTable
 from ontime.streaming.corrections import current_flights as streamed_flights
 from ontime.streaming.corrections import start_correction_merge
@@ -170,3 +171,17 @@ def test_a_streamed_merge_gives_each_task_a_few_blocks_of_the_history(spark, tmp
     (snapshot,) = tmp_path.glob("output/current_flights/snapshots/*")
     by_task = spark.read.parquet(str(snapshot)).groupBy(F.substring_index("_metadata.file_name", "-", 2)).count()
     assert max(rows_of(by_task, "count")) < (2000,)
+
+
+def test_the_ledger_is_stored_with_one_shuffle_and_no_sort_of_the_input(spark, tmp_path, monkeypatch):
+    plans, writer = [], key_blocks.replacing_writer
+
+    def noting_writer(rows, location):
+        plans.append(physical_plan(rows))
+        return writer(rows, location)
+
+    monkeypatch.setattr(key_blocks, "replacing_writer", noting_writer)
+    figures = OriginFigures(spark, str(tmp_path))
+    figures.create_if_absent(flights_of(spark, {}, {"flight_id": 1}, {"dep_delay": 8.0}))
+    assert plans[0].count("Exchange") == 1 and "Sort" not in plans[0].partition("Exchange")[2]
+    assert rows_of(figures.read()) == [("AAA", 2, 4)]
