@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontime.operators.materialize import Sized
+from ontime.operators.materialize import Sized, checkpoint
 from ontime.settings import max_broadcast_bytes, max_group_rows, max_step_broadcast_bytes, shuffle_partitions
 
 # How many rows a group of the limit's size is expected to have in a probe for large groups.
@@ -19,6 +19,10 @@ _STREAM_SALTS = 16
 # What a broadcast hash table spends on a row besides its values.
 _HASH_ENTRY_BYTES = 64
 
+# A key sets three bits in one 64-bit word of a Bloom filter. These stretches of its hash choose them.
+_BIT_SHIFTS = (46, 52, 58)
+_KEYS_PER_WORD = 4
+
 
 def fits_broadcast(side: Sized) -> bool:
     """Whether the side is small enough to be sent to every executor."""
@@ -27,7 +31,7 @@ def fits_broadcast(side: Sized) -> bool:
 
 def fits_step_broadcast(side: Sized) -> bool:
     """Whether the side, built into a hash table, is small enough to be one of a job's many broadcasts."""
-    return side.bytes + side.rows * _HASH_ENTRY_BYTES <= max_step_broadcast_bytes(side.frame.sparkSession)
+    return _hash_table_bytes(side) <= max_step_broadcast_bytes(side.frame.sparkSession)
 
 
 def broadcast_if_small(side: Sized) -> DataFrame:
@@ -88,11 +92,41 @@ def distinct_matches(facts: DataFrame, side: Sized, key: str) -> DataFrame:
     return in_range.dropDuplicates([key]).join(side.frame.hint("merge"), key)
 
 
+def without_keys(facts: DataFrame, keys: Sized) -> DataFrame:
+    """The rows of ``facts``, a stored table with few rows per key, that match no row of ``keys`` in its columns.
+
+    A null key matches a null key. The keys are broadcast only if their hash table is small. Otherwise a Bloom
+    filter of bounded size clears most facts in place, and only the rest are shuffled to be compared exactly.
+    """
+    names = keys.frame.columns
+    if _hash_table_bytes(keys) <= max_broadcast_bytes(facts.sparkSession):
+        return _join_on(facts, keys.frame.hint("broadcast"), names, "left_anti")
+    suspects, cleared = _sift(facts, keys)
+    return cleared.union(_join_on(suspects, keys.frame.distinct().hint("merge"), names, "left_anti"))
+
+
 def has_frequent_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     """Whether, going by a sample, a row's key occurs too often for one task."""
     return _key_hash(facts, keys).isin(_frequent_key_hashes(facts, keys))
 
 
+def _hash_table_bytes(side: Sized) -> int:
+    return side.bytes + side.rows * _HASH_ENTRY_BYTES
+
+
+def _sift(facts: DataFrame, keys: Sized) -> tuple[DataFrame, DataFrame]:
+    """The facts that pass a Bloom filter of the keys, and the rest. A full filter only lets more facts pass."""
+    words = min(keys.rows // _KEYS_PER_WORD, max_broadcast_bytes(facts.sparkSession) // _HASH_ENTRY_BYTES)
+    hashed = _key_hash(facts, keys.frame.columns)
+    word = F.pmod(hashed, F.lit(max(words, 1)))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = checkpoint(keys.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))).hint("broadcast")
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return facts.join(bloom, passes, "left_semi"), facts.join(bloom, passes, "left_anti")
+
+
 def _join_on(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_keys = reduce(and_, (F.equal_null(key, other) for key, other in renamed.items()))

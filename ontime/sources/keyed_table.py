@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ontime.errors import NotStoredError
+from ontime.operators.joins import without_keys
+from ontime.operators.materialize import measure
 from ontime.sources.folders import Folder
 from ontime.sources.key_blocks import KeyBlocks
 from ontime.sources.replacing import replacing_writer
@@ -113,8 +115,7 @@ class KeyedTable:
         if touching is None:
             snapshot, untouched = blocks.divide(changes)
         # A key has at most one row per batch, so neither the window nor the join can be skewed.
-        same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self._keys]
-        current = snapshot.join(changes, same_key, "left_anti").unionByName(self._newest(changes))
+        current = without_keys(snapshot, measure(changes.select(*self._keys))).unionByName(self._newest(changes))
         return current.union(untouched) if touching is None else current
 
     def _changes(self, batches: list[_Batch], schema: StructType, touching: DataFrame | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
 """Helpers to build small tables and to compare results."""
 
+import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
@@ -104,6 +106,13 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_broadcast_rows(frame: DataFrame) -> int:
+    """Run the frame, and return the number of rows in the largest table that was broadcast for it."""
+    frame.collect()
+    stages = re.findall(r"BroadcastQueryStage.*rowCount=([\d.E+]+)", _explained(frame))
+    return max((int(float(rows)) for rows in stages), default=0)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in values}
@@ -119,6 +128,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _explained(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((0, 0) if value is None else (2, 0) if _is_nan(value) else (1, value) for value in row)
 

@@ -15,6 +15,7 @@ from ontime.jobs.csv_load import quarantined_records
 from ontime.jobs.delay_reports import published_measures
 from ontime.ml.models import logistic_baseline
 from ontime.schema import FLIGHT_EVENTS, FLIGHT_SCHEDULE
+from ontime.settings import MAX_BROADCAST_BYTES
 from ontime.sources.tables import publish_table, read_flights, read_table
 from ontime.streaming import alerts, congestion, csv_load, delay_reports, episodes, feeds, matches, scoring, status
 from ontime.streaming.corrections import current_flights, start_correction_merge
@@ -32,6 +33,7 @@ from tests.support import (
     events_of,
     flights_of,
     frame_of,
+    largest_broadcast_rows,
     message,
     rows_of,
     run_sql,
@@ -282,3 +284,13 @@ def test_replayed_episodes_keep_one_state_store_per_core(spark, tmp_path):
 def test_replayed_congestion_keeps_one_state_store_per_core(spark, tmp_path):
     output = replayed_with_many_partitions(spark, tmp_path, congestion.start_origin_congestion)
     assert rows_of(congestion.origin_congestion(output)) == [("AAA", at(start), 1, 1, 20) for start in (-120, -60, 0)]
+
+
+def test_reading_congestion_broadcasts_no_more_than_the_limit_however_many_windows_changed(spark, tmp_path):
+    history = events_of(spark, *(message(hour, "DEPARTED", 60 * hour) for hour in range(900)))
+    output = Replay(history, str(tmp_path)).in_order_of("received_at", congestion.start_origin_congestion)
+    with settings(spark, {MAX_BROADCAST_BYTES: "6400"}):
+        windows = congestion.origin_congestion(output)
+        assert 0 < largest_broadcast_rows(windows) <= 100
+    expected = [(at(60 * hour), min(3, hour + 3, 900 - hour)) for hour in range(-2, 900)]
+    assert rows_of(windows, "window_start", "departures") == expected
