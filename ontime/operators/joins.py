@@ -105,6 +105,15 @@ def without_keys(facts: DataFrame, keys: Sized) -> DataFrame:
     return cleared.union(_join_on(suspects, keys.frame.distinct().hint("merge"), names, "left_anti"))
 
 
+def with_keys(facts: DataFrame, keys: Sized) -> DataFrame:
+    """The rows of ``facts`` that :func:`without_keys` leaves out, found in the same way."""
+    names = keys.frame.columns
+    if _hash_table_bytes(keys) <= max_broadcast_bytes(facts.sparkSession):
+        return _join_on(facts, keys.frame.hint("broadcast"), names, "left_semi")
+    suspects, _ = _sift(facts, keys)
+    return _join_on(suspects, keys.frame.distinct().hint("merge"), names, "left_semi")
+
+
 def has_frequent_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     """Whether, going by a sample, a row's key occurs too often for one task."""
     return _key_hash(facts, keys).isin(_frequent_key_hashes(facts, keys))

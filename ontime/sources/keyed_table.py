@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ontime.errors import NotStoredError
-from ontime.operators.joins import without_keys
+from ontime.operators.joins import with_keys, without_keys
 from ontime.operators.materialize import measure
 from ontime.sources.folders import Folder
 from ontime.sources.key_blocks import KeyBlocks
@@ -86,7 +86,8 @@ class KeyedTable:
         base = None if version is None else self._snapshot_at(version)
         if base is None:
             raise NotStoredError(f"No table has been written at {self._folder.location}.")
-        return self._combine(base, self._batches(base, version), touching)
+        batches = self._batches(base, version)
+        return self._combine(base, batches) if touching is None else self._look_up(base, batches, touching)
 
     def _fold_if_due(self, base: int, version: int, schema: StructType) -> None:
         """Only earlier versions decide what is folded, so a repeated batch redoes exactly what its first try wrote."""
@@ -106,17 +107,27 @@ class KeyedTable:
         start = digest[0].version if digest else base
         return digest + [_Batch(_CHANGES, number) for number in self._versions(_CHANGES) if start < number <= version]
 
-    def _combine(self, base: int, batches: list[_Batch], touching: DataFrame | None = None) -> DataFrame:
+    def _combine(self, base: int, batches: list[_Batch]) -> DataFrame:
         blocks = self._blocks(_SNAPSHOTS, base)
-        snapshot, untouched = blocks.divide(touching)
+        snapshot, _ = blocks.divide(None)
         if not batches:
             return snapshot
+        changes = self._changes(batches, snapshot.schema)
+        touched, untouched = blocks.divide(changes)
+        return self._overlay(touched, changes).union(untouched)
+
+    def _look_up(self, base: int, batches: list[_Batch], touching: DataFrame) -> DataFrame:
+        """Other keys drop out before versions are compared, so no task holds or sorts all earlier changes."""
+        snapshot, _ = self._blocks(_SNAPSHOTS, base).divide(touching)
+        if not batches:
+            return snapshot
+        keys = measure(touching.select(*self._keys))
         changes = self._changes(batches, snapshot.schema, touching)
-        if touching is None:
-            snapshot, untouched = blocks.divide(changes)
+        return self._overlay(with_keys(snapshot, keys), with_keys(changes, keys))
+
+    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         # A key has at most one row per batch, so neither the window nor the join can be skewed.
-        current = without_keys(snapshot, measure(changes.select(*self._keys))).unionByName(self._newest(changes))
-        return current.union(untouched) if touching is None else current
+        return without_keys(stored, measure(changes.select(*self._keys))).unionByName(self._newest(changes))
 
     def _changes(self, batches: list[_Batch], schema: StructType, touching: DataFrame | None = None) -> DataFrame:
         def rows_of(batch: _Batch) -> DataFrame:

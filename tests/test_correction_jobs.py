@@ -17,7 +17,7 @@ from ontime.streaming.corrections import start_correction_merge
 from ontime.streaming.output import StreamOutput
 from ontime.streaming.replay import Replay
 from ontime.streaming.seen_ids import SeenIds
-from tests.support import NOON, corrections_of, flights_of, physical_plan, rows_of
+from tests.support import NOON, corrections_of, flights_of, largest_broadcast_rows, physical_plan, rows_of
 
 LATER = NOON + timedelta(days=1)
 
@@ -185,3 +185,24 @@ def test_the_ledger_is_stored_with_one_shuffle_and_no_sort_of_the_input(spark, t
     figures.create_if_absent(flights_of(spark, {}, {"flight_id": 1}, {"dep_delay": 8.0}))
     assert plans[0].count("Exchange") == 1 and "Sort" not in plans[0].partition("Exchange")[2]
     assert rows_of(figures.read()) == [("AAA", 2, 4)]
+
+
+def revisions_of(spark, ids):
+    return corrections_of(spark, *({"correction_id": id_, "flight_id": id_, "dep_delay": 10.0} for id_ in ids))
+
+
+def test_a_streamed_batch_is_merged_without_a_hash_table_of_all_earlier_corrections(spark, tmp_path, monkeypatch):
+    held, upsert = [], KeyedTable.upsert
+
+    def noting_upsert(self, rows):
+        held.append(largest_broadcast_rows(rows))
+        upsert(self, rows)
+
+    history, table = flights_of(spark, *[{}] * 1000), FlightTable(spark, f"{tmp_path}/output")
+    table.create_if_absent(history)
+    table.merge(revisions_of(spark, range(1, 801)))
+    monkeypatch.setattr(KeyedTable, "upsert", noting_upsert)
+    replay = Replay(revisions_of(spark, [800, 801]), str(tmp_path))
+    output = replay.at_random(lambda stream, output: start_correction_merge(stream, output, history))
+    assert 0 < max(held) <= 2
+    assert rows_of(streamed_flights(output).groupBy("dep_delay").count()) == [(0, 199), (10, 801)]

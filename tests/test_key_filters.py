@@ -2,7 +2,7 @@
 
 import pytest
 
-from ontime.operators.joins import without_keys
+from ontime.operators.joins import with_keys, without_keys
 from ontime.operators.materialize import measure
 from ontime.settings import MAX_BROADCAST_BYTES
 from tests.support import frame_of, rows_of, settings
@@ -24,3 +24,7 @@ def facts_and_keys(spark, request):
 
 def test_exactly_the_rows_of_the_keys_are_left_out(facts_and_keys):
     assert rows_of(without_keys(*facts_and_keys)) == [fact for fact in FACTS if fact not in ASKED]
+
+
+def test_exactly_the_rows_of_the_keys_are_picked(facts_and_keys):
+    assert rows_of(with_keys(*facts_and_keys)) == ASKED
