@@ -28,11 +28,11 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
 def newer_corrections(corrections: DataFrame, applied: DataFrame) -> DataFrame:
     """Each flight's deciding correction, unless ``applied``, with one row per flight, holds it or a newer one.
 
-    The column ``replaced`` holds the flight's row of ``applied``, or null if it has none.
+    The column ``replaced`` holds the flight's row of ``applied``, or null if it has none. All of ``applied``
+    is joined, so pass only the rows of the corrected flights.
     """
     deciding = deciding_corrections(corrections)
-    # A left join cannot broadcast its left side. This lets Spark weed ``applied`` out in place if the batch is small.
-    touched = applied.join(deciding, "flight_id", "left_semi").select("flight_id", F.struct("*").alias("replaced"))
+    touched = applied.select("flight_id", F.struct("*").alias("replaced")).hint("merge")
     is_newer = F.struct(*PRECEDENCE) > F.struct(*(f"replaced.{name}" for name in PRECEDENCE))
     return deciding.join(touched, "flight_id", "left").where(F.isnull("replaced") | is_newer)
 

@@ -79,7 +79,7 @@ class KeyedTable:
     def read(self, version: int | None = None, touching: DataFrame | None = None) -> DataFrame:
         """The table as of ``version``, by default the last one.
 
-        With ``touching``, only the rows of that frame's keys are sure to be there and current, and blocks
+        With ``touching``, only the rows of that frame's keys are returned, and blocks
         that hold none of those keys are not read.
         """
         version = self.version() if version is None else version
@@ -119,9 +119,9 @@ class KeyedTable:
     def _look_up(self, base: int, batches: list[_Batch], touching: DataFrame) -> DataFrame:
         """Other keys drop out before versions are compared, so no task holds or sorts all earlier changes."""
         snapshot, _ = self._blocks(_SNAPSHOTS, base).divide(touching)
-        if not batches:
-            return snapshot
         keys = measure(touching.select(*self._keys))
+        if not batches:
+            return with_keys(snapshot, keys)
         changes = self._changes(batches, snapshot.schema, touching)
         return self._overlay(with_keys(snapshot, keys), with_keys(changes, keys))
 

@@ -7,9 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ontime.jobs import origin_figures
 from ontime.jobs.corrections import FlightTable
 from ontime.jobs.origin_figures import OriginFigures
 from ontime.jobs.restatement import restate_reports
+from ontime.settings import MAX_BROADCAST_BYTES
 from ontime.sources import key_blocks
 from ontime.sources.keyed_table import KeyedTable
 from ontime.streaming.corrections import current_flights as streamed_flights
@@ -17,7 +19,7 @@ from ontime.streaming.corrections import start_correction_merge
 from ontime.streaming.output import StreamOutput
 from ontime.streaming.replay import Replay
 from ontime.streaming.seen_ids import SeenIds
-from tests.support import NOON, corrections_of, flights_of, largest_broadcast_rows, physical_plan, rows_of
+from tests.support import NOON, corrections_of, flights_of, largest_broadcast_rows, physical_plan, rows_of, settings
 
 LATER = NOON + timedelta(days=1)
 
@@ -206,3 +208,20 @@ def test_a_streamed_batch_is_merged_without_a_hash_table_of_all_earlier_correcti
     output = replay.at_random(lambda stream, output: start_correction_merge(stream, output, history))
     assert 0 < max(held) <= 2
     assert rows_of(streamed_flights(output).groupBy("dep_delay").count()) == [(0, 199), (10, 801)]
+
+
+def test_a_refresh_holds_no_larger_hash_table_than_the_limit_however_large_its_batch(spark, tmp_path, monkeypatch):
+    held, materialize = [], origin_figures.materialize
+
+    def noting_materialize(rows):
+        held.append(largest_broadcast_rows(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(origin_figures, "materialize", noting_materialize)
+    figures = OriginFigures(spark, str(tmp_path))
+    figures.create_if_absent(flights_of(spark, *[{}] * 1000))
+    with settings(spark, {MAX_BROADCAST_BYTES: "6400"}):
+        for ids in (range(1, 501), range(301, 801)):
+            figures.refresh(revisions_of(spark, ids))
+    assert 0 < max(held) <= 100
+    assert rows_of(figures.read()) == [("AAA", 1000, 8)]
