Key stream_departure_arrival_match by flight and time slot

Symptom: On ten times the messages, stream_departure_arrival_match went from 24 to 426 CPU seconds and was stopped at 3670 MB of executor memory.
Evidence: Every arrival was shuffled and stored under all eight salts, so each batch's join took 1.0 million rows for 0.22 million messages and spent about half its time in garbage collection. The key held no time, so a reused flight id compared each arrival with all its stored departures.
Fix: Messages meet by flight and twelve-hour slot, and an arrival goes only to the three slots that can hold its departures. The argument salts gives way to spread: a busy flight id now gets two keys per slot instead of eight in all, so a burst within one slot is shared by fewer tasks. Jobs with older checkpoints must start on a new output.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1523 -> 1006 s, shuffle 0.61 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 44 -> 24 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 9621 -> 5085 s, shuffle 3.68 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 4.05 GB, longest task 309 -> 140 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,6 +1,6 @@
 """Match live departure messages with their arrivals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,22 +15,25 @@ _TABLE = "departure_arrival_matches"
 _MAX_FLIGHT_HOURS = 12
 
 
-def start_departure_arrival_match(events: DataFrame, output: StreamOutput, salts: int = 8) -> list[StreamingQuery]:
+def start_departure_arrival_match(events: DataFrame, output: StreamOutput, spread: int = 2) -> list[StreamingQuery]:
     """Append a row for each departure and each arrival of its flight within the next twelve hours.
 
-    A departure without one is appended with nulls once none can come any more. A flight's departures are
-    dealt over ``salts`` keys and its arrivals are sent to all of them, so the pairs of a much-used flight
-    id are made by several tasks. A job must keep the number that it first started with.
+    A departure without one is appended with nulls once none can come any more. Messages meet by flight and
+    twelve-hour slot: a departure waits in one of ``spread`` slots, counted from its own, and an arrival is sent
+    to the ``spread + 1`` slots in which its departures can be. The pairs of a much-used flight id are so made
+    by several tasks, which compare only messages that are close in time. A job must keep the ``spread`` that
+    it first started with.
     """
     longest_flight = F.expr(f"INTERVAL {_MAX_FLIGHT_HOURS} HOURS")
     departure_time, arrival_time = F.col("departure_time"), F.col("arrival_time")
-    one_salt, each_salt = F.pmod(F.hash("departure_event_id"), F.lit(salts)), F.explode(F.lit(list(range(salts))))
-    departures = _movements(events, DEPARTED, "departure").withColumn("departure_salt", one_salt)
-    arrivals = _movements(events, ARRIVED, "arrival").withColumn("arrival_salt", each_salt)
+    one_slot = _slot(departure_time) + F.pmod(F.hash("departure_event_id"), F.lit(spread))
+    each_slot = F.explode(F.sequence(_slot(arrival_time) - 1, _slot(arrival_time) + spread - 1))
+    departures = _movements(events, DEPARTED, "departure").withColumn("departure_slot", one_slot)
+    arrivals = _movements(events, ARRIVED, "arrival").withColumn("arrival_slot", each_slot)
 
     belong_together = (
         (F.col("departure_flight") == F.col("arrival_flight"))
-        & (F.col("departure_salt") == F.col("arrival_salt"))
+        & (F.col("departure_slot") == F.col("arrival_slot"))
         & arrival_time.between(departure_time, departure_time + longest_flight)
     )
     matches = departures.join(arrivals, belong_together, "left").select(
@@ -60,3 +63,7 @@ def _movements(events: DataFrame, event_type: str, role: str) -> DataFrame:
     names = {"event_id": "event_id", INSTANT: "time", "flight_id": "flight", "delay_minutes": "delay"}
     messages = timely_messages(events, is_of_type(event_type), "flight_id", "delay_minutes")
     return messages.withColumnsRenamed({column: f"{role}_{name}" for column, name in names.items()})
+
+
+def _slot(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / (_MAX_FLIGHT_HOURS * 3600))

@@ -172,6 +172,31 @@ def test_the_pairs_of_one_flight_are_made_by_several_tasks(spark, tmp_path):
     assert sum(pairs_by_task) == 40 * 40 and max(pairs_by_task) <= 1000
 
 
+def test_an_arrival_is_held_three_times_at_most(spark, tmp_path):
+    job = Job(spark, tmp_path, matches.start_departure_arrival_match)
+    job.receive(*(message(number, "ARRIVED", number, flight_id=number) for number in range(10)))
+    assert 10 <= job.output.state("departure_arrival_matches", joinSide="right").count() <= 30
+
+
+def test_departures_of_one_flight_id_on_different_days_share_no_join_key(spark, tmp_path):
+    job = Job(spark, tmp_path, matches.start_departure_arrival_match)
+    job.receive(*(message(day, "DEPARTED", 1440 * day) for day in range(40)))
+    held = job.output.state("departure_arrival_matches", joinSide="left", batchId="0")
+    assert held.select("key").distinct().count() == 40
+
+
+def test_pairs_are_found_once_across_slot_edges_with_copies_and_null_flights(spark, tmp_path):
+    minutes = [edge + step for edge in (-720, 0, 720, 1440) for step in (-1 / 128, 0, 1)]
+    departures, arrivals = list(enumerate(minutes)), list(enumerate(minutes, start=100))
+    messages = [message(number, "DEPARTED", minute) for number, minute in departures]
+    messages += [message(number, "ARRIVED", minute) for number, minute in arrivals]
+    messages += [message(200, "DEPARTED", 0, flight_id=None), message(201, "ARRIVED", 5, flight_id=None)]
+    replay = Replay(events_of(spark, *messages * 2), str(tmp_path))
+    stored = matches.departure_arrival_matches(replay.in_order_of("received_at", matches.start_departure_arrival_match))
+    pairs = [(left, right) for left, start in departures for right, end in arrivals if 0 <= end - start <= 720]
+    assert rows_of(stored, "departure_event_id", "arrival_event_id") == [*pairs, (200, None)]
+
+
 @pytest.mark.parametrize(
     ("job", "statement", "read"),
     [
