Count missed_connections within tiles of the timetable

Symptom: missed_connections wrote and read 102 MB of shuffle for 20 MB of messages.
Evidence: count_in_ranges multiplied its rows before shuffling them: 23 MB to rank the marks, 8 MB to pair them up and 38 MB for 2.2 million block rows. Adding up the answers and joining them back to the arrivals took another 11 MB.
Fix: count_in_ranges cuts each group into tiles four ranges wide, sends a tile to one task, and ranks and counts it there. It carries the arrivals' columns along, so the join is gone. Tiles too crowded for one task are still dealt out and sliced. No table of flights or messages is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 478 -> 300 s, shuffle 1.53 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 570 -> 104 MB; at 6 GB of input CPU 2161 -> 915 s, shuffle 12.54 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 436 -> 269 MB; with hot keys, at 1 GB of input CPU 387 -> 285 s, shuffle 1.27 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 436 -> 104 MB.

@@ -118,6 +118,11 @@ def in_order(frame: DataFrame, group: Sequence[str], order: Sequence[Column | st
     return Ordered(stored.frame, group, order)
 
 
+def in_task_order(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> Ordered:
+    """:func:`in_order` for groups that are known to fit a task. Rows already partitioned by group stay put."""
+    return Ordered(frame.withColumn(_SLICE, F.lit(_UNSLICED)), group, order)
+
+
 def distinct_in_order(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> Ordered:
     """Order the distinct rows of a stored table; ``order`` must tell those of a group apart.
 

@@ -1,48 +1,97 @@
 """Count the points inside many two-dimensional ranges without pairing ranges with points.
 
-Points are ranked along ``x``. A range of ranks falls into at most two aligned blocks of each power of two,
-and a running count along ``y`` within those blocks answers it. Rows so grow with the logarithm of the widest
-range, not with the number of pairs.
+Each group is cut along ``x`` into tiles a few ranges wide, and a range is counted in every tile that it touches:
+the points before its end less those before its start. Ranked along ``x``, the points before such a mark fall into
+one aligned block for each bit of its rank, and a running count along ``y`` within those blocks answers it. Rows so
+grow with the logarithm of a tile's size, not with the number of pairs.
+
+A tile is sent to one task, and only there are its rows multiplied. The blocks of a tile that is too crowded for that
+are dealt over all tasks.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ontime.operators.materialize import checkpoint
-from ontime.operators.ordering import in_order, sum_of
+from ontime.functions.measures import sums
+from ontime.operators.joins import has_frequent_key
+from ontime.operators.materialize import store
+from ontime.operators.ordering import Ordered, in_order, in_task_order, sum_of
+from ontime.settings import max_group_rows, shuffle_partitions
 
 # Among equal values, a range's start sorts before the points and its end after them.
-_START, _POINT, _END = range(3)
+# A mark's kind is also the sign with which the points before it are counted.
+_START, _POINT, _END = -1, 0, 1
+
+# Wider tiles cut fewer ranges in two; narrower ones have fewer levels of blocks.
+_RANGES_PER_TILE = 4
+
+# A task sorts its tiles twice and adds them up, so it takes a third of what a task with one such step would.
+_TASKS_PER_PARTITION = 3
 
 
-def count_in_ranges(points: DataFrame, ranges: DataFrame, group: Sequence[str]) -> DataFrame:
+def count_in_ranges(points: DataFrame, ranges: DataFrame, group: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """For each range that holds a point of its group: its ``id``, the ``points`` in it and those ``below``.
 
     Points have an ``id``, ``x`` and ``y``. Ranges have an ``id``, ``x_from`` and ``x_to``, both included,
-    and the ``y`` that ``below`` refers to. Ids are unique on each side.
+    and the ``y`` that ``below`` refers to; their ``keep`` columns are returned too. Ids are unique on each side.
+    Both sides are read several times.
     """
+    tile = [*group, "tile"]
+    rows = _in_tiles(points, ranges, group, keep)
+    # In a tile near the limit, a row turns into about as many as the limit has bits.
+    row_growth = max_group_rows(rows.sparkSession).bit_length()
+    is_crowded = has_frequent_key(rows.select(*tile, F.explode(F.lit(list(range(row_growth))))), tile)
+    # Left without a number, Spark would merge these partitions by their size before the rows multiply.
+    tasks = _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    ordinary = _count_in_blocks(rows.where(~is_crowded).repartition(tasks, *tile), tile, in_task_order)
+    # A checkpoint would inherit this filter as a constraint, which Spark fails to rewrite when groups are sliced.
+    crowded = _count_in_blocks(store(rows.where(is_crowded), "crowded_tiles"), tile, in_order)
+    return ordinary.unionByName(crowded).groupBy("id", *keep).agg(*sums("points", "below")).where(F.col("points") > 0)
+
+
+def _in_tiles(points: DataFrame, ranges: DataFrame, group: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Each point with its ``tile``, and each range with the one or two that it touches."""
+    width = F.abs(_on_axis("x_to") - _on_axis("x_from"))
+    widest = ranges.select(F.max(F.nanvl(width, F.lit(0.0)))).first()[0] or 1.0
 
-    def marks(rows: DataFrame, kind: int, x: str) -> DataFrame:
-        return rows.select(*group, "id", F.lit(kind).alias("kind"), F.col(x).alias("x"), "y")
+    def tile_of(x: str) -> Column:
+        """Never falls as ``x`` rises, since ``floor`` stops at the least and the greatest long."""
+        return F.floor(_on_axis(x) / (_RANGES_PER_TILE * widest))
 
-    is_point = F.col("kind") == _POINT
+    touched = F.explode(F.sequence(tile_of("x_from"), tile_of("x_to")))
+    tiled_ranges = ranges.select(*dict.fromkeys([*group, *keep]), touched.alias("tile"), "id", "x_from", "x_to", "y")
+    tiled_points = points.select(*group, tile_of("x").alias("tile"), "id", F.col("x").alias("x_from"), "y")
+    return tiled_ranges.withColumn("is_range", F.lit(True)).unionByName(tiled_points, allowMissingColumns=True)
+
+
+def _on_axis(x: str) -> Column:
+    """``x`` as a double, with null and NaN at the ends where they sort."""
+    return F.nanvl(F.coalesce(x, F.lit(-math.inf)), F.lit(math.inf))
+
+
+def _count_in_blocks(rows: DataFrame, tile: Sequence[str], arrange: Callable[..., Ordered]) -> DataFrame:
+    """What each block adds to a range's ``points`` and ``below``, or takes from them. No step looks beyond a tile."""
+    kind = F.col("kind")
+    is_point = kind == _POINT
     earlier_points = sum_of(is_point.cast("long"))
-    along_x = marks(points, _POINT, "x").union(marks(ranges, _START, "x_from")).union(marks(ranges, _END, "x_to"))
-    ranked = checkpoint(in_order(along_x, group, ["x", "kind", "id"]).with_preceding(rank=earlier_points).frame)
-    low, high = F.min("rank").alias("low"), F.max("rank").alias("high")
-    spans = checkpoint(ranked.where(~is_point).groupBy(*group, "id", "y").agg(low, high, (high - low).alias("points")))
-
-    levels = F.explode(F.sequence(F.lit(0), F.lit((spans.select(F.max("points")).first()[0] or 1).bit_length() - 1)))
-    first, last = F.expr("-shiftright(-low, level)"), F.expr("shiftright(high, level) - 1")
-    # A block is used only if the block of twice its size that holds it sticks out of the range.
-    outer_blocks = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last)))
-    asked = spans.withColumn("level", levels).where(first <= last).withColumn("block", F.explode(outer_blocks))
-    filed = ranked.where(is_point).withColumn("level", levels).withColumn("block", F.expr("shiftright(rank, level)"))
-
-    block = [*group, "level", "block"]
-    rows = asked.withColumn("kind", F.lit(_START)).unionByName(filed, allowMissingColumns=True)
-    along_y = in_order(rows.select(*block, "y", "kind", "id", "points"), block, ["y", "kind", "id"])
+    marks = (
+        rows.withColumn("kind", F.explode(F.when(F.col("is_range"), F.lit([_START, _END])).otherwise(F.lit([_POINT]))))
+        .withColumn("x", F.when(kind == _END, F.col("x_to")).otherwise(F.col("x_from")))
+        .drop("is_range", "x_from", "x_to")
+    )
+    ranked = arrange(marks, tile, ["x", "kind", "id"]).with_preceding(rank=earlier_points)
+    ranked = ranked.with_totals(tile_points=earlier_points).frame.where(F.col("tile_points") > 0)
+
+    # A point precedes a mark if, at the highest bit in which their ranks differ, it has a 0 and the mark a 1.
+    in_blocks = (
+        ranked.withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin("tile_points")) - 1)))
+        .where(is_point == (F.getbit("rank", "level") == 0))
+        .withColumn("block", F.expr("shiftright(rank, level + 1)"))
+        .drop("x", "rank", "tile_points")
+    )
+    along_y = arrange(in_blocks, [*tile, "level", "block"], ["y", is_point, "id", "kind"])
     answers = along_y.with_preceding(below=earlier_points).frame.where(~is_point)
-    return answers.groupBy("id", "points").agg(F.sum("below").alias("below"))
+    return answers.withColumns({"points": kind * F.expr("shiftleft(1L, level)"), "below": kind * F.col("below")})

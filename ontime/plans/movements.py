@@ -80,8 +80,9 @@ def missed_connections(events: DataFrame, min_minutes: int = 30, max_minutes: in
     meets_itself = same_airport & same_carrier & x.between(x_from, x_to)
     own, own_missed = (F.when(condition, 1).otherwise(0) for condition in (meets_itself, meets_itself & (y < ready)))
     arrivals = at_hub("arrival", x_from=x_from, x_to=x_to, y=ready, own=own, own_missed=own_missed)
+    departures = at_hub("departure", x=x, y=y)
     return (
-        arrivals.join(count_in_ranges(at_hub("departure", x=x, y=y), arrivals, _HUB), "id")
+        count_in_ranges(departures, having_values(arrivals, "id"), _HUB, keep=[*_HUB, "own", "own_missed"])
         .withColumns({"connections": F.col("points") - F.col("own"), "missed": F.col("below") - F.col("own_missed")})
         .where(F.col("connections") > 0)
         .groupBy(*_HUB)

@@ -113,6 +113,12 @@ def largest_broadcast_rows(frame: DataFrame) -> int:
     return max((int(float(rows)) for rows in stages), default=0)
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run the frame, and return the number of rows that went through its shuffles."""
+    frame.collect()
+    return sum(int(float(rows)) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", _explained(frame)))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in values}

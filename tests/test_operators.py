@@ -187,3 +187,18 @@ def test_range_counts_match_all_pairs(spark, is_large):
         ["name"],
     )
     assert rows_of(counted) == [(number, len(below), sum(below)) for number, below in inside.items() if below]
+
+
+def test_range_counts_add_up_over_crowded_and_ordinary_tiles(spark):
+    chance = Random(5)
+    xs = [*range(-100, 100, 4), *[0] * 300]
+    points = [(None, number, x, chance.randrange(9)) for number, x in enumerate(xs)]
+    ranges = [(None, low, low, low + 10, chance.randrange(10)) for low in range(-100, 90, 3)]
+    with settings(spark, {MAX_GROUP_ROWS: "250"}):
+        counted = count_in_ranges(
+            table(spark, "name string, id int, x int, y int", points),
+            table(spark, "name string, id int, x_from int, x_to int, y int", ranges),
+            ["name"],
+        )
+    inside = {low: [y < limit for _, _, x, y in points if low <= x <= high] for _, _, low, high, limit in ranges}
+    assert rows_of(counted) == [(number, len(below), sum(below)) for number, below in inside.items()]
