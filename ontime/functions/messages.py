@@ -1,5 +1,7 @@
 """What the live movement messages say about a flight."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +18,16 @@ def is_of_type(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
 
 
-def latest(column: str, among: Column | None = None) -> Column:
+def latest(column: str | Sequence[str], among: Column | None = None) -> Column:
     """Aggregate: ``column`` of the message with the greatest time, then id, ``among`` those that meet a condition.
 
-    Being a maximum, it does not depend on repeats or on the order of arrival.
+    Being a maximum, it does not depend on repeats or on the order of arrival. A list of columns
+    gives a struct of them, together with the message's ``event_time`` and ``event_id``.
     """
-    message = F.struct("event_time", "event_id", column)
-    return F.max(message if among is None else F.when(among, message))[column]
+    if isinstance(column, str):
+        return latest([column], among)[column]
+    message = F.struct("event_time", "event_id", *column)
+    return F.max(message if among is None else F.when(among, message))
 
 
 def latest_delay(event_type: str) -> Column:

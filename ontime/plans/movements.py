@@ -63,7 +63,7 @@ def missed_connections(events: DataFrame, min_minutes: int = 30, max_minutes: in
     after it, and misses those that actually leave less than ``min_minutes`` after it has landed. The pairs
     are counted, never formed.
     """
-    movements = checkpoint(_last_movements(events))
+    movements = checkpoint(_last_movements(events, *_HUB))
 
     def after_arrival(time: str, minutes: int) -> Column:
         return F.col(f"arrival.{time}") + minutes * _MINUTE
@@ -94,22 +94,27 @@ def missed_connections(events: DataFrame, min_minutes: int = 30, max_minutes: in
     )
 
 
-def _last_movements(events: DataFrame) -> DataFrame:
-    """Each flight's latest ``departure`` and ``arrival`` that give a delay: airport, carrier and both times."""
-    actual = F.unix_micros(to_instant("event_time"))
-    movement = F.struct(
-        F.when(is_of_type(DEPARTED), F.col("origin")).otherwise(F.col("dest")).alias("airport"),
-        CARRIER,
-        "delay_minutes",
-        actual.alias("actual"),
-        (actual - F.col("delay_minutes") * _MINUTE).alias("planned"),
-    )
+def _last_movements(events: DataFrame, *codes: str) -> DataFrame:
+    """Each flight's latest ``departure`` and ``arrival`` that give a delay, with both times and the wanted ``codes``.
+
+    Spark cannot prune the fields of an aggregated struct, so only what is wanted goes into it, and the times
+    are worked out after the shuffle.
+    """
+    reported = [*codes, "delay_minutes"]
+    airport = F.when(is_of_type(DEPARTED), F.col("origin")).otherwise(F.col("dest"))
+
+    def with_times(role: str) -> Column:
+        actual = F.unix_micros(f"{role}.event_time")
+        planned = actual - F.col(f"{role}.delay_minutes") * _MINUTE
+        return F.struct(*(f"{role}.{name}" for name in reported), actual.alias("actual"), planned.alias("planned"))
+
     return (
         events.where(is_of_type(DEPARTED, ARRIVED) & is_known("delay_minutes"))
-        .withColumn("movement", movement)
+        .withColumns({"airport": airport, "event_time": to_instant("event_time")})
         .groupBy("flight_id")
         .agg(
-            latest("movement", is_of_type(DEPARTED)).alias("departure"),
-            latest("movement", is_of_type(ARRIVED)).alias("arrival"),
+            latest(reported, is_of_type(DEPARTED)).alias("departure"),
+            latest(reported, is_of_type(ARRIVED)).alias("arrival"),
         )
+        .withColumns({role: with_times(role) for role in ("departure", "arrival")})
     )

@@ -4,8 +4,10 @@ from math import inf
 
 import pytest
 
+from ontime.operators.materialize import materialize
 from ontime.plans import movements
-from tests.support import NAN, events_of, message, rows_of, shuffled_rows
+from ontime.plans import queries as plans
+from tests.support import NAN, events_of, flights_of, message, physical_plan, rows_of, shuffled_rows
 
 
 def at_hub(event_id: int, kind: str, minute: float, delay: float | None = 0.0, **columns: object) -> dict:
@@ -50,3 +52,33 @@ def test_connections_with_null_keys_copies_and_endless_delays(spark, limits, req
 
 def test_no_messages_give_no_connections(spark):
     assert rows_of(movements.missed_connections(events_of(spark))) == []
+
+
+def test_padding_shuffles_neither_the_codes_of_messages_nor_times_derived_from_them(spark, awkward_dir, monkeypatch):
+    def record_plan(frame):
+        stored_plans.append(physical_plan(frame))
+        return materialize(frame)
+
+    stored_plans = []
+    monkeypatch.setattr(movements, "materialize", record_plan)
+    plans.schedule_padding(spark, awkward_dir)
+    _, before_shuffle = stored_plans[0].split("Exchange hashpartitioning(flight_id")
+    assert "event_time" in before_shuffle
+    assert [name for name in ("op_unique_carrier", "origin#", "dest#", "unix_micros") if name in before_shuffle] == []
+
+
+@pytest.mark.parametrize("limits", [None, "tight_limits"])
+def test_padding_with_null_keys_copies_ties_and_missing_messages(spark, limits, request):
+    def flown(flight: int | None, **arrival: object) -> list[dict]:
+        first_id = 10 * (flight or 0)
+        departure = message(first_id, "DEPARTED", 0, flight_id=flight)
+        return [departure, message(first_id + 1, "ARRIVED", 60, flight_id=flight, **arrival)]
+
+    if limits:
+        request.getfixturevalue(limits)
+    flights = flights_of(spark, {}, {"origin": None}, {}, {}, {}, {}, {"flight_id": 1}, {"flight_id": None})
+    wins_the_tie = message(12, "ARRIVED", 60, delay_minutes=5.0, origin=None)
+    ignored = [*flown(None), *flown(2), *flown(3, delay_minutes=None), *flown(4, event_time=None)]
+    events = events_of(spark, wins_the_tie, *flown(1) * 2, *ignored, flown(5)[0], flown(6)[1], *flown(9))
+    assert rows_of(movements.schedule_padding(flights, events)) == [("C1", "AAA", "BBB", 1, 75, 60, 60, 15, 1)]
+    assert rows_of(movements.schedule_padding(flights, events_of(spark))) == []
